@@ -4,10 +4,10 @@ A linear model learns, from the latest years on record, how a paper's past maps
 its citers one year later. It is then applied to what is known at the end of the record.
 """
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from chronocite.models.linear import as_examples, linear_term
 from chronocite.operators.snapshots import DatedGraph, in_snapshots
 from chronocite.plans.lineage import save
 from chronocite.plans.rows import aggregate
@@ -32,14 +32,13 @@ def forecast_citers(graph: DatedGraph, training_years: int = 2) -> DataFrame:
         _histories(graph, range(last - training_years, last + 1)),
         outcomes=f"count_if({is_example} AND label > 0)",
     )
-    rows = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(histories.table)
-    present = rows.where(f"snapshot_year = {last}")
-    if not histories.metrics["outcomes"]:
-        return present.selectExpr("paper_id", "0D AS forecast")
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(rows.where(is_example))
-    return model.transform(present).selectExpr(
-        "paper_id", "round(expm1(greatest(prediction, 0)), 6) AS forecast"
-    )
+    prediction = "0D"
+    if histories.metrics["outcomes"]:
+        examples = as_examples(histories.table.where(is_example), _FEATURES)
+        model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+        prediction = linear_term(model, _FEATURES)
+    present = histories.table.where(f"snapshot_year = {last}")
+    return present.selectExpr("paper_id", f"round(expm1(greatest({prediction}, 0)), 6) AS forecast")
 
 
 def new_citers(graph: DatedGraph) -> DataFrame:

@@ -1,11 +1,9 @@
 """Score how likely two papers that share a neighbor are to be linked themselves."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from chronocite.models.linear import as_examples, linear_term
 from chronocite.operators.edges import degrees
 from chronocite.operators.neighbors import wedges
 from chronocite.plans.joins import lookup, lookup_ends
@@ -37,13 +35,13 @@ def score_pairs(links: DataFrame, papers: DataFrame, in_doubt: str) -> DataFrame
         _describe_pairs(save(links.where(f"NOT ({in_doubt})")), papers),
         linked_share=f"avg(if({in_doubt}, NULL, label))",
     )
-    rows = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(pairs.table)
     linked_share = pairs.metrics["linked_share"] or 0.0
-    if not 0 < linked_share < 1:
-        return rows.where(in_doubt).select("src", "dst", F.lit(linked_share).alias("score"))
-    model = LogisticRegression(regParam=1e-3, maxIter=20).fit(rows.where(f"NOT ({in_doubt})"))
-    score = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(rows.where(in_doubt)).select("src", "dst", score.alias("score"))
+    score = f"{linked_share}D"
+    if 0 < linked_share < 1:
+        examples = as_examples(pairs.table.where(f"NOT ({in_doubt})"), _FEATURES)
+        model = LogisticRegression(regParam=1e-3, maxIter=20).fit(examples)
+        score = f"round(1 / (1 + exp(-({linear_term(model, _FEATURES)}))), 6)"
+    return pairs.table.where(in_doubt).selectExpr("src", "dst", f"{score} AS score")
 
 
 def _describe_pairs(links: Saved, papers: DataFrame) -> DataFrame:
