@@ -130,10 +130,13 @@ class DistanceSearch:
         if not self._large_count:
             return tiled
         owner = [*self._component, "paper_id"] if per_paper else self._component
-        summarize = partial(aggregate, by=owner, pairs=frontier.FRESH_PAIRS)
+        counts = []
         with self._adjacency() as adjacency:
-            joined = frontier.summarize_levels(self._start(), adjacency, summarize, self._directed)
-        return tiled.unionByName(joined)
+            for level in frontier.bit_levels(self._start(), adjacency, self._directed):
+                counted = aggregate(level.table, [*owner, "hops"], pairs=frontier.FRESH_PAIRS)
+                counts.append(save(counted))
+                level.discard()
+        return tiled.unionByName(read_together(counts))
 
     def _count_in_tiles(self, per_paper: bool) -> DataFrame:
         columns = ("paper_id bigint, " if per_paper else "") + "hops int, pairs bigint"

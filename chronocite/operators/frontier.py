@@ -8,13 +8,10 @@ it, so one row and one ``bit_or`` do the work of up to 64 pairs (after Then et a
 """
 
 import itertools
-import operator
 from collections import Counter
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chronocite.functions.coverage import StopRule
 from chronocite.plans.adjacency import Adjacency
@@ -59,24 +56,21 @@ def advance(
     return merged.where("seen <> 0")
 
 
-def summarize_levels(
-    state: DataFrame,
-    adjacency: Adjacency,
-    summarize: Callable[[DataFrame], DataFrame],
-    directed: bool = False,
-) -> DataFrame:
-    """Search to the end, keeping only ``summarize`` of each hop's fresh rows, with ``hops``."""
-    summaries = []
+def bit_levels(state: DataFrame, adjacency: Adjacency, directed: bool = False) -> Iterator[Saved]:
+    """The fresh rows of each hop, with ``hops``, up to the first hop that finds nothing.
+
+    A level is handed out once the next is saved, so the caller is free to discard it.
+    """
     level = None
     for hops in itertools.count(1):
-        level = _replace(level, advance(state, adjacency, directed))
-        state = level.table
-        summary = summarize(state.where("fresh <> 0"))
-        summaries.append(save(summary.selectExpr("*", f"{hops} AS hops")))
+        following = advance(state, adjacency, directed).selectExpr("*", f"{hops} AS hops")
+        spent, level = level, save(following, pairs=FRESH_PAIRS)
+        if spent is not None:
+            yield spent.where("fresh <> 0")
         if not level.metrics["pairs"]:
-            break
-    level.discard()
-    return read_together(summaries)
+            yield level.where("fresh <> 0")
+            return
+        state = level.table.drop("hops")
 
 
 def count_levels(
@@ -91,35 +85,35 @@ def count_levels(
 ) -> DataFrame:
     """``(*by, hops, pairs)``, extending each graph only until ``rule`` stops it.
 
-    ``totals`` holds ``(*by, total_pairs)``. ``seeds`` arrive at the hop in their column ``hops``.
-    ``counted`` is a histogram of further pairs that count towards coverage. One number per graph
-    and hop is collected to steer the loop.
+    ``totals`` holds ``(*by, total_pairs)``. ``seeds`` arrive at the hop in their column ``hops``,
+    whose greatest value is their metric ``last_hop``. ``counted`` is a histogram of further pairs
+    that count towards coverage. One number per graph and hop comes back to steer the loop.
     """
-    spark, by = state.sparkSession, list(adjacency.by)
-    total = _numbers(totals.select(*by, "total_pairs"))
+    by = list(adjacency.by)
+    graphs = _numbers(state.select(*by).distinct().join(totals[*by, "total_pairs"], by, "left"))
     elsewhere = {} if counted is None else _numbers(counted.select(*by, "hops", "pairs"))
-    last_seed = 0 if seeds is None else seeds.table.agg(F.max("hops")).first()[0] or 0
-    within, stopped, histogram = Counter(), set(), []
-    level = None
-    for hops in itertools.count(1):
+    last_seed = 0 if seeds is None else seeds.metrics["last_hop"] or 0
+    running, within, histogram = list(graphs), Counter(), []
+    hops, level = 0, None
+    while running:
+        hops += 1
+        tests = [_is_graph(by, graph) for graph in running]
+        counts = ", ".join(f"coalesce(sum(if({test}, bit_count(fresh), 0)), 0)" for test in tests)
         arriving = seeds.table.where(f"hops = {hops}") if hops <= last_seed else None
-        following = advance(state, adjacency, directed, arriving)
-        for graph in stopped:
-            following = following.where(~_is_graph(by, graph))
-        level = _replace(level, following)
+        following = advance(state, adjacency, directed, arriving).where(" OR ".join(tests))
+        spent, level = level, save(following, pairs=f"array({counts})")
+        if spent is not None:
+            spent.discard()
         state = level.table
-        found = _numbers(aggregate(state, by, pairs=f"coalesce({FRESH_PAIRS}, 0)"))
+        found = dict(zip(running, level.metrics["pairs"], strict=True))
         for graph, pairs in found.items():
             histogram.append((*graph, hops, pairs))
             within[graph] += pairs + elsewhere.get((*graph, hops), 0)
-            if rule.stops(hops, within[graph], total.get(graph)):
-                stopped.add(graph)
-        running = found.keys() - stopped
-        if not any(found[graph] or hops < last_seed for graph in running):
-            break
-    level.discard()
+            exhausted = not pairs and hops >= last_seed
+            if exhausted or rule.stops(hops, within[graph], graphs[graph]):
+                running.remove(graph)
     schema = schema_of(state, by, "hops int, pairs bigint")
-    return small_table(spark, histogram, schema).where("pairs > 0")
+    return small_table(state.sparkSession, histogram, schema).where("pairs > 0")
 
 
 def walk_levels(start: DataFrame, adjacency: Adjacency, **carried: str) -> list[Saved]:
@@ -141,17 +135,9 @@ def walk_levels(start: DataFrame, adjacency: Adjacency, **carried: str) -> list[
         levels.append(level)
 
 
-def _replace(spent: Saved | None, state: DataFrame) -> Saved:
-    level = save(state, pairs=FRESH_PAIRS)
-    if spent is not None:
-        spent.discard()
-    return level
-
-
 def _numbers(table: DataFrame) -> dict[tuple, int]:
     return {tuple(row[:-1]): row[-1] for row in table.collect()}
 
 
-def _is_graph(by: Sequence[str], graph: tuple) -> Column:
-    tests = (F.col(column) == value for column, value in zip(by, graph, strict=True))
-    return reduce(operator.and_, tests, F.lit(True))
+def _is_graph(by: Sequence[str], graph: tuple) -> str:
+    return " AND ".join(f"{column} = {value!r}" for column, value in zip(by, graph, strict=True))

@@ -22,15 +22,12 @@ def routes_from_best_linked(links: DataFrame) -> DataFrame:
 
 def sampled_histograms(links: DataFrame, sources: int) -> DataFrame:
     """``(source_id, hops, papers)`` for the linked papers whose ids have the lowest MD5 digests."""
-
-    def papers_per_lane(level: DataFrame) -> DataFrame:
-        bits = level.selectExpr("word", "fresh", "explode(sequence(0, 63)) AS bit")
-        lanes = bits.where("getbit(fresh, bit) = 1")
-        return aggregate(lanes, ["64 * word + bit AS lane"], papers="count(1)")
-
     with Adjacency(to_arcs(links)) as adjacency:
         linked = adjacency.arcs.select("paper_id").distinct()
         digests = linked.selectExpr("paper_id", "md5(string(paper_id)) AS digest")
         lanes = frontier.assign_lanes(digests.orderBy("digest").limit(sources), []).table
-        counts = frontier.summarize_levels(frontier.start_at(lanes), adjacency, papers_per_lane)
+        levels = read_together(list(frontier.bit_levels(frontier.start_at(lanes), adjacency)))
+    patterns = aggregate(levels, ["hops", "word", "fresh"], papers="count(1)")
+    bits = patterns.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(fresh, bit) = 1")
+    counts = aggregate(bits, ["hops", "64 * word + bit AS lane"], papers="sum(papers)")
     return counts.join(lanes, "lane").selectExpr("paper_id AS source_id", "hops", "papers")

@@ -41,7 +41,7 @@ def staged_hop_plot(
     )
     with Adjacency(listed_arcs(lists, by), by) as adjacency:
         histogram = frontier.count_levels(
-            waiting, adjacency, rule, totals, directed=True, seeds=save(seeds)
+            waiting, adjacency, rule, totals, directed=True, seeds=save(seeds, last_hop="max(hops)")
         )
     return cut_at_stop(accumulate(histogram, by, totals), by, rule)
 

@@ -19,6 +19,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from chronocite.sources import files
 
+# A saved table is used only after its write has returned, so it needs no success marker.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _run_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -61,7 +64,7 @@ def save_to(table: DataFrame, folder: str, **metrics: str) -> Saved:
     measures = {"rows": "count(1)", "size_bytes": f"coalesce(sum({row_bytes}), 0)", **metrics}
     observation = Observation()
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()]
-    table.observe(observation, *columns).write.parquet(folder)
+    table.observe(observation, *columns).write.options(**_WRITE_OPTIONS).parquet(folder)
     measured = dict(observation.get)
     written = table.sparkSession.read.schema(schema).parquet(folder)
     return Saved(written, folder, measured.pop("rows"), measured.pop("size_bytes"), measured)
