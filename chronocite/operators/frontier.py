@@ -127,9 +127,9 @@ def walk_levels(start: DataFrame, adjacency: Adjacency, **carried: str) -> list[
     levels = [save(start.selectExpr(*key, *carried, "0 AS hops"))]
     while True:
         sent = adjacency.send(levels[-1].table)
-        reached = aggregate(sent, [*key[:-1], "neighbor"], **carried).toDF(*key, *carried)
-        new = reached.join(read_together(levels[-2:]), key, "anti")
-        level = save(new.selectExpr("*", f"{len(levels)} AS hops"))
+        reached = aggregate(sent, [*key[:-1], "neighbor"], **carried, hops=str(len(levels)))
+        reached = reached.withColumnRenamed("neighbor", "paper_id")
+        level = save(reached.join(read_together(levels[-2:]), key, "anti"))
         if not level.rows:
             return levels
         levels.append(level)

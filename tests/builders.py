@@ -2,11 +2,13 @@
 
 import itertools
 import random
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite import DatedGraph, Years
@@ -91,3 +93,21 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for name in values:
             spark.conf.unset(name)
+
+
+@contextmanager
+def failing(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True, afterwards: bool = False
+) -> Iterator[None]:
+    """Expect the block to crash in a call of ``owner.name``, before it or just ``afterwards``."""
+    original = getattr(owner, name)
+
+    def crash(*arguments):
+        if not when(*arguments):
+            return original(*arguments)
+        if afterwards:
+            original(*arguments)
+        raise OSError("the cluster went down")
+
+    with mock.patch.object(owner, name, crash), pytest.raises(Exception, match="went down"):
+        yield
