@@ -12,7 +12,7 @@ _ID = r"\d{1,18}"
 _CITATION = rf"^\s*+({_ID})\s++({_ID})(?!\S)"  # 4711 203
 _PAPER_DATE = rf"^\s*+({_ID})\s++(\d{{4}}(?:-\S*+)?)(?!\S)"  # 0004711 1995-06-13
 _NEIGHBOR_LIST = rf"^\(({_ID}),List\(({_ID}(?:, {_ID})*+)\)\)\z"  # (71,List(9, 203, 44))
-_PATH = rf"^\(({_ID})~({_ID}),({_ID}(?: {_ID})++)\)\z"  # (9~203,9 71 203)
+_PATH = rf"^\(({_ID}~{_ID},{_ID}(?: {_ID})++)\)\z"  # (9~203,9 71 203)
 _HISTOGRAM = r"^\((\d{1,4}),(\d{1,18})\)\z"  # (3,4160)
 
 # Calendars disagree about earlier days.
@@ -24,19 +24,19 @@ IS_MALFORMED = "kind IN ('blank', 'bad')"
 
 def parse_citation_lines(lines: DataFrame) -> DataFrame:
     """Add ``src`` and ``dst``: the first two fields, as numbers."""
-    fields = {"src": _group(_CITATION, 1, "bigint"), "dst": _group(_CITATION, 2, "bigint")}
-    return _with_kind(lines.withColumns(fields), "src IS NOT NULL", comments=True)
+    parsed = _extract(lines, src=_number(_CITATION, 1), dst=_number(_CITATION, 2))
+    return _with_kind(parsed, "src IS NOT NULL", comments=True)
 
 
 def parse_date_lines(lines: DataFrame) -> DataFrame:
     """Add ``paper_id``, ``pub_year`` and, where the line names a real day, ``pub_date``."""
-    fields = {"paper_id": _group(_PAPER_DATE, 1, "bigint"), "_date": _group(_PAPER_DATE, 2)}
-    year = "int(nullif(left(_date, 4), ''))"
+    fields = _extract(lines, paper_id=_number(_PAPER_DATE, 1), _date=_group(_PAPER_DATE, 2))
+    year = "int(left(_date, 4))"
     is_day = (
         f"length(_date) = 10 AND {year} >= {_FIRST_GREGORIAN_YEAR} "
         "AND _date RLIKE '[0-9]{4}-[0-9]{2}-[0-9]{2}'"
     )
-    parsed = lines.withColumns(fields).selectExpr(
+    parsed = fields.selectExpr(
         "*", f"{year} AS pub_year", f"if({is_day}, try_cast(_date AS date), NULL) AS pub_date"
     )
     return _with_kind(parsed.drop("_date"), "paper_id IS NOT NULL", comments=True)
@@ -44,28 +44,28 @@ def parse_date_lines(lines: DataFrame) -> DataFrame:
 
 def parse_neighbor_lines(lines: DataFrame) -> DataFrame:
     """Add ``paper_id`` and its ``neighbors``, in the order in which they are listed."""
-    fields = {
-        "paper_id": _group(_NEIGHBOR_LIST, 1, "bigint"),
-        "neighbors": _id_list(_NEIGHBOR_LIST, 2, ", "),
-    }
-    return _with_kind(lines.withColumns(fields), "paper_id IS NOT NULL", comments=False)
+    neighbors = _numbers(f"replace({_group(_NEIGHBOR_LIST, 2)}, ',', '')")
+    parsed = _extract(lines, paper_id=_number(_NEIGHBOR_LIST, 1), neighbors=neighbors)
+    return _with_kind(parsed, "paper_id IS NOT NULL", comments=False)
 
 
 def parse_path_lines(lines: DataFrame) -> DataFrame:
     """Add ``src``, ``dst``, ``path`` and ``hops``. A good path runs from ``src`` to ``dst``."""
-    fields = {
-        "src": _group(_PATH, 1, "bigint"),
-        "dst": _group(_PATH, 2, "bigint"),
-        "path": _id_list(_PATH, 3, " "),
-    }
-    parsed = lines.withColumns(fields).selectExpr("*", "array_size(path) - 1 AS hops")
+    ids = _numbers(f"replace(replace({_group(_PATH, 1)}, '~', ' '), ',', ' ')")
+    parsed = _extract(lines, _ids=ids).selectExpr(
+        *lines.columns,
+        "_ids[0] AS src",
+        "_ids[1] AS dst",
+        "slice(_ids, 3, array_size(_ids)) AS path",
+        "array_size(_ids) - 3 AS hops",
+    )
     return _with_kind(parsed, "src = path[0] AND dst = element_at(path, -1)", comments=False)
 
 
 def parse_histogram_lines(lines: DataFrame) -> DataFrame:
     """Add ``hops`` and the number of ``pairs`` at that distance."""
-    fields = {"hops": _group(_HISTOGRAM, 1, "int"), "pairs": _group(_HISTOGRAM, 2, "bigint")}
-    return _with_kind(lines.withColumns(fields), "hops > 0", comments=False)
+    parsed = _extract(lines, hops=f"int({_group(_HISTOGRAM, 1)})", pairs=_number(_HISTOGRAM, 2))
+    return _with_kind(parsed, "hops > 0", comments=False)
 
 
 def histogram_line() -> Column:
@@ -73,16 +73,22 @@ def histogram_line() -> Column:
     return F.format_string("(%d,%d)", "hops", "pairs").alias("line")
 
 
-def _group(pattern: str, number: int, kind: str = "string") -> Column:
-    return F.expr(f"cast({_match(pattern, number)} AS {kind})")
+def _group(pattern: str, index: int) -> str:
+    return f"nullif(regexp_extract(line, r'{pattern}', {index}), '')"
+
+
+def _number(pattern: str, index: int) -> str:
+    return f"bigint({_group(pattern, index)})"
 
 
-def _id_list(pattern: str, number: int, separator: str) -> Column:
-    return F.expr(f"cast(split({_match(pattern, number)}, '{separator}') AS array<bigint>)")
+def _numbers(spaced: str) -> str:
+    return f"cast(split({spaced}, ' ') AS array<bigint>)"
 
 
-def _match(pattern: str, number: int) -> str:
-    return f"nullif(regexp_extract(line, r'{pattern}', {number}), '')"
+def _extract(lines: DataFrame, **fields: str) -> DataFrame:
+    """Add fields through a generator; a filter on plain columns would match each pattern again."""
+    row = f"stack(1, {', '.join(fields.values())}) AS ({', '.join(fields)})"
+    return lines.selectExpr("*", row)
 
 
 def _with_kind(parsed: DataFrame, is_good: str, comments: bool) -> DataFrame:

@@ -1,7 +1,6 @@
 """A hop plot for clusters that go down: every hop is committed, and a new run carries on."""
 
 import itertools
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,7 @@ from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.lineage import save_to
 from chronocite.plans.rows import small_table
 from chronocite.sources import files
-from chronocite.sources.commits import CommitLog
+from chronocite.sources.commits import Commit, CommitLog
 from chronocite.sources.outputs import in_one_file
 
 _LINKS_SCHEMA = "src bigint, dst bigint"
@@ -30,8 +29,7 @@ class ResumableHopPlot:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: StopRule = YEARLY_RULE) -> None:
-        self._spark, self._rule = spark, rule
-        self._histogram, self._written = f"{folder}/histogram", f"{folder}/finished"
+        self._spark, self._folder, self._rule = spark, folder, rule
         self._log = CommitLog(spark, f"{folder}/progress")
 
     def run(self, graph: DatedGraph, pause_after: int | None = None) -> DataFrame | None:
@@ -39,12 +37,8 @@ class ResumableHopPlot:
 
         With ``pause_after``, a run that has more to do after that hop ends there and gives None.
         """
-        settings = {"years": asdict(graph.years), "rule": asdict(self._rule)}
-        if not self._log.commits():
-            self._prepare(graph, settings)
-        start = self._log.commits()[0]
-        if start.notes["settings"] != settings:
-            raise ValueError(f"the saved progress belongs to {start.notes['settings']}")
+        files.claim_folder(self._spark, self._folder, f"hop plot of {graph.years}, {self._rule}")
+        start = self._log.find("start") or self._prepare(graph)
 
         def has_work() -> bool:
             paused = pause_after is not None and len(self.pairs_by_hop()) >= pause_after
@@ -61,14 +55,14 @@ class ResumableHopPlot:
         """The ordered pairs found in each finished hop, from the first on."""
         return [commit.notes["pairs"] for commit in self._log.commits()[1:]]
 
-    def _prepare(self, graph: DatedGraph, settings: dict) -> None:
+    def _prepare(self, graph: DatedGraph) -> Commit:
         folder = self._log.new_folder()
         components = find_components(graph.links())
         components.links.table.write.parquet(f"{folder}/links")
         lanes = frontier.assign_lanes(components.members.table, ["label"]).table.drop("label")
         frontier.start_at(lanes).write.parquet(f"{folder}/state")
         total = components.pair_totals().first().total_pairs or 0
-        self._log.commit("start", folder, {"settings": settings, "total_pairs": total})
+        return self._log.commit("start", folder, {"total_pairs": total})
 
     def _add_hop(self, adjacency: Adjacency) -> None:
         commits = self._log.commits()
@@ -86,11 +80,12 @@ class ResumableHopPlot:
         return sum(pairs) == total or self._rule.stops(len(pairs), sum(pairs), total)
 
     def _write_once(self) -> DataFrame:
-        if not files.exists(self._spark, self._written):
+        histogram = f"{self._folder}/histogram"
+        if not files.exists(self._spark, histogram):
             pairs, total = self.pairs_by_hop(), self._total_pairs()
             counts = zip(itertools.count(1), pairs, itertools.accumulate(pairs))
             rows = [(hops, found, within, within / total) for hops, found, within in counts]
-            plot = in_one_file(small_table(self._spark, rows, _PLOT_SCHEMA), "hops")
-            plot.write.mode("overwrite").parquet(self._histogram)
-            files.write_marker(self._spark, self._written)
-        return self._spark.read.schema(_PLOT_SCHEMA).parquet(self._histogram)
+            draft = self._log.new_folder()
+            in_one_file(small_table(self._spark, rows, _PLOT_SCHEMA), "hops").write.parquet(draft)
+            files.publish(self._spark, draft, histogram)
+        return self._spark.read.schema(_PLOT_SCHEMA).parquet(histogram)

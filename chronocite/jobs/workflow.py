@@ -31,6 +31,7 @@ def stage_and_plot(
     unmarked years together, replacing whatever a stopped run left of them. The plots are computed
     from the staged tables alone, so the raw files are not read once staging is finished.
     """
+    files.claim_folder(spark, output, f"staging and hop plots of the record from {years.first} on")
     if unstaged := _unfinished(spark, output, "staging", years):
         folder = OutputFolder(spark, output, overwrite=True)
         graph = read_graph(spark, citations, dates, years.through(max(unstaged)), folder, strict)

@@ -5,18 +5,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from chronocite.kernels.numbering import gather
+from chronocite.kernels.numbering import whole_groups
 
 
-def settle_bounds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def settle_cells(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Settle a task's sorted cells, about ``rows`` rows at a time."""
+    return map(settle_bounds, whole_groups(batches, ["bound", "cell"], rows))
+
+
+def settle_bounds(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Lower each bound until the paper has that many neighbors whose bounds are no lower.
 
     A row stands for ``weight`` neighbors of ``paper_id`` with the bound ``offer``. If it names a
-    ``peer`` other than the paper itself, that neighbor is in this task and its bound is followed.
+    ``peer`` other than the paper itself, that neighbor is in the same cell and is followed.
     """
-    rows = gather(batches)
-    if rows is None:
-        return
     ids, first, paper = np.unique(
         rows["paper_id"].to_numpy(), return_index=True, return_inverse=True
     )
@@ -32,7 +34,7 @@ def settle_bounds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         chosen = np.flatnonzero(short[paper])
         bound[short] = _h_indexes(paper[chosen], offer[chosen], weight[chosen])
     degree = np.bincount(paper, weight).astype(np.int64)
-    yield pa.record_batch({"paper_id": ids, "degree": degree, "bound": bound, "before": before})
+    return pa.record_batch({"paper_id": ids, "degree": degree, "bound": bound, "before": before})
 
 
 def _h_indexes(paper: np.ndarray, offer: np.ndarray, weight: np.ndarray) -> np.ndarray:

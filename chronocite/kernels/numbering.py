@@ -1,6 +1,6 @@
 """Turn the ids in a task's rows into array positions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,24 @@ def gather(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch | None:
     return pa.concat_batches(batches) if batches else None
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by ``keys`` into loads of about ``rows``, splitting no group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if sum(map(len, held)) >= rows:
+            same = [batch[key].to_numpy() == held[-1][key][-1].as_py() for key in keys]
+            continued = np.logical_and.reduce(same).sum()
+            if continued < len(batch):
+                yield gather([*held, batch[:continued]])
+                held, batch = [], batch[continued:]
+        if len(batch):
+            held.append(batch)
+    if held:
+        yield gather(held)
+
+
 def number_groups(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """For each row, a number that it shares with exactly the rows that have the same ``keys``."""
     groups = np.zeros(rows.num_rows, np.int64)

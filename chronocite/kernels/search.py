@@ -12,11 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from chronocite.kernels.numbering import gather, number_groups, number_papers, with_keys
+from chronocite.kernels.numbering import number_groups, number_papers, whole_groups, with_keys
 
 _WORD_BITS = 64
 # Lanes times arcs of a search that keeps a value for each source and paper; bounds its memory.
 _MOST_STEPS = 8_000_000
+# With fewer than one paper in this many sending, following their arcs beats scanning all arcs.
+_SPARSE = 32
 
 
 class Level(NamedTuple):
@@ -28,8 +30,24 @@ class Level(NamedTuple):
     children: np.ndarray
 
 
+class Arcs:
+    """Arcs in compressed sparse row form."""
+
+    def __init__(self, tails: np.ndarray, heads: np.ndarray) -> None:
+        self.heads = heads[np.argsort(tails)]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(tails))])
+
+    def leaving(self, papers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arcs from ``papers``: for each, the position of its paper, and its head."""
+        ends = self.starts[papers + 1]
+        degree = ends - self.starts[papers]
+        positions = np.repeat(np.arange(len(papers)), degree)
+        arcs = np.arange(len(positions)) + (ends - np.cumsum(degree))[positions]
+        return positions, self.heads[arcs]
+
+
 class Tiles:
-    """The tiles of a task as one graph in compressed sparse row form."""
+    """The tiles of a task as one graph, with its papers numbered tile by tile."""
 
     def __init__(self, links: pa.RecordBatch, keys: Sequence[str], directed: bool) -> None:
         self._links, self._keys = links, keys
@@ -45,8 +63,8 @@ class Tiles:
         own = np.arange(len(self.ids))
         tails = np.concatenate([own, src] if directed else [own, src, dst])
         heads = np.concatenate([own, dst] if directed else [own, dst, src])
-        self.heads = heads[np.argsort(tails)]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(tails))])
+        self._forward = Arcs(tails, heads)
+        self._backward = Arcs(heads, tails) if directed else self._forward
 
     def output(self, at: np.ndarray, **columns: object) -> pa.RecordBatch:
         """Result rows that belong to the tiles of the papers ``at``."""
@@ -61,9 +79,22 @@ class Tiles:
             size = np.searchsorted(self.tile_of, tiles[chosen][-1], side="right")
             yield self._sources[chosen], lanes[chosen], size
 
+    def spread(self, at: np.ndarray, bits: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pass the ``bits`` of the papers ``at`` to those with an arc to them, which unite them."""
+        if len(at) * _SPARSE < size:
+            senders, heads = self._backward.leaving(at)
+            reached, slots = np.unique(heads, return_inverse=True)
+            arriving = np.zeros(len(reached), np.uint64)
+            np.bitwise_or.at(arriving, slots, bits[senders])
+            return reached, arriving
+        offered = np.zeros(size, np.uint64)
+        offered[at] = bits
+        heads, starts = self._forward.heads, self._forward.starts
+        return np.arange(size), np.bitwise_or.reduceat(offered[heads[: starts[size]]], starts[:size])
+
     def searches(self) -> Iterator[tuple[np.ndarray, Iterator[Level]]]:
         """The sources of each sweep, with the levels that lie around them."""
-        width = int(np.clip(_MOST_STEPS // len(self.heads), 1, _WORD_BITS))
+        width = int(np.clip(_MOST_STEPS // len(self._forward.heads), 1, _WORD_BITS))
         for sources, lanes, size in self.sweeps(width):
             yield sources, self._levels(sources * width + lanes, size, width)
 
@@ -72,11 +103,8 @@ class Tiles:
         while True:
             seen[cells] = True
             papers, lanes = np.divmod(cells, width)
-            ends = self.starts[papers + 1]
-            degree = ends - self.starts[papers]
-            parents = np.repeat(np.arange(len(cells)), degree)
-            arcs = np.arange(len(parents)) + (ends - np.cumsum(degree))[parents]
-            targets = self.heads[arcs] * width + lanes[parents]
+            parents, heads = self._forward.leaving(papers)
+            targets = heads * width + lanes[parents]
             new = ~seen[targets]
             if not new.any():
                 return
@@ -89,11 +117,10 @@ Search = Callable[[Tiles], Iterator[pa.RecordBatch]]
 
 
 def run(
-    batches: Iterable[pa.RecordBatch], search: Search, keys: Sequence[str], directed: bool
+    batches: Iterable[pa.RecordBatch], search: Search, keys: Sequence[str], directed: bool, rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Apply ``search`` to the tiles that a task was given."""
-    links = gather(batches)
-    if links is not None:
+    """Apply ``search`` to a task's sorted tiles, about ``rows`` rows at a time."""
+    for links in whole_groups(batches, [*keys, "slice"], rows):
         yield from search(Tiles(links, keys, directed))
 
 
@@ -103,17 +130,17 @@ def count_pairs(tiles: Tiles, per_paper: bool) -> Iterator[pa.RecordBatch]:
     A lane is one bit, so that a machine word moves 64 searches along an arc at once.
     """
     for sources, lanes, size in tiles.sweeps(_WORD_BITS):
-        fresh = np.zeros(size, np.uint64)
-        fresh[sources] = np.uint64(1) << lanes.astype(np.uint64)
+        at, bits = sources, np.uint64(1) << lanes.astype(np.uint64)
         seen = np.zeros(size, np.uint64)
-        heads, starts = tiles.heads[: tiles.starts[size]], tiles.starts[:size]
         for hops in itertools.count(1):
-            seen |= fresh
-            fresh = np.bitwise_or.reduceat(fresh[heads], starts) & ~seen
-            at = np.flatnonzero(fresh)
-            if not at.size:
+            seen[at] |= bits
+            at, bits = tiles.spread(at, bits, size)
+            bits &= ~seen[at]
+            fresh = np.flatnonzero(bits)
+            if not fresh.size:
                 break
-            pairs = np.bitwise_count(fresh[at]).astype(np.int64)
+            at, bits = at[fresh], bits[fresh]
+            pairs = np.bitwise_count(bits).astype(np.int64)
             if per_paper:
                 yield tiles.output(at, paper_id=tiles.ids[at], hops=_filled(at, hops), pairs=pairs)
             else:

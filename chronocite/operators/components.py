@@ -53,11 +53,17 @@ class Components:
         return replace(self, summary=self.summary.where(condition))
 
 
-def find_components(links: DataFrame, by: Sequence[str] = ()) -> Components:
-    """Split distinct ``(*by, src, dst)`` rows, none from a paper to itself, into components."""
+def find_components(
+    links: DataFrame | Saved, by: Sequence[str] = (), contracted: bool = False
+) -> Components:
+    """Split distinct ``(*by, src, dst)`` rows, none from a paper to itself, into components.
+
+    ``contracted`` says that the links are already the remainder of a contraction.
+    """
     by = tuple(by)
-    saved = save(links.select(*by, "src", "dst"))
-    passes = _contract(saved, by)
+    columns = (*by, "src", "dst")
+    saved = links.select(*columns) if isinstance(links, Saved) else save(links.select(*columns))
+    passes = _contract(saved, by, first_pass=int(contracted))
     members = passes.pop()
     for earlier in reversed(passes):
         members = _follow(earlier, members, by)
@@ -118,12 +124,12 @@ def merges_by_year(graph: DatedGraph) -> DataFrame:
     )
 
 
-def _contract(links: Saved, by: tuple[str, ...]) -> list[Saved]:
+def _contract(links: Saved, by: tuple[str, ...], first_pass: int) -> list[Saved]:
     """For each pass, the label that it gave to every paper still in the graph."""
     spark = links.table.sparkSession
     passes = []
     remaining = links
-    for number in itertools.count():
+    for number in itertools.count(first_pass):
         # Once contraction has left no more than one task may hold, a last pass settles all.
         is_last = number > 0 and remaining.rows <= limits.task_rows(spark)
         tasks = 1 if is_last else limits.task_count(spark, remaining.rows)

@@ -6,9 +6,11 @@ Miorandi 2013). One fall sets off others mainly among papers with the same bound
 therefore sent to the same task, which follows the cascade to its end without a shuffle per step.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from chronocite.kernels.cores import settle_bounds
+from chronocite.kernels.cores import settle_cells
 from chronocite.operators.edges import degrees
 from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans import limits
@@ -55,4 +57,5 @@ def _lower(bounds: Saved, links: Saved) -> DataFrame:
     )
     placed = offers.repartition(limits.task_count(spark, 2 * links.rows), "bound", "cell")
     schema = "paper_id bigint, degree bigint, bound bigint, before bigint"
-    return placed.mapInArrow(settle_bounds, schema)
+    settle = partial(settle_cells, rows=limits.task_rows(spark))
+    return placed.sortWithinPartitions("bound", "cell").mapInArrow(settle, schema)

@@ -41,8 +41,9 @@ class DistanceSearch:
         self._component = [*components.by, "label"]
         self._spark = components.links.table.sparkSession
         self._sources, sizes = self._count_sources(sources)
+        self._task_rows = limits.task_rows(self._spark)
 
-        fits = f"links <= {limits.task_rows(self._spark)}"
+        fits = f"links <= {self._task_rows}"
         slices = f"int(ceil(sources / {SOURCES_PER_TILE}))"
         self._small = sizes.where(fits).select(*self._component, f"{slices} AS slices")
         self._large = sizes.where(f"NOT {fits}").select(*self._component)
@@ -153,9 +154,11 @@ class DistanceSearch:
         # The slices of a component go to consecutive tasks, which a hash would not spread evenly.
         tasks = limits.task_count(self._spark, self._tile_rows)
         task = F.expr(f"int(pmod(bigint(hash({', '.join(component)})) + slice, {tasks}))")
-        run = partial(kernel.run, search=search, keys=component, directed=self._directed)
-        schema = schema_of(tiles, component, columns)
-        return tiles.repartitionById(tasks, task).mapInArrow(run, schema)
+        placed = tiles.repartitionById(tasks, task).sortWithinPartitions(*component, "slice")
+        run = partial(
+            kernel.run, search=search, keys=component, directed=self._directed, rows=self._task_rows
+        )
+        return placed.mapInArrow(run, schema_of(tiles, component, columns))
 
     def _large_sources(self) -> DataFrame:
         return lookup(self._sources, self._large, self._component, "semi")

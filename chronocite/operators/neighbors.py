@@ -91,11 +91,13 @@ def classify_gaps(pairs: DataFrame, graph: DatedGraph) -> DataFrame:
         "if(src_degree <= dst_degree, src, dst) AS paper_id",
         "if(src_degree <= dst_degree, dst, src) AS far",
     )
-    steps = grid_join(connected, to_arcs(components.links.table), ["paper_id"]).selectExpr(
-        "src", "dst", "far", "neighbor = far AS direct", "if(direct, paper_id, neighbor) AS near"
+    steps = grid_join(connected, to_arcs(components.links.table), ["paper_id"])
+    # The link that would have to exist: from the neighbor on, unless the neighbor is the goal.
+    near = "if(neighbor = far, paper_id, neighbor)"
+    probes = steps.selectExpr(
+        "src", "dst", "neighbor = far AS direct", f"least({near}, far) a", f"greatest({near}, far) b"
     )
-    probes = steps.selectExpr("*", "least(near, far) AS low", "greatest(near, far) AS high")
-    hits = probes.join(components.links.table.toDF("low", "high"), ["low", "high"], "semi")
+    hits = lookup(save(probes).table, components.links.select("src a", "dst b"), ["a", "b"], "semi")
     close = aggregate(hits, ["src", "dst"], direct="bool_or(direct)")
     gap = """
         CASE WHEN direct THEN 'linked'

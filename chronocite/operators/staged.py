@@ -27,7 +27,7 @@ def staged_hop_plot(
     by = list(BY_SNAPSHOT)
     shortest = save(aggregate(paths.where("src <> dst"), [*by, *ORDERED_ENDS], hops="min(hops)"))
     # Sources of one component reach the same papers, so packing them together fills the words.
-    members = find_components(shortest.table, by).members.table
+    members = find_components(shortest, by).members.table
     lanes = frontier.assign_lanes(members, [*by, "label"]).select(*by, "paper_id", "lane")
     routes = lookup(to_arcs(shortest.table, [*by, "hops"]), lanes, [*by, "paper_id"])
     seeds = aggregate(

@@ -14,9 +14,11 @@ from chronocite.stores.paths import PathStore
 
 
 def edge_increment_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Every dated citation, stored under the year in which it enters the graph."""
+    """Every dated citation, stored under its year of entry, with the open last year refreshed."""
+    graph = whole_graph(spark, tables)
     store = IncrementStore(spark, scratch_folder(spark, "store"))
-    store.write(whole_graph(spark, tables))
+    store.write(graph)
+    store.write(graph, years=[graph.years.last])
     return store.read()
 
 

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -19,19 +21,37 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that appears either whole or not at all."""
-    system, target = _resolve(spark, path)
-    if system.exists(target):
-        raise FileExistsError(f"{path} exists already")
-    draft = target.suffix(".draft")
-    stream = system.create(draft, True)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, target = _resolve(spark, draft)
+    stream = system.create(target, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not system.rename(draft, target):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    system, target = _resolve(spark, path)
+    if system.exists(target):
+        raise FileExistsError(f"{path} exists already")
+    if not system.rename(_resolve(spark, draft)[1], target):
         raise OSError(f"could not create {path}")
 
 
+def claim_folder(spark: SparkSession, folder: str, job: str) -> None:
+    """Reserve a new folder for a restartable ``job``, or check that it is that job's already."""
+    marker = f"{folder}/job.txt"
+    if exists(spark, marker):
+        if (owner := read_marker(spark, marker)) != job:
+            raise FileExistsError(f"{folder} holds the work of another job: {owner}")
+    elif any(not name.endswith(".draft") for name in children(spark, folder)):
+        raise FileExistsError(f"{folder} exists already and is not the output of this job")
+    else:
+        write_marker(spark, marker, job)
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a file made by :func:`write_marker`."""
     system, target = _resolve(spark, path)

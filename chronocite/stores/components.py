@@ -43,7 +43,7 @@ class ComponentStore:
             bridges = placed.selectExpr(
                 "coalesce(src_component_id, src) AS src", "coalesce(dst_component_id, dst) AS dst"
             )
-            found = find_components(to_links(bridges))
+            found = find_components(to_links(bridges), contracted=True)
             if not found.links.rows:
                 return
             outcomes = found.papers().selectExpr("component_id AS joined", "paper_id AS component_id")

@@ -28,13 +28,16 @@ class PathStore:
         written.
         """
         with scratch_scope(self.store.spark):
-            known = self.store.read("links")
-            new = save(dated_links.join(known, _PAIR, "anti"))
+            delivered = save(dated_links)
+            known = self.store.read("links", delivered.select(*_PAIR))
+            new = save(delivered.table.join(known, _PAIR, "anti"))
             if not new.rows:
                 return
-            offers = two_hop_paths(new, known.unionByName(new.table))
-            stored = self.paths().selectExpr(*_PAIR, "struct(hops, first_year, path) AS stored")
-            better = offers.join(stored, _PAIR, "left").where(
+            offers = save(two_hop_paths(new, self.store.read("links").unionByName(new.table)))
+            stored = self.store.read("paths", offers.select(*_PAIR)).selectExpr(
+                *_PAIR, "struct(hops, first_year, path) AS stored"
+            )
+            better = offers.table.join(stored, _PAIR, "left").where(
                 "stored IS NULL OR struct(hops, first_year, path) < stored"
             )
             self.store.upsert(f"links-{self.store.version()}", links=new.table, paths=better)

@@ -12,11 +12,19 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite import DatedGraph, Years
+from chronocite.plans import limits
 from chronocite.plans.rows import small_table
 from chronocite.sources.tables import SCHEMAS
 
 Link = tuple[int, int]
 
+# So low that a few rows take the routes meant for tables too large to broadcast or fit a task.
+LOW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    limits.TASK_ROWS: 16,
+    limits.HOT_KEY_ROWS: 5,
+}
+
 # Six papers whose distances can be checked by hand.
 TOY_CITATIONS = [(112, 111), (113, 111), (333, 222), (114, 111), (222, 111), (114, 112), (222, 112)]
 TOY_YEARS = {111: 1992, 112: 1992, 113: 1992, 114: 1992, 222: 1993, 333: 1994}

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from chronocite.plans import limits
 from chronocite.session import build_session
 from tests import awkward_rows
-from tests.builders import settings, write_collection
+from tests.builders import LOW_LIMITS, settings, write_collection
 
 # Thousands of tiny jobs repay neither the optimizing compiler nor a large young generation.
 _JAVA_OPTIONS = (
@@ -45,13 +44,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that a few rows take the routes meant for tables too large to broadcast."""
-    low = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        limits.TASK_ROWS: 16,
-        limits.HOT_KEY_ROWS: 5,
-    }
-    with settings(spark, low):
+    """Run a test under :data:`LOW_LIMITS`."""
+    with settings(spark, LOW_LIMITS):
         yield
 
 

@@ -122,6 +122,13 @@ def test_the_workflow_redoes_only_unfinished_years(spark, inputs, out):
     assert file_states(out) == everything
 
 
+def test_restartable_jobs_refuse_a_folder_that_is_not_theirs(run, inputs, awkward, out):
+    write_lines(out / "histogram" / "part-0.txt", ["(1,2)"])
+    before = file_states(out)
+    assert run("workflow", *inputs, out) == run("resumable-hop-plot", awkward, out) == 1
+    assert file_states(out) == before
+
+
 def test_a_hop_plot_survives_a_pause_and_a_crash(spark, out):
     graph = dated_graph(spark, chain(range(8)))
     assert ResumableHopPlot(spark, str(out)).run(graph, pause_after=3) is None
@@ -138,7 +145,7 @@ def test_a_hop_plot_survives_a_pause_and_a_crash(spark, out):
 
     ResumableHopPlot(spark, str(out)).run(graph)
     assert file_states(out) == everything
-    with pytest.raises(ValueError, match="saved progress belongs to"):
+    with pytest.raises(FileExistsError, match="another job"):
         ResumableHopPlot(spark, str(out)).run(graph.through(1999))
 
 

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from chronocite.kernels import search
 from chronocite.kernels.components import nominate_leaders
 from chronocite.kernels.cores import settle_bounds
+from chronocite.kernels.numbering import whole_groups
 from tests import brute_force
 from tests.builders import random_links
 
@@ -31,11 +32,12 @@ def tuples(batches):
     return [tuple(row.values()) for output in batches for row in output.to_pylist()]
 
 
-def search_tiles(graph, step, directed=False):
+def search_tiles(graph, step, directed=False, load=10):
     label = brute_force.component_ids(brute_force.neighbors(graph))
     rows = [(label[src], 0, src, dst) for src, dst in [*graph, *zip(label, label, strict=True)]]
-    tiles = [batch(rows, "label", "slice", "src", "dst")]
-    return [row[1:] for row in tuples(search.run(tiles, step, ["label"], directed))]
+    tiles = batch(sorted(rows), "label", "slice", "src", "dst")
+    pieces = [tiles[start : start + 2] for start in range(0, len(tiles), 2)]
+    return [row[1:] for row in tuples(search.run(pieces, step, ["label"], directed, load))]
 
 
 @repeatable
@@ -51,7 +53,7 @@ def test_pairs_are_counted_per_paper(graph, directed):
 def test_tiles_with_more_sources_than_a_word_has_bits():
     graph = random_links(range(20), 25) + random_links(range(100, 300), 400) + [(500, 501)]
     counted = Counter()
-    for hops, pairs in search_tiles(graph, partial(search.count_pairs, per_paper=False)):
+    for hops, pairs in search_tiles(graph, partial(search.count_pairs, per_paper=False), load=999):
         counted[hops] += pairs
     assert counted == brute_force.histogram(brute_force.neighbors(graph))
 
@@ -88,10 +90,16 @@ def test_the_lowest_draw_leads_its_component(graph):
 def test_bounds_settle_on_the_core_numbers(graph):
     around = brute_force.neighbors(graph)
     rows = [(a, b, len(around[a]), len(around[b]), 1) for a in around for b in around[a]]
-    settled = settle_bounds([batch(rows, "paper_id", "peer", "bound", "offer", "weight")])
+    settled = [settle_bounds(batch(rows, "paper_id", "peer", "bound", "offer", "weight"))]
     assert {row[0]: row[2] for row in tuples(settled)} == brute_force.core_numbers(around)
 
 
+def test_a_task_holds_a_bounded_number_of_whole_groups():
+    pieces = [batch([(key,) for key in keys], "key") for keys in ([1, 1], [1, 2], [2, 2], [3, 4])]
+    loads = [load["key"].to_pylist() for load in whole_groups(pieces, ["key"], rows=2)]
+    assert loads == [[1, 1, 1], [2, 2, 2], [3, 4]]
+
+
 def test_executors_need_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps([search.run, search.count_pairs, nominate_leaders, settle_bounds])
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'chronocite' not in sys.modules"
