@@ -85,8 +85,9 @@ def _staged_hop_plots(spark: SparkSession, args: Namespace) -> None:
 
 def _diameters(spark: SparkSession, args: Namespace) -> None:
     """Write the effective diameters of written histograms as CSV."""
-    totals = _totals(spark, args)
-    hop_plots.write_diameters(spark, args.histograms, totals, args.output, args.share, **_modes(args))
+    hop_plots.write_diameters(
+        spark, args.histograms, _totals(spark, args), args.output, args.share, **_modes(args)
+    )
 
 
 def _workflow(spark: SparkSession, args: Namespace) -> None:

@@ -44,7 +44,12 @@ def load_yearly_files(
 
 
 def read_graph(
-    spark: SparkSession, citations: str, dates: str, years: Years, folder: OutputFolder, strict: bool
+    spark: SparkSession,
+    citations: str,
+    dates: str,
+    years: Years,
+    folder: OutputFolder,
+    strict: bool,
 ) -> DatedGraph:
     """The graph in the text files ``citations`` and ``dates``."""
     parsed_citations = text.parse_text(text.read_lines(spark, citations), text.CITATIONS, strict)

@@ -58,7 +58,7 @@ class ResumableHopPlot:
     def _prepare(self, graph: DatedGraph) -> Commit:
         folder = self._log.new_folder()
         components = find_components(graph.links())
-        components.links.table.write.parquet(f"{folder}/links")
+        components.links.write.parquet(f"{folder}/links")
         lanes = frontier.assign_lanes(components.members.table, ["label"]).table.drop("label")
         frontier.start_at(lanes).write.parquet(f"{folder}/state")
         total = components.pair_totals().first().total_pairs or 0

@@ -89,8 +89,9 @@ class Tiles:
             return reached, arriving
         offered = np.zeros(size, np.uint64)
         offered[at] = bits
-        heads, starts = self._forward.heads, self._forward.starts
-        return np.arange(size), np.bitwise_or.reduceat(offered[heads[: starts[size]]], starts[:size])
+        starts = self._forward.starts
+        heads = self._forward.heads[: starts[size]]
+        return np.arange(size), np.bitwise_or.reduceat(offered[heads], starts[:size])
 
     def searches(self) -> Iterator[tuple[np.ndarray, Iterator[Level]]]:
         """The sources of each sweep, with the levels that lie around them."""
@@ -117,7 +118,11 @@ Search = Callable[[Tiles], Iterator[pa.RecordBatch]]
 
 
 def run(
-    batches: Iterable[pa.RecordBatch], search: Search, keys: Sequence[str], directed: bool, rows: int
+    batches: Iterable[pa.RecordBatch],
+    search: Search,
+    keys: Sequence[str],
+    directed: bool,
+    rows: int,
 ) -> Iterator[pa.RecordBatch]:
     """Apply ``search`` to a task's sorted tiles, about ``rows`` rows at a time."""
     for links in whole_groups(batches, [*keys, "slice"], rows):

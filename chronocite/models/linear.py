@@ -19,4 +19,5 @@ def linear_term(
 ) -> str:
     """SQL for the fitted weighted sum, so that scoring needs no vectors and no model object."""
     weighted = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    return " + ".join([f"{model.intercept}D", *(f"{weight}D * {name}" for weight, name in weighted)])
+    terms = (f"{weight}D * {name}" for weight, name in weighted)
+    return " + ".join([f"{model.intercept}D", *terms])

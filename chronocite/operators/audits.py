@@ -14,7 +14,7 @@ from chronocite.operators.edges import ORDERED_ENDS
 from chronocite.operators.snapshots import BY_SNAPSHOT, published_in
 from chronocite.plans.joins import lookup, lookup_ends
 from chronocite.plans.lineage import save
-from chronocite.plans.rows import aggregate
+from chronocite.plans.rows import aggregate, union_all
 from chronocite.years import Years
 
 
@@ -84,9 +84,8 @@ def undated_papers(citations: DataFrame, paper_dates: DataFrame, years: Years) -
         citing_rows="count_if(cites)",
         cited_rows="count_if(NOT cites)",
     )
-    dates = aggregate(
-        paper_dates, ["paper_id"], dates="count(pub_date)", usable=f"count_if({published_in(years)})"
-    )
+    usable = f"count_if({published_in(years)})"
+    dates = aggregate(paper_dates, ["paper_id"], dates="count(pub_date)", usable=usable)
     reason = """
         CASE WHEN dates IS NULL THEN 'no_row'
              WHEN dates = 0 THEN 'null_date'
@@ -119,7 +118,7 @@ def audit_staged_files(path_lines: DataFrame, neighbor_lines: DataFrame) -> Data
         .selectExpr(*line, "path[step - 1] AS src", "path[step] AS dst")
         .selectExpr(*line, *ORDERED_ENDS)
     )
-    kinds = all_paths.select("snapshot_year", "kind").union(all_lists.select("snapshot_year", "kind"))
+    lines = union_all(table.select("snapshot_year", "kind") for table in (all_paths, all_lists))
 
     findings = {
         "one_way_entries": between_two.where("one_way"),
@@ -127,8 +126,8 @@ def audit_staged_files(path_lines: DataFrame, neighbor_lines: DataFrame) -> Data
         "broken_paths": lookup(steps, listed.select(*link), link, "anti").select(*line).distinct(),
         "missing_links": between_two.join(direct_paths, link, "anti"),
     }
-    found = kinds.selectExpr("snapshot_year", f"if({IS_GOOD}, NULL, 'malformed_lines') AS finding")
-    for finding, rows in findings.items():
-        found = found.union(rows.selectExpr("snapshot_year", f"'{finding}'"))
+    # Good lines take part without a finding, so that a sound year still has its row.
+    checked = lines.selectExpr("snapshot_year", f"if({IS_GOOD}, NULL, 'malformed_lines') finding")
+    found = (rows.selectExpr("snapshot_year", f"'{name}'") for name, rows in findings.items())
     counts = {name: f"count_if(finding = '{name}')" for name in ("malformed_lines", *findings)}
-    return aggregate(found, BY_SNAPSHOT, **counts)
+    return aggregate(union_all([checked, *found]), BY_SNAPSHOT, **counts)

@@ -14,12 +14,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chronocite.kernels.components import nominate_leaders
-from chronocite.operators.edges import to_links
-from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph
+from chronocite.operators.edges import to_arcs, to_links
+from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, in_snapshots
 from chronocite.plans import limits
 from chronocite.plans.joins import lookup, lookup_ends
 from chronocite.plans.lineage import Saved, save
-from chronocite.plans.rows import aggregate, running_totals, schema_of
+from chronocite.plans.rows import aggregate, running_totals, schema_of, union_all
+from chronocite.years import Years
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Components:
     """
 
     by: tuple[str, ...]
-    links: Saved  # (*by, src, dst)
+    links: DataFrame  # (*by, src, dst)
     members: Saved  # (*by, paper_id, label, degree)
     summary: Saved  # (*by, label, component_id, papers, links)
 
@@ -46,7 +47,7 @@ class Components:
     def labelled_links(self) -> DataFrame:
         """Every link with the ``label`` of its component."""
         starts = self.members.select(*self.by, "paper_id AS src", "label")
-        return lookup(self.links.table, starts, [*self.by, "src"])
+        return lookup(self.links, starts, [*self.by, "src"])
 
     def where(self, condition: str) -> "Components":
         """The same graphs with only those components in the summary that meet ``condition``."""
@@ -63,18 +64,25 @@ def find_components(
     by = tuple(by)
     columns = (*by, "src", "dst")
     saved = links.select(*columns) if isinstance(links, Saved) else save(links.select(*columns))
-    passes = _contract(saved, by, first_pass=int(contracted))
-    members = passes.pop()
-    for earlier in reversed(passes):
-        members = _follow(earlier, members, by)
-    summary = aggregate(
-        members.table,
-        [*by, "label"],
-        component_id="min(paper_id)",
-        papers="count(1)",
-        links="sum(degree) DIV 2",
-    )
-    return Components(by, saved, members, save(summary))
+    passes = _contract(saved.table, saved.rows, by, first_pass=int(contracted))
+    return _summarize(saved.table, _resolve(passes, by), by)
+
+
+def snapshot_components(graph: DatedGraph) -> Components:
+    """The components of every snapshot of ``graph``, by ``snapshot_year``.
+
+    While all snapshots together are no more than one wave of tasks, they are solved side by side,
+    which takes the fewest steps. Beyond that each year builds on the one before, so that a link is
+    handled once instead of once per snapshot.
+    """
+    spark, years = graph.citations.sparkSession, graph.years
+    dated = save(graph.dated_links(), copies=f"coalesce(sum({years.last + 1} - year), 0)")
+    links, copies = in_snapshots(dated.table, years), dated.metrics["copies"]
+    if copies <= limits.task_rows(spark) * spark.sparkContext.defaultParallelism:
+        members = _resolve(_contract(links, copies, BY_SNAPSHOT), BY_SNAPSHOT)
+    else:
+        members = _grow_year_by_year(dated.table, years)
+    return _summarize(links, members, BY_SNAPSHOT)
 
 
 def paper_components(graph: DatedGraph) -> DataFrame:
@@ -91,7 +99,7 @@ def connectivity_by_year(graph: DatedGraph) -> DataFrame:
     """``(snapshot_year, components, largest_component, isolated_papers, total_pairs)``."""
     entered = graph.papers.table.selectExpr("year AS snapshot_year", "1L AS all_papers")
     sizes = running_totals(entered, "snapshot_year", graph.years.first, graph.years.last)
-    components = find_components(graph.snapshot_links(), BY_SNAPSHOT).summary.table
+    components = snapshot_components(graph).summary.table
     return aggregate(
         components.unionByName(sizes, allowMissingColumns=True),
         BY_SNAPSHOT,
@@ -107,7 +115,7 @@ def merges_by_year(graph: DatedGraph) -> DataFrame:
 
     Components only grow, so one member is enough to tell where an earlier component went.
     """
-    found = find_components(graph.snapshot_links(), BY_SNAPSHOT)
+    found = snapshot_components(graph)
     earlier = found.summary.table.selectExpr(
         "snapshot_year + 1 AS snapshot_year", "component_id AS paper_id", "papers AS size"
     )
@@ -124,28 +132,59 @@ def merges_by_year(graph: DatedGraph) -> DataFrame:
     )
 
 
-def _contract(links: Saved, by: tuple[str, ...], first_pass: int) -> list[Saved]:
+def _summarize(links: DataFrame, members: Saved, by: tuple[str, ...]) -> Components:
+    summary = aggregate(
+        members.table,
+        [*by, "label"],
+        component_id="min(paper_id)",
+        papers="count(1)",
+        links="sum(degree) DIV 2",
+    )
+    return Components(by, links, members, save(summary))
+
+
+def _grow_year_by_year(dated_links: DataFrame, years: Years) -> Saved:
+    """The members of all snapshots. Last year's labels serve as each year's first pass."""
+    snapshots: dict[int, Saved] = {}
+    for year in years:
+        new = dated_links.where(f"year = {year}")
+        ends = to_arcs(new).selectExpr("paper_id", "bigint(NULL) AS label", "1L AS degree")
+        if snapshots:
+            ends = ends.union(snapshots[year - 1].table)
+        label = "coalesce(max(label), paper_id)"
+        papers = save(aggregate(ends, ["paper_id"], label=label, degree="sum(degree)"))
+        bridges = _links_between(new, papers, ())
+        passes = _contract(bridges.table, bridges.rows, (), first_pass=1)
+        snapshots[year] = _resolve([papers, *passes], ())
+    yearly = (m.table.selectExpr(f"{year} AS snapshot_year", "*") for year, m in snapshots.items())
+    return save(union_all(yearly))
+
+
+def _contract(links: DataFrame, rows: int, by: tuple[str, ...], first_pass: int = 0) -> list[Saved]:
     """For each pass, the label that it gave to every paper still in the graph."""
-    spark = links.table.sparkSession
-    passes = []
-    remaining = links
+    spark = links.sparkSession
+    passes, remaining = [], None
     for number in itertools.count(first_pass):
         # Once contraction has left no more than one task may hold, a last pass settles all.
-        is_last = number > 0 and remaining.rows <= limits.task_rows(spark)
-        tasks = 1 if is_last else limits.task_count(spark, remaining.rows)
-        passes.append(save(_choose_leaders(remaining.table, by, number, tasks)))
+        is_last = number > 0 and rows <= limits.task_rows(spark)
+        tasks = 1 if is_last else limits.task_count(spark, rows)
+        passes.append(save(_choose_leaders(links, by, number, tasks)))
         if is_last:
             break
-        labelled = lookup_ends(remaining.table, passes[-1].select(*by, "paper_id", "label"), by)
-        between = labelled.selectExpr(*by, "src_label AS src", "dst_label AS dst")
-        spent, remaining = remaining, save(to_links(between, by))
-        if spent is not links:
+        spent, remaining = remaining, _links_between(links, passes[-1], by)
+        if spent is not None:
             spent.discard()
-        if not remaining.rows:
+        links, rows = remaining.table, remaining.rows
+        if not rows:
             break
     return passes
 
 
+def _links_between(links: DataFrame, labels: Saved, by: tuple[str, ...]) -> Saved:
+    labelled = lookup_ends(links, labels.select(*by, "paper_id", "label"), by)
+    return save(to_links(labelled.selectExpr(*by, "src_label AS src", "dst_label AS dst"), by))
+
+
 def _choose_leaders(links: DataFrame, by: tuple[str, ...], seed: int, tasks: int) -> DataFrame:
     drawn = links.repartition(tasks, *by, "src", "dst").selectExpr(
         "*", f"xxhash64({seed}, src) AS src_draw", f"xxhash64({seed}, dst) AS dst_draw"
@@ -157,13 +196,14 @@ def _choose_leaders(links: DataFrame, by: tuple[str, ...], seed: int, tasks: int
     )
 
 
-def _follow(earlier: Saved, later: Saved, by: tuple[str, ...]) -> Saved:
-    """Replace the labels of an earlier pass by what became of them later."""
-    outcome = later.select(*by, "paper_id AS label", "label AS outcome")
-    followed = lookup(earlier.table, outcome, [*by, "label"], "left")
-    labels = save(
-        followed.selectExpr(*by, "paper_id", "coalesce(outcome, label) AS label", "degree")
-    )
-    earlier.discard()
-    later.discard()
-    return labels
+def _resolve(passes: list[Saved], by: tuple[str, ...]) -> Saved:
+    """The papers of the first pass, each with what became of its label in the later ones."""
+    later = passes[-1]
+    for earlier in reversed(passes[:-1]):
+        outcome = later.select(*by, "paper_id AS label", "label AS outcome")
+        followed = lookup(earlier.table, outcome, [*by, "label"], "left")
+        labels = followed.selectExpr(*by, "paper_id", "coalesce(outcome, label) AS label", "degree")
+        spent, later = later, save(labels)
+        spent.discard()
+        earlier.discard()
+    return later

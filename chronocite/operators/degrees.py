@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from chronocite.operators.edges import symmetrize
 from chronocite.operators.fits import fit_lines
-from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, every_year
+from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, every_year, in_snapshots
+from chronocite.plans.joins import lookup_ends
+from chronocite.plans.lineage import save
 from chronocite.plans.rows import aggregate, over, top_rows
 from chronocite.years import Years
 
@@ -57,16 +60,37 @@ def tail_exponents(graph: DatedGraph, min_degree: int) -> DataFrame:
 def attachment_exponents(graph: DatedGraph) -> DataFrame:
     """``(snapshot_year, degrees_used, exponent, intercept)``: new links against earlier degree."""
     linked = yearly_degrees(graph.dated_links(), graph.years).where("degree_before > 0")
-    rises = aggregate(linked, ["snapshot_year", "degree_before"], rise="avg(degree - degree_before)")
+    rises = aggregate(linked, [*BY_SNAPSHOT, "degree_before"], rise="avg(degree - degree_before)")
     points = rises.where("rise > 0").selectExpr(
         "snapshot_year", "ln(degree_before) AS x", "ln(rise) AS y"
     )
-    years = every_year(points.sparkSession, graph.years).where(f"snapshot_year > {graph.years.first}")
-    return fit_lines(points.unionByName(years, allowMissingColumns=True), BY_SNAPSHOT).selectExpr(
+    years = every_year(points.sparkSession, graph.years)
+    lines = fit_lines(points.unionByName(years, allowMissingColumns=True), BY_SNAPSHOT)
+    return lines.where(f"snapshot_year > {graph.years.first}").selectExpr(
         "snapshot_year", "int(points) AS degrees_used", "slope AS exponent", "intercept"
     )
 
 
+def assortativity(graph: DatedGraph) -> DataFrame:
+    """``(snapshot_year, links, assortativity)``: how the degrees at a link's two ends correlate.
+
+    It is negative where hubs link mostly to minor papers, and null if all degrees are equal. Each
+    link fetches the degrees of all years at once and is copied to its snapshots only afterwards.
+    """
+    links = save(graph.dated_links()).table
+    histories = save(_histories(_link_ends(links), graph.years).drop("since"))
+    slot = f"snapshot_year - {graph.years.first} + 1"
+    ends = in_snapshots(lookup_ends(links, histories), graph.years).selectExpr(
+        "snapshot_year", f"src_totals[{slot}] AS src", f"dst_totals[{slot}] AS dst"
+    )
+    return aggregate(
+        symmetrize(ends, BY_SNAPSHOT),
+        BY_SNAPSHOT,
+        links="count(1) DIV 2",
+        assortativity="if(min(src) < max(src), regr_slope(dst, src), NULL)",
+    )
+
+
 def most_cited(graph: DatedGraph, count: int) -> DataFrame:
     """``(snapshot_year, place, paper_id, citers)``: each snapshot's most cited papers."""
     cited = graph.references().selectExpr("year", "dst AS paper_id", "1 AS amount")
@@ -79,10 +103,14 @@ def _link_ends(dated_links: DataFrame) -> DataFrame:
     return dated_links.selectExpr("year", "explode(array(src, dst)) AS paper_id", "1 AS amount")
 
 
-def _yearly_counts(events: DataFrame, years: Years, name: str) -> DataFrame:
-    """Running sums of ``amount`` per paper. All years travel in one row through one shuffle."""
+def _histories(events: DataFrame, years: Years) -> DataFrame:
+    """Per paper, the ``totals`` of ``amount`` before the first year and at the end of each."""
     sums = ", ".join(f"sum(if(year <= {year}, amount, 0))" for year in years)
-    totals = aggregate(events, ["paper_id"], since="min(year)", totals=f"array(0L, {sums})")
+    return aggregate(events, ["paper_id"], since="min(year)", totals=f"array(0L, {sums})")
+
+
+def _yearly_counts(events: DataFrame, years: Years, name: str) -> DataFrame:
+    totals = _histories(events, years)
     yearly = totals.selectExpr("*", f"explode(sequence(since, {years.last})) AS snapshot_year")
     return yearly.selectExpr(
         "snapshot_year",

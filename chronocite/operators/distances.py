@@ -39,7 +39,7 @@ class DistanceSearch:
         self._directed = directed
         self._by = list(components.by)
         self._component = [*components.by, "label"]
-        self._spark = components.links.table.sparkSession
+        self._spark = components.links.sparkSession
         self._sources, sizes = self._count_sources(sources)
         self._task_rows = limits.task_rows(self._spark)
 

@@ -1,14 +1,16 @@
 """Hop plots and diameters: what follows from a histogram ``(*by, hops, pairs)`` of distances."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from chronocite.functions.coverage import EFFECTIVE_SHARE, StopRule, covers, shortfall
-from chronocite.operators.components import Components, find_components
+from chronocite.operators.components import Components, find_components, snapshot_components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, every_year
 from chronocite.plans.joins import lookup
+from chronocite.plans.lineage import save
 from chronocite.plans.rows import aggregate, over, top_rows
 from chronocite.years import Years
 
@@ -100,7 +102,7 @@ def sampled_effective_diameters(graph: DatedGraph, sources: int = 512) -> DataFr
     90% its standard error is at most ``0.3 / sqrt(sources)``, whatever the graph's shape and size.
     Components with no more papers than that are counted exactly.
     """
-    components = find_components(graph.snapshot_links(), BY_SNAPSHOT)
+    components = snapshot_components(graph)
     component = [*BY_SNAPSHOT, "label"]
     sample = top_rows(components.members.table, component, "xxhash64(paper_id), paper_id", sources)
     sampled = DistanceSearch(components, sample).component_histograms()
@@ -135,6 +137,12 @@ def component_diameters(components: Components) -> DataFrame:
     )
 
 
+def largest_component_diameters(components: Components) -> DataFrame:
+    """:func:`component_diameters` of each graph's largest component, searching no other."""
+    largest = top_rows(components.summary.table, components.by, "papers DESC, component_id", 1)
+    return component_diameters(replace(components, summary=save(largest.drop("place"))))
+
+
 def cohort_distances(graph: DatedGraph, cohort_year: int) -> DataFrame:
     """``(snapshot_year, pairs, closer_pairs, mean_distance)`` of the pairs connected in a year.
 
@@ -144,8 +152,9 @@ def cohort_distances(graph: DatedGraph, cohort_year: int) -> DataFrame:
     components = find_components(links, BY_SNAPSHOT)
     cohort = components.members.where(f"snapshot_year = {cohort_year}").select("paper_id")
     sources = lookup(components.members.table, cohort, ["paper_id"], "semi")
+    reached = DistanceSearch(components, sources).pairs()
     # No paper is hot here: each is the end of as many pairs as the rest of its component.
-    pairs = DistanceSearch(components, sources).pairs().join(cohort.table.toDF("dst"), "dst", "semi")
+    pairs = reached.join(cohort.table.toDF("dst"), "dst", "semi")
     first = f"max(if(snapshot_year = {cohort_year}, hops, NULL)) {over(['src', 'dst'])}"
     followed = pairs.selectExpr("*", f"{first} AS first_hops").where("first_hops IS NOT NULL")
     return aggregate(

@@ -28,6 +28,7 @@ def sampled_histograms(links: DataFrame, sources: int) -> DataFrame:
         lanes = frontier.assign_lanes(digests.orderBy("digest").limit(sources), []).table
         levels = read_together(list(frontier.bit_levels(frontier.start_at(lanes), adjacency)))
     patterns = aggregate(levels, ["hops", "word", "fresh"], papers="count(1)")
-    bits = patterns.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(fresh, bit) = 1")
-    counts = aggregate(bits, ["hops", "64 * word + bit AS lane"], papers="sum(papers)")
+    bits = patterns.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+    set_bits = bits.where("getbit(fresh, bit) = 1")
+    counts = aggregate(set_bits, ["hops", "64 * word + bit AS lane"], papers="sum(papers)")
     return counts.join(lanes, "lane").selectExpr("paper_id AS source_id", "hops", "papers")

@@ -9,7 +9,7 @@ from chronocite.operators.degrees import yearly_degrees
 from chronocite.operators.edges import degrees, symmetrize, to_arcs
 from chronocite.operators.growth import yearly_totals
 from chronocite.operators.snapshots import DatedGraph
-from chronocite.plans.joins import grid_join, lookup_ends
+from chronocite.plans.joins import grid_join, lookup, lookup_ends
 from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import aggregate, number_rows, top_rows
 
@@ -25,9 +25,17 @@ def neighbor_lists(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def neighbor_blocks(links: DataFrame, by: Sequence[str] = (), size: int = BLOCK_SIZE) -> DataFrame:
-    """``(*by, paper_id, block_no, neighbors)``: each sorted list, cut into blocks of ``size``."""
-    paper = [*by, "paper_id"]
-    numbered = number_rows(to_arcs(links, by), paper, ["neighbor"], "position")
+    """``(*by, paper_id, block_no, neighbors)``: each sorted list, cut into blocks of ``size``.
+
+    Lists that fit one block are simply collected. Longer ones are numbered across tasks first.
+    ``links`` is read several times, so it should be a saved table.
+    """
+    paper, arcs = [*by, "paper_id"], to_arcs(links, by)
+    hubs = save(degrees(links, by).where(f"degree > {size}").drop("degree"))
+    numbered = arcs.selectExpr("*", "1L AS position")
+    if hubs.rows:
+        long_lists = number_rows(lookup(arcs, hubs, paper, "semi"), paper, ["neighbor"], "position")
+        numbered = lookup(numbered, hubs, paper, "anti").unionByName(long_lists)
     block = f"int((position - 1) DIV {size}) AS block_no"
     return aggregate(numbered, [*paper, block], neighbors=_SORTED_NEIGHBORS)
 
@@ -81,8 +89,9 @@ def classify_gaps(pairs: DataFrame, graph: DatedGraph) -> DataFrame:
     A shared neighbor is sought from the end with fewer links, so a hub's list is never walked for
     each of its many pairs.
     """
-    components = find_components(graph.links())
-    papers = graph.papers.table.select("paper_id").join(components.members.table, "paper_id", "left")
+    links = save(graph.links())
+    members = find_components(links).members.table
+    papers = graph.papers.table.select("paper_id").join(members, "paper_id", "left")
     distinct = pairs.select("src", "dst").where("src <> dst").distinct()
     asked = save(lookup_ends(distinct, save(papers))).table
     connected = asked.where("src_label = dst_label").selectExpr(
@@ -91,13 +100,12 @@ def classify_gaps(pairs: DataFrame, graph: DatedGraph) -> DataFrame:
         "if(src_degree <= dst_degree, src, dst) AS paper_id",
         "if(src_degree <= dst_degree, dst, src) AS far",
     )
-    steps = grid_join(connected, to_arcs(components.links.table), ["paper_id"])
+    steps = grid_join(connected, to_arcs(links.table), ["paper_id"])
     # The link that would have to exist: from the neighbor on, unless the neighbor is the goal.
     near = "if(neighbor = far, paper_id, neighbor)"
-    probes = steps.selectExpr(
-        "src", "dst", "neighbor = far AS direct", f"least({near}, far) a", f"greatest({near}, far) b"
-    )
-    hits = lookup(save(probes).table, components.links.select("src a", "dst b"), ["a", "b"], "semi")
+    needed = (f"least({near}, far) AS low", f"greatest({near}, far) AS high")
+    probes = save(steps.selectExpr("src", "dst", "neighbor = far AS direct", *needed)).table
+    hits = lookup(probes, links.select("src AS low", "dst AS high"), ["low", "high"], "semi")
     close = aggregate(hits, ["src", "dst"], direct="bool_or(direct)")
     gap = """
         CASE WHEN direct THEN 'linked'

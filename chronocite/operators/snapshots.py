@@ -7,13 +7,12 @@ filter ``year <= t`` and a yearly increment the filter ``year = t``.
 
 import copy
 from collections.abc import Iterable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.operators.edges import symmetrize, to_links
 from chronocite.plans.joins import lookup_ends
-from chronocite.plans.lineage import Saved, save
+from chronocite.plans.lineage import Saved, save, save_for_run
 from chronocite.plans.rows import aggregate, repeat_rows
 from chronocite.years import Years
 
@@ -47,6 +46,7 @@ class DatedGraph:
         self.years = years
         self.citations = citations.select("src", "dst")
         self.dates = dates.where(f"pub_year BETWEEN {years.first} AND {years.last}")
+        self._paper_tables: dict[tuple[str, ...], Saved] = {}
 
     @classmethod
     def from_dates(cls, citations: DataFrame, paper_dates: DataFrame, years: Years) -> "DatedGraph":
@@ -59,27 +59,15 @@ class DatedGraph:
         return DatedGraph(self.citations, self.dates, self.years.through(year))
 
     def with_citations(self, citations: DataFrame) -> "DatedGraph":
-        """Other citations among the same papers, reusing the paper tables built so far."""
+        """Other citations among the same papers, whose tables are built only once."""
         graph = copy.copy(self)
         graph.citations = citations.select("src", "dst")
         return graph
 
-    @cached_property
+    @property
     def papers(self) -> Saved:
         """``(paper_id, year)``, once for each paper."""
-        return save(aggregate(self.dates, ["paper_id"], year="min(pub_year)"))
-
-    @cached_property
-    def paper_repeats(self) -> Saved:
-        """The papers with ``repeats``: their date rows up to each year, or null if just one."""
-        counts = ", ".join(f"count_if(pub_year <= {year})" for year in self.years)
-        papers = aggregate(
-            self.dates,
-            ["paper_id"],
-            year="min(pub_year)",
-            repeats=f"if(count(1) > 1, array({counts}), NULL)",
-        )
-        return save(papers)
+        return self._paper_table()
 
     def dated_citations(self) -> DataFrame:
         """Every citation row between two papers, with ``src_year``, ``dst_year`` and ``year``."""
@@ -117,10 +105,12 @@ class DatedGraph:
         The weight is the number of rows that a join with the raw date rows of ``edge_year`` and
         before would give. Counting them beforehand keeps repeated dates from multiplying rows.
         """
+        counts = ", ".join(f"count_if(pub_year <= {year})" for year in self.years)
+        papers = self._paper_table(repeats=f"if(count(1) > 1, array({counts}), NULL)")
         edge_year = "greatest(src_year, dst_year)"
         slot = f"{edge_year} - {self.years.first}"
         weight = f"coalesce(src_repeats[{slot}], 1) * coalesce(dst_repeats[{slot}], 1)"
-        return lookup_ends(self.citations, self.paper_repeats).selectExpr(
+        return lookup_ends(self.citations, papers).selectExpr(
             f"{edge_year} AS edge_year", "src", "dst", f"{weight} AS weight"
         )
 
@@ -130,3 +120,11 @@ class DatedGraph:
         dated = lookup_ends(self.citations, papers)
         edges = symmetrize(dated, ["src_dates * dst_dates AS copies"])
         return repeat_rows(edges, "copies", most=(papers.metrics["most"] or 1) ** 2)
+
+    def _paper_table(self, **measures: str) -> Saved:
+        """Each paper's year and further aggregates of its date rows, saved on first use."""
+        names = tuple(measures)
+        if names not in self._paper_tables:
+            papers = aggregate(self.dates, ["paper_id"], year="min(pub_year)", **measures)
+            self._paper_tables[names] = save_for_run(papers)
+        return self._paper_tables[names]

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from chronocite.functions.coverage import YEARLY_RULE, StopRule
+from chronocite.functions.coverage import EFFECTIVE_SHARE, YEARLY_RULE, StopRule, covers
 from chronocite.operators import frontier
 from chronocite.operators.components import find_components
-from chronocite.operators.edges import ORDERED_ENDS, to_arcs
+from chronocite.operators.edges import ORDERED_ENDS, to_arcs, to_links
 from chronocite.operators.hop_plots import accumulate, cut_at_stop
 from chronocite.operators.neighbors import listed_arcs
 from chronocite.operators.snapshots import BY_SNAPSHOT
@@ -49,3 +49,20 @@ def staged_hop_plot(
 def given_totals(estimates: DataFrame) -> DataFrame:
     """``(snapshot_year, total_pairs)``: the sum of each year's hand-set estimates."""
     return aggregate(estimates, BY_SNAPSHOT, total_pairs="sum(cast(total_pairs AS decimal(20, 0)))")
+
+
+def audit_totals(lists: DataFrame, totals: DataFrame) -> DataFrame:
+    """``(snapshot_year, connected_pairs, given_ratio, coverable)`` for each staged year.
+
+    ``given_ratio`` is the given total over the pairs that the lists really connect. Below 1, a hop
+    plot stops too early and its coverage can pass 1. Unless ``coverable``, it can never reach 90%.
+    """
+    entries = lists.selectExpr(*BY_SNAPSHOT, "paper_id AS src", "explode(neighbors) AS dst")
+    counted = find_components(to_links(entries, BY_SNAPSHOT), BY_SNAPSHOT).pair_totals()
+    both = counted.toDF("snapshot_year", "connected_pairs").join(totals, "snapshot_year", "left")
+    return both.selectExpr(
+        "snapshot_year",
+        "connected_pairs",
+        "double(total_pairs) / connected_pairs AS given_ratio",
+        f"{covers('connected_pairs', 'total_pairs', EFFECTIVE_SHARE)} AS coverable",
+    )

@@ -57,6 +57,11 @@ def save(table: DataFrame, **metrics: str) -> Saved:
     return save_to(table, scratch_folder(table.sparkSession, "table"), **metrics)
 
 
+def save_for_run(table: DataFrame) -> Saved:
+    """Like :func:`save`, for a table that is kept for reuse and so must outlast any scope."""
+    return save_to(table, f"{_run_folder(table.sparkSession)}/table-{uuid.uuid4().hex}")
+
+
 def save_to(table: DataFrame, folder: str, **metrics: str) -> Saved:
     """Like :func:`save`, but to a given folder, which must not exist yet."""
     schema = table.schema

@@ -1,6 +1,7 @@
 """Ranking, accumulating and repeating rows without gathering a whole group in one task."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,11 @@ def over(by: Sequence[str], order: str | None = None) -> str:
     return f"OVER ({partitioning} {ordering})"
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables whose columns are in the same order."""
+    return reduce(lambda rows, more: rows.union(more), tables)
+
+
 def schema_of(rows: DataFrame, columns: Sequence[str], more: str) -> str:
     """The schema text of the given ``columns`` of ``rows``, followed by ``more``."""
     kinds = dict(rows.dtypes)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronocite.operators import audits
+from chronocite.operators import audits, staged
+from chronocite.queries.inputs import good_lines
+from chronocite.sources import text
 from chronocite.sources.tables import read_table
 from chronocite.years import ALL_YEARS
 
@@ -34,3 +36,9 @@ def staged_files_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each year's staged paths and neighbor lists are intact and agree."""
     path_lines = read_table(spark, tables, "staged_path_lines")
     return audits.audit_staged_files(path_lines, read_table(spark, tables, "staged_neighbor_lines"))
+
+
+def pair_estimate_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each year's hand-set pair total lies from what its staged lists really connect."""
+    totals = staged.given_totals(read_table(spark, tables, "pair_estimates"))
+    return staged.audit_totals(good_lines(spark, tables, text.NEIGHBORS), totals)

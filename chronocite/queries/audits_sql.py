@@ -1,6 +1,6 @@
 """DuckDB statements that define the audits."""
 
-from chronocite.queries.shared_sql import RAW_LINES, STAGED, statement
+from chronocite.queries.shared_sql import DISTANCES, RAW_LINES, STAGED, statement
 
 INPUT_FILE_AUDIT = statement(
     RAW_LINES,
@@ -83,3 +83,14 @@ STAGED_FILES_AUDIT = statement(
         SELECT snapshot_year, count(*) FILTER (NOT good) AS malformed_lines
         FROM all_lines GROUP BY 1)""",
 )
+
+PAIR_ESTIMATE_AUDIT = statement(
+    STAGED,
+    "arcs AS (SELECT t, a, b FROM listed UNION SELECT t, b, a FROM listed)",
+    DISTANCES,
+    "given AS (SELECT snapshot_year AS t, sum(total_pairs) AS n FROM pair_estimates GROUP BY 1)",
+    """
+    SELECT t AS snapshot_year, count(*) AS connected_pairs, n / count(*) AS given_ratio,
+           coalesce(n > 0 AND 10 * count(*) >= 9 * n, false) AS coverable
+    FROM distances LEFT JOIN given USING (t) GROUP BY t, n""",
+)

@@ -29,3 +29,8 @@ def attachment_exponent(spark: SparkSession, tables: str) -> DataFrame:
 def most_cited_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """The ten papers with most citers in each snapshot."""
     return degrees.most_cited(whole_graph(spark, tables), count=10)
+
+
+def degree_assortativity_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether well linked papers link to each other or to minor ones, in each snapshot."""
+    return degrees.assortativity(whole_graph(spark, tables))

@@ -46,3 +46,13 @@ MOST_CITED_BY_YEAR = statement(
            dst AS paper_id, count(*) AS citers
     FROM years JOIN refs ON greatest(src_y, dst_y) <= t GROUP BY t, dst QUALIFY place <= 10""",
 )
+
+DEGREE_ASSORTATIVITY_BY_YEAR = statement(
+    snapshots(1992, 2003),
+    DEGREES,
+    """
+    SELECT e.t AS snapshot_year, count(*) // 2 AS links,
+           if(count(DISTINCT p.degree) > 1, corr(p.degree, q.degree), NULL) AS assortativity
+    FROM arcs e JOIN degrees p ON p.t = e.t AND p.id = a JOIN degrees q ON q.t = e.t AND q.id = b
+    GROUP BY e.t""",
+)

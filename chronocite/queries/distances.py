@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.operators import centrality, hop_plots, landmarks
-from chronocite.operators.components import find_components
+from chronocite.operators.components import find_components, snapshot_components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.snapshots import BY_SNAPSHOT, in_snapshots
 from chronocite.queries.inputs import early_graph, whole_graph
@@ -12,7 +12,7 @@ from chronocite.years import EARLY_YEARS
 
 def hop_plot_complete(spark: SparkSession, tables: str) -> DataFrame:
     """The whole distribution of distances in each snapshot up to 1997."""
-    components = find_components(early_graph(spark, tables).snapshot_links(), BY_SNAPSHOT)
+    components = snapshot_components(early_graph(spark, tables))
     return hop_plots.hop_plot(components).drop("total_pairs")
 
 
@@ -24,8 +24,7 @@ def effective_diameter_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def longest_distance_series(spark: SparkSession, tables: str) -> DataFrame:
     """The greatest and the mean distance of each snapshot up to 1997."""
-    links = early_graph(spark, tables).snapshot_links()
-    return hop_plots.longest_distances(find_components(links, BY_SNAPSHOT))
+    return hop_plots.longest_distances(snapshot_components(early_graph(spark, tables)))
 
 
 def effective_diameter_without_past(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,6 +51,11 @@ def component_diameters(spark: SparkSession, tables: str) -> DataFrame:
     return hop_plots.component_diameters(find_components(early_graph(spark, tables).links()))
 
 
+def largest_component_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The size and diameters of the largest component alone, in each snapshot up to 1997."""
+    return hop_plots.largest_component_diameters(snapshot_components(early_graph(spark, tables)))
+
+
 def all_pairs_shortest_paths(spark: SparkSession, tables: str) -> DataFrame:
     """One shortest path for every connected pair of 1997."""
     components = find_components(early_graph(spark, tables).links())

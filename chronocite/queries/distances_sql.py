@@ -76,21 +76,35 @@ DISTANCE_SHRINKAGE = statement(
     WHERE cohort.t = 1993 AND src < dst GROUP BY 1""",
 )
 
+_MEASURED = """
+plots AS (
+    SELECT d.t, component, hops, count(*) AS pairs,
+           sum(count(*)) OVER (PARTITION BY d.t, component ORDER BY hops) AS within
+    FROM distances d JOIN members m ON m.t = d.t AND id = src GROUP BY d.t, component, hops),
+measured AS (
+    SELECT t AS snapshot_year, component AS component_id, n AS papers,
+           arg_min(pairs, hops) // 2 AS links, max(hops) AS diameter,
+           arg_min(hops - 1 + (0.9 * n * (n - 1) - (within - pairs)) / pairs, hops)
+               FILTER (within >= 0.9 * n * (n - 1)) AS effective_diameter
+    FROM plots JOIN sizes USING (t, component) GROUP BY t, component, n)"""
+
 COMPONENT_DIAMETERS = statement(
     snapshots(1997, 1997),
     DISTANCES,
     COMPONENTS,
+    _MEASURED,
+    "SELECT * EXCLUDE (snapshot_year) FROM measured",
+)
+
+LARGEST_COMPONENT_SERIES = statement(
+    snapshots(1992, 1997),
+    DISTANCES,
+    COMPONENTS,
+    _MEASURED,
     """
-    plots AS (
-        SELECT component, hops, count(*) AS pairs,
-               sum(count(*)) OVER (PARTITION BY component ORDER BY hops) AS within
-        FROM distances JOIN members ON id = src GROUP BY component, hops)""",
-    """
-    SELECT component AS component_id, n AS papers, arg_min(pairs, hops) // 2 AS links,
-           max(hops) AS diameter,
-           arg_min(hops - 1 + (0.9 * n * (n - 1) - (within - pairs)) / pairs, hops)
-               FILTER (within >= 0.9 * n * (n - 1)) AS effective_diameter
-    FROM plots JOIN sizes USING (component) GROUP BY component, n""",
+    SELECT * FROM measured
+    QUALIFY row_number() OVER (PARTITION BY snapshot_year ORDER BY papers DESC, component_id) = 1
+    """,
 )
 
 ALL_PAIRS_SHORTEST_PATHS = statement(

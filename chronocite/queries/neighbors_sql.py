@@ -17,7 +17,9 @@ near_pairs AS (
 
 SNAPSHOT_NEIGHBOR_LISTS = statement(
     snapshots(1997, 1997),
-    "SELECT a AS paper_id, count(*) AS degree, list(b ORDER BY b) AS neighbors FROM arcs GROUP BY a",
+    """
+    SELECT a AS paper_id, count(*) AS degree, list(b ORDER BY b) AS neighbors
+    FROM arcs GROUP BY a""",
 )
 
 WHOLE_GRAPH_NEIGHBOR_BLOCKS = statement(
@@ -40,7 +42,8 @@ RELATED_PAPERS = statement(
         SELECT x.a, z.b, count(*) AS common FROM arcs x JOIN arcs z ON z.a = x.b
         WHERE x.a <> z.b GROUP BY 1, 2)""",
     """
-    SELECT a AS paper_id, (row_number() OVER (PARTITION BY a ORDER BY common DESC, b))::INT AS place,
+    SELECT a AS paper_id,
+           (row_number() OVER (PARTITION BY a ORDER BY common DESC, b))::INT AS place,
            b AS related_id, common AS common_neighbors
     FROM candidates ANTI JOIN arcs USING (a, b) QUALIFY place <= 5""",
 )

@@ -3,12 +3,13 @@
 import reprlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.functions import lines as formats
 from chronocite.plans.lineage import save
+from chronocite.plans.rows import union_all
+from chronocite.sources import files
 from chronocite.sources.outputs import stored_years, year_folder
 
 
@@ -50,13 +51,15 @@ def read_yearly_lines(
     spark: SparkSession, folder: str, years: Iterable[int] | None = None
 ) -> DataFrame:
     """``(snapshot_year, line)`` from the subfolders ``snapshot_year=<year>``, by default all."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"{folder} does not exist")
     present = set(stored_years(spark, folder))
     parts = (
         read_lines(spark, year_folder(folder, year)).selectExpr(str(year), "line")
         for year in sorted(present if years is None else present & set(years))
     )
     nothing = spark.sql("SELECT 0 AS snapshot_year, '' AS line WHERE false")
-    return reduce(lambda lines, part: lines.union(part), parts, nothing)
+    return union_all([nothing, *parts])
 
 
 def parse_text(lines: DataFrame, line_format: LineFormat, strict: bool = False) -> ParsedText:

@@ -40,13 +40,14 @@ class ComponentStore:
             links = save(to_links(citations)).table
             ends = save(links.selectExpr("explode(array(src, dst)) AS paper_id").distinct())
             placed = lookup_ends(links, save(self.store.read("members", ends)), how="left")
-            bridges = placed.selectExpr(
+            between = placed.selectExpr(
                 "coalesce(src_component_id, src) AS src", "coalesce(dst_component_id, dst) AS dst"
             )
-            found = find_components(to_links(bridges), contracted=True)
-            if not found.links.rows:
+            bridges = save(to_links(between))
+            if not bridges.rows:
                 return
-            outcomes = found.papers().selectExpr("component_id AS joined", "paper_id AS component_id")
+            found = find_components(bridges, contracted=True).papers()
+            outcomes = found.selectExpr("component_id AS joined", "paper_id AS component_id")
             # Without a stored size, a part is an id that had no link so far.
             parts = save(outcomes.join(self.store.read("sizes"), "component_id", "left"))
             moved = lookup(self.members(), parts.where("joined <> component_id"), ["component_id"])

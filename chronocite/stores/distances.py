@@ -20,9 +20,10 @@ class DistanceStore:
         self.store = KeyedStore(spark, root, _TABLES)
 
     def update(self, graph: DatedGraph) -> DataFrame:
-        """Move on to the last snapshot of ``graph``, once. Gives ``(src, dst, old_hops, new_hops)``.
+        """Move on to the last snapshot of ``graph``, once, and return the changed distances.
 
         Only components with a new link are searched, and only new or shorter distances written.
+        They come as ``(src, dst, old_hops, new_hops)``.
         """
         label = f"snapshot-{graph.years.last}"
         if not self.store.has(label):
@@ -40,7 +41,8 @@ class DistanceStore:
         components = find_components(links)
         sources = None
         if self.store.version():
-            new_links = components.labelled_links().join(stored.where("old_hops = 1"), _PAIR, "anti")
+            old_links = stored.where("old_hops = 1")
+            new_links = components.labelled_links().join(old_links, _PAIR, "anti")
             touched = save(new_links.select("label").distinct())
             sources = lookup(components.members.table, touched, ["label"], "semi")
         found = DistanceSearch(components, sources).pairs()

@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, save_to
-from chronocite.plans.rows import small_table, top_rows
+from chronocite.plans.rows import small_table, top_rows, union_all
 from chronocite.sources.commits import Commit, CommitLog
 
 # How many commits of a table a reader may have to merge before they are folded into one.
@@ -98,7 +97,7 @@ class KeyedStore:
             self._scan(name, [part]).selectExpr("*", f"{number} AS _version")
             for number, part in enumerate(parts[1:])
         )
-        newer = wanted(reduce(lambda rows, more: rows.union(more), versions))
+        newer = wanted(union_all(versions))
         latest = top_rows(newer, key, "_version DESC", 1).select(*oldest.columns)
         unchanged = wanted(oldest).join(self._scan(name, parts[1:]), key, "anti")
         return latest.unionByName(unchanged)

@@ -32,11 +32,13 @@ class PaperStore:
         self.store.upsert("load", papers=papers, years=years)
 
     def apply(self, feed: DataFrame) -> None:
-        """Apply the changes that beat their paper's stored one. If none does, nothing is written."""
+        """Apply the changes that beat their paper's stored one; without any, write nothing."""
         with scratch_scope(self.store.spark):
             winners = save(winning_changes(feed))
             stored = self.store.read("papers", winners.select("paper_id")).selectExpr(
-                "paper_id", "struct(changed_at, change_id) AS stored", f"{_COUNTED_YEAR} AS old_year"
+                "paper_id",
+                "struct(changed_at, change_id) AS stored",
+                f"{_COUNTED_YEAR} AS old_year",
             )
             is_newer = "stored.change_id IS NULL OR struct(changed_at, change_id) > stored"
             changes = save(winners.table.join(stored, "paper_id", "left").where(is_newer))

@@ -18,6 +18,18 @@ def read_deliveries(
     return reader.parquet(inbox)
 
 
+def read_text_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of the text files that appear in ``inbox``, as a stream.
+
+    Numbering its lines takes a file in one piece, so this is for deliveries of ordinary size.
+    Exports of gigabytes belong to the batch loader, which splits its files.
+    """
+    files = spark.readStream.text(inbox, wholetext=True).where("value <> ''")
+    lines = r"posexplode(split(regexp_replace(value, r'\n\z', ''), '\n')) AS (position, line)"
+    numbered = files.selectExpr("_metadata.file_name", lines)
+    return numbered.selectExpr("file_name", "position + 1L AS line_no", "line")
+
+
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
     """Backfill a new ``job`` from stored tables, one per input stream, and return its result.
 

@@ -116,7 +116,8 @@ class ReportsWithDates(StreamJob):
         delivered = save(batch.distinct(), first="min(day)", last="max(day)")
         if not delivered.rows:
             return
-        first, last = delivered.metrics["first"] - self._days, delivered.metrics["last"] + self._days
+        first = delivered.metrics["first"] - self._days
+        last = delivered.metrics["last"] + self._days
         old = self._store.read("events").where(f"day BETWEEN {first} AND {last}")
         new = save(delivered.table.join(old, ["is_report", "id"], "anti")).table
         matches = self._match(new, old.unionByName(new)).union(self._match(old, new))

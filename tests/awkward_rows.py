@@ -83,8 +83,8 @@ _PAPER_DATE_FEED = [
 _CITATION_LINES = [
     "# citing cited",
     *(f"{src}\t{dst}" for src, dst in _CITATIONS),
-    *["", " \t", "  # indented", "#1 2", "7", "1,2", "1 2", "+1 2", "1 2x", "1 2 "],
-    *["0006   00018 extra", " \t12 18", "12\x0b24\x0c", "6 12\r", f"{HUGE}9 1", "١ ٢"],
+    *["", " \t", "  # indented", "#1 2", "7", "1,2", "1\u00a02", "+1 2", "1 2x", "1 2\u2028"],
+    *["0006   00018 extra", " \t12 18", "12\x0b24\x0c", "6 12\r", f"{HUGE}9 1", "\u0661 \u0662"],
 ]
 _DATE_LINES = [
     "# id date",
@@ -144,5 +144,5 @@ TABLES = {
     "staged_path_lines": _by_year("paths", _PATH_LINES),
     "pair_estimates": _PAIR_ESTIMATES,
     "hop_runs": _HOP_RUNS,
-    "documents": [(1, "a  b\ta\r\nA a."), (2, None), (3, ""), (4, "é é a a")],
+    "documents": [(1, "a  b\ta\r\nA a."), (2, None), (3, ""), (4, "\u00e9 e\u0301\u00a0a a")],
 }

@@ -25,7 +25,7 @@ _JAVA_OPTIONS = (
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         "chronocite tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",

@@ -6,7 +6,7 @@ import pytest
 
 from chronocite.functions.coverage import StopRule
 from chronocite.operators import centrality, hop_plots
-from chronocite.operators.components import find_components
+from chronocite.operators.components import find_components, snapshot_components
 from chronocite.operators.distances import SOURCES_PER_TILE, DistanceSearch
 from chronocite.operators.snapshots import BY_SNAPSHOT
 from chronocite.plans import limits
@@ -96,6 +96,19 @@ def test_components_need_few_passes_whatever_the_order_of_ids(spark):
     assert_rows(summary.drop("label"), [(0, 3000, 2999), (5000, 3000, 2999), (9000, 1000, 999)])
 
 
+def test_large_snapshots_grow_from_the_components_of_the_year_before(spark):
+    years = {paper: (1992, 1993, 1995)[paper % 3] for paper in range(90)}
+    links = random_links(range(90), 80)
+    expected = []
+    for year in range(1992, 1996):
+        around = brute_force.neighbors(link for link in links if max(map(years.get, link)) <= year)
+        lowest = brute_force.component_ids(around)
+        expected += [(year, paper, lowest[paper], len(around[paper])) for paper in around]
+    with settings(spark, {limits.TASK_ROWS: 40}):
+        found = snapshot_components(dated_graph(spark, links, years)).papers()
+    assert_rows(found.select("snapshot_year", "paper_id", "component_id", "degree"), expected)
+
+
 def test_effective_diameters_of_the_toy_graph(spark):
     graph = dated_graph(spark, TOY_CITATIONS, TOY_YEARS | {1: 1991})
     series = hop_plots.effective_diameters(graph.snapshot_links(), "snapshot_year", graph.years)

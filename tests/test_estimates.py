@@ -90,7 +90,8 @@ def test_distinct_growth(spark, sample, graphs):
 def test_summaries_of_overlapping_deliveries_merge_to_the_summary_of_the_whole(spark):
     years = Years(1992, 1992)
     citations = spark.range(80_000).selectExpr("id AS src", "id + 1 AS dst")
-    graph = DatedGraph(citations, spark.range(80_001).selectExpr("id paper_id", "1992 pub_year"), years)
+    dates = spark.range(80_001).selectExpr("id AS paper_id", "1992 AS pub_year")
+    graph = DatedGraph(citations, dates, years)
     first, second = (
         growth.growth_summaries(graph.with_citations(citations.where(part)))
         for part in ("src < 60000", "src >= 30000")

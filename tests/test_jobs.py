@@ -31,7 +31,7 @@ RULE = "-" * 39
 def inputs(tmp_path):
     citations = ["# citing cited", *(f"{a}\t{b:07d}" for a, b in TOY_CITATIONS), *MALFORMED]
     dates = [f"{paper:07d} {year}-03-30" for paper, year in TOY_YEARS.items()]
-    return write_lines(tmp_path / "cites.txt", citations), write_lines(tmp_path / "dates.txt", dates)
+    return write_lines(tmp_path / "cites", citations), write_lines(tmp_path / "dates", dates)
 
 
 @pytest.fixture
@@ -100,7 +100,8 @@ def test_staging_hop_plots_and_diameters_feed_each_other(spark, run, inputs, out
     assert not (plots / "histograms" / "snapshot_year=1993").exists()
 
     assert run("diameters", plots / "histograms", out / "diameters", *totals) == 0
-    assert read_lines(out / "diameters" / "series")[1:] == ["1992,12,2,1.0,1.7", "1994,30,3,1.0,2.25"]
+    _, *series = read_lines(out / "diameters" / "series")
+    assert series == ["1992,12,2,1.0,1.7", "1994,30,3,1.0,2.25"]
 
 
 def test_the_workflow_redoes_only_unfinished_years(spark, inputs, out):

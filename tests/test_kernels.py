@@ -44,7 +44,8 @@ def search_tiles(graph, step, directed=False, load=10):
 @given(graphs, st.booleans())
 def test_pairs_are_counted_per_paper(graph, directed):
     counted = Counter()
-    for paper, hops, pairs in search_tiles(graph, partial(search.count_pairs, per_paper=True), directed):
+    per_paper = partial(search.count_pairs, per_paper=True)
+    for paper, hops, pairs in search_tiles(graph, per_paper, directed):
         counted[paper, hops] += pairs
     apart = brute_force.distances(brute_force.neighbors(graph, directed))
     assert counted == Counter((src, hops) for (src, _), hops in apart.items())
@@ -102,5 +103,5 @@ def test_a_task_holds_a_bounded_number_of_whole_groups():
 
 def test_executors_need_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps([search.run, search.count_pairs, nominate_leaders, settle_bounds])
-    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'chronocite' not in sys.modules"
+    load = "import pickle, sys; sys.modules['chronocite'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

@@ -66,7 +66,8 @@ def test_link_scores(spark, sample, tmp_path):
     found = rows_of(backtests.missing_link_scores(spark, tables))
     pairs = """
         SELECT DISTINCT src, dst, a IS NOT NULL FROM wedges LEFT JOIN links ON a = src AND b = dst
-        WHERE (src + dst) % 10 = 0 AND (src + via) % 10 <> 0 AND (dst + via) % 10 <> 0 ORDER BY ALL"""
+        WHERE (src + dst) % 10 = 0 AND (src + via) % 10 <> 0 AND (dst + via) % 10 <> 0
+        ORDER BY ALL"""
     expected = run_sql(tables, statement(snapshots(1997, 1997), WEDGES, pairs))
     assert [row[:3] for row in found] == expected
     assert all(0 <= score <= 1 for *_, score in found)

@@ -9,7 +9,6 @@ from tests import brute_force
 from tests.builders import (
     TOY_CITATIONS,
     TOY_YEARS,
-    chain,
     clique,
     dated_graph,
     links_table,
@@ -84,6 +83,7 @@ def test_communities_recover_planted_fields_despite_a_hub(spark):
     links = sorted({*links, *random_links(range(150), 25), *star(999, range(0, 150, 3))})
     found = rows_of(communities.find_communities(dated_graph(spark, [*links, (500, 500)])))
     community = {paper: community_id for paper, community_id, _ in found}
-    assert [{community[paper] for paper in field} for field in fields] == [{f.start} for f in fields]
+    for field in fields:
+        assert {community[paper] for paper in field} == {field.start}
     assert brute_force.modularity(links, community) > 0.7
     assert (500, 500, 1) in found

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from chronocite.plans import limits
@@ -13,7 +14,7 @@ from chronocite.plans.joins import fits_broadcast, grid_join, lookup
 from chronocite.plans.lineage import save, save_to, scratch_scope, shared_folder
 from chronocite.plans.rows import number_rows, repeat_rows
 from chronocite.queries import degrees, growth, runs
-from tests.builders import settings
+from tests.builders import dated_graph, settings
 from tests.compare import assert_rows
 
 
@@ -45,6 +46,17 @@ def test_a_table_is_saved_in_the_shared_folder_and_measured(spark):
     assert not on_disk(saved)
 
 
+def test_a_task_that_is_run_again_is_written_and_measured_once(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went down")
+
+    saved = save(spark.range(100_000).mapInArrow(fail_at_first, "id bigint"), total="sum(id)")
+    assert saved.rows == saved.table.count() == 100_000
+    assert saved.metrics["total"] == sum(range(100_000))
+
+
 def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
     saved = save_to(spark.range(1), str(tmp_path / "kept"))
     with pytest.raises(ValueError, match="not a scratch table"):
@@ -59,6 +71,13 @@ def test_a_scope_removes_its_own_tables_only(spark):
     assert on_disk(outer) and not on_disk(inner)
 
 
+def test_a_graph_stays_usable_after_the_scope_in_which_it_was_first_used(spark):
+    graph = dated_graph(spark, [(1, 2)])
+    with scratch_scope(spark):
+        graph.links()
+    assert_rows(graph.links(), [(1, 2)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -110,7 +129,8 @@ def test_a_row_repeated_very_often_is_spread(spark, uncoalesced):
 def test_the_span_of_years_reaches_the_parquet_scan(spark, sample, capsys):
     plan = plan_of(growth.densification_series(spark, sample), capsys)
     assert "GreaterThanOrEqual(pub_date,1992-01-01)" in plan
-    assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert node not in plan
 
 
 def test_nothing_is_broadcast_once_the_threshold_forbids_it(spark, sample, capsys):

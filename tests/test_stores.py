@@ -14,7 +14,15 @@ from chronocite.stores.distances import DistanceStore
 from chronocite.stores.increments import IncrementStore
 from chronocite.stores.papers import PaperStore
 from chronocite.stores.paths import PathStore
-from tests.builders import TOY_CITATIONS, TOY_YEARS, chain, dated_graph, failing, file_states, links_table
+from tests.builders import (
+    TOY_CITATIONS,
+    TOY_YEARS,
+    chain,
+    dated_graph,
+    failing,
+    file_states,
+    links_table,
+)
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -33,7 +41,8 @@ def test_small_commits_are_folded_without_rewriting_the_large_one(spark, tmp_pat
     store.upsert("load", rows=spark.range(50).selectExpr("id", "0L AS value"))
     loaded = set(store.read("rows").inputFiles())
     for value in (1, 2, 3):
-        store.upsert(str(value), rows=small_table(spark, [(0, value), (49 + value, value)], table.schema))
+        changes = small_table(spark, [(0, value), (49 + value, value)], table.schema)
+        store.upsert(str(value), rows=changes)
     store.upsert("1", rows=small_table(spark, [(0, -1)], table.schema))
 
     current = keyed.KeyedStore(spark, str(tmp_path), {"rows": table}).read("rows")

@@ -2,14 +2,13 @@
 
 import pytest
 
-from chronocite.plans.rows import small_table
 from chronocite.queries import streams_sql
 from chronocite.queries.inputs import early_graph, whole_graph
 from chronocite.sources import files
 from chronocite.sources.tables import SCHEMAS, read_table
 from chronocite.streaming import citations, feeds
-from chronocite.streaming.deliveries import read_deliveries, replay
-from tests.builders import failing, links_table
+from chronocite.streaming.deliveries import read_deliveries, read_text_deliveries
+from tests.builders import failing, links_table, write_lines
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -77,8 +76,10 @@ def test_a_crash_around_a_commit(spark, awkward, tmp_path, kind, committed):
 
 def test_ingest_keeps_malformed_lines_with_their_positions(spark, tmp_path):
     # The damaged lines are made up for the test.
-    lines = [("a", 1, "# header"), ("a", 2, "1 2"), ("a", 3, " 1,2 "), ("b", 1, ""), ("b", 2, "1 2")]
-    job = citations.CitationIngest(spark, str(tmp_path))
-    edges = replay(job, small_table(spark, lines, SCHEMAS["citation_lines"]), deliveries=2)
-    assert_rows(edges, [("a", 2, 1, 2), ("b", 2, 1, 2)])
-    assert_rows(job.rejected(), lines[2:4])
+    deliveries = {"a.txt": ["# header", "1 2", " 1,2 "], "b.txt": ["1 2", ""], "c.txt": []}
+    job = citations.CitationIngest(spark, str(tmp_path / "job"))
+    for name, lines in deliveries.items():
+        write_lines(tmp_path / "inbox" / name, lines)
+        job.start(read_text_deliveries(spark, str(tmp_path / "inbox"))).awaitTermination()
+    assert_rows(job.result(), [("a.txt", 2, 1, 2), ("b.txt", 1, 1, 2)])
+    assert_rows(job.rejected(), [("a.txt", 3, " 1,2 "), ("b.txt", 2, "")])
