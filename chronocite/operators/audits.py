@@ -14,7 +14,7 @@ from chronocite.operators.edges import ORDERED_ENDS
 from chronocite.operators.snapshots import BY_SNAPSHOT, published_in
 from chronocite.plans.joins import lookup, lookup_ends
 from chronocite.plans.lineage import save
-from chronocite.plans.rows import aggregate, union_all
+from chronocite.plans.rows import aggregate, union_all, use_all_cores
 from chronocite.years import Years
 
 
@@ -101,7 +101,7 @@ def undated_papers(citations: DataFrame, paper_dates: DataFrame, years: Years) -
 def audit_staged_files(path_lines: DataFrame, neighbor_lines: DataFrame) -> DataFrame:
     """Per ``snapshot_year``: malformed lines, and the ways in which paths and lists disagree."""
     link = ["snapshot_year", "src", "dst"]
-    all_paths = save(parse_path_lines(path_lines).drop("line")).table
+    all_paths = save(parse_path_lines(use_all_cores(path_lines)).drop("line")).table
     all_lists = parse_neighbor_lines(neighbor_lines)
     paths = all_paths.where(IS_GOOD)
 

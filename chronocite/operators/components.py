@@ -6,7 +6,6 @@ expectation a pass removes at least a quarter of the papers, and usually nearly
 the number of passes does not depend on how long the chains are.
 """
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -64,8 +63,8 @@ def find_components(
     by = tuple(by)
     columns = (*by, "src", "dst")
     saved = links.select(*columns) if isinstance(links, Saved) else save(links.select(*columns))
-    passes = _contract(saved.table, saved.rows, by, first_pass=int(contracted))
-    return _summarize(saved.table, _resolve(passes, by), by)
+    members = _label(saved.table, saved.rows, by, passes=int(contracted))
+    return _summarize(saved.table, members, by)
 
 
 def snapshot_components(graph: DatedGraph) -> Components:
@@ -79,9 +78,9 @@ def snapshot_components(graph: DatedGraph) -> Components:
     dated = save(graph.dated_links(), copies=f"coalesce(sum({years.last + 1} - year), 0)")
     links, copies = in_snapshots(dated.table, years), dated.metrics["copies"]
     if copies <= limits.task_rows(spark) * spark.sparkContext.defaultParallelism:
-        members = _resolve(_contract(links, copies, BY_SNAPSHOT), BY_SNAPSHOT)
+        members = _label(links, copies, BY_SNAPSHOT)
     else:
-        members = _grow_year_by_year(dated.table, years)
+        members = _grow_year_by_year(dated, years)
     return _summarize(links, members, BY_SNAPSHOT)
 
 
@@ -143,46 +142,53 @@ def _summarize(links: DataFrame, members: Saved, by: tuple[str, ...]) -> Compone
     return Components(by, links, members, save(summary))
 
 
-def _grow_year_by_year(dated_links: DataFrame, years: Years) -> Saved:
+def _grow_year_by_year(dated_links: Saved, years: Years) -> Saved:
     """The members of all snapshots. Last year's labels serve as each year's first pass."""
     snapshots: dict[int, Saved] = {}
     for year in years:
-        new = dated_links.where(f"year = {year}")
+        new = dated_links.table.where(f"year = {year}")
         ends = to_arcs(new).selectExpr("paper_id", "bigint(NULL) AS label", "1L AS degree")
         if snapshots:
             ends = ends.union(snapshots[year - 1].table)
         label = "coalesce(max(label), paper_id)"
         papers = save(aggregate(ends, ["paper_id"], label=label, degree="sum(degree)"))
-        bridges = _links_between(new, papers, ())
-        passes = _contract(bridges.table, bridges.rows, (), first_pass=1)
-        snapshots[year] = _resolve([papers, *passes], ())
+        snapshots[year] = _merge_groups(papers, new, dated_links.rows, (), passes=1)
     yearly = (m.table.selectExpr(f"{year} AS snapshot_year", "*") for year, m in snapshots.items())
     return save(union_all(yearly))
 
 
-def _contract(links: DataFrame, rows: int, by: tuple[str, ...], first_pass: int = 0) -> list[Saved]:
-    """For each pass, the label that it gave to every paper still in the graph."""
+def _label(links: DataFrame, rows: int, by: tuple[str, ...], passes: int = 0) -> Saved:
+    """The members of the components of at most ``rows`` links, left over from ``passes``."""
     spark = links.sparkSession
-    passes, remaining = [], None
-    for number in itertools.count(first_pass):
-        # Once contraction has left no more than one task may hold, a last pass settles all.
-        is_last = number > 0 and rows <= limits.task_rows(spark)
-        tasks = 1 if is_last else limits.task_count(spark, rows)
-        passes.append(save(_choose_leaders(links, by, number, tasks)))
-        if is_last:
-            break
-        spent, remaining = remaining, _links_between(links, passes[-1], by)
-        if spent is not None:
-            spent.discard()
-        links, rows = remaining.table, remaining.rows
-        if not rows:
-            break
-    return passes
-
-
-def _links_between(links: DataFrame, labels: Saved, by: tuple[str, ...]) -> Saved:
-    labelled = lookup_ends(links, labels.select(*by, "paper_id", "label"), by)
-    return save(to_links(labelled.selectExpr(*by, "src_label AS src", "dst_label AS dst"), by))
+    if passes and rows <= limits.task_rows(spark):
+        # Contraction has left no more than one task may hold, so a last pass settles everything.
+        return save(_choose_leaders(links, by, passes, tasks=1))
+    groups = save(_choose_leaders(links, by, passes, limits.task_count(spark, rows)))
+    return _merge_groups(groups, links, rows, by, passes + 1)
+
+
+def _merge_groups(
+    groups: Saved, links: DataFrame, rows: int, by: tuple[str, ...], passes: int
+) -> Saved:
+    """Give one label to all ``groups`` of papers that are joined by ``links``."""
+    key, as_outcome = [*by, "label"], (*by, "paper_id AS label", "label AS outcome")
+    labelled = lookup_ends(links, groups.select(*by, "paper_id", "label"), by)
+    between = to_links(labelled.selectExpr(*by, "src_label AS src", "dst_label AS dst"), by)
+    spent = [groups]
+    if max(rows, groups.rows) <= limits.task_rows(links.sparkSession):
+        # What remains is known to be small without being counted.
+        last_pass = _choose_leaders(between, by, passes, tasks=1)
+        followed = groups.table.join(last_pass.selectExpr(*as_outcome), key, "left")
+    else:
+        remaining = save(between)
+        merged = _label(remaining.table, remaining.rows, by, passes)
+        followed = lookup(groups.table, merged.select(*as_outcome), key, "left")
+        spent += [remaining, merged]
+    label = "coalesce(outcome, label) AS label"
+    members = save(followed.selectExpr(*by, "paper_id", label, "degree"))
+    for table in spent:
+        table.discard()
+    return members
 
 
 def _choose_leaders(links: DataFrame, by: tuple[str, ...], seed: int, tasks: int) -> DataFrame:
@@ -194,16 +200,3 @@ def _choose_leaders(links: DataFrame, by: tuple[str, ...], seed: int, tasks: int
     return aggregate(
         nominated, [*by, "paper_id"], label="min_by(label, draw)", degree="sum(degree)"
     )
-
-
-def _resolve(passes: list[Saved], by: tuple[str, ...]) -> Saved:
-    """The papers of the first pass, each with what became of its label in the later ones."""
-    later = passes[-1]
-    for earlier in reversed(passes[:-1]):
-        outcome = later.select(*by, "paper_id AS label", "label AS outcome")
-        followed = lookup(earlier.table, outcome, [*by, "label"], "left")
-        labels = followed.selectExpr(*by, "paper_id", "coalesce(outcome, label) AS label", "degree")
-        spent, later = later, save(labels)
-        spent.discard()
-        earlier.discard()
-    return later

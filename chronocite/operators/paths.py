@@ -51,9 +51,10 @@ def mirror(paths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def keep_shortest(paths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The shortest of each ordered pair's ``candidates``; on a tie, the one with the lowest ids."""
-    pair = [*by, "src", "dst"]
+    # This aggregation sorts, which is fastest when the first key tells most rows apart.
+    pair = ["src", "dst", *by]
     best = aggregate(paths, pair, candidates="count(1)", best="min(struct(hops, path))")
-    return best.select(*pair, "best.hops", "candidates", "best.path")
+    return best.select(*by, "src", "dst", "best.hops", "candidates", "best.path")
 
 
 def compact(paths: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from chronocite.plans.rows import aggregate
+from chronocite.plans.rows import aggregate, use_all_cores
 
 
 def count_words(documents: DataFrame, column: str = "text") -> DataFrame:
     """``(word, occurrences)``, cutting at spaces and line breaks and changing nothing else."""
     spaced = rf"replace(replace(`{column}`, '\n', ' '), '\r', ' ')"
-    words = documents.selectExpr(f"explode(split({spaced}, ' ')) AS word")
+    words = use_all_cores(documents).selectExpr(f"explode(split({spaced}, ' ')) AS word")
     return aggregate(words.where("word <> ''"), ["word"], occurrences="count(1)")

@@ -20,7 +20,7 @@ class Adjacency:
 
     def __init__(self, arcs: DataFrame, by: Sequence[str] = ()) -> None:
         self.by = tuple(by)
-        self._key = [*by, "paper_id"]
+        self._key = ["paper_id", *by]
         self._hubs = None
         saved = save(arcs)
         self.arcs = arcs = saved.table

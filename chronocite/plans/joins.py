@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chronocite.plans import limits
 from chronocite.plans.lineage import Saved, save
+from chronocite.plans.rows import use_all_cores
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the
 # rows and is joined without being split.
@@ -104,14 +105,14 @@ def lookup_ends(
     hot = None
     if not fits_broadcast(papers):
         ends = edges.selectExpr(*by, "explode(array(src, dst)) AS paper_id")
-        hot = HotKeys.find(ends, [*by, "paper_id"])
+        hot = HotKeys.find(ends, ["paper_id", *by])
     for end in ("src", "dst"):
         renamed = [f"paper_id AS {end}", *(f"{value} AS {end}_{value}" for value in values)]
         side = papers.table.selectExpr(*by, *renamed)
         if hot is None:
-            edges = edges.join(F.broadcast(side), [*by, end], how)
+            edges = edges.join(F.broadcast(side), [end, *by], how)
         else:
-            edges = hot.renamed([*by, end]).join(edges, side, how)
+            edges = hot.renamed([end, *by]).join(edges, side, how)
     return edges
 
 
@@ -119,14 +120,15 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     """An inner join in which a key may have many rows on both sides.
 
     The rows of a hot key are cut into parts on each side, and every pair of parts is a cell with
-    a join key of its own. A hub's matches are thus produced by many tasks.
+    a join key of its own. A hub's matches are thus produced by many tasks. Both sides are
+    sampled first, so they should be saved tables.
     """
     spark = left.sparkSession
     part_rows = math.isqrt(limits.task_rows(spark))
     sides = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false AS _left"))
     found = HotKeys.find(sides, [*on, "_left"], part_rows)
     if not found:
-        return left.join(right, list(on))
+        return use_all_cores(left).join(right, list(on))
     hot_left, hot_right = (
         HotKeys(found.parts.where(side).select(*on, "_parts"), tuple(on))
         for side in ("_left", "NOT _left")

@@ -26,6 +26,15 @@ def over(by: Sequence[str], order: str | None = None) -> str:
     return f"OVER ({partitioning} {ordering})"
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave half of the cores idle, ahead of costly work on each row.
+
+    That is the case for small and for gzipped files. Any other scan is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables whose columns are in the same order."""
     return reduce(lambda rows, more: rows.union(more), tables)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronocite.functions.lines import IS_GOOD
 from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans.lineage import scratch_folder
+from chronocite.plans.rows import use_all_cores
 from chronocite.sources import text
 from chronocite.sources.tables import read_table
 from chronocite.years import ALL_YEARS, EARLY_YEARS, Years
@@ -31,8 +32,8 @@ def early_graph(spark: SparkSession, tables: str) -> DatedGraph:
 
 def good_lines(spark: SparkSession, tables: str, line_format: text.LineFormat) -> DataFrame:
     """The well-formed archived lines of one kind, parsed."""
-    parsed = line_format.parse(read_table(spark, tables, _LINE_TABLES[line_format]))
-    return parsed.where(IS_GOOD).drop("line", "kind")
+    lines = use_all_cores(read_table(spark, tables, _LINE_TABLES[line_format]))
+    return line_format.parse(lines).where(IS_GOOD).drop("line", "kind")
 
 
 def text_files(spark: SparkSession, tables: str, *line_formats: text.LineFormat) -> str:

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column makes the plans of a loop slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Rows of ids are so narrow that a megabyte of them is already much work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.functions import lines as formats
 from chronocite.plans.lineage import save
-from chronocite.plans.rows import union_all
+from chronocite.plans.rows import union_all, use_all_cores
 from chronocite.sources import files
 from chronocite.sources.outputs import stored_years, year_folder
 
@@ -69,9 +69,9 @@ def parse_text(lines: DataFrame, line_format: LineFormat, strict: bool = False)
     """
     origin = [column for column in lines.columns if column != "line"]
     kept_line = f"if({formats.IS_MALFORMED}, line, NULL) AS line"
+    fields = line_format.parse(use_all_cores(lines))
     parsed = save(
-        line_format.parse(lines).selectExpr(*origin, *line_format.columns, "kind", kept_line),
-        malformed="count(line)",
+        fields.selectExpr(*origin, *line_format.columns, "kind", kept_line), malformed="count(line)"
     )
     rejected = parsed.table.where(formats.IS_MALFORMED).select(*origin, "line")
     if strict and parsed.metrics["malformed"]:

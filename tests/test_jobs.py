@@ -49,7 +49,7 @@ def test_the_growth_report_and_its_output_folder(run, inputs, out, capsys):
     first_year = [RULE, "t(1992) Nodes: 4", "t(1992) Edges: 4", f"{RULE} "]
     second_year = ["t(1993) Nodes: 5", "t(1993) Edges: 6", f"{RULE} "]
     assert read_lines(out / "report") == first_year + second_year
-    assert read_lines(out / "rejected" / "citations") == MALFORMED
+    assert sorted(read_lines(out / "rejected" / "citations")) == sorted(MALFORMED)
 
     write_lines(out / "notes.txt", ["not the job's"])
     before = file_states(out)
