@@ -5,16 +5,17 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from chronocite.kernels.numbering import gather, number_groups, number_papers, with_keys
+from chronocite.kernels.numbering import loads, number_groups, number_papers, with_keys
 
 
 def nominate_leaders(
-    batches: Iterable[pa.RecordBatch], by: Sequence[str]
+    batches: Iterable[pa.RecordBatch], by: Sequence[str], rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each paper, the one with the lowest draw among those that these links join it to."""
-    links = gather(batches)
-    if links is None:
-        return
+    """For each load of ``rows`` links: every paper, with the lowest draw that it is joined to."""
+    return (_leaders(links, by) for links in loads(batches, rows))
+
+
+def _leaders(links: pa.RecordBatch, by: Sequence[str]) -> pa.RecordBatch:
     ids, rows, src, dst = number_papers(links, number_groups(links, by))
     draws = np.empty(len(ids), np.int64)
     draws[src], draws[dst] = links["src_draw"].to_numpy(), links["dst_draw"].to_numpy()
@@ -22,7 +23,7 @@ def nominate_leaders(
     place = np.argsort(by_draw)
     leaders = by_draw[_lowest_connected(len(ids), place[src], place[dst])[place]]
     degree = np.bincount(np.concatenate([src, dst]))
-    yield with_keys(
+    return with_keys(
         links, by, rows, paper_id=ids, label=ids[leaders], draw=draws[leaders], degree=degree
     )
 

@@ -16,10 +16,16 @@ class Numbering(NamedTuple):
     dst: np.ndarray
 
 
-def gather(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch | None:
-    """A task's rows as one batch, or None if it has none."""
-    batches = [batch for batch in batches if batch.num_rows]
-    return pa.concat_batches(batches) if batches else None
+def loads(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join a task's batches into loads, each of which ends once it has ``rows`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def whole_groups(
@@ -27,17 +33,16 @@ def whole_groups(
 ) -> Iterator[pa.RecordBatch]:
     """Cut rows that are sorted by ``keys`` into loads of about ``rows``, splitting no group."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in filter(len, batches):
         if sum(map(len, held)) >= rows:
             same = [batch[key].to_numpy() == held[-1][key][-1].as_py() for key in keys]
             continued = np.logical_and.reduce(same).sum()
             if continued < len(batch):
-                yield gather([*held, batch[:continued]])
+                yield pa.concat_batches([*held, batch[:continued]])
                 held, batch = [], batch[continued:]
-        if len(batch):
-            held.append(batch)
+        held.append(batch)
     if held:
-        yield gather(held)
+        yield pa.concat_batches(held)
 
 
 def number_groups(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

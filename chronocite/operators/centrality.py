@@ -6,7 +6,7 @@ from chronocite.operators.components import Components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans.adjacency import Adjacency
-from chronocite.plans.joins import lookup
+from chronocite.plans.joins import lookup, summarize
 from chronocite.plans.lineage import read_together, save
 from chronocite.plans.rows import aggregate
 
@@ -37,11 +37,11 @@ def influence(graph: DatedGraph, iterations: int = 20, damping: float = 0.85) ->
     2, ... steps. Walks need neither the paper table nor a global sum to advance, and they touch
     fewer papers with each step, as citation chains run out.
     """
-    references = save(graph.references().selectExpr("src AS paper_id", "dst AS neighbor")).table
-    shares = save(aggregate(references, ["paper_id"], share=f"{damping}D / count(1)"))
+    references = save(graph.references().selectExpr("src AS paper_id", "dst AS neighbor"))
+    shares = summarize(references, ["paper_id"], share=f"{damping}D / count(1)")
     units = graph.papers.table.selectExpr("paper_id", "1D AS mass", "0 AS steps")
     walks = [save(units, mass="sum(mass)")]
-    with Adjacency(lookup(references, shares, ["paper_id"])) as adjacency:
+    with Adjacency(lookup(references.table, shares, ["paper_id"])) as adjacency:
         while len(walks) <= iterations and walks[-1].rows:
             moved = aggregate(
                 adjacency.send(walks[-1].table),

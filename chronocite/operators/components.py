@@ -1,9 +1,9 @@
 """Connected components by randomized contraction (after Bögeholz, Brand and Todor 2020).
 
-In each pass the links are dealt evenly to tasks, hubs included. Every paper draws a number and
-follows the lowest draw that any task can connect it to; links inside such a group vanish. In
-expectation a pass removes at least a quarter of the papers, and usually nearly all of them, so
-the number of passes does not depend on how long the chains are.
+In each pass every task takes an arbitrary share of the links, so a hub is spread like any other
+paper. Each paper draws a number and follows the lowest draw that some task can connect it to; links
+inside such a group vanish. In expectation a pass removes at least a quarter of the papers, and
+usually far more, so even a long chain takes only a logarithmic number of passes.
 """
 
 from collections.abc import Sequence
@@ -77,7 +77,7 @@ def snapshot_components(graph: DatedGraph) -> Components:
     spark, years = graph.citations.sparkSession, graph.years
     dated = save(graph.dated_links(), copies=f"coalesce(sum({years.last + 1} - year), 0)")
     links, copies = in_snapshots(dated.table, years), dated.metrics["copies"]
-    if copies <= limits.task_rows(spark) * spark.sparkContext.defaultParallelism:
+    if copies <= limits.wave_rows(spark):
         members = _label(links, copies, BY_SNAPSHOT)
     else:
         members = _grow_year_by_year(dated, years)
@@ -162,8 +162,12 @@ def _label(links: DataFrame, rows: int, by: tuple[str, ...], passes: int = 0) ->
     spark = links.sparkSession
     if passes and rows <= limits.task_rows(spark):
         # Contraction has left no more than one task may hold, so a last pass settles everything.
-        return save(_choose_leaders(links, by, passes, tasks=1))
-    groups = save(_choose_leaders(links, by, passes, limits.task_count(spark, rows)))
+        return save(_choose_leaders(links.repartition(1), by, passes))
+    shares = links
+    if rows <= limits.wave_rows(spark):
+        # A larger table has file splits for every core and needs no shuffle.
+        shares = links.repartition(limits.task_count(spark, rows), *by, "src", "dst")
+    groups = save(_choose_leaders(shares, by, passes))
     return _merge_groups(groups, links, rows, by, passes + 1)
 
 
@@ -177,7 +181,7 @@ def _merge_groups(
     spent = [groups]
     if max(rows, groups.rows) <= limits.task_rows(links.sparkSession):
         # What remains is known to be small without being counted.
-        last_pass = _choose_leaders(between, by, passes, tasks=1)
+        last_pass = _choose_leaders(between.repartition(1), by, passes)
         followed = groups.table.join(last_pass.selectExpr(*as_outcome), key, "left")
     else:
         remaining = save(between)
@@ -191,12 +195,13 @@ def _merge_groups(
     return members
 
 
-def _choose_leaders(links: DataFrame, by: tuple[str, ...], seed: int, tasks: int) -> DataFrame:
-    drawn = links.repartition(tasks, *by, "src", "dst").selectExpr(
+def _choose_leaders(links: DataFrame, by: tuple[str, ...], seed: int) -> DataFrame:
+    drawn = links.selectExpr(
         "*", f"xxhash64({seed}, src) AS src_draw", f"xxhash64({seed}, dst) AS dst_draw"
     )
     schema = schema_of(links, by, "paper_id bigint, label bigint, draw bigint, degree bigint")
-    nominated = drawn.mapInArrow(partial(nominate_leaders, by=by), schema)
+    nominate = partial(nominate_leaders, by=by, rows=limits.task_rows(links.sparkSession))
+    nominated = drawn.mapInArrow(nominate, schema)
     return aggregate(
         nominated, [*by, "paper_id"], label="min_by(label, draw)", degree="sum(degree)"
     )

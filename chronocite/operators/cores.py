@@ -14,7 +14,7 @@ from chronocite.kernels.cores import settle_cells
 from chronocite.operators.edges import degrees
 from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans import limits
-from chronocite.plans.joins import lookup, lookup_ends
+from chronocite.plans.joins import lookup, lookup_ends, summarize
 from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import aggregate
 
@@ -35,7 +35,7 @@ def _lower(bounds: Saved, links: Saved) -> DataFrame:
     """One pass. Papers with one bound form as many cells as it takes for each to fit a task."""
     spark = links.table.sparkSession
     cells = f"int(ceil(sum(degree) / {limits.task_rows(spark)}))"
-    sizes = save(aggregate(bounds.table, ["bound"], cells=cells))
+    sizes = summarize(bounds, ["bound"], cells=cells)
     ends = lookup_ends(links.table, bounds.select("paper_id", "bound"))
     arcs = ends.selectExpr(
         "stack(2, src, src_bound, dst, dst_bound, dst, dst_bound, src, src_bound)"

@@ -75,6 +75,8 @@ def hop_plot(
     ``totals`` ``(*by, total_pairs)`` replace the true numbers of connected pairs. A directed plot
     with a rule needs them, since component sizes say nothing about one-way reach.
     """
+    if not components.by:
+        raise ValueError("a hop plot needs components found by a column, such as snapshot_year")
     if rule is not None and totals is None:
         if directed:
             raise ValueError("a directed hop plot needs given totals to stop early")

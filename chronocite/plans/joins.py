@@ -6,14 +6,14 @@ from a shuffle. A hub paper defeats both conditions, so its key is split here ex
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronocite.plans import limits
 from chronocite.plans.lineage import Saved, save
-from chronocite.plans.rows import use_all_cores
+from chronocite.plans.rows import aggregate, use_all_cores
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the
 # rows and is joined without being split.
@@ -86,6 +86,17 @@ def fits_broadcast(table: Saved) -> bool:
     return table.size_bytes <= limits.broadcast_bytes(table.table.sparkSession)
 
 
+def summarize(source: Saved, by: Sequence[str], **numbers: str) -> Saved:
+    """Numeric aggregates of ``source`` as a table for one :func:`lookup`.
+
+    It has no more rows than its source. If that already proves it small, it is not written.
+    """
+    summary = aggregate(source.table, by, **numbers)
+    row_bytes = 8 * (len(summary.columns) + 1)
+    at_most = replace(source, table=summary, size_bytes=source.rows * row_bytes)
+    return at_most if fits_broadcast(at_most) else save(summary)
+
+
 def lookup(rows: DataFrame, table: Saved, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key; ``how`` is inner, left, semi or anti.
 

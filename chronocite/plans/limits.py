@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.chronocite.taskRows"
 HOT_KEY_ROWS = "spark.chronocite.hotKeyRows"
 
+_MOST_TASKS_PER_CORE = 8
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -21,6 +22,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def wave_rows(spark: SparkSession) -> int:
+    """How many links all cores together hold at once."""
+    return task_rows(spark) * cores(spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,5 +45,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
-    """Enough tasks to use every core and to keep each task's share within ``task_rows``."""
-    return max(2, spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows(spark)))
+    """One task per ``task_rows``, but one for every core and no more than a shuffle can bear."""
+    most = max(shuffle_partitions(spark), _MOST_TASKS_PER_CORE * cores(spark))
+    return max(2, cores(spark), min(most, math.ceil(rows / task_rows(spark))))

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from chronocite.sources import files
+from chronocite.sources.files import ScratchSpace
 
 # A saved table is used only after its write has returned, so it needs no success marker.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_run_folders: dict[str, str] = {}
+_spaces: dict[str, ScratchSpace] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,9 +47,7 @@ class Saved:
     def discard(self) -> None:
         """Remove the files of a scratch table that nothing will read again."""
         spark = self.table.sparkSession
-        if not self.folder.startswith(f"{_run_folder(spark)}/"):
-            raise ValueError(f"{self.folder} is not a scratch table of this run")
-        files.remove(spark, self.folder)
+        _space(spark).release(spark, self.folder)
 
 
 def save(table: DataFrame, **metrics: str) -> Saved:
@@ -59,7 +57,7 @@ def save(table: DataFrame, **metrics: str) -> Saved:
 
 def save_for_run(table: DataFrame) -> Saved:
     """Like :func:`save`, for a table that is kept for reuse and so must outlast any scope."""
-    return save_to(table, f"{_run_folder(table.sparkSession)}/table-{uuid.uuid4().hex}")
+    return save_to(table, f"{_space(table.sparkSession).root}/table-{uuid.uuid4().hex}")
 
 
 def save_to(table: DataFrame, folder: str, **metrics: str) -> Saved:
@@ -83,7 +81,7 @@ def read_together(parts: Sequence[Saved]) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage that lasts until the scope or the application ends."""
-    return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _space(spark).root}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -95,7 +93,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(outer)
-        files.remove(spark, folder)
+        _space(spark).release(spark, folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -110,13 +108,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _space(spark: SparkSession) -> ScratchSpace:
     shared = shared_folder(spark)
-    if shared not in _run_folders:
-        folder = f"{shared}/chronocite-{uuid.uuid4().hex}"
-        files.make_temporary_folder(spark, folder)
-        _run_folders.setdefault(shared, folder)
-    return _run_folders[shared]
+    return _spaces.get(shared) or _spaces.setdefault(shared, ScratchSpace(spark, shared))
 
 
 def _value_bytes(column: str, kind: DataType) -> str:

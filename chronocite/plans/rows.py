@@ -31,7 +31,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
     That is the case for small and for gzipped files. Any other scan is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = limits.cores(scan.sparkSession)
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 

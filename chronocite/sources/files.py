@@ -62,19 +62,21 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application's JVM ends."""
-    system, target = _resolve(spark, folder)
-    if system.exists(target):
-        raise FileExistsError(f"{folder} exists already")
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-
-
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder with its contents. Only for scratch tables of the current run."""
-    system, target = _resolve(spark, folder)
-    system.delete(target, True)
+class ScratchSpace:
+    """A folder of this run's own, made inside ``parent`` and removed when the JVM ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.root = f"{parent}/chronocite-{uuid.uuid4().hex}"
+        system, target = _resolve(spark, self.root)
+        system.mkdirs(target)
+        system.deleteOnExit(target)
+
+    def release(self, spark: SparkSession, folder: str) -> None:
+        """Remove one of its subfolders early. Any other path is refused."""
+        if not folder.startswith(f"{self.root}/"):
+            raise ValueError(f"{folder} is not a scratch table of this run")
+        system, target = _resolve(spark, folder)
+        system.delete(target, True)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:

@@ -18,9 +18,11 @@ from chronocite.sources.tables import SCHEMAS
 
 Link = tuple[int, int]
 
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # So low that a few rows take the routes meant for tables too large to broadcast or fit a task.
 LOW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    ARROW_BATCH_ROWS: 8,
     limits.TASK_ROWS: 16,
     limits.HOT_KEY_ROWS: 5,
 }

@@ -13,6 +13,7 @@ from chronocite.plans import limits
 from chronocite.plans.rows import small_table
 from tests import brute_force
 from tests.builders import (
+    ARROW_BATCH_ROWS,
     TOY_CITATIONS,
     TOY_YEARS,
     chain,
@@ -91,7 +92,8 @@ def test_a_long_chain_is_searched_in_several_tiles(spark):
 def test_components_need_few_passes_whatever_the_order_of_ids(spark):
     shuffled = random.Random(0).sample(range(5000, 8000), 3000)
     links = [*chain(range(3000)), *chain(shuffled), *star(9999, range(9000, 9999))]
-    with settings(spark, {limits.TASK_ROWS: 800}):
+    random.Random(1).shuffle(links)
+    with settings(spark, {limits.TASK_ROWS: 800, ARROW_BATCH_ROWS: 100}):
         summary = find_components(links_table(spark, links)).summary.table
     assert_rows(summary.drop("label"), [(0, 3000, 2999), (5000, 3000, 2999), (9000, 1000, 999)])
 

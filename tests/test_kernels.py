@@ -82,7 +82,7 @@ def test_dependencies_add_up_to_twice_the_betweenness(graph):
 @given(graphs)
 def test_the_lowest_draw_leads_its_component(graph):
     drawn = batch([(*link, *link) for link in graph], "src", "dst", "src_draw", "dst_draw")
-    leaders = {row[0]: row[1] for row in tuples(nominate_leaders([drawn], by=()))}
+    leaders = {row[0]: row[1] for row in tuples(nominate_leaders([drawn], (), rows=99))}
     assert leaders == brute_force.component_ids(brute_force.neighbors(graph))
 
 
