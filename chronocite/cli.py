@@ -150,14 +150,18 @@ def _build_parser() -> ArgumentParser:
 
 
 def _add_years(command: ArgumentParser, default: Years | None) -> ArgumentParser:
-    command.add_argument("--years", type=Years.parse, default=default, metavar="FIRST-LAST")
+    usual = f"{default.first}-{default.last}" if default else "all that are present"
+    command.add_argument(
+        "--years", type=Years.parse, default=default, metavar="FIRST-LAST", help=f"default: {usual}"
+    )
     return command
 
 
 def _add_coverage(command: ArgumentParser, hop_limit: bool = False) -> ArgumentParser:
-    command.add_argument("--share", type=_share, default=EFFECTIVE_SHARE, help="of pairs to cover")
+    meaning = "the share of pairs to cover; default: %(default)s"
+    command.add_argument("--share", type=_share, default=EFFECTIVE_SHARE, help=meaning)
     if hop_limit:
-        command.add_argument("--max-hops", type=int, default=MAX_HOPS)
+        command.add_argument("--max-hops", type=int, default=MAX_HOPS, help="default: %(default)s")
     return command
 
 

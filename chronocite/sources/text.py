@@ -4,6 +4,7 @@ import reprlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.functions import lines as formats
@@ -44,7 +45,12 @@ class ParsedText:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` rows of a text file, folder or glob, compressed or not."""
-    return spark.read.text(path, lineSep="\n").toDF("line")
+    try:
+        return spark.read.text(path, lineSep="\n").toDF("line")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"{path} does not exist") from error
+        raise
 
 
 def read_yearly_lines(

@@ -63,6 +63,13 @@ def test_the_growth_report_and_its_output_folder(run, inputs, out, capsys):
     assert read_lines(out / "report") == first_year and (out / "notes.txt").exists()
 
 
+def test_a_missing_input_is_reported_and_nothing_is_written(run, tmp_path, out, capsys):
+    for kind in ("citations", "paths"):
+        assert run("load", tmp_path / "missing", out, "--kind", kind) == 1
+        assert "missing does not exist" in capsys.readouterr().err
+    assert not out.exists()
+
+
 def test_compressed_files_with_windows_line_ends_load_strictly(spark, run, tmp_path, out):
     (tmp_path / "cites.txt.gz").write_bytes(gzip.compress(b"# header\r\n1 2\r\n1 2\r\n3 3"))
     assert run("load", tmp_path / "cites.txt.gz", out, "--kind", "citations", "--strict") == 0
