@@ -2,9 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 
@@ -15,7 +14,7 @@ def as_examples(rows: DataFrame, features: Iterable[str]) -> DataFrame:
 
 
 def linear_term(
-    model: LinearRegressionModel | LogisticRegressionModel, features: Iterable[str]
+    model: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Iterable[str]
 ) -> str:
     """SQL for the fitted weighted sum, so that scoring needs no vectors and no model object."""
     weighted = zip(model.coefficients.toArray().tolist(), features, strict=True)

@@ -1,61 +1,95 @@
-"""Score how likely two papers that share a neighbor are to be linked themselves."""
+"""Score how likely two papers that share a neighbor are to be linked themselves.
 
-from pyspark.ml.classification import LogisticRegression
+Besides how many neighbors they share, it matters when those appeared: authors often copy references
+from the papers that they cite, so a neighbor dated between the two is strong evidence.
+"""
+
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from chronocite.models.linear import as_examples, linear_term
-from chronocite.operators.edges import degrees
+from chronocite.operators.edges import to_arcs
 from chronocite.operators.neighbors import wedges
 from chronocite.plans.joins import lookup, lookup_ends
-from chronocite.plans.lineage import Saved, save
+from chronocite.plans.lineage import save
 from chronocite.plans.rows import aggregate
 
-# A pair's own link is taken out of its degrees; otherwise they would give the label away.
+_SRC_IS_OLDER = "src_day <= dst_day"
+# Where a shared neighbor lies in time, by how many of the pair's two papers precede it.
+_TIMES = ("before", "between", "after")
+# A pair's own link is taken out of its papers' counts; otherwise they would give the label away.
 _FEATURES = {
     "shared": "ln(common)",
-    "rarity": "ln(allocation)",
-    "overlap": "common / (src_degree + dst_degree - 2 * label - common)",
-    "lower_degree": "ln(least(src_degree, dst_degree) - label)",
-    "higher_degree": "ln(greatest(src_degree, dst_degree) - label)",
-    "older_degree": "ln(if(src_year <= dst_year, src_degree, dst_degree) - label)",
-    "years_apart": "ln(1 + abs(src_year - dst_year))",
-    "later_year": "double(greatest(src_year, dst_year))",
-    "neighbor_lag": "double(last_shared - greatest(src_year, dst_year))",
-    "neighbor_lead": "double(least(src_year, dst_year) - first_shared)",
+    "rarity": "ln(weight_before + weight_between + weight_after)",
+    **{f"shared_{time}": f"ln(1 + common_{time})" for time in _TIMES},
+    **{f"rarity_{time}": f"weight_{time}" for time in _TIMES},
+    "any_between": "double(common_between > 0)",
+    "overlap": "common / (older.degree + newer.degree - 2 * label - common)",
+    "lower_degree": "ln(least(older.degree, newer.degree) - label)",
+    "older_degree": "ln(older.degree - label)",
+    "newer_degree": "ln(newer.degree - label)",
+    "older_backward": "ln(1 + older.backward)",
+    "older_forward": "ln(1 + older.degree - older.backward - label)",
+    "newer_backward": "ln(1 + newer.backward - label)",
+    "newer_forward": "ln(1 + newer.degree - newer.backward)",
+    "cites_nothing": "double(newer.backward = label)",
+    "days_apart": "ln(1 + newer.day - older.day)",
+    "recency": "newer.day / 365D",
 }
 
 
-def score_pairs(links: DataFrame, papers: DataFrame, in_doubt: str) -> DataFrame:
+def score_pairs(links: DataFrame, dates: DataFrame, in_doubt: str) -> DataFrame:
     """``(src, dst, score)`` for the pairs that share a neighbor and meet the SQL ``in_doubt``.
 
     Links that meet the condition are disregarded. A logistic model learns from all other pairs
-    with a shared neighbor. ``papers`` holds ``(paper_id, year)``.
+    with a shared neighbor. ``dates`` holds one ``(paper_id, pub_date)`` for each linked paper.
     """
     pairs = save(
-        _describe_pairs(save(links.where(f"NOT ({in_doubt})")), papers),
+        _describe_pairs(links.where(f"NOT ({in_doubt})"), dates),
         linked_share=f"avg(if({in_doubt}, NULL, label))",
     )
     linked_share = pairs.metrics["linked_share"] or 0.0
     score = f"{linked_share}D"
     if 0 < linked_share < 1:
-        examples = as_examples(pairs.table.where(f"NOT ({in_doubt})"), _FEATURES)
-        model = LogisticRegression(regParam=1e-3, maxIter=20).fit(examples)
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=6)
+        model = logistic.fit(as_examples(pairs.table.where(f"NOT ({in_doubt})"), _FEATURES))
         score = f"round(1 / (1 + exp(-({linear_term(model, _FEATURES)}))), 6)"
     return pairs.table.where(in_doubt).selectExpr("src", "dst", f"{score} AS score")
 
 
-def _describe_pairs(links: Saved, papers: DataFrame) -> DataFrame:
-    facts = save(degrees(links.table).join(papers, "paper_id"))
-    middles = facts.select("paper_id AS via", "degree", "year")
+def _describe_pairs(links: DataFrame, dates: DataFrame) -> DataFrame:
+    days = save(dates.selectExpr("paper_id", "unix_date(pub_date) AS day"))
+    later_end = f"if({_SRC_IS_OLDER}, dst, src) AS later"
+    timed = save(lookup_ends(links, days).selectExpr("src", "dst", later_end))
+    counts = aggregate(
+        to_arcs(timed.table, ["later"]),
+        ["paper_id"],
+        degree="count(1)",
+        backward="count_if(later = paper_id)",
+    )
+    papers = save(counts.join(days.table, "paper_id"))
+
+    lies = {
+        time: f"int(src_later = via) + int(dst_later = via) = {preceding}"
+        for preceding, time in enumerate(_TIMES)
+    }
     pairs = aggregate(
-        lookup(wedges(links), middles, ["via"]),
+        lookup(wedges(timed), papers.select("paper_id AS via", "degree"), ["via"]),
         ["src", "dst"],
         common="count(1)",
-        allocation="sum(1 / degree)",
-        first_shared="min(year)",
-        last_shared="max(year)",
+        **{f"common_{time}": f"count_if({lies[time]})" for time in _TIMES},
+        **{f"weight_{time}": f"sum(if({lies[time]}, 1 / degree, 0))" for time in _TIMES},
+    )
+    labelled = pairs.join(timed.table, ["src", "dst"], "left")
+    src, dst = (
+        f"struct({end}_degree AS degree, {end}_backward AS backward, {end}_day AS day)"
+        for end in ("src", "dst")
+    )
+    described = lookup_ends(save(labelled).table, papers).selectExpr(
+        "*",
+        "double(later IS NOT NULL) AS label",
+        f"if({_SRC_IS_OLDER}, {src}, {dst}) AS older",
+        f"if({_SRC_IS_OLDER}, {dst}, {src}) AS newer",
     )
-    labelled = pairs.join(links.table.selectExpr("*", "1D AS label"), ["src", "dst"], "left")
-    described = lookup_ends(save(labelled.fillna({"label": 0.0})).table, facts)
     features = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
     return described.selectExpr("src", "dst", "label", *features)

@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chronocite.models.dating import estimate_years
 from chronocite.models.forecast import forecast_citers, new_citers
 from chronocite.models.missing_links import score_pairs
+from chronocite.operators.changes import earliest_dates
+from chronocite.operators.snapshots import published_in
 from chronocite.plans.lineage import save
 from chronocite.queries.inputs import early_graph, whole_graph
+from chronocite.sources.tables import read_table
 
 _HELD_OUT_PAPER = "paper_id % 5 = 0"
 # The ids add up to a multiple of ten; their remainders are added so that nothing overflows.
@@ -34,6 +37,7 @@ def missing_link_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Link scores for a tenth of the pairs two hops apart in 1997, whose links were hidden."""
     graph = early_graph(spark, tables)
     links = save(graph.links()).table
-    scores = score_pairs(links, graph.papers.table, _HELD_OUT_PAIR)
+    dates = read_table(spark, tables, "paper_dates").where(published_in(graph.years))
+    scores = score_pairs(links, earliest_dates(dates), _HELD_OUT_PAIR)
     compared = scores.join(links.selectExpr("*", "true AS is_link"), ["src", "dst"], "left")
     return compared.selectExpr("src", "dst", "coalesce(is_link, false) AS is_link", "score")
