@@ -1 +1 @@
-"""Column expressions: line formats, paths and coverage arithmetic."""
+"""Column expressions: line formats, coverage arithmetic and bitsets."""

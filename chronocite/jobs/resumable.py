@@ -4,6 +4,7 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronocite.functions.bitsets import Bitsets
 from chronocite.functions.coverage import YEARLY_RULE, StopRule
 from chronocite.operators import frontier
 from chronocite.operators.components import find_components
@@ -17,7 +18,6 @@ from chronocite.sources.commits import Commit, CommitLog
 from chronocite.sources.outputs import in_one_file
 
 _LINKS_SCHEMA = "src bigint, dst bigint"
-_STATE_SCHEMA = "word bigint, paper_id bigint, fresh bigint, seen bigint"
 _PLOT_SCHEMA = "hops int, pairs bigint, cum_pairs bigint, coverage double"
 
 
@@ -60,16 +60,19 @@ class ResumableHopPlot:
         components = find_components(graph.links())
         components.links.write.parquet(f"{folder}/links")
         lanes = frontier.assign_lanes(components.members.table, ["label"]).table.drop("label")
-        frontier.start_at(lanes).write.parquet(f"{folder}/state")
+        state = frontier.start_at(lanes, Bitsets.for_sources(components.typical_size))
+        state.write.parquet(f"{folder}/state")
         total = components.pair_totals().first().total_pairs or 0
-        return self._log.commit("start", folder, {"total_pairs": total})
+        notes = {"total_pairs": total, "state_schema": state.schema.toDDL()}
+        return self._log.commit("start", folder, notes)
 
     def _add_hop(self, adjacency: Adjacency) -> None:
         commits = self._log.commits()
-        state = self._spark.read.schema(_STATE_SCHEMA).parquet(f"{commits[-1].folder}/state")
+        reader = self._spark.read.schema(commits[0].notes["state_schema"])
+        state = reader.parquet(f"{commits[-1].folder}/state")
         folder = self._log.new_folder()
         following = frontier.advance(state, adjacency)
-        level = save_to(following, f"{folder}/state", pairs=frontier.FRESH_PAIRS)
+        level = save_to(following, f"{folder}/state", pairs=f"sum({frontier.fresh_pairs(state)})")
         self._log.commit(f"hop-{len(commits)}", folder, {"pairs": level.metrics["pairs"] or 0})
 
     def _total_pairs(self) -> int:

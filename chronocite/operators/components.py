@@ -34,6 +34,7 @@ class Components:
     links: DataFrame  # (*by, src, dst)
     members: Saved  # (*by, paper_id, label, degree)
     summary: Saved  # (*by, label, component_id, papers, links)
+    typical_size: float  # of the component that the average member is in
 
     def papers(self) -> DataFrame:
         """The members, each with its component's summary."""
@@ -139,7 +140,8 @@ def _summarize(links: DataFrame, members: Saved, by: tuple[str, ...]) -> Compone
         papers="count(1)",
         links="sum(degree) DIV 2",
     )
-    return Components(by, links, members, save(summary))
+    saved = save(summary, typical_size="coalesce(sum(pow(papers, 2)) / sum(papers), 0)")
+    return Components(by, links, members, saved, saved.metrics["typical_size"])
 
 
 def _grow_year_by_year(dated_links: Saved, years: Years) -> Saved:

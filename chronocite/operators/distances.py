@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronocite.functions.bitsets import Bitsets
 from chronocite.functions.coverage import StopRule
 from chronocite.kernels import search as kernel
 from chronocite.operators import frontier
@@ -134,8 +135,8 @@ class DistanceSearch:
         counts = []
         with self._adjacency() as adjacency:
             for level in frontier.bit_levels(self._start(), adjacency, self._directed):
-                counted = aggregate(level.table, [*owner, "hops"], pairs=frontier.FRESH_PAIRS)
-                counts.append(save(counted))
+                pairs = f"sum({frontier.fresh_pairs(level.table)})"
+                counts.append(save(aggregate(level.table, [*owner, "hops"], pairs=pairs)))
                 level.discard()
         return tiled.unionByName(read_together(counts))
 
@@ -165,7 +166,7 @@ class DistanceSearch:
 
     def _start(self) -> DataFrame:
         lanes = frontier.assign_lanes(self._large_sources(), self._component)
-        return frontier.start_at(lanes.table)
+        return frontier.start_at(lanes.table, Bitsets.for_sources(lanes.rows / self._large_count))
 
     def _adjacency(self) -> Adjacency:
         links = lookup(self._components.labelled_links(), self._large, self._component, "semi")

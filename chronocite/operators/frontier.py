@@ -2,9 +2,9 @@
 
 Only what the last hop found is extended, and each hop is saved before the next begins.
 
-Counting searches pack their sources 64 to a ``word``. A row ``(word, paper_id, fresh, seen)`` says
-which of the word's sources reached the paper in the last hop and which are known to have reached
-it, so one row and one ``bit_or`` do the work of up to 64 pairs (after Then et al. 2014).
+Counting searches hold their sources as bits. A row ``(block, paper_id, fresh, seen)`` says which
+sources of a block reached the paper in the last hop and which are known to have reached it, so one
+row does the work of up to 512 pairs (after Then et al. 2014).
 """
 
 import itertools
@@ -13,47 +13,57 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
+from chronocite.functions.bitsets import Bitsets
 from chronocite.functions.coverage import StopRule
 from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.lineage import Saved, read_together, save
 from chronocite.plans.rows import aggregate, schema_of, small_table
 
-WORD_OF_LANE = "shiftright(lane, 6)"
-BIT_OF_LANE = "shiftleft(1L, int(lane & 63))"
-FRESH_PAIRS = "sum(bit_count(fresh))"
-
 
 def assign_lanes(sources: DataFrame, together: Sequence[str]) -> Saved:
-    """Give each ``paper_id`` a ``lane``. Sources equal in ``together`` come to share words."""
+    """Give each ``paper_id`` a ``lane``. Sources equal in ``together`` come to share blocks."""
     ordered = sources.select(*together, "paper_id").orderBy(*together, "paper_id")
     return save(ordered.selectExpr("*", "monotonically_increasing_id() AS lane"))
 
 
-def start_at(lanes: DataFrame) -> DataFrame:
-    """The state at hop 0, in which every source has just reached itself."""
-    bits = (f"{WORD_OF_LANE} AS word", f"{BIT_OF_LANE} AS fresh", f"{BIT_OF_LANE} AS seen")
-    return lanes.selectExpr("*", *bits).drop("lane")
+def start_at(lanes: DataFrame, bits: Bitsets, moving: bool = True) -> DataFrame:
+    """The state at hop 0: every source has seen itself and, if ``moving``, sets out from there."""
+    fresh = bits.only("fresh", "lane") if moving else bits.empty("fresh")
+    columns = {"block": bits.block_of("lane"), **fresh, **bits.only("seen", "lane")}
+    added = (f"{sql} AS {name}" for name, sql in columns.items())
+    return lanes.selectExpr("* EXCEPT (lane)", *added)
+
+
+def fresh_pairs(state: DataFrame) -> str:
+    """SQL: how many pairs a row of ``state`` found in the last hop."""
+    return _bitsets_of(state).size("fresh")
 
 
 def advance(
     state: DataFrame, adjacency: Adjacency, directed: bool = False, seeds: DataFrame | None = None
 ) -> DataFrame:
-    """The state one hop later. ``seeds`` are further bits ``arriving`` in this hop.
+    """The state one hop later. ``seeds`` are further sets ``arriving`` in this hop.
 
     In an undirected graph a step can only lead back into the last two levels, so older ones are
     forgotten and the state shrinks as the search runs out.
     """
-    words = [column for column in state.columns if column not in ("paper_id", "fresh", "seen")]
-    known = state.selectExpr(
-        *words, "paper_id", "0L AS arriving", "seen", f"{'seen' if directed else 'fresh'} AS kept"
-    )
-    sent = adjacency.send(state.where("fresh <> 0"))
-    rows = known.union(sent.selectExpr(*words, "neighbor", "fresh", "0L", "0L"))
+    bits = _bitsets_of(state)
+    fresh, seen, arriving = map(bits.columns, ("fresh", "seen", "arriving"))
+    block = [column for column in state.columns if column not in ("paper_id", *fresh, *seen)]
+    sent = adjacency.send(state.where(bits.has_any("fresh"))).selectExpr(*block, "neighbor", *fresh)
+    inbox = sent.toDF(*block, "paper_id", *arriving)
     if seeds is not None:
-        rows = rows.union(seeds.selectExpr(*words, "paper_id", "arriving", "0L", "0L"))
-    fresh = "bit_or(arriving) & ~bit_or(seen)"
-    merged = aggregate(rows, [*words, "paper_id"], fresh=fresh, seen=f"({fresh}) | bit_or(kept)")
-    return merged.where("seen <> 0")
+        inbox = inbox.union(seeds.selectExpr(*inbox.columns))
+
+    new = [f"{_united(offer)} & ~{_united(old)}" for offer, old in zip(arriving, seen, strict=True)]
+    remembered = zip(new, seen if directed else fresh, strict=True)
+    known = [f"({found}) | {_united(old)}" for found, old in remembered]
+    merged = aggregate(
+        state.unionByName(inbox, allowMissingColumns=True),
+        [*block, "paper_id"],
+        **dict(zip([*fresh, *seen], [*new, *known], strict=True)),
+    )
+    return merged.where(bits.has_any("seen"))
 
 
 def bit_levels(state: DataFrame, adjacency: Adjacency, directed: bool = False) -> Iterator[Saved]:
@@ -61,14 +71,15 @@ def bit_levels(state: DataFrame, adjacency: Adjacency, directed: bool = False) -
 
     A level is handed out once the next is saved, so the caller is free to discard it.
     """
+    is_fresh = _bitsets_of(state).has_any("fresh")
     level = None
     for hops in itertools.count(1):
         following = advance(state, adjacency, directed).selectExpr("*", f"{hops} AS hops")
-        spent, level = level, save(following, pairs=FRESH_PAIRS)
+        spent, level = level, save(following, fresh=f"count_if({is_fresh})")
         if spent is not None:
-            yield spent.where("fresh <> 0")
-        if not level.metrics["pairs"]:
-            yield level.where("fresh <> 0")
+            yield spent.where(is_fresh)
+        if not level.metrics["fresh"]:
+            yield level.where(is_fresh)
             return
         state = level.table.drop("hops")
 
@@ -89,7 +100,7 @@ def count_levels(
     whose greatest value is their metric ``last_hop``. ``counted`` is a histogram of further pairs
     that count towards coverage. One number per graph and hop comes back to steer the loop.
     """
-    by = list(adjacency.by)
+    by, fresh = list(adjacency.by), fresh_pairs(state)
     graphs = _numbers(state.select(*by).distinct().join(totals[*by, "total_pairs"], by, "left"))
     elsewhere = {} if counted is None else _numbers(counted.select(*by, "hops", "pairs"))
     last_seed = 0 if seeds is None else seeds.metrics["last_hop"] or 0
@@ -98,7 +109,7 @@ def count_levels(
     while running:
         hops += 1
         tests = [_is_graph(by, graph) for graph in running]
-        counts = ", ".join(f"coalesce(sum(if({test}, bit_count(fresh), 0)), 0)" for test in tests)
+        counts = ", ".join(f"coalesce(sum(if({test}, {fresh}, 0)), 0)" for test in tests)
         arriving = seeds.table.where(f"hops = {hops}") if hops <= last_seed else None
         following = advance(state, adjacency, directed, arriving).where(" OR ".join(tests))
         spent, level = level, save(following, pairs=f"array({counts})")
@@ -135,6 +146,14 @@ def walk_levels(start: DataFrame, adjacency: Adjacency, **carried: str) -> list[
         levels.append(level)
 
 
+def _bitsets_of(state: DataFrame) -> Bitsets:
+    return Bitsets(sum(column.startswith("fresh_") for column in state.columns))
+
+
+def _united(column: str) -> str:
+    return f"coalesce(bit_or({column}), 0L)"
+
+
 def _numbers(table: DataFrame) -> dict[tuple, int]:
     return {tuple(row[:-1]): row[-1] for row in table.collect()}
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronocite.functions.bitsets import Bitsets
 from chronocite.operators import frontier
 from chronocite.operators.edges import to_arcs
 from chronocite.plans.adjacency import Adjacency
@@ -22,13 +23,14 @@ def routes_from_best_linked(links: DataFrame) -> DataFrame:
 
 def sampled_histograms(links: DataFrame, sources: int) -> DataFrame:
     """``(source_id, hops, papers)`` for the linked papers whose ids have the lowest MD5 digests."""
+    bits = Bitsets.for_sources(sources)
     with Adjacency(to_arcs(links)) as adjacency:
         linked = adjacency.arcs.select("paper_id").distinct()
         digests = linked.selectExpr("paper_id", "md5(string(paper_id)) AS digest")
         lanes = frontier.assign_lanes(digests.orderBy("digest").limit(sources), []).table
-        levels = read_together(list(frontier.bit_levels(frontier.start_at(lanes), adjacency)))
-    patterns = aggregate(levels, ["hops", "word", "fresh"], papers="count(1)")
-    bits = patterns.selectExpr("*", "explode(sequence(0, 63)) AS bit")
-    set_bits = bits.where("getbit(fresh, bit) = 1")
-    counts = aggregate(set_bits, ["hops", "64 * word + bit AS lane"], papers="sum(papers)")
+        levels = list(frontier.bit_levels(frontier.start_at(lanes, bits), adjacency))
+    offsets = f"explode(sequence(0, {bits.block_lanes - 1})) AS offset"
+    arrivals = read_together(levels).selectExpr("*", offsets).where(bits.has("fresh", "offset"))
+    lane = f"{bits.block_lanes} * block + offset AS lane"
+    counts = aggregate(arrivals, ["hops", lane], papers="count(1)")
     return counts.join(lanes, "lane").selectExpr("paper_id AS source_id", "hops", "papers")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from chronocite.functions.bitsets import Bitsets
 from chronocite.functions.coverage import EFFECTIVE_SHARE, YEARLY_RULE, StopRule, covers
 from chronocite.operators import frontier
 from chronocite.operators.components import find_components
@@ -26,19 +27,17 @@ def staged_hop_plot(
     """
     by = list(BY_SNAPSHOT)
     shortest = save(aggregate(paths.where("src <> dst"), [*by, *ORDERED_ENDS], hops="min(hops)"))
-    # Sources of one component reach the same papers, so packing them together fills the words.
-    members = find_components(shortest, by).members.table
-    lanes = frontier.assign_lanes(members, [*by, "label"]).select(*by, "paper_id", "lane")
+    # Sources of one component reach the same papers, so packing them together fills the blocks.
+    components = find_components(shortest, by)
+    bits = Bitsets.for_sources(components.typical_size)
+    lanes = frontier.assign_lanes(components.members.table, [*by, "label"])
     routes = lookup(to_arcs(shortest.table, [*by, "hops"]), lanes, [*by, "paper_id"])
     seeds = aggregate(
         routes,
-        [*by, "hops", f"{frontier.WORD_OF_LANE} AS word", "neighbor"],
-        arriving=f"bit_or({frontier.BIT_OF_LANE})",
+        [*by, "hops", f"{bits.block_of('lane')} AS block", "neighbor"],
+        **{column: f"bit_or({bit})" for column, bit in bits.only("arriving", "lane").items()},
     ).withColumnRenamed("neighbor", "paper_id")
-    # A source has seen itself, but sets out only along its staged paths.
-    waiting = frontier.start_at(lanes.table).selectExpr(
-        *by, "word", "paper_id", "0L AS fresh", "seen"
-    )
+    waiting = frontier.start_at(lanes.table.drop("label"), bits, moving=False)
     with Adjacency(listed_arcs(lists, by), by) as adjacency:
         histogram = frontier.count_levels(
             waiting, adjacency, rule, totals, directed=True, seeds=save(seeds, last_hop="max(hops)")
