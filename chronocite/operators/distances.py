@@ -42,6 +42,8 @@ class DistanceSearch:
         self._component = [*components.by, "label"]
         self._spark = components.links.sparkSession
         self._sources, sizes = self._count_sources(sources)
+        weights = sizes.select(*self._component, "papers / sources AS weight")
+        self._weights = None if sources is None else weights
         self._task_rows = limits.task_rows(self._spark)
 
         fits = f"links <= {self._task_rows}"
@@ -58,16 +60,17 @@ class DistanceSearch:
     def histogram(self, rule: StopRule | None = None, totals: DataFrame | None = None) -> DataFrame:
         """``(*by, hops, pairs)``: the ordered pairs at each distance.
 
+        If the sources are a sample, each counts for an equal share of its component's papers.
         With a ``rule``, counts are whole only up to the hop at which it stops a graph, given its
         ``totals`` (by default the true ones); large components are not extended further.
         """
         if rule is None or not self._large_count:
-            return self._sum_pairs(self._count(per_paper=False), self._by)
+            return self._sum_graphs(self._count(per_paper=False))
         totals = self._components.pair_totals() if totals is None else totals
-        tiled = save(self._sum_pairs(self._count_in_tiles(per_paper=False), self._by)).table
+        tiled = save(self._sum_graphs(self._count_in_tiles(per_paper=False))).table
         with self._adjacency() as adjacency:
             joined = frontier.count_levels(
-                self._start().drop("label"),
+                self._weighted(self._start()).drop("label"),
                 adjacency,
                 rule,
                 totals,
@@ -118,7 +121,7 @@ class DistanceSearch:
     def _count_sources(self, sources: DataFrame | None) -> tuple[DataFrame, Saved]:
         summary = self._components.summary
         if sources is None:
-            sizes = summary.select(*self._component, "links", "papers AS sources")
+            sizes = summary.select(*self._component, "links", "papers", "papers AS sources")
             return self._components.members.table, sizes
         sources = save(sources.select(*self._component, "paper_id")).table
         counts = aggregate(sources, self._component, sources="count(1)")
@@ -127,6 +130,15 @@ class DistanceSearch:
     def _sum_pairs(self, counts: DataFrame, by: list[str]) -> DataFrame:
         return aggregate(counts, [*by, "hops"], pairs="sum(pairs)")
 
+    def _weighted(self, rows: DataFrame) -> DataFrame:
+        return rows if self._weights is None else lookup(rows, self._weights, self._component)
+
+    def _sum_graphs(self, counts: DataFrame) -> DataFrame:
+        if self._weights is None:
+            return self._sum_pairs(counts, self._by)
+        sampled = self._weighted(save(self._sum_pairs(counts, self._component)).table)
+        return aggregate(sampled, [*self._by, "hops"], pairs="bigint(round(sum(pairs * weight)))")
+
     def _count(self, per_paper: bool) -> DataFrame:
         tiled = self._count_in_tiles(per_paper)
         if not self._large_count:

@@ -98,9 +98,12 @@ def count_levels(
 
     ``totals`` holds ``(*by, total_pairs)``. ``seeds`` arrive at the hop in their column ``hops``,
     whose greatest value is their metric ``last_hop``. ``counted`` is a histogram of further pairs
-    that count towards coverage. One number per graph and hop comes back to steer the loop.
+    that count towards coverage. If ``state`` has a ``weight``, each pair counts that often. One
+    number per graph and hop comes back to steer the loop.
     """
     by, fresh = list(adjacency.by), fresh_pairs(state)
+    if "weight" in state.columns:
+        fresh = f"({fresh}) * weight"
     graphs = _numbers(state.select(*by).distinct().join(totals[*by, "total_pairs"], by, "left"))
     elsewhere = {} if counted is None else _numbers(counted.select(*by, "hops", "pairs"))
     last_seed = 0 if seeds is None else seeds.metrics["last_hop"] or 0
@@ -116,7 +119,7 @@ def count_levels(
         if spent is not None:
             spent.discard()
         state = level.table
-        found = dict(zip(running, level.metrics["pairs"], strict=True))
+        found = dict(zip(running, map(round, level.metrics["pairs"]), strict=True))
         for graph, pairs in found.items():
             histogram.append((*graph, hops, pairs))
             within[graph] += pairs + elsewhere.get((*graph, hops), 0)

@@ -107,13 +107,9 @@ def sampled_effective_diameters(graph: DatedGraph, sources: int = 512) -> DataFr
     components = snapshot_components(graph)
     component = [*BY_SNAPSHOT, "label"]
     sample = top_rows(components.members.table, component, "xxhash64(paper_id), paper_id", sources)
-    sampled = DistanceSearch(components, sample).component_histograms()
-    histogram = aggregate(
-        sampled.join(components.summary.table, component),
-        [*BY_SNAPSHOT, "hops"],
-        pairs=f"bigint(sum(round(pairs * (papers / least(papers, {sources})))))",
-    )
-    diameters = interpolate(accumulate(histogram, BY_SNAPSHOT), BY_SNAPSHOT)
+    totals = components.pair_totals()
+    histogram = DistanceSearch(components, sample).histogram(StopRule(max_hops=None), totals)
+    diameters = interpolate(accumulate(histogram, BY_SNAPSHOT, totals), BY_SNAPSHOT)
     years = every_year(diameters.sparkSession, graph.years)
     return years.join(diameters, "snapshot_year", "left").select(*BY_SNAPSHOT, "effective_diameter")
 

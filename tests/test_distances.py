@@ -1,6 +1,7 @@
 """Exact distances, with one component searched by joins and others in tiles beside it."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -60,6 +61,17 @@ def test_a_large_component_is_not_extended_once_its_graph_is_covered(mixed):
     assert found[1] + found[2] >= 0.9 * whole.total() and found[3] < whole[3]
 
 
+def test_sampled_sources_stand_for_their_whole_component(mixed):
+    sample = mixed.members.table.where("paper_id IN (0, 1, 2, 3, 100, 101, 102)")
+    expected = Counter()
+    for sources, weight in (([0, 1, 2, 3], 72 // 4), ([100, 101, 102], 9 // 3)):
+        for source in sources:
+            for hops in brute_force.distances_from(AROUND, source).values():
+                expected[hops] += weight
+    histogram = DistanceSearch(mixed, sample).histogram(StopRule(share=1))
+    assert_rows(histogram.drop("snapshot_year"), expected.items())
+
+
 @pytest.mark.parametrize("with_paths", [False, True])
 def test_pairs(mixed, with_paths):
     apart = brute_force.distances(AROUND) | {(paper, paper): 0 for paper in AROUND}
