@@ -113,7 +113,7 @@ def test_staging_hop_plots_and_diameters_feed_each_other(spark, run, inputs, out
 
 def test_the_workflow_redoes_only_unfinished_years(spark, inputs, out):
     years = Years(1992, 1994)
-    with failing(files, "write_marker", when=lambda _, path: path.endswith("staging/1993")):
+    with failing(files, "write_marker", when=lambda *call: call[1].endswith("staging/1993")):
         stage_and_plot(spark, *inputs, str(out), years)
     finished = file_states(out / "paths" / "snapshot_year=1992")
     write_lines(out / "neighbors" / "snapshot_year=1993" / "part-torn.parquet", ["half a file"])
