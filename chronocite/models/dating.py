@@ -46,7 +46,10 @@ def estimate_years(citations: DataFrame, known: Saved, years: Years) -> DataFram
 
 
 def _learn(clues: DataFrame, known: DataFrame, years: Years) -> tuple[np.ndarray, np.ndarray]:
-    """Smoothed log probabilities of each year, and of each clue given the year."""
+    """Smoothed log probabilities of each year, and of each clue given the year.
+
+    Only their counts are collected: one per year and clue, 300 for a span of twelve years.
+    """
     papers, seen = np.ones(len(years)), np.ones((len(years), 2 * len(years)))
     examples = clues.where("year IS NOT NULL").unionByName(known, allowMissingColumns=True)
     for year, clue, count in examples.groupBy("year", "clue").count().collect():

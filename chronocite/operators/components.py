@@ -156,7 +156,10 @@ def _grow_year_by_year(dated_links: Saved, years: Years) -> Saved:
         papers = save(aggregate(ends, ["paper_id"], label=label, degree="sum(degree)"))
         snapshots[year] = _merge_groups(papers, new, dated_links.rows, (), passes=1)
     yearly = (m.table.selectExpr(f"{year} AS snapshot_year", "*") for year, m in snapshots.items())
-    return save(union_all(yearly))
+    members = save(union_all(yearly))
+    for spent in snapshots.values():
+        spent.discard()
+    return members
 
 
 def _label(links: DataFrame, rows: int, by: tuple[str, ...], passes: int = 0) -> Saved:
