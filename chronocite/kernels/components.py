@@ -21,14 +21,14 @@ def _leaders(links: pa.RecordBatch, by: Sequence[str]) -> pa.RecordBatch:
     draws[src], draws[dst] = links["src_draw"].to_numpy(), links["dst_draw"].to_numpy()
     by_draw = np.argsort(draws)
     place = np.argsort(by_draw)
-    leaders = by_draw[_lowest_connected(len(ids), place[src], place[dst])[place]]
+    leaders = by_draw[lowest_connected(len(ids), place[src], place[dst])[place]]
     degree = np.bincount(np.concatenate([src, dst]))
     return with_keys(
         links, by, rows, paper_id=ids, label=ids[leaders], draw=draws[leaders], degree=degree
     )
 
 
-def _lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Union-find on all links at once: hook each root under a lower one, then flatten."""
     root = np.arange(size)
     while src.size:

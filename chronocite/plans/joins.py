@@ -127,26 +127,37 @@ def lookup_ends(
     return edges
 
 
-def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides.
-
-    The rows of a hot key are cut into parts on each side, and every pair of parts is a cell with
-    a join key of its own. A hub's matches are thus produced by many tasks. Both sides are
-    sampled first, so they should be saved tables.
+def grid_cells(
+    left: DataFrame, right: DataFrame, on: Sequence[str], part_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides cut into cells of about ``part_rows`` rows each, and the columns of a cell.
+
+    The rows of a hot key are cut into parts on each side, and every pair of parts is a cell, so
+    two rows with equal keys meet in exactly one cell. Both sides are sampled first, so they
+    should be saved tables.
     """
-    spark = left.sparkSession
-    part_rows = math.isqrt(limits.task_rows(spark))
     sides = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false AS _left"))
     found = HotKeys.find(sides, [*on, "_left"], part_rows)
     if not found:
-        return use_all_cores(left).join(right, list(on))
+        return left, right, list(on)
     hot_left, hot_right = (
         HotKeys(found.parts.where(side).select(*on, "_parts"), tuple(on))
         for side in ("_left", "NOT _left")
     )
-    cell = [*on, "_row", "_column"]
     left = hot_right.replicate(hot_left.scatter(left, "_row"), "_column")
     right = hot_left.replicate(hot_right.scatter(right, "_column"), "_row")
+    return left, right, [*on, "_row", "_column"]
+
+
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    A hub's matches are produced by many tasks, one for each of its :func:`grid_cells`.
+    """
+    spark = left.sparkSession
+    left, right, cell = grid_cells(left, right, on, math.isqrt(limits.task_rows(spark)))
+    if cell == list(on):
+        return use_all_cores(left).join(right, cell)
     # A fixed partition count keeps cells apart whose input is small but whose output is not.
     spread = left.repartition(limits.shuffle_partitions(spark), *cell)
     return spread.join(right, cell).drop("_row", "_column")

@@ -5,9 +5,8 @@ loop. It is measured while it is written, which lets the next step choose a stra
 sizes without another pass.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -21,6 +20,7 @@ from chronocite.sources.files import ScratchSpace
 
 # A saved table is used only after its write has returned, so it needs no success marker.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _spaces: dict[str, ScratchSpace] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -44,6 +44,10 @@ class Saved:
         """Some of the rows. The measured size still holds as an upper bound."""
         return replace(self, table=self.table.where(condition))
 
+    def reread(self) -> DataFrame:
+        """The written columns as a new scan, which Spark can tell apart from ``table``."""
+        return self.table.sparkSession.read.schema(self.table.schema).parquet(self.folder)
+
     def discard(self) -> None:
         """Remove the files of a scratch table that nothing will read again."""
         spark = self.table.sparkSession
@@ -60,6 +64,13 @@ def save_for_run(table: DataFrame) -> Saved:
     return save_to(table, f"{_space(table.sparkSession).root}/table-{uuid.uuid4().hex}")
 
 
+def save_outcome(spark: SparkSession, build: Callable[[], DataFrame], **metrics: str) -> Saved:
+    """Save the table that ``build`` returns, and remove all that it saved on the way there."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return save_to(build(), folder, **metrics)
+
+
 def save_to(table: DataFrame, folder: str, **metrics: str) -> Saved:
     """Like :func:`save`, but to a given folder, which must not exist yet."""
     schema = table.schema
@@ -96,16 +107,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _space(spark).release(spark, folder)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files when the step ends, and not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chronocite-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, the warehouse folder."""
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return folder.rstrip("/")
 
 
 def _space(spark: SparkSession) -> ScratchSpace:

@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from chronocite.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BIGINT[]": "array<bigint>",
@@ -24,10 +22,8 @@ _SPARK_TYPES = {
 def run_sql(tables: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over the tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(tables, f"{name}.parquet")
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+    for path in Path(tables).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection.sql(statement).fetchall()
 
 

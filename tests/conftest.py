@@ -22,11 +22,12 @@ _JAVA_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "chronocite tests",
         "local[*,2]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             "spark.driver.memory": "4g",
@@ -57,9 +58,17 @@ def either_size(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def collections() -> str:
+    """The folder of the given collections."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(collections: str) -> str:
     """The smallest of the given collections."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(collections, "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -78,10 +78,10 @@ def test_a_graph_stays_usable_after_the_scope_in_which_it_was_first_used(spark):
     assert_rows(graph.links(), [(1, 2)])
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_the_warehouse_serves_where_no_shared_folder_is_named():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == "hdfs:///warehouse"
 
 
 def test_the_broadcast_check_counts_the_contents_of_arrays(spark):
