@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronocite.plans.lineage import save
+
 FOLDS = 5
 
 
@@ -22,8 +24,11 @@ def labelled_sample(
     absent documents, and an id with both counts as 0. Repeated rows count once.
     """
     known = labels.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
-    agreed = known.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    agreed = save(known.groupBy("doc_id").agg(F.min("label").cast("int").alias("label")))
+    # Only the lowest hashes can be drawn, so the others need not be sent to the task that ranks.
+    bound = 2.0**64 * (2 * max_rows + 100) / max(agreed.rows, 1) - 2.0**63
+    contenders = agreed.table.where(F.xxhash64("doc_id") <= bound)
+    drawn = contenders.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     sample = docs.select("doc_id", "text", *columns).join(F.broadcast(drawn), "doc_id")
     rest = F.min(F.struct(*sample.columns[1:])).alias("rest")
     return sample.groupBy("doc_id").agg(rest).select("doc_id", "rest.*")
