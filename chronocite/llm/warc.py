@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -184,6 +185,6 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
     scheme, place = path.split(":", 1)
-    escaped = re.sub(r"[^A-Za-z0-9/:@._-]+", lambda found: "%" + found[0].encode().hex("%"), place)
-    system, name = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{escaped}")
+    scheme = "s3" if scheme == "s3a" else scheme
+    system, name = FileSystem.from_uri(f"{scheme}:{quote(place, '/:@')}")
     return system.open_input_file(name)

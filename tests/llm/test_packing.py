@@ -99,6 +99,12 @@ def test_null_ids_and_repeated_rows_are_all_packed(spark):
     assert rows_of(pack_pieces(pieces).select("doc_id", "offset")) == [(1, 0), (1, 2), (None, 4)]
 
 
+def test_further_columns_travel_with_their_pieces(spark):
+    names = ("offset", "sequence_id", "group", "tokens")
+    pieces = small_table(spark, [(1, 0, 3)], PIECES).selectExpr("*", *(f"'a' {n}" for n in names))
+    assert rows_of(pack_pieces(pieces).select(*names)) == [(0, 0, "a", "a")]
+
+
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 10"):
         pack_pieces(small_table(spark, [(1, 0, 11)], PIECES), capacity=10)
