@@ -6,13 +6,14 @@ filter ``year <= t`` and a yearly increment the filter ``year = t``.
 """
 
 import copy
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.operators.edges import symmetrize, to_links
 from chronocite.plans.joins import lookup_ends
-from chronocite.plans.lineage import Saved, save, save_for_run
+from chronocite.plans.lineage import Saved, save, save_to, scratch_folder
 from chronocite.plans.rows import aggregate, repeat_rows
 from chronocite.years import Years
 
@@ -47,6 +48,8 @@ class DatedGraph:
         self.citations = citations.select("src", "dst")
         self.dates = dates.where(f"pub_year BETWEEN {years.first} AND {years.last}")
         self._paper_tables: dict[tuple[str, ...], Saved] = {}
+        # Paper tables last as long as the scope of the graph, not that of their first use.
+        self._scratch = scratch_folder(citations.sparkSession, "graph")
 
     @classmethod
     def from_dates(cls, citations: DataFrame, paper_dates: DataFrame, years: Years) -> "DatedGraph":
@@ -78,15 +81,15 @@ class DatedGraph:
 
     def references(self) -> DataFrame:
         """Dated citations without repeats and self-citations."""
-        return self.dated_citations().where("src <> dst").distinct()
+        return self._citations_of_others().distinct()
 
     def links(self) -> DataFrame:
         """The links ``(src, dst)`` of the last snapshot."""
-        return to_links(self.dated_citations())
+        return to_links(self._citations_of_others())
 
     def dated_links(self) -> DataFrame:
         """``(year, src, dst)``: each link with the first snapshot that holds it."""
-        return to_links(self.dated_citations(), ["year"])
+        return to_links(self._citations_of_others(), ["year"])
 
     def snapshot_links(self, snapshots: Iterable[int] | None = None) -> DataFrame:
         """``(snapshot_year, src, dst)``: the links of the given snapshots, by default of all."""
@@ -94,7 +97,7 @@ class DatedGraph:
 
     def links_by_start(self, starts: Years) -> DataFrame:
         """``(start_year, src, dst)``: the last snapshot without the papers before each start."""
-        links = to_links(self.dated_citations(), ["least(src_year, dst_year) AS oldest"])
+        links = to_links(self._citations_of_others(), ["least(src_year, dst_year) AS oldest"])
         held = f"sequence({starts.first}, least(oldest, {starts.last}))"
         recent = links.where(f"oldest >= {starts.first}")
         return recent.selectExpr(f"explode({held}) AS start_year", "src", "dst")
@@ -121,10 +124,13 @@ class DatedGraph:
         edges = symmetrize(dated, ["src_dates * dst_dates AS copies"])
         return repeat_rows(edges, "copies", most=(papers.metrics["most"] or 1) ** 2)
 
+    def _citations_of_others(self) -> DataFrame:
+        return self.with_citations(self.citations.where("src <> dst")).dated_citations()
+
     def _paper_table(self, **measures: str) -> Saved:
         """Each paper's year and further aggregates of its date rows, saved on first use."""
         names = tuple(measures)
         if names not in self._paper_tables:
             papers = aggregate(self.dates, ["paper_id"], year="min(pub_year)", **measures)
-            self._paper_tables[names] = save_for_run(papers)
+            self._paper_tables[names] = save_to(papers, f"{self._scratch}/{uuid.uuid4().hex}")
         return self._paper_tables[names]

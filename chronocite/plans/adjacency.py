@@ -15,14 +15,14 @@ class Adjacency:
 
     Arcs that are measured to be few are broadcast. Otherwise they are partitioned, sorted and
     cached, so that a step shuffles only the values that travel and never the graph. A hub's arcs
-    are spread over several partitions. Use it in a ``with`` block, which releases the cache.
+    are spread over several partitions. Use it in a ``with`` block, which releases the arcs.
     """
 
     def __init__(self, arcs: DataFrame, by: Sequence[str] = ()) -> None:
         self.by = tuple(by)
         self._key = ["paper_id", *by]
         self._hubs = None
-        saved = save(arcs)
+        self._saved = saved = save(arcs)
         self.arcs = arcs = saved.table
         if fits_broadcast(saved):
             self._laid_out = F.broadcast(arcs)
@@ -39,6 +39,7 @@ class Adjacency:
 
     def __exit__(self, *error: object) -> None:
         self._laid_out.unpersist()
+        self._saved.discard()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of ``values`` once for every arc that leaves its paper, with ``neighbor``."""

@@ -19,6 +19,7 @@ from chronocite.plans.rows import aggregate, use_all_cores
 # rows and is joined without being split.
 MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_PART = 50
+_NEEDS_MATCH = ("inner", "semi")
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,8 @@ class HotKeys:
         """Join ``rows``, in which these keys are hot, to a ``table`` in which none is."""
         if not self:
             return rows.join(table, list(self.on), how)
+        if how in _NEEDS_MATCH:
+            rows = _with_keys(rows, self.on)
         scattered, replicated = self.scatter(rows, "_part"), self.replicate(table, "_part")
         return scattered.join(replicated, [*self.on, "_part"], how).drop("_part")
 
@@ -113,6 +116,8 @@ def lookup_ends(
 ) -> DataFrame:
     """Look up ``src`` and ``dst`` by ``paper_id``. Column ``x`` arrives as ``src_x``, ``dst_x``."""
     values = [column for column in papers.table.columns if column not in (*by, "paper_id")]
+    if how in _NEEDS_MATCH:
+        edges = _with_keys(edges, ["src", "dst"])
     hot = None
     if not fits_broadcast(papers):
         ends = edges.selectExpr(*by, "explode(array(src, dst)) AS paper_id")
@@ -161,3 +166,8 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     # A fixed partition count keeps cells apart whose input is small but whose output is not.
     spread = left.repartition(limits.shuffle_partitions(spark), *cell)
     return spread.join(right, cell).drop("_row", "_column")
+
+
+def _with_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Spark moves no filter past a salt, so rows that cannot match are dropped ahead of it."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in on))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,11 +60,6 @@ def save(table: DataFrame, **metrics: str) -> Saved:
     return save_to(table, scratch_folder(table.sparkSession, "table"), **metrics)
 
 
-def save_for_run(table: DataFrame) -> Saved:
-    """Like :func:`save`, for a table that is kept for reuse and so must outlast any scope."""
-    return save_to(table, f"{_space(table.sparkSession).root}/table-{uuid.uuid4().hex}")
-
-
 def save_outcome(spark: SparkSession, build: Callable[[], DataFrame], **metrics: str) -> Saved:
     """Save the table that ``build`` returns, and remove all that it saved on the way there."""
     folder = scratch_folder(spark, "table")
@@ -107,6 +103,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _space(spark).release(spark, folder)
 
 
+def releasing_scratch(job: Callable[..., Any]) -> Callable[..., Any]:
+    """Give a scope to a ``job(spark, ...)`` whose result is read from its own output."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> Any:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each step's shuffle files when the step ends, and not at some later time."""

@@ -121,3 +121,16 @@ def failing(
 
     with mock.patch.object(owner, name, crash), pytest.raises(Exception, match="went down"):
         yield
+
+
+@contextmanager
+def watching(owner: object, name: str) -> Iterator[list]:
+    """Collect what the calls of ``owner.name`` return inside the block."""
+    original, returned = getattr(owner, name), []
+
+    def record(*arguments, **options):
+        returned.append(original(*arguments, **options))
+        return returned[-1]
+
+    with mock.patch.object(owner, name, record):
+        yield returned

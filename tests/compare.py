@@ -16,6 +16,7 @@ _SPARK_TYPES = {
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
 }
 
 

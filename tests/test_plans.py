@@ -14,6 +14,7 @@ from chronocite.plans.joins import fits_broadcast, grid_join, lookup
 from chronocite.plans.lineage import save, save_to, scratch_scope, shared_folder
 from chronocite.plans.rows import number_rows, repeat_rows
 from chronocite.queries import degrees, growth, runs
+from chronocite.queries.inputs import whole_graph
 from tests.builders import dated_graph, settings
 from tests.compare import assert_rows
 
@@ -133,6 +134,14 @@ def test_the_span_of_years_reaches_the_parquet_scan(spark, sample, capsys):
         assert node not in plan
 
 
+def test_useless_citations_are_dropped_at_the_scan_and_not_after_the_salt(
+    spark, awkward, as_if_large, capsys
+):
+    plan = plan_of(whole_graph(spark, awkward).links(), capsys)
+    assert "PushedFilters: [IsNotNull(src), IsNotNull(dst)]" in plan
+    assert plan.index("NOT (src#") < plan.index("SPARK_PARTITION_ID")
+
+
 def test_nothing_is_broadcast_once_the_threshold_forbids_it(spark, sample, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "Broadcast" not in plan_of(growth.densification_series(spark, sample), capsys)
