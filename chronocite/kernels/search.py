@@ -129,7 +129,9 @@ def run(
         yield from search(Tiles(links, keys, directed))
 
 
-def count_pairs(tiles: Tiles, per_paper: bool) -> Iterator[pa.RecordBatch]:
+def count_pairs(
+    tiles: Tiles, per_paper: bool, max_hops: int | None = None
+) -> Iterator[pa.RecordBatch]:
     """How many sources lie at each distance from each paper, or the sums of that per tile.
 
     A lane is one bit, so that a machine word moves 64 searches along an arc at once.
@@ -137,7 +139,7 @@ def count_pairs(tiles: Tiles, per_paper: bool) -> Iterator[pa.RecordBatch]:
     for sources, lanes, size in tiles.sweeps(_WORD_BITS):
         at, bits = sources, np.uint64(1) << lanes.astype(np.uint64)
         seen = np.zeros(size, np.uint64)
-        for hops in itertools.count(1):
+        for hops in itertools.islice(itertools.count(1), max_hops):
             seen[at] |= bits
             at, bits = tiles.spread(at, bits, size)
             bits &= ~seen[at]

@@ -2,10 +2,13 @@
 
 No path leaves its component, so components are searched independently. One with no more links
 than a task may hold is cut into *tiles*, its links plus a slice of its sources. Tiles are shuffled
-once and searched to the end in memory, however many hops that takes. A larger component is
-searched by :mod:`chronocite.operators.frontier`, with one join per hop. Results are the same.
+once and searched in memory. A larger component is searched by :mod:`chronocite.operators.frontier`,
+with one join per hop, from as many sources at a time as keep its state in bounds. Results are the
+same.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,13 +20,17 @@ from chronocite.kernels import search as kernel
 from chronocite.operators import frontier
 from chronocite.operators.components import Components
 from chronocite.operators.edges import to_arcs
+from chronocite.operators.histograms import accumulate, cut_at_stop
 from chronocite.plans import limits
 from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.joins import lookup
-from chronocite.plans.lineage import Saved, read_together, save
-from chronocite.plans.rows import aggregate, schema_of
+from chronocite.plans.lineage import Saved, read_together, save, save_outcome
+from chronocite.plans.rows import aggregate, schema_of, union_all
 
+# A tile is not worth another copy of the links for fewer sources than this.
 SOURCES_PER_TILE = 512
+# The state of a wave of sources may be this many times what all cores hold in memory at once.
+STATE_LOADS = 32
 
 
 class DistanceSearch:
@@ -47,37 +54,51 @@ class DistanceSearch:
         self._task_rows = limits.task_rows(self._spark)
 
         fits = f"links <= {self._task_rows}"
-        slices = f"int(ceil(sources / {SOURCES_PER_TILE}))"
-        self._small = sizes.where(fits).select(*self._component, f"{slices} AS slices")
-        self._large = sizes.where(f"NOT {fits}").select(*self._component)
-        self._tile_rows, self._large_count = aggregate(
+        work = "double(links) * sources"
+        self._sizes = aggregate(
             sizes.table,
             [],
-            rows=f"coalesce(sum(links * {slices} + sources) FILTER (WHERE {fits}), 0)",
+            rows=f"coalesce(sum(links + sources) FILTER (WHERE {fits}), 0)",
+            work=f"coalesce(sum({work}) FILTER (WHERE {fits}), 1)",
             large=f"count_if(NOT {fits})",
+            large_sources=f"sum(sources) FILTER (WHERE NOT {fits})",
+            large_pairs=f"sum(double(sources) * papers) FILTER (WHERE NOT {fits})",
         ).first()
+        # A component is sliced by its share of the work, so there are no more copies than tasks.
+        self._tasks = limits.task_count(self._spark, self._sizes.rows)
+        share = f"{self._tasks} * ({work} / {self._sizes.work}D)"
+        slices = f"int(ceil(least(sources / {SOURCES_PER_TILE}, {share})))"
+        self._small = sizes.where(fits).select(*self._component, f"{slices} AS slices")
+        self._large = sizes.where(f"NOT {fits}").select(*self._component)
 
     def histogram(self, rule: StopRule | None = None, totals: DataFrame | None = None) -> DataFrame:
         """``(*by, hops, pairs)``: the ordered pairs at each distance.
 
         If the sources are a sample, each counts for an equal share of its component's papers.
-        With a ``rule``, counts are whole only up to the hop at which it stops a graph, given its
-        ``totals`` (by default the true ones); large components are not extended further.
+        A ``rule`` ends each graph's rows where it stops, given its ``totals`` (by default the true
+        ones). No search passes its hop limit, and a search by joins ends once a graph is covered.
         """
-        if rule is None or not self._large_count:
+        if rule is None:
             return self._sum_graphs(self._count(per_paper=False))
-        totals = self._components.pair_totals() if totals is None else totals
-        tiled = save(self._sum_graphs(self._count_in_tiles(per_paper=False))).table
-        with self._adjacency() as adjacency:
+        return self.plot(rule, totals).select(*self._by, "hops", "pairs")
+
+    def plot(self, rule: StopRule | None = None, totals: DataFrame | None = None) -> DataFrame:
+        """The :meth:`histogram`, accumulated."""
+        if rule is None:
+            return accumulate(self.histogram(), self._by, totals)
+        if totals is None:
+            if self._directed:
+                raise ValueError("a directed hop plot needs given totals to stop early")
+            totals = self._components.pair_totals()
+        counted = self._sum_graphs(self._count_in_tiles(per_paper=False, max_hops=rule.max_hops))
+        for start, adjacency in self._waves_of_bits():
+            counted = save(counted).table
+            state = self._weighted(start).drop("label")
             joined = frontier.count_levels(
-                self._weighted(self._start()).drop("label"),
-                adjacency,
-                rule,
-                totals,
-                directed=self._directed,
-                counted=tiled,
+                state, adjacency, rule, totals, directed=self._directed, counted=counted
             )
-        return self._sum_pairs(tiled.unionByName(joined), self._by)
+            counted = self._sum_pairs(counted.unionByName(joined), self._by)
+        return cut_at_stop(accumulate(counted, self._by, totals), self._by, rule)
 
     def component_histograms(self) -> DataFrame:
         """``(*by, label, hops, pairs)``: the same for each component on its own."""
@@ -98,25 +119,33 @@ class DistanceSearch:
         """
         columns = "src bigint, dst bigint, hops int" + (", path array<bigint>" * with_paths)
         tiled = self._in_tiles(partial(kernel.list_pairs, with_paths=with_paths), columns)
-        tiled = tiled.drop("label")
-        if not self._large_count:
-            return tiled
-        start = self._large_sources().selectExpr(
-            "*", "paper_id AS source", "array(paper_id) AS path"
-        )
+        found = [tiled.drop("label")]
         carried = {"path": "array_append(min_by(path, paper_id), neighbor)"} if with_paths else {}
-        with self._adjacency() as adjacency:
-            levels = frontier.walk_levels(start, adjacency, **carried)
-        joined = read_together(levels).withColumnsRenamed({"source": "src", "paper_id": "dst"})
-        return tiled.unionByName(joined.where("src < dst"))
+        for sources, adjacency in self._waves(sources_per_row=1):
+            start = sources.selectExpr("*", "paper_id AS source", "array(paper_id) AS path")
+            reached = read_together(frontier.walk_levels(start, adjacency, **carried))
+            upward = reached.where("source < paper_id")
+            found.append(upward.select(*self._by, "source", "paper_id", "hops", *carried))
+        return union_all(found)
 
     def dependencies(self) -> DataFrame:
         """``(*by, paper_id, dependency)``: each paper's share of the sources' shortest paths."""
+        paper = [*self._by, "paper_id"]
         shares = self._in_tiles(kernel.sum_dependencies, "paper_id bigint, dependency double")
-        shares = shares.drop("label")
-        if self._large_count:
-            shares = shares.unionByName(self._joined_dependencies())
-        return aggregate(shares, [*self._by, "paper_id"], dependency="sum(dependency)")
+        shares = aggregate(shares, paper, dependency="sum(dependency)")
+        for sources, adjacency in self._waves(sources_per_row=1):
+            both = shares.unionByName(self._joined_dependencies(sources, adjacency))
+            shares = save(aggregate(both, paper, dependency="sum(dependency)")).table
+        return shares
+
+    def tiles(self) -> DataFrame:
+        """``(*by, label, slice, src, dst)``: the links and sources that are shuffled to tasks."""
+        sources = self._sources.selectExpr(*self._component, "paper_id AS src", "paper_id AS dst")
+        rows = self._components.labelled_links().unionByName(sources)
+        slices = "if(src = dst, array(pmod(hash(src), slices)), sequence(0, slices - 1))"
+        return lookup(rows, self._small, self._component).selectExpr(
+            *self._component, f"explode({slices}) AS slice", "src", "dst"
+        )
 
     def _count_sources(self, sources: DataFrame | None) -> tuple[DataFrame, Saved]:
         summary = self._components.summary
@@ -140,32 +169,21 @@ class DistanceSearch:
         return aggregate(sampled, [*self._by, "hops"], pairs="bigint(round(sum(pairs * weight)))")
 
     def _count(self, per_paper: bool) -> DataFrame:
-        tiled = self._count_in_tiles(per_paper)
-        if not self._large_count:
-            return tiled
         owner = [*self._component, "paper_id"] if per_paper else self._component
-        counts = []
-        with self._adjacency() as adjacency:
-            for level in frontier.bit_levels(self._start(), adjacency, self._directed):
-                pairs = f"sum({frontier.fresh_pairs(level.table)})"
-                counts.append(save(aggregate(level.table, [*owner, "hops"], pairs=pairs)))
-                level.discard()
-        return tiled.unionByName(read_together(counts))
+        joined = (
+            frontier.count_fresh(frontier.bit_levels(start, adjacency, self._directed), owner)
+            for start, adjacency in self._waves_of_bits()
+        )
+        return union_all([self._count_in_tiles(per_paper), *joined])
 
-    def _count_in_tiles(self, per_paper: bool) -> DataFrame:
+    def _count_in_tiles(self, per_paper: bool, max_hops: int | None = None) -> DataFrame:
         columns = ("paper_id bigint, " if per_paper else "") + "hops int, pairs bigint"
-        return self._in_tiles(partial(kernel.count_pairs, per_paper=per_paper), columns)
+        search = partial(kernel.count_pairs, per_paper=per_paper, max_hops=max_hops)
+        return self._in_tiles(search, columns)
 
     def _in_tiles(self, search: kernel.Search, columns: str) -> DataFrame:
-        component = self._component
-        sources = self._sources.selectExpr(*component, "paper_id AS src", "paper_id AS dst")
-        rows = self._components.labelled_links().unionByName(sources)
-        slices = "if(src = dst, array(pmod(hash(src), slices)), sequence(0, slices - 1))"
-        tiles = lookup(rows, self._small, component).selectExpr(
-            *component, f"explode({slices}) AS slice", "src", "dst"
-        )
+        component, tiles, tasks = self._component, self.tiles(), self._tasks
         # The slices of a component go to consecutive tasks, which a hash would not spread evenly.
-        tasks = limits.task_count(self._spark, self._tile_rows)
         task = F.expr(f"int(pmod(bigint(hash({', '.join(component)})) + slice, {tasks}))")
         placed = tiles.repartitionById(tasks, task).sortWithinPartitions(*component, "slice")
         run = partial(
@@ -173,12 +191,22 @@ class DistanceSearch:
         )
         return placed.mapInArrow(run, schema_of(tiles, component, columns))
 
-    def _large_sources(self) -> DataFrame:
-        return lookup(self._sources, self._large, self._component, "semi")
+    def _waves(self, sources_per_row: int) -> Iterator[tuple[DataFrame, Adjacency]]:
+        """The sources of the large components, each in one wave, with the arcs to search along."""
+        if not self._sizes.large:
+            return
+        needed = self._sizes.large_pairs / (STATE_LOADS * limits.wave_rows(self._spark))
+        waves = math.ceil(min(needed, self._sizes.large_sources) / sources_per_row)
+        sources = lookup(self._sources, self._large, self._component, "semi")
+        with self._adjacency() as adjacency:
+            for wave in range(waves):
+                yield sources.where(f"pmod(xxhash64(paper_id), {waves}) = {wave}"), adjacency
 
-    def _start(self) -> DataFrame:
-        lanes = frontier.assign_lanes(self._large_sources(), self._component)
-        return frontier.start_at(lanes.table, Bitsets.for_sources(lanes.rows / self._large_count))
+    def _waves_of_bits(self) -> Iterator[tuple[DataFrame, Adjacency]]:
+        bits = Bitsets.for_sources((self._sizes.large_sources or 0) / max(self._sizes.large, 1))
+        for sources, adjacency in self._waves(bits.block_lanes):
+            lanes = frontier.assign_lanes(sources, self._component)
+            yield frontier.start_at(lanes.table, bits), adjacency
 
     def _adjacency(self) -> Adjacency:
         links = lookup(self._components.labelled_links(), self._large, self._component, "semi")
@@ -188,11 +216,12 @@ class DistanceSearch:
         arcs = links.selectExpr(*self._by, "dst AS paper_id", "src AS neighbor")
         return Adjacency(arcs, self._by)
 
-    def _joined_dependencies(self) -> DataFrame:
+    def _joined_dependencies(self, sources: DataFrame, adjacency: Adjacency) -> DataFrame:
         """Count shortest routes outwards, then hand each paper's credit back level by level."""
         key = [*self._by, "source", "paper_id"]
-        start = self._large_sources().selectExpr("*", "paper_id AS source", "1D AS routes")
-        with self._adjacency() as adjacency:
+
+        def sum_credits() -> DataFrame:
+            start = sources.selectExpr("*", "paper_id AS source", "1D AS routes")
             levels = frontier.walk_levels(start, adjacency, routes="sum(routes)")
             settled = [save(levels[-1].table.selectExpr(*key, "routes", "0D AS dependency"))]
             for level in reversed(levels[1:-1]):
@@ -206,4 +235,7 @@ class DistanceSearch:
                 )
                 settled.append(save(credited))
                 level.discard()
-        return read_together(settled).select(*self._by, "paper_id", "dependency")
+            paper = [*self._by, "paper_id"]
+            return aggregate(read_together(settled), paper, dependency="sum(dependency)")
+
+        return save_outcome(self._spark, sum_credits).table

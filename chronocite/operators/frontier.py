@@ -17,7 +17,9 @@ from chronocite.functions.bitsets import Bitsets
 from chronocite.functions.coverage import StopRule
 from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.lineage import Saved, read_together, save
-from chronocite.plans.rows import aggregate, schema_of, small_table
+from chronocite.plans.rows import aggregate, schema_of, small_table, union_all
+
+_LEVELS_HELD = 6
 
 
 def assign_lanes(sources: DataFrame, together: Sequence[str]) -> Saved:
@@ -48,16 +50,19 @@ def advance(
     forgotten and the state shrinks as the search runs out.
     """
     bits = _bitsets_of(state)
-    fresh, seen, arriving = map(bits.columns, ("fresh", "seen", "arriving"))
+    fresh, seen = bits.columns("fresh"), bits.columns("seen")
     block = [column for column in state.columns if column not in ("paper_id", *fresh, *seen)]
-    sent = adjacency.send(state.where(bits.has_any("fresh"))).selectExpr(*block, "neighbor", *fresh)
-    inbox = sent.toDF(*block, "paper_id", *arriving)
+    # The sent words keep their names: Spark would restate the filter for each subset of new ones.
+    sent = adjacency.send(state.where(bits.has_any("fresh")))
+    inbox = sent.selectExpr(*block, "neighbor AS paper_id", *fresh)
     if seeds is not None:
-        inbox = inbox.union(seeds.selectExpr(*inbox.columns))
+        inbox = inbox.union(seeds.select(*block, "paper_id", *bits.columns("arriving")))
 
-    new = [f"{_united(offer)} & ~{_united(old)}" for offer, old in zip(arriving, seen, strict=True)]
-    remembered = zip(new, seen if directed else fresh, strict=True)
-    known = [f"({found}) | {_united(old)}" for found, old in remembered]
+    # Only a paper's own row has seen anything, and that includes what is fresh in it.
+    words = list(zip(fresh, seen, strict=True))
+    new = [f"{_united(offer)} & ~{_united(old)}" for offer, old in words]
+    remembered = (old if directed else f"{own} & {old}" for own, old in words)
+    known = [f"({found}) | {_united(old)}" for found, old in zip(new, remembered, strict=True)]
     merged = aggregate(
         state.unionByName(inbox, allowMissingColumns=True),
         [*block, "paper_id"],
@@ -66,22 +71,36 @@ def advance(
     return merged.where(bits.has_any("seen"))
 
 
-def bit_levels(state: DataFrame, adjacency: Adjacency, directed: bool = False) -> Iterator[Saved]:
-    """The fresh rows of each hop, with ``hops``, up to the first hop that finds nothing.
+def bit_levels(
+    state: DataFrame, adjacency: Adjacency, directed: bool = False, max_hops: int | None = None
+) -> Iterator[Saved]:
+    """The fresh rows of each hop, with ``hops``, up to ``max_hops`` or a hop that finds nothing.
 
     A level is handed out once the next is saved, so the caller is free to discard it.
     """
     is_fresh = _bitsets_of(state).has_any("fresh")
     level = None
     for hops in itertools.count(1):
-        following = advance(state, adjacency, directed).selectExpr("*", f"{hops} AS hops")
+        # The hop is added on reading, so that every step can reuse the same generated code.
+        following = advance(state, adjacency, directed)
         spent, level = level, save(following, fresh=f"count_if({is_fresh})")
+        state, level = level.table, level.where(is_fresh).select("*", f"{hops} AS hops")
         if spent is not None:
-            yield spent.where(is_fresh)
-        if not level.metrics["fresh"]:
-            yield level.where(is_fresh)
+            yield spent
+        if not level.metrics["fresh"] or hops == max_hops:
+            yield level
             return
-        state = level.table.drop("hops")
+
+
+def count_fresh(levels: Iterator[Saved], owner: Sequence[str]) -> DataFrame:
+    """``(*owner, hops, pairs)`` of :func:`bit_levels`, which are discarded a few at a time."""
+    counts = []
+    while held := list(itertools.islice(levels, _LEVELS_HELD)):
+        rows = union_all(level.table for level in held)
+        counts.append(save(aggregate(rows, [*owner, "hops"], pairs=f"sum({fresh_pairs(rows)})")))
+        for level in held:
+            level.discard()
+    return read_together(counts)
 
 
 def count_levels(
@@ -104,11 +123,11 @@ def count_levels(
     by, fresh = list(adjacency.by), fresh_pairs(state)
     if "weight" in state.columns:
         fresh = f"({fresh}) * weight"
-    graphs = _numbers(state.select(*by).distinct().join(totals[*by, "total_pairs"], by, "left"))
+    given = _numbers(totals.select(*by, "total_pairs"))
     elsewhere = {} if counted is None else _numbers(counted.select(*by, "hops", "pairs"))
     last_seed = 0 if seeds is None else seeds.metrics["last_hop"] or 0
-    running, within, histogram = list(graphs), Counter(), []
-    hops, level = 0, None
+    running = list(_numbers(aggregate(state, by, rows="count(1)")))
+    hops, level, within, histogram = 0, None, Counter(), []
     while running:
         hops += 1
         tests = [_is_graph(by, graph) for graph in running]
@@ -124,7 +143,7 @@ def count_levels(
             histogram.append((*graph, hops, pairs))
             within[graph] += pairs + elsewhere.get((*graph, hops), 0)
             exhausted = not pairs and hops >= last_seed
-            if exhausted or rule.stops(hops, within[graph], graphs[graph]):
+            if exhausted or rule.stops(hops, within[graph], given.get(graph)):
                 running.remove(graph)
     schema = schema_of(state, by, "hops int, pairs bigint")
     return small_table(state.sparkSession, histogram, schema).where("pairs > 0")
@@ -162,4 +181,5 @@ def _numbers(table: DataFrame) -> dict[tuple, int]:
 
 
 def _is_graph(by: Sequence[str], graph: tuple) -> str:
-    return " AND ".join(f"{column} = {value!r}" for column, value in zip(by, graph, strict=True))
+    tests = (f"{column} = {value!r}" for column, value in zip(by, graph, strict=True))
+    return " AND ".join(["true", *tests])

@@ -1,13 +1,13 @@
-"""Hop plots and diameters: what follows from a histogram ``(*by, hops, pairs)`` of distances."""
+"""Exact hop plots and diameters of graphs and of their components."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from chronocite.functions.coverage import EFFECTIVE_SHARE, StopRule, covers, shortfall
-from chronocite.operators.components import Components, find_components, snapshot_components
+from chronocite.functions.coverage import StopRule
+from chronocite.operators.components import Components, find_components
 from chronocite.operators.distances import DistanceSearch
+from chronocite.operators.histograms import accumulate, interpolate
 from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, every_year
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import save
@@ -15,55 +15,6 @@ from chronocite.plans.rows import aggregate, over, top_rows
 from chronocite.years import Years
 
 
-def accumulate(
-    histogram: DataFrame, by: Sequence[str], totals: DataFrame | None = None
-) -> DataFrame:
-    """Add ``cum_pairs``, ``total_pairs`` and ``coverage`` to a histogram.
-
-    The total is taken from ``totals``, else from the histogram's own column ``total_pairs``, else
-    it is the histogram's sum.
-    """
-    if totals is not None:
-        histogram = histogram.join(totals, list(by), "left")
-    elif "total_pairs" not in histogram.columns:
-        histogram = histogram.selectExpr("*", f"sum(pairs) {over(by)} AS total_pairs")
-    running = histogram.selectExpr("*", f"sum(pairs) {over(by, 'hops')} AS cum_pairs")
-    return running.selectExpr("*", "try_divide(double(cum_pairs), double(total_pairs)) AS coverage")
-
-
-def cut_at_stop(plot: DataFrame, by: Sequence[str], rule: StopRule) -> DataFrame:
-    """The accumulated rows up to where ``rule`` stops, and whether its share was ``reached``."""
-    covered_before = covers("cum_pairs - pairs", "total_pairs", rule.share)
-    kept = plot.where(f"hops <= {rule.min_hops} OR NOT {covered_before}")
-    if rule.max_hops is not None:
-        kept = kept.where(f"hops <= {rule.max_hops}")
-    covered = covers("cum_pairs", "total_pairs", rule.share)
-    return kept.selectExpr("*", f"max({covered}) {over(by)} AS reached")
-
-
-def interpolate(plot: DataFrame, by: Sequence[str], share: float = EFFECTIVE_SHARE) -> DataFrame:
-    """``(*by, total_pairs, stop_hop, coverage, effective_diameter, longest)`` of accumulated rows.
-
-    The effective diameter is where the line through the cumulative counts crosses ``share`` of
-    the total. It is null, like the hop and coverage that go with it, if the line never does.
-    """
-    before = "cum_pairs - pairs"
-    crossing = (
-        f"FILTER (WHERE {covers('cum_pairs', 'total_pairs', share)}"
-        f" AND NOT {covers(before, 'total_pairs', share)})"
-    )
-    step = f"try_divide({shortfall(before, 'total_pairs', share)}, double(pairs))"
-    return aggregate(
-        plot,
-        by,
-        total_pairs="max(total_pairs)",
-        stop_hop=f"min(hops) {crossing}",
-        coverage=f"min(coverage) {crossing}",
-        effective_diameter=f"min(hops - 1 + {step}) {crossing}",
-        longest="max(hops)",
-    )
-
-
 def hop_plot(
     components: Components,
     rule: StopRule | None = None,
@@ -75,15 +26,7 @@ def hop_plot(
     ``totals`` ``(*by, total_pairs)`` replace the true numbers of connected pairs. A directed plot
     with a rule needs them, since component sizes say nothing about one-way reach.
     """
-    if not components.by:
-        raise ValueError("a hop plot needs components found by a column, such as snapshot_year")
-    if rule is not None and totals is None:
-        if directed:
-            raise ValueError("a directed hop plot needs given totals to stop early")
-        totals = components.pair_totals()
-    histogram = DistanceSearch(components, directed=directed).histogram(rule, totals)
-    plot = accumulate(histogram, components.by, totals)
-    return plot if rule is None else cut_at_stop(plot, components.by, rule)
+    return DistanceSearch(components, directed=directed).plot(rule, totals)
 
 
 def effective_diameters(
@@ -97,23 +40,6 @@ def effective_diameters(
     )
 
 
-def sampled_effective_diameters(graph: DatedGraph, sources: int = 512) -> DataFrame:
-    """``(snapshot_year, effective_diameter)`` from a sample of ``sources`` in every component.
-
-    The share of pairs within a distance is a mean over sources of numbers between 0 and 1, so near
-    90% its standard error is at most ``0.3 / sqrt(sources)``, whatever the graph's shape and size.
-    Components with no more papers than that are counted exactly.
-    """
-    components = snapshot_components(graph)
-    component = [*BY_SNAPSHOT, "label"]
-    sample = top_rows(components.members.table, component, "xxhash64(paper_id), paper_id", sources)
-    totals = components.pair_totals()
-    histogram = DistanceSearch(components, sample).histogram(StopRule(max_hops=None), totals)
-    diameters = interpolate(accumulate(histogram, BY_SNAPSHOT, totals), BY_SNAPSHOT)
-    years = every_year(diameters.sparkSession, graph.years)
-    return years.join(diameters, "snapshot_year", "left").select(*BY_SNAPSHOT, "effective_diameter")
-
-
 def longest_distances(components: Components) -> DataFrame:
     """``(*by, diameter, pairs_at_diameter, mean_distance)`` of each graph."""
     return aggregate(

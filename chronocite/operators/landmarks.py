@@ -8,7 +8,7 @@ from chronocite.operators import frontier
 from chronocite.operators.edges import to_arcs
 from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.lineage import read_together
-from chronocite.plans.rows import aggregate
+from chronocite.plans.rows import aggregate, union_all
 
 
 def routes_from_best_linked(links: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def sampled_histograms(links: DataFrame, sources: int) -> DataFrame:
         lanes = frontier.assign_lanes(digests.orderBy("digest").limit(sources), []).table
         levels = list(frontier.bit_levels(frontier.start_at(lanes, bits), adjacency))
     offsets = f"explode(sequence(0, {bits.block_lanes - 1})) AS offset"
-    arrivals = read_together(levels).selectExpr("*", offsets).where(bits.has("fresh", "offset"))
+    reached = union_all(level.table for level in levels)
+    arrivals = reached.selectExpr("*", offsets).where(bits.has("fresh", "offset"))
     lane = f"{bits.block_lanes} * block + offset AS lane"
     counts = aggregate(arrivals, ["hops", lane], papers="count(1)")
     return counts.join(lanes, "lane").selectExpr("paper_id AS source_id", "hops", "papers")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from chronocite.functions.coverage import EFFECTIVE_SHARE, covers
 from chronocite.functions.lines import IS_GOOD, parse_histogram_lines
 from chronocite.operators.fits import fit_lines
-from chronocite.operators.hop_plots import accumulate, interpolate
+from chronocite.operators.histograms import accumulate, interpolate
 from chronocite.plans.rows import aggregate
 
 _RUN = ("run_id", "collection_id", "snapshot_year")

@@ -7,7 +7,7 @@ from chronocite.functions.coverage import EFFECTIVE_SHARE, YEARLY_RULE, StopRule
 from chronocite.operators import frontier
 from chronocite.operators.components import find_components
 from chronocite.operators.edges import ORDERED_ENDS, to_arcs, to_links
-from chronocite.operators.hop_plots import accumulate, cut_at_stop
+from chronocite.operators.histograms import accumulate, cut_at_stop
 from chronocite.operators.neighbors import listed_arcs
 from chronocite.operators.snapshots import BY_SNAPSHOT
 from chronocite.plans.adjacency import Adjacency
@@ -45,6 +45,19 @@ def staged_hop_plot(
     return cut_at_stop(accumulate(histogram, by, totals), by, rule)
 
 
+def paths_per_paper(lists: DataFrame, paths: DataFrame) -> DataFrame:
+    """``(paper_id, neighbors, one_hop_paths, two_hop_paths)`` from one year's staged tables."""
+    neighbors = "sort_array(collect_list(neighbor))"
+    counts = aggregate(
+        to_arcs(paths, ["hops"]),
+        ["paper_id"],
+        one_hop_paths="count_if(hops = 1)",
+        two_hop_paths="count_if(hops = 2)",
+    )
+    listed = aggregate(listed_arcs(lists), ["paper_id"], neighbors=neighbors)
+    return listed.join(counts, "paper_id", "left").fillna(0, counts.columns[1:])
+
+
 def given_totals(estimates: DataFrame) -> DataFrame:
     """``(snapshot_year, total_pairs)``: the sum of each year's hand-set estimates."""
     return aggregate(estimates, BY_SNAPSHOT, total_pairs="sum(cast(total_pairs AS decimal(20, 0)))")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from chronocite.functions.coverage import StopRule
-from chronocite.operators import centrality, hop_plots
+from chronocite.operators import centrality, distances, frontier, histograms, hop_plots
 from chronocite.operators.components import find_components, snapshot_components
 from chronocite.operators.distances import SOURCES_PER_TILE, DistanceSearch
 from chronocite.operators.snapshots import BY_SNAPSHOT
@@ -24,6 +24,7 @@ from tests.builders import (
     random_links,
     settings,
     star,
+    watching,
 )
 from tests.compare import assert_rows, rows_of
 
@@ -56,9 +57,44 @@ def test_directed_histogram(mixed):
 
 def test_a_large_component_is_not_extended_once_its_graph_is_covered(mixed):
     whole = brute_force.histogram(AROUND)
-    found = {hops: pairs for _, hops, pairs in rows_of(DistanceSearch(mixed).histogram(StopRule()))}
-    assert (found[1], found[2]) == (whole[1], whole[2])
-    assert found[1] + found[2] >= 0.9 * whole.total() and found[3] < whole[3]
+    with watching(frontier, "advance") as steps:
+        found = DistanceSearch(mixed).histogram(StopRule())
+    assert_rows(found, [(1992, 1, whole[1]), (1992, 2, whole[2])])
+    assert len(steps) == 2
+
+
+@pytest.mark.parametrize("task_rows", [7, 8])
+@pytest.mark.parametrize("by", [(), BY_SNAPSHOT])
+def test_a_rule_gives_the_same_rows_in_tiles_and_by_joins(spark, by, task_rows):
+    nine = find_components(dated_graph(spark, chain(range(9))).snapshot_links(), by)
+    with settings(spark, {limits.TASK_ROWS: task_rows}), watching(frontier, "advance") as steps:
+        limited = DistanceSearch(nine).histogram(StopRule(max_hops=2))
+        covered = DistanceSearch(nine).histogram(StopRule(share=0.5))
+    assert_rows(limited.select("hops", "pairs"), [(1, 16), (2, 14)])
+    assert_rows(covered.select("hops", "pairs"), [(1, 16), (2, 14), (3, 12)])
+    assert len(steps) == (5 if task_rows < 8 else 0)
+
+
+def test_links_are_copied_no_more_often_than_there_are_tasks(spark):
+    size = 40 * SOURCES_PER_TILE
+    hub = find_components(spark.range(1, size + 1).selectExpr("0L AS src", "id AS dst"))
+    copies = DistanceSearch(hub).tiles().where("src <> dst").count() / size
+    assert copies == limits.task_count(spark, size) < 40
+
+
+def test_waves_leave_out_no_source(spark, mixed, monkeypatch):
+    monkeypatch.setattr(distances, "STATE_LOADS", 4)
+    with watching(frontier, "walk_levels") as waves:
+        pairs = DistanceSearch(mixed).pairs()
+    expected = [(1992, a, b, hops) for (a, b), hops in brute_force.distances(AROUND).items()]
+    assert len(waves) == 3
+    assert_rows(pairs, [row for row in expected if row[1] < row[2]])
+
+    hub = find_components(links_table(spark, star(0, range(1, 1501))))
+    with watching(frontier, "count_levels") as waves:
+        histogram = DistanceSearch(hub).histogram(StopRule())
+    assert len(waves) == 3
+    assert_rows(histogram, [(1, 3000), (2, 1500 * 1499)])
 
 
 def test_sampled_sources_stand_for_their_whole_component(mixed):
@@ -152,7 +188,7 @@ def test_known_histograms_give_their_known_diameters(spark):
         for hops, pairs in enumerate(counts, start=1)
     ]
     table = small_table(spark, rows, "snapshot_year int, hops int, pairs long, total_pairs long")
-    found = hop_plots.interpolate(hop_plots.accumulate(table, BY_SNAPSHOT), BY_SNAPSHOT).collect()
+    found = histograms.interpolate(histograms.accumulate(table, BY_SNAPSHOT), BY_SNAPSHOT).collect()
     assert {row.snapshot_year: round(row.effective_diameter, 9) for row in found} == {
         year: diameter for year, (_, _, diameter) in known.items()
     }

@@ -1,5 +1,7 @@
 """Estimates stay within their stated errors of the true values."""
 
+import itertools
+import statistics
 from collections import Counter
 
 import pytest
@@ -11,8 +13,8 @@ from chronocite.queries import growth as growth_queries
 from chronocite.queries.shared_sql import snapshots, statement
 from chronocite.years import ALL_YEARS, Years
 from tests import brute_force
-from tests.builders import chain, links_table
-from tests.compare import rows_of, run_sql
+from tests.builders import LOW_LIMITS, chain, links_table, random_links, settings, star
+from tests.compare import assert_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -58,11 +60,32 @@ def test_reach(spark, sample, profiles):
         assert share_close(pairs, 0.15, slack=1) >= 0.95
 
 
-def test_a_component_that_never_saturates_is_cut_at_the_hop_limit(spark):
+def test_a_long_chain_is_cut_at_the_hop_limit(spark):
     found = rows_of(sketches.estimate_hop_plot(links_table(spark, chain(range(1500))), max_hops=3))
     assert [pairs for _, pairs in found] == pytest.approx([2998, 5994, 8988], rel=0.01)
 
 
+def test_a_hub_with_a_long_tail_keeps_growing_in_late_hops(spark):
+    links = [*star(0, range(1, 3001)), *chain([0, *range(5000, 5040)])]
+    counts = [pairs for _, pairs in rows_of(sketches.estimate_hop_plot(links_table(spark, links)))]
+    # In each hop from the third on, one more paper of the tail and the 3,000 leaves meet.
+    gains = [later - earlier for earlier, later in itertools.pairwise(counts[1:])]
+    assert min(gains) > 2500 and statistics.mean(gains) == pytest.approx(6060, rel=0.5)
+
+
+def test_estimates_do_not_depend_on_the_size_limits(spark):
+    links = links_table(spark, sorted({*star(0, range(1, 40)), *random_links(range(60), 80)}))
+    usual = rows_of(sketches.estimate_harmonic_closeness(links))
+    with settings(spark, LOW_LIMITS):
+        assert_rows(sketches.estimate_harmonic_closeness(links), usual)
+
+
+def test_without_links_there_are_no_pairs_and_no_diameters(spark, empty):
+    assert rows_of(estimates.approx_hop_plot(spark, empty)) == [(h, 0) for h in range(1, 20)]
+    series = estimates.approx_effective_diameter_series(spark, empty)
+    assert rows_of(series) == [(year, None) for year in ALL_YEARS]
+
+
 def test_effective_diameters(spark, sample, graphs):
     found = dict(rows_of(estimates.approx_effective_diameter_series(spark, sample)))
     assert found.keys() == graphs.keys()
