@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job. Paths may be on any Hadoop file system."""
 
 import argparse
+import re
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,21 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from chronocite.functions.coverage import EFFECTIVE_SHARE, MAX_HOPS, YEARLY_RULE, StopRule
 from chronocite.jobs import growth, hop_plots, loading, staging, workflow
 from chronocite.jobs.resumable import ResumableHopPlot
+from chronocite.plans.lineage import scratch_scope
 from chronocite.plans.rows import small_table
 from chronocite.queries.catalog import queries_of
 from chronocite.queries.inputs import whole_graph
 from chronocite.session import build_session
 from chronocite.sources import text
-from chronocite.sources.outputs import OutputFolder
-from chronocite.years import ALL_YEARS, EARLY_YEARS, Years
+from chronocite.sources.outputs import OutputFolder, stored_years
+from chronocite.years import ALL_YEARS, EARLY_YEARS, RECORD_START, Years
 
 _FORMATS = {f.name: f for f in (text.CITATIONS, text.DATES, text.NEIGHBORS, text.PATHS)}
+_YEARLY = "a folder of subfolders snapshot_year=<year>, or YEAR=PATH[,YEAR=PATH...]"
 _PATHS = {
     "citations": "text files of lines '<citing id> <cited id>'",
     "dates": "text files of lines '<id> <YYYY-MM-DD>'",
-    "input": "text files; for staged kinds, a folder of subfolders snapshot_year=<year>",
-    "staging": "a folder with the subfolders 'neighbors' and 'paths'",
-    "histograms": "a folder of subfolders snapshot_year=<year> with lines '(<hops>,<pairs>)'",
+    "input": f"text files; for staged kinds, {_YEARLY}",
+    "staging": "a folder with the subfolders 'neighbors' and 'paths', as text or Parquet",
+    "neighbors": "a flat folder of one year's lines '(<id>,List(<id>, <id>))'",
+    "paths": "a flat folder of one year's lines '(<id>~<id>,<id> <id> <id>)'",
+    "histogram": "a file or flat folder of lines '(<hops>,<pairs>)'",
+    "histograms": f"lines '(<hops>,<pairs>)' or Parquet: {_YEARLY}",
     "tables": "the folder of a collection's Parquet tables",
     "output": "the folder to write to",
 }
@@ -33,9 +39,11 @@ _PATHS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job that ``argv`` names. Gives the exit status."""
     arguments = _build_parser().parse_args(argv)
+    spark = spark or build_session(f"chronocite {arguments.command}")
     try:
-        arguments.run(spark or build_session(f"chronocite {arguments.command}"), arguments)
-    except (FileExistsError, FileNotFoundError, text.MalformedLineError) as error:
+        with scratch_scope(spark):
+            arguments.run(spark, arguments)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"chronocite: {error}", file=sys.stderr)
         return 1
     return 0
@@ -44,9 +52,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load text files into a typed Parquet table."""
     line_format = _FORMATS[args.kind]
-    is_staged = line_format in (text.NEIGHBORS, text.PATHS)
-    load = loading.load_yearly_files if is_staged else loading.load_files
-    load(spark, line_format, args.input, args.output, **_modes(args))
+    if line_format in (text.NEIGHBORS, text.PATHS):
+        source = _yearly(args.input)
+        loading.load_yearly_files(spark, line_format, source, args.output, **_modes(args))
+    else:
+        loading.load_files(spark, line_format, args.input, args.output, **_modes(args))
 
 
 def _growth_report(spark: SparkSession, args: Namespace) -> None:
@@ -64,40 +74,56 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
     staging.stage_snapshots(spark, *_text_job(args), **_modes(args))
 
 
+def _stage_year(spark: SparkSession, args: Namespace) -> None:
+    """Stage one year's neighbor lists and paths as text, in two flat folders."""
+    folders = args.neighbors, args.paths
+    staging.stage_year(spark, args.citations, args.dates, args.year, *folders, **_modes(args))
+
+
 def _hop_plot(spark: SparkSession, args: Namespace) -> None:
-    """Write the hop histogram of the snapshot that holds the papers of the given years."""
-    hop_plots.write_hop_plot(spark, *_text_job(args), args.share, args.total, **_modes(args))
+    """Write the hop histogram of one year's snapshot."""
+    job = args.citations, args.dates, args.output, args.year
+    hop_plots.write_hop_plot(spark, *job, args.share, args.total, **_modes(args))
 
 
 def _staged_hop_plots(spark: SparkSession, args: Namespace) -> None:
     """Write the hop histograms of staged years, measured against given pair totals."""
+    years = args.years or list(dict(args.totals))
     hop_plots.write_staged_hop_plots(
-        spark,
-        args.staging,
-        _totals(spark, args),
-        args.output,
-        args.years,
-        _rule(args),
-        from_text=args.format == "text",
-        **_modes(args),
+        spark, args.staging, _totals(spark, args), args.output, years, _rule(args), **_modes(args)
     )
 
 
+def _staged_diameter(spark: SparkSession, args: Namespace) -> None:
+    """Write the hop histogram of two flat staged folders, and print its effective diameter."""
+    job = args.neighbors, args.paths, args.total, args.output, _rule(args)
+    _print_diameter(hop_plots.write_staged_histogram(spark, *job, **_modes(args)), args)
+
+
+def _diameter(spark: SparkSession, args: Namespace) -> None:
+    """Print the effective diameter of one written histogram."""
+    found = hop_plots.read_diameter(spark, args.histogram, args.total, args.share, **_modes(args))
+    _print_diameter(found, args)
+
+
 def _diameters(spark: SparkSession, args: Namespace) -> None:
     """Write the effective diameters of written histograms as CSV."""
-    hop_plots.write_diameters(
-        spark, args.histograms, _totals(spark, args), args.output, args.share, **_modes(args)
-    )
+    source = _yearly(args.histograms)
+    if isinstance(source, str) and len(args.totals) == 1 and not stored_years(spark, source):
+        source = {year: source for year, _ in args.totals}
+    totals = _totals(spark, args)
+    hop_plots.write_diameters(spark, source, totals, args.output, args.share, **_modes(args))
 
 
 def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Stage the years and write their hop plots; when run again, do only what is unfinished."""
-    workflow.stage_and_plot(spark, *_text_job(args), strict=args.strict)
+    workflow.stage_and_plot(spark, *_text_job(args), **_modes(args))
 
 
 def _resumable_hop_plot(spark: SparkSession, args: Namespace) -> None:
     """Write one snapshot's hop plot; when run again, go on from the last finished hop."""
-    graph = whole_graph(spark, args.tables, args.years)
+    record = Years(args.year, args.year).record_from(args.record_start)
+    graph = whole_graph(spark, args.tables, record)
     ResumableHopPlot(spark, args.output, _rule(args)).run(graph, args.pause_after)
 
 
@@ -117,6 +143,11 @@ def _build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(path, help=_PATHS[path])
+        if "dates" in paths or "record_start" in flags:
+            meaning = "the year from which papers count in every snapshot; default: %(default)s"
+            command.add_argument(
+                "--record-start", type=int, default=RECORD_START, metavar="YEAR", help=meaning
+            )
         if "strict" in flags:
             command.add_argument("--strict", action="store_true", help="fail on a malformed line")
         if "overwrite" in flags:
@@ -132,16 +163,18 @@ def _build_parser() -> ArgumentParser:
     command = _add_years(add(_study, *from_text), ALL_YEARS)
     command.add_argument("--diameters-through", type=int, default=EARLY_YEARS.last, metavar="YEAR")
 
-    command = _add_coverage(_add_years(add(_hop_plot, *from_text), EARLY_YEARS.through(1992)))
+    _add_year(add(_stage_year, "citations", "dates", "neighbors", "paths"))
+
+    command = _add_coverage(_add_year(add(_hop_plot, *from_text)))
     command.add_argument("--total", type=int, help="connected pairs; by default they are counted")
 
     command = _add_years(add(_staged_hop_plots, "staging", "output"), None)
     _add_totals(_add_coverage(command, hop_limit=True))
-    command.add_argument("--format", choices=["text", "parquet"], default="text")
-
+    _add_total(_add_coverage(add(_staged_diameter, "neighbors", "paths", "output"), hop_limit=True))
+    _add_total(_add_coverage(add(_diameter, "histogram", flags=["strict"])))
     _add_totals(_add_coverage(add(_diameters, "histograms", "output")))
 
-    command = _add_years(add(_resumable_hop_plot, "tables", "output", flags=[]), EARLY_YEARS)
+    command = _add_year(add(_resumable_hop_plot, "tables", "output", flags=["record_start"]))
     _add_coverage(command, hop_limit=True).add_argument("--pause-after", type=int, metavar="HOP")
 
     command = add(_query, "tables", "output", flags=["overwrite"])
@@ -150,13 +183,18 @@ def _build_parser() -> ArgumentParser:
 
 
 def _add_years(command: ArgumentParser, default: Years | None) -> ArgumentParser:
-    usual = f"{default.first}-{default.last}" if default else "all that are present"
+    usual = f"{default.first}-{default.last}" if default else "those with a total"
     command.add_argument(
         "--years", type=Years.parse, default=default, metavar="FIRST-LAST", help=f"default: {usual}"
     )
     return command
 
 
+def _add_year(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--year", type=int, required=True, help="the year of the snapshot")
+    return command
+
+
 def _add_coverage(command: ArgumentParser, hop_limit: bool = False) -> ArgumentParser:
     meaning = "the share of pairs to cover; default: %(default)s"
     command.add_argument("--share", type=_share, default=EFFECTIVE_SHARE, help=meaning)
@@ -165,6 +203,10 @@ def _add_coverage(command: ArgumentParser, hop_limit: bool = False) -> ArgumentP
     return command
 
 
+def _add_total(command: ArgumentParser) -> None:
+    command.add_argument("--total", type=int, required=True, help="the connected ordered pairs")
+
+
 def _add_totals(command: ArgumentParser) -> None:
     command.add_argument("--totals", type=_total, nargs="+", required=True, metavar="YEAR=PAIRS")
 
@@ -180,12 +222,27 @@ def _total(argument: str) -> tuple[int, int]:
     return int(year), int(pairs)
 
 
+def _yearly(argument: str) -> text.YearlyInput:
+    if not re.match(r"\d+=", argument):
+        return argument
+    named = (part.split("=", 1) for part in re.split(r",(?=\d+=)", argument))
+    return {int(year): path for year, path in named}
+
+
+def _print_diameter(diameter: float | None, args: Namespace) -> None:
+    if diameter is None:
+        raise ValueError(f"the pairs never come to {args.share:.0%} of {args.total}")
+    print(f"{diameter:.9f}")
+
+
 def _text_job(args: Namespace) -> tuple[str, str, str, Years]:
     return args.citations, args.dates, args.output, args.years
 
 
-def _modes(args: Namespace) -> dict[str, bool]:
-    return {"strict": args.strict, "overwrite": args.overwrite}
+def _modes(args: Namespace) -> dict[str, object]:
+    """Those of the options that jobs share which the command has."""
+    shared = ("record_start", "strict", "overwrite")
+    return {name: value for name, value in vars(args).items() if name in shared}
 
 
 def _rule(args: Namespace) -> StopRule:

@@ -68,6 +68,19 @@ def parse_histogram_lines(lines: DataFrame) -> DataFrame:
     return _with_kind(parsed, "hops > 0", comments=False)
 
 
+def neighbor_line() -> Column:
+    """``paper_id`` and ``neighbors`` as the line that :func:`parse_neighbor_lines` reads."""
+    listed = F.array_join(F.col("neighbors").cast("array<string>"), ", ")
+    return F.concat(F.lit("("), "paper_id", F.lit(",List("), listed, F.lit("))")).alias("line")
+
+
+def path_line() -> Column:
+    """``src``, ``dst`` and ``path`` as the line that :func:`parse_path_lines` reads."""
+    ends = F.concat_ws("~", "src", "dst")
+    path = F.array_join(F.col("path").cast("array<string>"), " ")
+    return F.concat(F.lit("("), ends, F.lit(","), path, F.lit(")")).alias("line")
+
+
 def histogram_line() -> Column:
     """The columns ``hops`` and ``pairs`` as the line that :func:`parse_histogram_lines` reads."""
     return F.format_string("(%d,%d)", "hops", "pairs").alias("line")

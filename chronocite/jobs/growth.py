@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chronocite.jobs.loading import read_graph
 from chronocite.operators.growth import densification, report_lines
 from chronocite.operators.hop_plots import effective_diameters
+from chronocite.plans.lineage import releasing_scratch
 from chronocite.sources.outputs import OutputFolder, in_one_file
-from chronocite.years import ALL_YEARS, EARLY_YEARS, Years
+from chronocite.years import ALL_YEARS, EARLY_YEARS, RECORD_START, Years
 
 
+@releasing_scratch
 def write_growth_report(
     spark: SparkSession,
     citations: str,
@@ -16,18 +18,24 @@ def write_growth_report(
     output: str,
     years: Years = ALL_YEARS,
     *,
+    record_start: int = RECORD_START,
     strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write each year's nodes and edges as text to ``<output>/report``. Gives its lines."""
+    """Write each year's nodes and edges as text to ``<output>/report``. Gives its lines.
+
+    Whichever ``years`` are reported, their counts take in everything from ``record_start`` on.
+    """
     folder = OutputFolder(spark, output, overwrite)
-    graph = read_graph(spark, citations, dates, years, folder, strict)
-    lines = in_one_file(report_lines(densification(graph), years), "line_no")
+    graph = read_graph(spark, citations, dates, years.record_from(record_start), folder, strict)
+    series = densification(graph).where(f"snapshot_year >= {years.first}")
+    lines = in_one_file(report_lines(series, years), "line_no")
     report = spark.read.text(folder.write_lines("report", lines.select("line")), wholetext=True)
     written = report.selectExpr(r"posexplode(split(btrim(value, '\n'), '\n')) AS (position, line)")
     return written.selectExpr("position + 1 AS line_no", "line")
 
 
+@releasing_scratch
 def write_study(
     spark: SparkSession,
     citations: str,
@@ -36,20 +44,23 @@ def write_study(
     years: Years = ALL_YEARS,
     diameters_through: int = EARLY_YEARS.last,
     *,
+    record_start: int = RECORD_START,
     strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
     """Write ``(snapshot_year, nodes, edges, effective_diameter)`` as CSV to ``<output>/series``.
 
     Exact diameters take work in proportion to the connected pairs, so they are computed only up
-    to ``diameters_through``.
+    to ``diameters_through`` and are null after it. Every snapshot starts in ``record_start``.
     """
     folder = OutputFolder(spark, output, overwrite)
-    measured = years.through(min(diameters_through, years.last))
-    graph = read_graph(spark, citations, dates, years, folder, strict)
-    links = graph.through(measured.last).snapshot_links()
-    diameters = effective_diameters(links, "snapshot_year", measured)
-    series = densification(graph).join(
-        diameters.select("snapshot_year", "effective_diameter"), "snapshot_year", "left"
-    )
+    graph = read_graph(spark, citations, dates, years.record_from(record_start), folder, strict)
+    series = densification(graph).where(f"snapshot_year >= {years.first}")
+    if years.first <= diameters_through:
+        measured = years.through(min(diameters_through, years.last))
+        links = graph.through(measured.last).snapshot_links(measured)
+        diameters = effective_diameters(links, "snapshot_year", measured)
+        series = series.join(diameters.drop("total_pairs", "stop_hop"), "snapshot_year", "left")
+    else:
+        series = series.selectExpr("*", "double(NULL) AS effective_diameter")
     return folder.write_csv("series", in_one_file(series, "snapshot_year"))

@@ -1,55 +1,63 @@
 """Hop plots from raw or staged files, written as lines ``(hops,pairs)``."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.functions.coverage import EFFECTIVE_SHARE, YEARLY_RULE, StopRule
 from chronocite.functions.lines import histogram_line
 from chronocite.jobs.loading import read_graph, set_aside
-from chronocite.jobs.staging import read_staged
 from chronocite.operators.components import find_components
-from chronocite.operators.hop_plots import accumulate, hop_plot, interpolate
+from chronocite.operators.histograms import accumulate, interpolate
+from chronocite.operators.hop_plots import hop_plot
 from chronocite.operators.snapshots import BY_SNAPSHOT
 from chronocite.operators.staged import staged_hop_plot
-from chronocite.plans.lineage import save
+from chronocite.plans.lineage import releasing_scratch, save
 from chronocite.plans.rows import aggregate, small_table
-from chronocite.sources import text
+from chronocite.sources import files, text
 from chronocite.sources.outputs import OutputFolder, in_one_file
-from chronocite.years import Years
+from chronocite.years import RECORD_START, Years
 
 TOTALS_SCHEMA = "snapshot_year int, total_pairs bigint"
+# Stands for the year of flat folders, which do not tell theirs.
+_ANY_YEAR = 0
 
 
+@releasing_scratch
 def write_hop_plot(
     spark: SparkSession,
     citations: str,
     dates: str,
     output: str,
-    years: Years,
+    year: int,
     share: float = EFFECTIVE_SHARE,
     total_pairs: int | None = None,
     *,
+    record_start: int = RECORD_START,
     strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write the histogram of the papers of ``years`` to ``<output>/histogram``, and return it.
+    """Write the histogram of one snapshot to ``<output>/histogram``, and return it.
 
-    It ends at the first hop from the second on that covers ``share`` of ``total_pairs``, which by
-    default is the true number of connected pairs. There is no hop limit.
+    The snapshot holds the papers from ``record_start`` to ``year``. The histogram ends at the
+    first hop from the second on that covers ``share`` of ``total_pairs``, which by default is the
+    true number of connected pairs. There is no hop limit.
     """
     rule = StopRule(share, min_hops=2, max_hops=None)
     folder = OutputFolder(spark, output, overwrite)
-    graph = read_graph(spark, citations, dates, years, folder, strict)
-    components = find_components(graph.snapshot_links([years.last]), BY_SNAPSHOT)
+    record = Years(year, year).record_from(record_start)
+    graph = read_graph(spark, citations, dates, record, folder, strict)
+    components = find_components(graph.snapshot_links([year]), BY_SNAPSHOT)
     totals = None
     if total_pairs is not None:
-        totals = small_table(spark, [(years.last, total_pairs)], TOTALS_SCHEMA)
+        totals = small_table(spark, [(year, total_pairs)], TOTALS_SCHEMA)
     lines = in_one_file(hop_plot(components, rule, totals), "hops").select(histogram_line())
     written = text.read_lines(spark, folder.write_lines("histogram", lines))
     return text.HISTOGRAMS.parse(written).select("hops", "pairs")
 
 
+@releasing_scratch
 def write_staged_hop_plots(
     spark: SparkSession,
     staging: str,
@@ -58,36 +66,81 @@ def write_staged_hop_plots(
     years: Iterable[int] | None = None,
     rule: StopRule = YEARLY_RULE,
     *,
-    from_text: bool = True,
     strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
     """Extend each year's staged paths until they cover its ``totals`` or the hop limit is met.
 
     ``staging`` holds ``neighbors`` and ``paths``, as text or as staged Parquet. The histograms of
-    covered years go to ``<output>/histograms``. Gives ``(snapshot_year, hops, pairs, reached)``.
+    covered years go to ``<output>/histograms``. Gives ``(snapshot_year, hops, pairs, reached)``
+    of all years, as written to ``<output>/plots``.
     """
     years = None if years is None else list(years)
     folder = OutputFolder(spark, output, overwrite)
-    if from_text:
-        inputs = [
-            text.parse_text(text.read_yearly_lines(spark, f"{staging}/{f.name}", years), f, strict)
-            for f in (text.PATHS, text.NEIGHBORS)
-        ]
-        set_aside(folder, *inputs)
-        paths, lists = (parsed.rows for parsed in inputs)
-    else:
-        paths, lists = (read_staged(spark, staging, name, years) for name in ("paths", "neighbors"))
-    plots = staged_hop_plot(paths, lists, totals, rule)
-    plots = save(plots.select("snapshot_year", "hops", "pairs", "reached")).table
+    paths, lists = (
+        text.read_yearly(spark, f"{staging}/{line_format.name}", line_format, years, strict)
+        for line_format in (text.PATHS, text.NEIGHBORS)
+    )
+    set_aside(folder, paths, lists)
+    plots = staged_hop_plot(paths.rows, lists.rows, totals, rule)
+    plots = folder.write_table("plots", plots.select("snapshot_year", "hops", "pairs", "reached"))
     covered = in_one_file(plots.where("reached"), "snapshot_year", "hops")
     folder.write_lines("histograms", covered.select("snapshot_year", histogram_line()))
     return plots
 
 
+@releasing_scratch
+def write_staged_histogram(
+    spark: SparkSession,
+    neighbors: str,
+    paths: str,
+    total_pairs: int | None,
+    output: str,
+    rule: StopRule = YEARLY_RULE,
+    *,
+    strict: bool = False,
+    overwrite: bool = False,
+) -> float | None:
+    """From one year's two flat folders to ``<output>/histogram``; gives the effective diameter.
+
+    A run that does not cover its total by the hop limit writes no histogram and gives None.
+    """
+    folder = OutputFolder(spark, output, overwrite)
+    inputs = [
+        text.read_yearly(spark, {_ANY_YEAR: path}, line_format, strict=strict)
+        for path, line_format in ((paths, text.PATHS), (neighbors, text.NEIGHBORS))
+    ]
+    set_aside(folder, *(replace(each, rejected=each.rejected.select("line")) for each in inputs))
+    totals = small_table(spark, [(_ANY_YEAR, total_pairs)], TOTALS_SCHEMA)
+    covered = save(staged_hop_plot(*(each.rows for each in inputs), totals, rule).where("reached"))
+    histogram = f"{output}/histogram"
+    # When overwriting, the lines of an earlier run must not outlive it.
+    if covered.rows or files.exists(spark, histogram):
+        folder.write_lines("histogram", in_one_file(covered.table, "hops").select(histogram_line()))
+    return read_diameter(spark, histogram, total_pairs, rule.share) if covered.rows else None
+
+
+@releasing_scratch
+def read_diameter(
+    spark: SparkSession,
+    histogram: str,
+    total_pairs: int,
+    share: float = EFFECTIVE_SHARE,
+    *,
+    strict: bool = False,
+) -> float | None:
+    """The effective diameter of one written histogram; None if it does not cover the share."""
+    rows = text.read_yearly(spark, {_ANY_YEAR: histogram}, text.HISTOGRAMS, strict=strict).rows
+    totals = small_table(spark, [(_ANY_YEAR, total_pairs)], TOTALS_SCHEMA)
+    if found := _diameters(rows, totals, share).first():
+        return found.effective_diameter
+    raise ValueError(f"{histogram} has no line of the form (<hops>,<pairs>)")
+
+
+@releasing_scratch
 def write_diameters(
     spark: SparkSession,
-    histograms: str,
+    histograms: text.YearlyInput,
     totals: DataFrame,
     output: str,
     share: float = EFFECTIVE_SHARE,
@@ -95,10 +148,20 @@ def write_diameters(
     strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write the effective diameters of written yearly histograms as CSV to ``<output>/series``."""
+    """Write the effective diameters of written yearly histograms as CSV to ``<output>/series``.
+
+    A year that has only a histogram or only a total gets a row without a diameter.
+    """
     folder = OutputFolder(spark, output, overwrite)
-    parsed = text.parse_text(text.read_yearly_lines(spark, histograms), text.HISTOGRAMS, strict)
+    parsed = text.read_yearly(spark, histograms, text.HISTOGRAMS, strict=strict)
+    if parsed.rows.isEmpty():
+        raise ValueError(f"{histograms} has no line of the form (<hops>,<pairs>)")
     set_aside(folder, parsed)
-    counts = aggregate(parsed.rows, [*BY_SNAPSHOT, "hops"], pairs="max(pairs)")
-    diameters = interpolate(accumulate(counts, BY_SNAPSHOT, totals), BY_SNAPSHOT, share)
-    return folder.write_csv("series", in_one_file(diameters.drop("longest"), "snapshot_year"))
+    unmatched = totals.join(parsed.rows, "snapshot_year", "anti")
+    series = _diameters(parsed.rows, totals, share).unionByName(unmatched, allowMissingColumns=True)
+    return folder.write_csv("series", in_one_file(series, "snapshot_year"))
+
+
+def _diameters(lines: DataFrame, totals: DataFrame, share: float) -> DataFrame:
+    counts = aggregate(lines, [*BY_SNAPSHOT, "hops"], pairs="max(pairs)")
+    return interpolate(accumulate(counts, BY_SNAPSHOT, totals), BY_SNAPSHOT, share).drop("longest")

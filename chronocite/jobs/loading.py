@@ -5,11 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.operators.snapshots import DatedGraph
+from chronocite.plans.lineage import releasing_scratch
 from chronocite.sources import text
 from chronocite.sources.outputs import OutputFolder
 from chronocite.years import Years
 
 
+@releasing_scratch
 def load_files(
     spark: SparkSession,
     line_format: text.LineFormat,
@@ -26,10 +28,11 @@ def load_files(
     return folder.write_table("table", parsed.rows)
 
 
+@releasing_scratch
 def load_yearly_files(
     spark: SparkSession,
     line_format: text.LineFormat,
-    path: str,
+    source: text.YearlyInput,
     output: str,
     years: Iterable[int] | None = None,
     *,
@@ -38,7 +41,7 @@ def load_yearly_files(
 ) -> DataFrame:
     """Load staged files, one folder per year, into ``<output>/table``, partitioned by year."""
     folder = OutputFolder(spark, output, overwrite)
-    parsed = text.parse_text(text.read_yearly_lines(spark, path, years), line_format, strict)
+    parsed = text.read_yearly(spark, source, line_format, years, strict)
     set_aside(folder, parsed)
     return folder.write_table("table", parsed.rows, by_year=True)
 

@@ -1,5 +1,6 @@
 """A hop plot for clusters that go down: every hop is committed, and a new run carries on."""
 
+import hashlib
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from chronocite.operators.components import find_components
 from chronocite.operators.edges import to_arcs
 from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans.adjacency import Adjacency
-from chronocite.plans.lineage import save_to
+from chronocite.plans.lineage import save_to, scratch_scope
 from chronocite.plans.rows import small_table
 from chronocite.sources import files
 from chronocite.sources.commits import Commit, CommitLog
@@ -36,8 +37,21 @@ class ResumableHopPlot:
         """Go on from the last finished hop, and return the plot written to ``<folder>/histogram``.
 
         With ``pause_after``, a run that has more to do after that hop ends there and gives None.
+        The folder belongs to the graph's files and years; a run on others is refused.
         """
-        files.claim_folder(self._spark, self._folder, f"hop plot of {graph.years}, {self._rule}")
+        names = sorted({*graph.citations.inputFiles(), *graph.dates.inputFiles()})
+        digest = hashlib.sha256("\n".join(names).encode()).hexdigest()
+        job = f"hop plot of {graph.years} in {len(names)} files ({digest}), {self._rule}"
+        files.claim_folder(self._spark, self._folder, job)
+        with scratch_scope(self._spark):
+            self._search(graph, pause_after)
+        return self._write_once() if self._is_finished() else None
+
+    def pairs_by_hop(self) -> list[int]:
+        """The ordered pairs found in each finished hop, from the first on."""
+        return [commit.notes["pairs"] for commit in self._log.commits()[1:]]
+
+    def _search(self, graph: DatedGraph, pause_after: int | None) -> None:
         start = self._log.find("start") or self._prepare(graph)
 
         def has_work() -> bool:
@@ -49,11 +63,6 @@ class ResumableHopPlot:
             with Adjacency(to_arcs(links)) as adjacency:
                 while has_work():
                     self._add_hop(adjacency)
-        return self._write_once() if self._is_finished() else None
-
-    def pairs_by_hop(self) -> list[int]:
-        """The ordered pairs found in each finished hop, from the first on."""
-        return [commit.notes["pairs"] for commit in self._log.commits()[1:]]
 
     def _prepare(self, graph: DatedGraph) -> Commit:
         folder = self._log.new_folder()

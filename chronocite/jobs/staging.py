@@ -9,13 +9,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronocite.functions.lines import neighbor_line, path_line
 from chronocite.jobs.loading import read_graph
 from chronocite.operators.neighbors import neighbor_blocks
 from chronocite.operators.paths import two_hop_paths
 from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, in_snapshots
-from chronocite.plans.lineage import save
+from chronocite.plans.lineage import releasing_scratch, save
+from chronocite.sources import files
 from chronocite.sources.outputs import OutputFolder
-from chronocite.years import EARLY_YEARS, Years
+from chronocite.years import EARLY_YEARS, RECORD_START, Years
 
 _SCHEMAS = {
     "neighbors": "snapshot_year int, paper_id bigint, block_no int, neighbors array<bigint>",
@@ -23,6 +25,7 @@ _SCHEMAS = {
 }
 
 
+@releasing_scratch
 def stage_snapshots(
     spark: SparkSession,
     citations: str,
@@ -30,17 +33,52 @@ def stage_snapshots(
     output: str,
     years: Years = EARLY_YEARS,
     *,
+    record_start: int = RECORD_START,
     strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Stage the snapshot of each of ``years`` in ``output``. Gives the staged paths."""
+    """Stage the snapshot of each of ``years`` in ``output``. Gives the staged paths.
+
+    Whichever years are chosen, a snapshot holds the papers from ``record_start`` on.
+    """
     folder = OutputFolder(spark, output, overwrite)
-    graph = read_graph(spark, citations, dates, years, folder, strict)
+    graph = read_graph(spark, citations, dates, years.record_from(record_start), folder, strict)
     for name, table in staged_tables(graph, years).items():
         folder.write_table(name, table, by_year=True)
     return read_staged(spark, output, "paths", years)
 
 
+@releasing_scratch
+def stage_year(
+    spark: SparkSession,
+    citations: str,
+    dates: str,
+    year: int,
+    neighbors: str,
+    paths: str,
+    *,
+    record_start: int = RECORD_START,
+    strict: bool = False,
+    overwrite: bool = False,
+) -> None:
+    """Stage one snapshot as text in the flat folders ``neighbors`` and ``paths``.
+
+    A long list takes several lines, which readers unite. So that both folders hold nothing else,
+    malformed input lines go to a third one beside them, ``<neighbors>-notes``.
+    """
+    outputs = [neighbors.rstrip("/"), paths.rstrip("/"), f"{neighbors.rstrip('/')}-notes"]
+    if len(set(outputs)) < len(outputs):
+        raise ValueError("neighbor lists and paths need folders of their own")
+    lists_folder, paths_folder, notes = (OutputFolder(spark, path, overwrite) for path in outputs)
+    for path in (neighbors, paths):
+        if not all(name.startswith(("part-", "_", ".")) for name in files.children(spark, path)):
+            raise FileExistsError(f"{path} holds more than staged files, so it is not overwritten")
+    record = Years(year, year).record_from(record_start)
+    tables = staged_tables(read_graph(spark, citations, dates, record, notes, strict), [year])
+    lists_folder.write_lines(None, tables["neighbors"].select(neighbor_line()))
+    paths_folder.write_lines(None, tables["paths"].select(path_line()))
+
+
 def staged_tables(graph: DatedGraph, snapshots: Iterable[int]) -> dict[str, DataFrame]:
     """The two staged tables. Paths are found once and then copied to the snapshots they are in."""
     snapshots = list(snapshots)

@@ -8,14 +8,16 @@ from chronocite.jobs.staging import read_staged, staged_tables
 from chronocite.operators.components import find_components
 from chronocite.operators.hop_plots import hop_plot
 from chronocite.operators.snapshots import BY_SNAPSHOT
+from chronocite.plans.lineage import releasing_scratch
 from chronocite.sources import files
 from chronocite.sources.outputs import OutputFolder, replace_years
-from chronocite.years import EARLY_YEARS, Years
+from chronocite.years import EARLY_YEARS, RECORD_START, Years
 
 _PLOT_COLUMNS = ("snapshot_year", "hops", "pairs", "cum_pairs", "coverage")
 _PLOT_SCHEMA = "snapshot_year int, hops int, pairs bigint, cum_pairs bigint, coverage double"
 
 
+@releasing_scratch
 def stage_and_plot(
     spark: SparkSession,
     citations: str,
@@ -23,6 +25,7 @@ def stage_and_plot(
     output: str,
     years: Years = EARLY_YEARS,
     *,
+    record_start: int = RECORD_START,
     strict: bool = False,
 ) -> DataFrame:
     """Stage ``years`` in ``output``, then write their hop plots to ``<output>/histograms``.
@@ -30,11 +33,14 @@ def stage_and_plot(
     A step's year is finished once it is marked under ``<output>/finished``. Each run does all
     unmarked years together, replacing whatever a stopped run left of them. The plots are computed
     from the staged tables alone, so the raw files are not read once staging is finished.
+    The folder belongs to these input paths and this ``record_start``; a run with others is refused.
     """
-    files.claim_folder(spark, output, f"staging and hop plots of the record from {years.first} on")
+    record = years.record_from(record_start)
+    inputs = " and ".join(files.full_name(spark, path) for path in (citations, dates))
+    files.claim_folder(spark, output, f"staging and hop plots of {inputs} from {record_start} on")
     if unstaged := _unfinished(spark, output, "staging", years):
         folder = OutputFolder(spark, output, overwrite=True)
-        graph = read_graph(spark, citations, dates, years.through(max(unstaged)), folder, strict)
+        graph = read_graph(spark, citations, dates, record.through(max(unstaged)), folder, strict)
         for name, table in staged_tables(graph, unstaged).items():
             replace_years(table, f"{output}/{name}", unstaged)
         _mark_finished(spark, output, "staging", unstaged)

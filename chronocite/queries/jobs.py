@@ -1,15 +1,21 @@
 """The file jobs, run on a collection's archived text and writing to scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.jobs import growth, hop_plots, loading, staging, workflow
 from chronocite.jobs.resumable import ResumableHopPlot
-from chronocite.operators.staged import given_totals
+from chronocite.operators.staged import given_totals, paths_per_paper
 from chronocite.plans.lineage import scratch_folder
+from chronocite.plans.rows import small_table
 from chronocite.queries.inputs import early_graph, text_files, text_job_paths
 from chronocite.sources import text
+from chronocite.sources.outputs import stored_years, year_folder
 from chronocite.sources.tables import read_table
-from chronocite.years import Years
+from chronocite.years import EARLY_YEARS
+
+_RUNS_AT_ONCE = 6
 
 
 def load_citation_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,9 +53,40 @@ def stage_snapshot_files(spark: SparkSession, tables: str) -> DataFrame:
     return staging.stage_snapshots(spark, *text_job_paths(spark, tables))
 
 
+def stage_chosen_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Each paper's neighbors and paths, read back from the flat folders staged for 1997 alone."""
+    citations, dates, output = text_job_paths(spark, tables)
+    folders = {each: f"{output}/{each.name}" for each in (text.NEIGHBORS, text.PATHS)}
+    staging.stage_year(spark, citations, dates, EARLY_YEARS.last, *folders.values())
+    lists, paths = (each.parse(text.read_lines(spark, path)) for each, path in folders.items())
+    return paths_per_paper(lists, paths)
+
+
+def staged_folders_to_diameter(spark: SparkSession, tables: str) -> DataFrame:
+    """Each staged year's written histogram and the diameter read from it, as independent runs."""
+    staged = text_files(spark, tables, text.NEIGHBORS, text.PATHS)
+    inputs = [f"{staged}/{each.name}" for each in (text.NEIGHBORS, text.PATHS)]
+    totals = dict(given_totals(read_table(spark, tables, "pair_estimates")).collect())
+    outputs = scratch_folder(spark, "output")
+
+    def run(year: int) -> tuple:
+        total = None if totals.get(year) is None else int(totals[year])
+        folders = (year_folder(folder, year) for folder in inputs)
+        diameter = hop_plots.write_staged_histogram(spark, *folders, total, f"{outputs}/{year}")
+        if diameter is None:
+            return year, total, None, None
+        written = text.read_lines(spark, f"{outputs}/{year}/histogram")
+        return year, total, [row.line for row in written.collect()], diameter
+
+    years = set.intersection(*(set(stored_years(spark, folder)) for folder in inputs))
+    schema = f"{hop_plots.TOTALS_SCHEMA}, histogram array<string>, effective_diameter double"
+    with ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
+        return small_table(spark, pool.map(run, sorted(years)), schema)
+
+
 def hop_plot_from_text(spark: SparkSession, tables: str) -> DataFrame:
     """The hop histogram of 1992 up to 90% coverage, straight from the raw files."""
-    return hop_plots.write_hop_plot(spark, *text_job_paths(spark, tables), Years(1992, 1992))
+    return hop_plots.write_hop_plot(spark, *text_job_paths(spark, tables), EARLY_YEARS.first)
 
 
 def hop_plot_from_staged_files(spark: SparkSession, tables: str) -> DataFrame:

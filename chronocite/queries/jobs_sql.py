@@ -70,6 +70,19 @@ STAGE_SNAPSHOT_FILES = statement(
     "SELECT t AS snapshot_year, src, dst, hops, path FROM years JOIN near_pairs ON first_year <= t",
 )
 
+STAGE_CHOSEN_YEAR = statement(
+    snapshots(1997, 1997, EXPORTED),
+    WEDGES,
+    NEAR_PAIRS,
+    """
+    lists AS (SELECT a AS paper_id, list(b ORDER BY b) AS neighbors FROM arcs GROUP BY a),
+    ends AS (SELECT unnest([src, dst]) AS paper_id, hops FROM near_pairs)""",
+    """
+    SELECT paper_id, neighbors, count(*) FILTER (hops = 1) AS one_hop_paths,
+           count(*) FILTER (hops = 2) AS two_hop_paths
+    FROM lists JOIN ends USING (paper_id) GROUP BY ALL""",
+)
+
 HOP_PLOT_FROM_TEXT = statement(
     snapshots(1992, 1992, EXPORTED),
     DISTANCES,
@@ -77,10 +90,7 @@ HOP_PLOT_FROM_TEXT = statement(
     "SELECT hops, pairs FROM plot WHERE hops <= (SELECT greatest(2, hops) FROM crossing)",
 )
 
-HOP_PLOT_FROM_STAGED_FILES = statement(
-    STAGED,
-    MIRRORED,
-    """
+_STAGED_PLOT = """
     routes(t, src, dst, hops) USING KEY (t, src, dst) AS (
         SELECT t, src, dst, min(hops) FROM mirrored GROUP BY ALL
         UNION ALL
@@ -94,12 +104,35 @@ HOP_PLOT_FROM_STAGED_FILES = statement(
     totals AS (SELECT snapshot_year AS t, sum(total_pairs) AS total FROM pair_estimates GROUP BY 1),
     stops AS (
         SELECT t, greatest(3, min(hops)) AS stop_hop FROM plot JOIN totals USING (t)
-        WHERE total > 0 AND 10 * cum >= 9 * total GROUP BY t)""",
+        WHERE total > 0 AND 10 * cum >= 9 * total GROUP BY t)"""
+
+HOP_PLOT_FROM_STAGED_FILES = statement(
+    STAGED,
+    MIRRORED,
+    _STAGED_PLOT,
     """
     SELECT t AS snapshot_year, hops, pairs, stop_hop IS NOT NULL AS reached
     FROM plot LEFT JOIN stops USING (t) WHERE hops <= coalesce(stop_hop, 19)""",
 )
 
+STAGED_FOLDERS_TO_DIAMETER = statement(
+    STAGED,
+    MIRRORED,
+    _STAGED_PLOT,
+    """
+    runs AS (
+        SELECT snapshot_year AS t FROM staged_path_lines
+        INTERSECT SELECT snapshot_year FROM staged_neighbor_lines),
+    covered AS (
+        SELECT t, list('(' || hops || ',' || pairs || ')' ORDER BY hops) AS histogram,
+               first(hops - 1 + (0.9::DOUBLE * total - (cum - pairs)) / pairs ORDER BY hops)
+                   FILTER (10 * cum >= 9 * total) AS effective_diameter
+        FROM plot JOIN stops USING (t) JOIN totals USING (t) WHERE hops <= stop_hop GROUP BY t)""",
+    """
+    SELECT t AS snapshot_year, total::BIGINT AS total_pairs, histogram, effective_diameter
+    FROM runs LEFT JOIN totals USING (t) LEFT JOIN covered USING (t)""",
+)
+
 _STOPPED = """
 stopped AS (
     SELECT t AS snapshot_year, plot.hops, pairs, cum_pairs, cum_pairs / total AS coverage

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that different spellings agree."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, target = _resolve(spark, folder)

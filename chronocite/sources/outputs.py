@@ -29,9 +29,12 @@ class OutputFolder:
         self._writer(table, by_year).parquet(folder)
         return self._spark.read.schema(table.schema).parquet(folder).select(*table.columns)
 
-    def write_lines(self, name: str, lines: DataFrame) -> str:
-        """Write the column ``line`` as text, year by year if there are years. Gives the folder."""
-        folder = f"{self._path}/{name}"
+    def write_lines(self, name: str | None, lines: DataFrame) -> str:
+        """Write the column ``line`` as text, year by year if there are years. Gives the folder.
+
+        Without a ``name`` the files lie in the output folder itself.
+        """
+        folder = f"{self._path}/{name}" if name else self._path
         self._writer(lines, YEAR in lines.columns).text(folder, lineSep="\n")
         return folder
 

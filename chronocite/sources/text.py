@@ -1,8 +1,8 @@
 """Read text files into typed rows, keeping the lines that do not parse."""
 
 import reprlib
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,10 @@ from chronocite.functions import lines as formats
 from chronocite.plans.lineage import save
 from chronocite.plans.rows import union_all, use_all_cores
 from chronocite.sources import files
-from chronocite.sources.outputs import stored_years, year_folder
+from chronocite.sources.outputs import YEAR, stored_years, year_folder
+
+# A folder of subfolders ``snapshot_year=<year>``, or each year's own path.
+YearlyInput = str | Mapping[int, str]
 
 
 class MalformedLineError(ValueError):
@@ -45,27 +48,37 @@ class ParsedText:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` rows of a text file, folder or glob, compressed or not."""
-    try:
-        return spark.read.text(path, lineSep="\n").toDF("line")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"{path} does not exist") from error
-        raise
-
-
-def read_yearly_lines(
-    spark: SparkSession, folder: str, years: Iterable[int] | None = None
-) -> DataFrame:
-    """``(snapshot_year, line)`` from the subfolders ``snapshot_year=<year>``, by default all."""
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"{folder} does not exist")
-    present = set(stored_years(spark, folder))
-    parts = (
-        read_lines(spark, year_folder(folder, year)).selectExpr(str(year), "line")
-        for year in sorted(present if years is None else present & set(years))
-    )
-    nothing = spark.sql("SELECT 0 AS snapshot_year, '' AS line WHERE false")
-    return union_all([nothing, *parts])
+    lines = _open(spark, path)
+    if _is_parquet(lines):
+        raise ValueError(f"{path} holds Parquet, not text")
+    return lines
+
+
+def read_yearly(
+    spark: SparkSession,
+    source: YearlyInput,
+    line_format: LineFormat,
+    years: Iterable[int] | None = None,
+    strict: bool = False,
+) -> ParsedText:
+    """The rows of the given ``years``, by default of all, each with its ``snapshot_year``.
+
+    A year may be text or Parquet. A year that is absent is an error, and so is anything in a
+    folder of years that belongs to no year, since it would otherwise be left out unnoticed.
+    """
+    paths = _year_folders(spark, source) if isinstance(source, str) else source
+    years = sorted(paths if years is None else years)
+    if absent := [str(year) for year in years if year not in paths]:
+        raise FileNotFoundError(f"{source} has no {line_format.name} for {', '.join(absent)}")
+    texts, tables = [spark.sql(f"SELECT 0 AS {YEAR}, '' AS line WHERE false")], []
+    for year in years:
+        if _is_parquet(lines := _open(spark, paths[year])):
+            table = spark.read.parquet(paths[year])
+            tables.append(table.selectExpr(str(year), *line_format.columns))
+        else:
+            texts.append(lines.selectExpr(str(year), "line"))
+    parsed = parse_text(union_all(texts), line_format, strict)
+    return replace(parsed, rows=union_all([parsed.rows, *tables]))
 
 
 def parse_text(lines: DataFrame, line_format: LineFormat, strict: bool = False) -> ParsedText:
@@ -94,3 +107,38 @@ def restore_files(lines: DataFrame, folder: str) -> str:
     by = [column for column in lines.columns if column == "snapshot_year"]
     lines.select(*by, "line").write.partitionBy(*by).text(folder, lineSep="\n")
     return folder
+
+
+def _open(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        lines = spark.read.text(path, lineSep="\n")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"{path} does not exist") from error
+        raise
+    if len(lines.columns) > 1:
+        raise ValueError(f"{path} is split by {lines.columns[1]}; name one of its subfolders")
+    if not lines.inputFiles() and not _is_known_to_be_empty(spark, path):
+        raise FileNotFoundError(f"{path} holds no files")
+    return lines.toDF("line")
+
+
+def _is_parquet(scan: DataFrame) -> bool:
+    return any(name.endswith(".parquet") for name in scan.inputFiles())
+
+
+def _is_known_to_be_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a writer has finished ``folder`` without putting anything in it."""
+    return [name for name in files.children(spark, folder) if name[0] != "."] == ["_SUCCESS"]
+
+
+def _year_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"{folder} does not exist")
+    years = stored_years(spark, folder)
+    if not years and not _is_known_to_be_empty(spark, folder):
+        raise FileNotFoundError(f"{folder} has no subfolder {YEAR}=<year>; give it as YEAR=PATH")
+    for name in files.children(spark, folder):
+        if not name.startswith(("_", ".", f"{YEAR}=")):
+            raise ValueError(f"{folder}/{name} belongs to no year")
+    return {year: year_folder(folder, year) for year in years}

@@ -25,6 +25,12 @@ class Years:
         """The span with the same start that ends in ``last``."""
         return Years(self.first, last)
 
+    def record_from(self, start: int) -> "Years":
+        """The years that the snapshots of this span are made of, if the record has that start."""
+        if self.first < start:
+            raise ValueError(f"there is no snapshot of {self.first} in a record from {start} on")
+        return Years(start, self.last)
+
     @classmethod
     def parse(cls, text: str) -> "Years":
         """Read a span written as ``1992-1997``, or a single year."""
@@ -32,6 +38,8 @@ class Years:
         return cls(int(first), int(last or first))
 
 
+# Papers dated before this year belong to no snapshot.
+RECORD_START = 1992
 # The whole record, and its early part, in which every connected pair can still be listed.
-ALL_YEARS = Years(1992, 2003)
-EARLY_YEARS = Years(1992, 1997)
+ALL_YEARS = Years(RECORD_START, 2003)
+EARLY_YEARS = Years(RECORD_START, 1997)

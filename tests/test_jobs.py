@@ -1,14 +1,17 @@
 """The file jobs, driven through the command line where they have a command."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
 from chronocite import Years
 from chronocite.cli import main
+from chronocite.jobs.growth import write_study
 from chronocite.jobs.resumable import ResumableHopPlot
 from chronocite.jobs.staging import read_staged
 from chronocite.jobs.workflow import stage_and_plot
+from chronocite.plans.lineage import shared_folder
 from chronocite.sources import files
 from tests.builders import (
     TOY_CITATIONS,
@@ -91,7 +94,7 @@ def test_the_study_writes_a_table_for_charting(run, inputs, out):
 
 
 def test_a_given_total_moves_the_stop_but_never_before_the_second_hop(run, inputs, out):
-    assert run("hop-plot", *inputs, out, "--years", "1992-1994", "--total", 10) == 0
+    assert run("hop-plot", *inputs, out, "--year", 1994, "--total", 10) == 0
     assert read_lines(out / "histogram") == ["(1,14)", "(2,12)"]
 
 
@@ -102,16 +105,82 @@ def test_staging_hop_plots_and_diameters_feed_each_other(spark, run, inputs, out
     assert_rows(lists, [(1993, 222, 0, [111, 112])])
 
     totals = ("--totals", "1992=12", "1993=1000", "1994=30")
-    assert run("staged-hop-plots", staging, plots, "--format", "parquet", *totals) == 0
+    assert run("staged-hop-plots", staging, plots, *totals) == 0
     assert read_lines(plots / "histograms" / "snapshot_year=1994") == ["(1,14)", "(2,12)", "(3,4)"]
     assert not (plots / "histograms" / "snapshot_year=1993").exists()
 
     assert run("diameters", plots / "histograms", out / "diameters", *totals) == 0
     _, *series = read_lines(out / "diameters" / "series")
-    assert series == ["1992,12,2,1.0,1.7", "1994,30,3,1.0,2.25"]
-
-
-def test_the_workflow_redoes_only_unfinished_years(spark, inputs, out):
+    assert series == ["1992,12,2,1.0,1.7", "1993,1000,,,", "1994,30,3,1.0,2.25"]
+    assert run("staged-hop-plots", staging, out / "absent", "--totals", "1995=9") == 1
+
+
+def test_a_chosen_year_is_a_snapshot_of_the_whole_record(spark, run, inputs, out):
+    assert run("stage", *inputs, out / "all", "--years", "1992-1994") == 0
+    assert run("stage", *inputs, out / "one", "--years", "1994") == 0
+    for name in ("neighbors", "paths"):
+        expected = rows_of(read_staged(spark, str(out / "all"), name, [1994]))
+        assert_rows(read_staged(spark, str(out / "one"), name), expected)
+
+    assert run("study", *inputs, out / "late", "--years", "1998-1999") == 0
+    assert read_lines(out / "late" / "series")[1:] == ["1998,6,7,", "1999,6,7,"]
+    assert run("study", *inputs, out / "short", "--years", 1994, "--record-start", 1993) == 0
+    assert read_lines(out / "short" / "series")[1:] == ["1994,2,1,0.9"]
+    assert run("study", *inputs, out / "early", "--years", 1991) == 1
+
+
+def test_flat_folders_lead_to_a_histogram_and_a_diameter(run, inputs, out, capsys):
+    folders = out / "lists", out / "routes"
+    assert run("stage-year", *inputs, *folders, "--year", 1994) == 0
+    assert "(222,List(111, 112, 333))" in read_lines(folders[0])
+    assert "(111~333,111 222 333)" in read_lines(folders[1])
+    assert run("stage-year", *inputs, *folders, "--year", 1994) == 1
+    assert run("stage-year", *inputs, folders[0], out, "--year", 1994, "--overwrite") == 1
+
+    assert run("staged-diameter", *folders, out / "run", "--total", 30, "--strict") == 0
+    assert read_lines(out / "run" / "histogram") == ["(1,14)", "(2,12)", "(3,4)"]
+    assert capsys.readouterr().out == "2.250000000\n"
+    assert run("staged-diameter", *folders, out / "run", "--total", 999, "--overwrite") == 1
+    assert read_lines(out / "run" / "histogram") == []
+    assert run("staged-diameter", folders[0], out / "missing", out / "other", "--total", 30) == 1
+    assert not (out / "other").exists()
+
+
+def test_a_flat_histogram_and_its_total_give_the_diameter(run, tmp_path, out, capsys):
+    write_lines(tmp_path / "flat" / "part-00000", ["(1,304)", "(2,434)"])
+    assert run("diameter", tmp_path / "flat", "--total", 727) == 0
+    assert capsys.readouterr().out == "1.807142857\n"
+    assert run("diameters", tmp_path / "flat", out, "--totals", "1992=727", "--strict") == 0
+    assert ",1.807142857" in read_lines(out / "series")[1]
+
+
+def test_input_that_would_be_left_out_is_an_error(spark, run, tmp_path, out, capsys):
+    flat = tmp_path / "flat"
+    write_lines(flat / "a.txt", ["(1,List(2, 3))"])
+    assert run("load", flat, out, "--kind", "neighbors", "--strict") == 1
+    assert "YEAR=PATH" in capsys.readouterr().err
+    assert run("load", f"1994={flat},1995={flat}", out, "--kind", "neighbors", "--strict") == 0
+    assert_rows(spark.read.parquet(str(out / "table")), [(1, [2, 3], 1994), (1, [2, 3], 1995)])
+
+    write_lines(flat / "snapshot_year=1992" / "b.txt", ["(4,List(5))"])
+    (tmp_path / "bare").mkdir()
+    refused = {
+        "a.txt belongs to no year": (flat, "neighbors"),
+        "holds Parquet": (out / "table" / "snapshot_year=1994", "citations"),
+        "holds no files": (tmp_path / "bare", "citations"),
+    }
+    for message, (path, kind) in refused.items():
+        assert run("load", path, tmp_path / "unused", "--kind", kind) == 1
+        assert message in capsys.readouterr().err
+
+
+def test_a_job_leaves_no_scratch_tables(spark, inputs, out):
+    before = file_states(Path(shared_folder(spark)))
+    write_study(spark, *inputs, str(out), Years(1992, 1993))
+    assert file_states(Path(shared_folder(spark))) == before
+
+
+def test_the_workflow_redoes_only_unfinished_years(spark, run, inputs, out):
     years = Years(1992, 1994)
     with failing(files, "write_marker", when=lambda *call: call[1].endswith("staging/1993")):
         stage_and_plot(spark, *inputs, str(out), years)
@@ -126,14 +195,27 @@ def test_the_workflow_redoes_only_unfinished_years(spark, inputs, out):
     assert finished and file_states(out / "paths" / "snapshot_year=1992") == finished
 
     everything = file_states(out)
-    assert rows_of(stage_and_plot(spark, "gone", "gone", str(out), years)) == plots
+    for path in inputs:
+        Path(path).unlink()
+    assert rows_of(stage_and_plot(spark, *inputs, str(out), years)) == plots
+    with pytest.raises(FileExistsError, match="another job"):
+        stage_and_plot(spark, f"{inputs[0]}-other", inputs[1], str(out), years)
     assert file_states(out) == everything
 
+    assert run("diameters", out / "histograms", out / "diameters", "--totals", "1994=30") == 0
+    assert read_lines(out / "diameters" / "series")[-1] == "1994,30,3,1.0,2.25"
+
+
+def test_a_paused_hop_plot_refuses_other_tables(run, awkward, sample, out):
+    assert run("resumable-hop-plot", awkward, out, "--year", 1997, "--pause-after", 1) == 0
+    assert run("resumable-hop-plot", sample, out, "--year", 1997) == 1
+
 
 def test_restartable_jobs_refuse_a_folder_that_is_not_theirs(run, inputs, awkward, out):
     write_lines(out / "histogram" / "part-0.txt", ["(1,2)"])
     before = file_states(out)
-    assert run("workflow", *inputs, out) == run("resumable-hop-plot", awkward, out) == 1
+    assert run("workflow", *inputs, out) == 1
+    assert run("resumable-hop-plot", awkward, out, "--year", 1997) == 1
     assert file_states(out) == before
 
 
