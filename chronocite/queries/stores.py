@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronocite.operators.changes import winning_changes
 from chronocite.operators.edges import subtract
 from chronocite.plans.lineage import save, scratch_folder
 from chronocite.queries.inputs import early_graph, whole_graph
@@ -60,3 +61,11 @@ def distance_store_yearly_update(spark: SparkSession, tables: str) -> DataFrame:
     store = DistanceStore(spark, scratch_folder(spark, "store"))
     store.update(graph.through(graph.years.last - 1))
     return store.update(graph)
+
+
+def distance_store_withdrawals(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored pairs of 1997 that are lost or lengthened once the withdrawn papers are gone."""
+    store = DistanceStore(spark, scratch_folder(spark, "store"))
+    store.update(early_graph(spark, tables))
+    latest = winning_changes(read_table(spark, tables, "paper_date_feed"))
+    return store.withdraw(latest.where("withdrawn"))

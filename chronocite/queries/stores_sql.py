@@ -2,7 +2,15 @@
 
 from chronocite.queries.growth_sql import DATE_CHANGES
 from chronocite.queries.neighbors_sql import NEAR_PAIRS, WEDGES
-from chronocite.queries.shared_sql import DISTANCES, LOADED, RAW_GROWTH, snapshots, statement, years
+from chronocite.queries.shared_sql import (
+    DISTANCES,
+    GRAPH,
+    LOADED,
+    RAW_GROWTH,
+    snapshots,
+    statement,
+    years,
+)
 
 EDGE_INCREMENT_STORE = statement(
     years(1992, 2003), LOADED, RAW_GROWTH, "SELECT edge_year, src, dst, weight FROM weighed"
@@ -32,3 +40,23 @@ DISTANCE_STORE_YEARLY_UPDATE = statement(
            min(hops) FILTER (t = 1997) AS new_hops
     FROM distances WHERE src < dst GROUP BY src, dst HAVING old_hops IS DISTINCT FROM new_hops""",
 )
+
+# Here t is 0 for the graph before the withdrawals and 1 for the graph after them.
+DISTANCE_STORE_WITHDRAWALS = statement(
+    LOADED,
+    GRAPH,
+    """
+    gone AS (
+        SELECT paper_id FROM paper_date_feed GROUP BY 1
+        HAVING last(withdrawn ORDER BY changed_at, change_id)),
+    arcs AS (
+        SELECT t, unnest([a, b]) AS a, unnest([b, a]) AS b FROM links, range(2) AS stages(t)
+        WHERE y <= 1997
+          AND (t = 0 OR links.a NOT IN (FROM gone) AND links.b NOT IN (FROM gone)))""",
+    DISTANCES,
+    """
+    SELECT src, dst, min(hops) FILTER (t = 0) AS old_hops, min(hops) FILTER (t = 1) AS new_hops,
+           CASE WHEN src IN (FROM gone) OR dst IN (FROM gone) THEN 'withdrawn'
+                WHEN new_hops IS NULL THEN 'disconnected' ELSE 'longer' END AS outcome
+    FROM distances WHERE src < dst GROUP BY src, dst HAVING old_hops IS DISTINCT FROM new_hops""",
+)

@@ -13,7 +13,7 @@ _TABLES = {
         "src bigint, dst bigint, mentions bigint, last_reported_at timestamp_ntz, is_new boolean",
         key=("src", "dst"),
     ),
-    "merged_reports": Table("report_id bigint"),
+    "merged_reports": Table("report_id bigint", found_by=("report_id",)),
     "rejected": Table(SCHEMAS["citation_feed"]),
 }
 

@@ -11,6 +11,8 @@ from chronocite.stores.keyed import KeyedStore, Table
 
 _TABLES = {
     "members": Table("paper_id bigint, component_id bigint", key=("paper_id",)),
+    # Who has entered each component. The id of one that was absorbed is never asked for again.
+    "rosters": Table("paper_id bigint, component_id bigint", found_by=("component_id",)),
     # A component that was absorbed keeps a row with no papers.
     "sizes": Table("component_id bigint, papers bigint", key=("component_id",)),
 }
@@ -28,13 +30,14 @@ class ComponentStore:
             return
         with scratch_scope(self.store.spark):
             found = find_components(to_links(citations))
-            self.store.upsert("load", members=found.papers(), sizes=found.summary.table)
+            members = save(found.papers().select("paper_id", "component_id")).table
+            self.store.upsert("load", members=members, rosters=members, sizes=found.summary.table)
 
     def add_citations(self, citations: DataFrame) -> None:
         """Join the components that ``citations`` connect. Links inside one change nothing.
 
         Each stored component acts as a single paper, so the graph to solve is no larger than the
-        delivery, and only members whose component's id changes are written.
+        delivery, and only members whose component's id changes are read and written.
         """
         with scratch_scope(self.store.spark):
             links = save(to_links(citations)).table
@@ -47,17 +50,22 @@ class ComponentStore:
             if not bridges.rows:
                 return
             found = find_components(bridges, contracted=True).papers()
-            outcomes = found.selectExpr("component_id AS joined", "paper_id AS component_id")
+            outcomes = save(found.selectExpr("component_id AS joined", "paper_id AS component_id"))
+            stored = self.store.read("sizes", outcomes.select("component_id"))
             # Without a stored size, a part is an id that had no link so far.
-            parts = save(outcomes.join(self.store.read("sizes"), "component_id", "left"))
-            moved = lookup(self.members(), parts.where("joined <> component_id"), ["component_id"])
+            parts = save(outcomes.table.join(stored, "component_id", "left"))
+            renamed = parts.where("joined <> component_id AND papers IS NOT NULL")
+            rosters = self.store.read("rosters", renamed.select("component_id"))
+            moved = lookup(rosters, renamed, ["component_id"])
             entering = parts.table.where("papers IS NULL").select("component_id", "joined")
             members = moved.selectExpr("paper_id", "joined AS component_id").union(entering)
+            members = save(members).table
             shares = parts.table.selectExpr(
                 "stack(2, joined, coalesce(papers, 1), component_id, 0L) AS (component_id, papers)"
             )
             sizes = aggregate(shares, ["component_id"], papers="sum(papers)")
-            self.store.upsert(f"links-{self.store.version()}", members=members, sizes=sizes)
+            label = f"links-{self.store.version()}"
+            self.store.upsert(label, members=members, rosters=members, sizes=sizes)
 
     def members(self) -> DataFrame:
         """``(paper_id, component_id)`` for every linked id."""

@@ -1,16 +1,18 @@
-"""Stored distances of all connected pairs, brought forward one snapshot at a time."""
+"""Stored distances of all connected pairs, kept current as papers come and go."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.operators.components import find_components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.snapshots import DatedGraph
-from chronocite.plans.joins import lookup
-from chronocite.plans.lineage import save, scratch_scope
+from chronocite.plans.joins import lookup, lookup_ends
+from chronocite.plans.lineage import save, save_outcome, scratch_scope
 from chronocite.stores.keyed import KeyedStore, Table
 
 _PAIR = ["src", "dst"]
-_TABLES = {"distances": Table("src bigint, dst bigint, hops int, old_hops int", key=("src", "dst"))}
+# A pair that was lost keeps a row without hops, which hides its older rows.
+_SCHEMA = "src bigint, dst bigint, hops int, old_hops int, outcome string"
+_TABLES = {"distances": Table(_SCHEMA, key=("src", "dst"))}
 
 
 class DistanceStore:
@@ -32,9 +34,34 @@ class DistanceStore:
         changes = self.store.written_by(label, "distances")
         return changes.selectExpr(*_PAIR, "old_hops", "hops AS new_hops")
 
+    def withdraw(self, papers: DataFrame) -> DataFrame:
+        """Take out each ``paper_id`` with its links, and return the pairs that this affects.
+
+        Only components that lose a paper are searched again. The pairs come as ``(src, dst,
+        old_hops, new_hops, outcome)``: ``withdrawn`` with one of their papers, ``disconnected``, or
+        ``longer``. Papers that are gone already, or were never stored, change nothing.
+        """
+        changes = save_outcome(self.store.spark, lambda: self._losses(papers))
+        if changes.rows:
+            self.store.upsert(f"withdrawals-{self.store.version()}", distances=changes.table)
+        return changes.table.selectExpr(*_PAIR, "old_hops", "hops AS new_hops", "outcome")
+
     def distances(self) -> DataFrame:
         """``(src, dst, hops)`` as of the last finished update."""
-        return self.store.read("distances").select(*_PAIR, "hops")
+        return self.store.read("distances").where("hops IS NOT NULL").select(*_PAIR, "hops")
+
+    def _losses(self, papers: DataFrame) -> DataFrame:
+        gone = save(papers.select("paper_id").distinct().selectExpr("*", "true AS gone"))
+        marked = lookup_ends(self.distances(), gone, how="left").selectExpr(
+            *_PAIR, "hops AS old_hops", "coalesce(src_gone, dst_gone, false) AS withdrawn"
+        )
+        # Every paper of a component is paired with the one that leaves it.
+        ends = marked.where("withdrawn").selectExpr("explode(array(src, dst)) AS src")
+        affected = save(lookup(marked, save(ends.distinct()), ["src"], "semi")).table
+        links = affected.where("old_hops = 1 AND NOT withdrawn")
+        compared = affected.join(DistanceSearch(find_components(links)).pairs(), _PAIR, "left")
+        outcome = "if(withdrawn, 'withdrawn', if(hops IS NULL, 'disconnected', 'longer'))"
+        return compared.where("NOT hops <=> old_hops").selectExpr("*", f"{outcome} AS outcome")
 
     def _improvements(self, links: DataFrame) -> DataFrame:
         stored = self.distances().withColumnRenamed("hops", "old_hops")

@@ -1,31 +1,47 @@
-"""Upserts on plain Parquet: each commit writes only its changed rows, and the latest row wins."""
+"""Upserts on plain Parquet: each commit writes only its changed rows, and the latest row wins.
 
-from collections.abc import Mapping
+A large commit is laid out in buckets by the hash of its key, so that looking up the keys of a small
+delivery reads only the buckets that they fall into.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronocite.plans import limits
 from chronocite.plans.joins import lookup
-from chronocite.plans.lineage import Saved, save_to
+from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import small_table, top_rows, union_all
+from chronocite.sources import files
 from chronocite.sources.commits import Commit, CommitLog
 
 # How many commits of a table a reader may have to merge before they are folded into one.
 MAX_PARTS = 16
+MAX_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's schema and key. Without a key, its rows are only ever appended."""
+    """A stored table's schema and key. Without a key, its rows are only ever appended.
+
+    Rows are looked up by the key, or else by the columns ``found_by``.
+    """
 
     schema: str
     key: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
+
+    def bucket(self, buckets: int) -> str:
+        """SQL: the bucket of a row. Counts are powers of two, so finer buckets nest in coarser."""
+        return f"pmod(xxhash64({', '.join(self.key or self.found_by)}), {buckets}) AS bucket"
 
 
 @dataclass(frozen=True)
 class _Part:
     folder: str
     rows: int
+    buckets: int
 
 
 class KeyedStore:
@@ -50,7 +66,7 @@ class KeyedStore:
 
     def written_by(self, label: str, name: str) -> DataFrame:
         """The rows that one commit wrote to a table."""
-        return self._scan(name, [_part_of(self._log.find(label), name)])
+        return self._scan(name, [_part_of(self._log.find(label), name).folder])
 
     def upsert(self, label: str, **changes: DataFrame) -> None:
         """Commit new or changed rows, one per key, to the named tables. A label applies once."""
@@ -63,11 +79,25 @@ class KeyedStore:
 
     def _commit(self, label: str, changes: Mapping[str, DataFrame], replaces: int = 0) -> None:
         folder = self._log.new_folder()
-        rows = {}
-        for name, table in changes.items():
-            typed = table.to(self._scan(name, []).schema)
-            rows[name] = save_to(typed, f"{folder}/{name}").rows
-        self._log.commit(label, folder, {"rows": rows, "replaces": replaces})
+        parts = {name: self._write(name, rows, folder) for name, rows in changes.items()}
+        sizes = {
+            "rows": {name: part.rows for name, part in parts.items()},
+            "buckets": {name: part.buckets for name, part in parts.items()},
+        }
+        self._log.commit(label, folder, {**sizes, "replaces": replaces})
+
+    def _write(self, name: str, rows: DataFrame, commit_folder: str) -> _Part:
+        table, folder = self._tables[name], f"{commit_folder}/{name}"
+        measured = save(rows.to(self._scan(name, []).schema))
+        doublings = (measured.rows // limits.task_rows(self.spark)).bit_length()
+        buckets = min(2**doublings, MAX_BUCKETS) if table.key or table.found_by else 1
+        if buckets == 1:
+            measured.table.write.parquet(folder)
+        else:
+            dealt = measured.table.selectExpr("*", table.bucket(buckets))
+            dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        measured.discard()
+        return _Part(folder, measured.rows, buckets)
 
     def _fold(self, name: str) -> None:
         """Merge the latest parts into one, sparing the older ones that outweigh them together."""
@@ -85,29 +115,46 @@ class KeyedStore:
 
     def _merge(self, name: str, parts: list[_Part], keys: Saved | None = None) -> DataFrame:
         """The oldest part is usually by far the largest, and is only filtered, never ranked."""
-        key = list(self._tables[name].key)
+        key, folders = list(self._tables[name].key), self._folders(name, parts, keys)
+
+        def scan(chosen: list[list[str]]) -> DataFrame:
+            return self._scan(name, [folder for of_part in chosen for folder in of_part])
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else lookup(rows, keys, keys.table.columns, "semi")
 
         if not key or len(parts) < 2:
-            return wanted(self._scan(name, parts))
-        oldest = self._scan(name, parts[:1])
+            return wanted(scan(folders))
+        oldest = scan(folders[:1])
         versions = (
-            self._scan(name, [part]).selectExpr("*", f"{number} AS _version")
-            for number, part in enumerate(parts[1:])
+            scan([of_part]).selectExpr("*", f"{number} AS _version")
+            for number, of_part in enumerate(folders[1:])
         )
         newer = wanted(union_all(versions))
         latest = top_rows(newer, key, "_version DESC", 1).select(*oldest.columns)
-        unchanged = wanted(oldest).join(self._scan(name, parts[1:]), key, "anti")
-        return latest.unionByName(unchanged)
+        return latest.unionByName(wanted(oldest).join(scan(folders[1:]), key, "anti"))
+
+    def _folders(self, name: str, parts: list[_Part], keys: Saved | None) -> list[list[str]]:
+        """For each part, the folders in which rows with these keys can lie."""
+        finest = max((part.buckets for part in parts), default=1)
+        if keys is None or finest == 1:
+            return [[part.folder] for part in parts]
+        touched = keys.table.selectExpr(self._tables[name].bucket(finest)).distinct().collect()
+
+        def buckets_of(part: _Part) -> list[str]:
+            names = {f"bucket={row.bucket % part.buckets}" for row in touched}
+            present = names.intersection(files.children(self.spark, part.folder))
+            return [f"{part.folder}/{bucket}" for bucket in sorted(present)]
+
+        return [buckets_of(part) if part.buckets > 1 else [part.folder] for part in parts]
 
-    def _scan(self, name: str, parts: list[_Part]) -> DataFrame:
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = self._tables[name].schema
-        if not parts:
+        if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(part.folder for part in parts))
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def _part_of(commit: Commit, name: str) -> _Part:
-    return _Part(f"{commit.folder}/{name}", commit.notes["rows"][name])
+    buckets = commit.notes.get("buckets", {}).get(name, 1)
+    return _Part(f"{commit.folder}/{name}", commit.notes["rows"][name], buckets)

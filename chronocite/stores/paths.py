@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronocite.operators.edges import to_arcs, to_links
 from chronocite.operators.paths import two_hop_paths
 from chronocite.plans.lineage import save, scratch_scope
 from chronocite.stores.keyed import KeyedStore, Table
 
 _PAIR = ["src", "dst"]
 _TABLES = {
-    "links": Table("year int, src bigint, dst bigint"),
+    "arcs": Table("year int, paper_id bigint, neighbor bigint", found_by=("paper_id",)),
     "paths": Table(
         "src bigint, dst bigint, hops int, first_year int, path array<bigint>", key=("src", "dst")
     ),
@@ -24,23 +25,26 @@ class PathStore:
     def add_links(self, dated_links: DataFrame) -> None:
         """Merge links ``(year, src, dst)`` in any order. Known links change nothing.
 
-        Only paths that use a new link are formed, and only those that beat the stored one are
-        written.
+        Only the stored links of the delivered papers are read, only paths that use a new link are
+        formed, and only those that beat the stored one are written.
         """
         with scratch_scope(self.store.spark):
-            delivered = save(dated_links)
-            known = self.store.read("links", delivered.select(*_PAIR))
-            new = save(delivered.table.join(known, _PAIR, "anti"))
+            delivered = save(dated_links).table
+            around = self.store.read("arcs", save(to_arcs(delivered).select("paper_id").distinct()))
+            ends = around.selectExpr("year", "paper_id AS src", "neighbor AS dst")
+            known = save(to_links(ends, ["year"])).table
+            new = save(delivered.join(known, _PAIR, "anti"))
             if not new.rows:
                 return
-            offers = save(two_hop_paths(new, self.store.read("links").unionByName(new.table)))
+            offers = save(two_hop_paths(new, known.unionByName(new.table)))
             stored = self.store.read("paths", offers.select(*_PAIR)).selectExpr(
                 *_PAIR, "struct(hops, first_year, path) AS stored"
             )
             better = offers.table.join(stored, _PAIR, "left").where(
                 "stored IS NULL OR struct(hops, first_year, path) < stored"
             )
-            self.store.upsert(f"links-{self.store.version()}", links=new.table, paths=better)
+            arcs = to_arcs(new.table, ["year"])
+            self.store.upsert(f"links-{self.store.version()}", arcs=arcs, paths=better)
 
     def paths(self) -> DataFrame:
         """``(src, dst, hops, first_year, path)`` with ``src < dst``."""

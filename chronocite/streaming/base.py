@@ -16,8 +16,6 @@ class StreamJob(ABC):
     watermarks: reports arrive weeks late, and none may be dropped.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.store_root = f"{folder}/store"
@@ -28,8 +26,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
+            .writeStream.option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()

@@ -11,10 +11,11 @@ from chronocite.stores.components import ComponentStore
 from chronocite.stores.keyed import KeyedStore, Table
 from chronocite.stores.paths import PathStore
 from chronocite.streaming.base import StreamJob
+from chronocite.streaming.deliveries import number_lines
 
 
 class CitationIngest(StreamJob):
-    """Append a stream of ``(file_name, line_no, line)`` to the typed edge table."""
+    """Append delivered text files, or ``(file_name, line_no, line)``, to the typed edge table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -25,7 +26,8 @@ class CitationIngest(StreamJob):
         self._store = KeyedStore(spark, self.store_root, tables)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        parsed = text.parse_text(batch, text.CITATIONS)
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        parsed = text.parse_text(lines, text.CITATIONS)
         self._store.upsert(label, edges=parsed.rows, rejected=parsed.rejected)
 
     def result(self) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Streams of delivered Parquet files, and the replay of stored tables as such deliveries."""
+"""Streams of delivered files, and the replay of stored tables as such deliveries."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronocite.plans.lineage import scratch_folder
+from chronocite.plans.joins import lookup
+from chronocite.plans.lineage import save, scratch_folder
+from chronocite.plans.rows import aggregate, over
 from chronocite.streaming.base import StreamJob
 
 
@@ -19,15 +21,27 @@ def read_deliveries(
 
 
 def read_text_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """``(file_name, line_no, line)`` of the text files that appear in ``inbox``, as a stream.
+    """``(file_name, split, line)`` of the text files that appear in ``inbox``, as a stream.
 
-    Numbering its lines takes a file in one piece, so this is for deliveries of ordinary size.
-    Exports of gigabytes belong to the batch loader, which splits its files.
+    A large file is read by many tasks; ``split`` is the byte at which a task's share begins.
     """
-    files = spark.readStream.text(inbox, wholetext=True).where("value <> ''")
-    lines = r"posexplode(split(regexp_replace(value, r'\n\z', ''), '\n')) AS (position, line)"
-    numbered = files.selectExpr("_metadata.file_name", lines)
-    return numbered.selectExpr("file_name", "position + 1L AS line_no", "line")
+    lines = spark.readStream.text(inbox, lineSep="\n")
+    split = "_metadata.file_block_start AS split"
+    return lines.selectExpr("_metadata.file_name", split, "value AS line")
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` for one batch of :func:`read_text_deliveries`.
+
+    The lines of a split are counted in the order of reading, and shifted by those of the file's
+    earlier splits.
+    """
+    split = ["file_name", "split"]
+    placed = save(batch.selectExpr("*", "monotonically_increasing_id() AS place")).table
+    sizes = aggregate(placed, split, last="max(place)", lines="count(1)")
+    shifts = sizes.selectExpr(*split, f"sum(lines) {over(['file_name'], 'split')} - last AS shift")
+    shifted = lookup(placed, save(shifts), split)
+    return shifted.selectExpr("file_name", "place + shift AS line_no", "line")
 
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:

@@ -1,5 +1,8 @@
 """Streams of citation reports and date changes, which arrive late, out of order and twice."""
 
+from abc import abstractmethod
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.operators.edges import ORDERED_ENDS
@@ -12,21 +15,36 @@ from chronocite.streaming.base import StreamJob
 
 
 class _ReportSummary(StreamJob):
-    """An aggregation that Spark keeps as state; the groups that a batch changes are upserted."""
+    """Groups of reports, in which each report counts once however often it is delivered.
+
+    A copy may come at any later time, so the ids of all counted reports are kept for good. They lie
+    in a table on shared storage, of which a batch reads only its own buckets, and not as state in
+    the executors' memory.
+    """
 
-    output_mode = "update"
     table: Table
+    # How the measures of a stored group and of its new reports add up.
+    merged: Mapping[str, str]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._store = KeyedStore(spark, self.store_root, {"summary": self.table})
+        counted = Table("report_id bigint", found_by=("report_id",))
+        tables = {"summary": self.table, "counted": counted}
+        self._store = KeyedStore(spark, self.store_root, tables)
+
+    @abstractmethod
+    def summarize(self, reports: DataFrame) -> DataFrame:
+        """The rows of :attr:`table` for some distinct reports."""
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self._store.has(label):
-            # The rows are stored, but Spark's state advances only if the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._store.upsert(label, summary=batch)
+        delivered = save(batch.distinct())
+        counted = self._store.read("counted", delivered.select("report_id"))
+        fresh = save(delivered.table.join(counted, "report_id", "anti"))
+        if fresh.rows:
+            added = save(self.summarize(fresh.table))
+            stored = self._store.read("summary", added.select(*self.table.key))
+            summary = aggregate(stored.unionByName(added.table), self.table.key, **self.merged)
+            self._store.upsert(label, summary=summary, counted=fresh.table.select("report_id"))
 
     def result(self) -> DataFrame:
         return self._store.read("summary")
@@ -39,25 +57,22 @@ class FirstSeenLinks(_ReportSummary):
         "src bigint, dst bigint, reports bigint, first_reported_at timestamp_ntz",
         key=("src", "dst"),
     )
+    merged = {"reports": "sum(reports)", "first_reported_at": "min(first_reported_at)"}
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        (reports,) = streams
-        distinct = reports.where("src <> dst").dropDuplicates(["report_id"])
-        return aggregate(
-            distinct, ORDERED_ENDS, reports="count(1)", first_reported_at="min(reported_at)"
-        )
+    def summarize(self, reports: DataFrame) -> DataFrame:
+        measures = {"reports": "count(1)", "first_reported_at": "min(reported_at)"}
+        return aggregate(reports.where("src <> dst"), ORDERED_ENDS, **measures)
 
 
 class DailyReports(_ReportSummary):
     """Reports per day of event time, and how many of them took over 24 hours to arrive."""
 
     table = Table("report_day date, reports bigint, late_reports bigint", key=("report_day",))
+    merged = {"reports": "sum(reports)", "late_reports": "sum(late_reports)"}
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        (reports,) = streams
-        complete = reports.dropna(subset=["src", "dst", "reported_at"])
+    def summarize(self, reports: DataFrame) -> DataFrame:
         return aggregate(
-            complete.dropDuplicates(["report_id"]),
+            reports.dropna(subset=["src", "dst", "reported_at"]),
             ["date(reported_at) AS report_day"],
             reports="count(1)",
             late_reports="count_if(received_at > reported_at + INTERVAL 24 HOURS)",

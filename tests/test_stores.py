@@ -1,12 +1,15 @@
 """Stores take a change once, whole or not at all."""
 
+from datetime import datetime
+
 import pytest
 
+from chronocite.plans import limits
 from chronocite.plans.rows import small_table
 from chronocite.queries import stores_sql
 from chronocite.sources import files
 from chronocite.sources.commits import CommitLog
-from chronocite.sources.tables import read_table
+from chronocite.sources.tables import SCHEMAS, read_table
 from chronocite.stores import keyed
 from chronocite.stores.citations import CitationStore
 from chronocite.stores.components import ComponentStore
@@ -22,6 +25,8 @@ from tests.builders import (
     failing,
     file_states,
     links_table,
+    settings,
+    watching,
 )
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -51,6 +56,50 @@ def test_small_commits_are_folded_without_rewriting_the_large_one(spark, tmp_pat
     assert len({name.rpartition("/")[0] for name in current.inputFiles()}) == 2
 
 
+def deliver_to_papers(spark, root, loaded):
+    store = PaperStore(spark, root)
+    store.load(loaded.selectExpr("src AS paper_id", "DATE '1992-01-01' AS pub_date"))
+    change = (1, 3, None, True, *[datetime(2003, 11, 1)] * 2)
+    return lambda: store.apply(small_table(spark, [change], SCHEMAS["paper_date_feed"]))
+
+
+def deliver_to_components(spark, root, loaded):
+    store = ComponentStore(spark, root)
+    store.load(loaded)
+    return lambda: store.add_citations(links_table(spark, [(3, 6)]))
+
+
+def deliver_to_paths(spark, root, loaded):
+    store = PathStore(spark, root)
+    store.add_links(loaded.selectExpr("1992 AS year", "*"))
+    return lambda: store.add_links(links_table(spark, [(3, 6)]).selectExpr("1993 AS year", "*"))
+
+
+@pytest.mark.parametrize("prepare", [deliver_to_papers, deliver_to_components, deliver_to_paths])
+def test_a_small_delivery_reads_a_small_part_of_the_store(spark, tmp_path, prepare):
+    loaded = spark.range(0, 9000, 3).selectExpr("id AS src", "id + 1 AS dst")
+    with settings(spark, {limits.TASK_ROWS: 200}):
+        deliver = prepare(spark, str(tmp_path), loaded)
+        stored = set(tmp_path.rglob("*.parquet"))
+        with watching(keyed.KeyedStore, "_scan") as scans:
+            deliver()
+    read = {name for scan in scans for name in scan.inputFiles()}
+    assert 0 < len(read) < len(stored) / 5 and stored < set(tmp_path.rglob("*.parquet"))
+
+
+def test_withdrawals_lengthen_and_part_pairs_once(spark, tmp_path):
+    store = DistanceStore(spark, str(tmp_path))
+    store.update(dated_graph(spark, [*chain([1, 2, 3, 4, 5, 1]), *chain([7, 8, 9]), (20, 21)]))
+    gone = small_table(spark, [(5,), (8,), (8,), (99,)], "paper_id bigint")
+    lost = [(1, 5, 1), (2, 5, 2), (3, 5, 2), (4, 5, 1), (7, 8, 1), (8, 9, 1)]
+    changes = [(1, 4, 2, 3, "longer"), (7, 9, 2, None, "disconnected")]
+    assert_rows(store.withdraw(gone), [*changes, *((*pair, None, "withdrawn") for pair in lost)])
+    left = [(a, b, b - a) for a in range(1, 5) for b in range(a + 1, 5)]
+    assert_rows(store.distances(), [*left, (20, 21, 1)])
+    applied = file_states(tmp_path)
+    assert rows_of(store.withdraw(gone)) == [] and file_states(tmp_path) == applied
+
+
 def test_reports_count_once_across_crashes_and_redeliveries(spark, awkward, tmp_path):
     feed = read_table(spark, awkward, "citation_feed")
     store = CitationStore(spark, str(tmp_path))

@@ -6,9 +6,9 @@ from chronocite.queries import streams_sql
 from chronocite.queries.inputs import early_graph, whole_graph
 from chronocite.sources import files
 from chronocite.sources.tables import SCHEMAS, read_table
-from chronocite.streaming import citations, feeds
+from chronocite.streaming import citations, deliveries, feeds
 from chronocite.streaming.deliveries import read_deliveries, read_text_deliveries
-from tests.builders import failing, links_table, write_lines
+from tests.builders import failing, links_table, settings, watching, write_lines
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -53,7 +53,7 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("committed", [True, pytest.param(False, marks=pytest.mark.exhaustive)])
+@pytest.mark.parametrize("committed", [True, False])
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
 def test_a_crash_around_a_commit(spark, awkward, tmp_path, kind, committed):
     starts_from, streamed, expected = JOBS[kind]
@@ -83,3 +83,13 @@ def test_ingest_keeps_malformed_lines_with_their_positions(spark, tmp_path):
         job.start(read_text_deliveries(spark, str(tmp_path / "inbox"))).awaitTermination()
     assert_rows(job.result(), [("a.txt", 2, 1, 2), ("b.txt", 1, 1, 2)])
     assert_rows(job.rejected(), [("a.txt", 3, " 1,2 "), ("b.txt", 2, "")])
+
+
+def test_a_large_delivery_is_read_in_splits_and_numbered_across_them(spark, tmp_path):
+    write_lines(tmp_path / "inbox" / "big.txt", (f"{number} 7" for number in range(1, 3001)))
+    job = citations.CitationIngest(spark, str(tmp_path / "job"))
+    small_splits = settings(spark, {"spark.sql.files.maxPartitionBytes": 2000})
+    with small_splits, watching(deliveries, "save") as saved:
+        job.start(read_text_deliveries(spark, str(tmp_path / "inbox"))).awaitTermination()
+    assert [table.rows for table in saved] == [3000, 10]
+    assert_rows(job.result(), [("big.txt", number, number, 7) for number in range(1, 3001)])
