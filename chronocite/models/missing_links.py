@@ -4,6 +4,9 @@ Besides how many neighbors they share, it matters when those appeared: authors o
 from the papers that they cite, so a neighbor dated between the two is strong evidence.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
@@ -18,45 +21,78 @@ _SRC_IS_OLDER = "src_day <= dst_day"
 # Where a shared neighbor lies in time, by how many of the pair's two papers precede it.
 _TIMES = ("before", "between", "after")
 # A pair's own link is taken out of its papers' counts; otherwise they would give the label away.
-_FEATURES = {
-    "shared": "ln(common)",
-    "rarity": "ln(weight_before + weight_between + weight_after)",
-    **{f"shared_{time}": f"ln(1 + common_{time})" for time in _TIMES},
-    **{f"rarity_{time}": f"weight_{time}" for time in _TIMES},
-    "any_between": "double(common_between > 0)",
-    "overlap": "common / (older.degree + newer.degree - 2 * label - common)",
-    "lower_degree": "ln(least(older.degree, newer.degree) - label)",
-    "older_degree": "ln(older.degree - label)",
-    "newer_degree": "ln(newer.degree - label)",
-    "older_backward": "ln(1 + older.backward)",
-    "older_forward": "ln(1 + older.degree - older.backward - label)",
-    "newer_backward": "ln(1 + newer.backward - label)",
-    "newer_forward": "ln(1 + newer.degree - newer.backward)",
-    "cites_nothing": "double(newer.backward = label)",
-    "days_apart": "ln(1 + newer.day - older.day)",
-    "recency": "newer.day / 365D",
-}
+_FEATURE_GROUPS = (
+    {
+        "shared": "ln(common)",
+        "rarity": "ln(weight_before + weight_between + weight_after)",
+        "overlap": "common / (older.degree + newer.degree - 2 * label - common)",
+        "lower_degree": "ln(least(older.degree, newer.degree) - label)",
+        "older_degree": "ln(older.degree - label)",
+        "newer_degree": "ln(newer.degree - label)",
+    },
+    {
+        **{f"shared_{time}": f"ln(1 + common_{time})" for time in _TIMES},
+        **{f"rarity_{time}": f"weight_{time}" for time in _TIMES},
+        "any_between": "double(common_between > 0)",
+    },
+    {
+        "older_backward": "ln(1 + older.backward)",
+        "older_forward": "ln(1 + older.degree - older.backward - label)",
+        "newer_backward": "ln(1 + newer.backward - label)",
+        "newer_forward": "ln(1 + newer.degree - newer.backward)",
+        "cites_nothing": "double(newer.backward = label)",
+    },
+    {"days_apart": "ln(1 + newer.day - older.day)", "recency": "newer.day / 365D"},
+)
+_FEATURES = {name: sql for group in _FEATURE_GROUPS for name, sql in group.items()}
+_FOR_VALIDATION = "pmod(xxhash64(src, dst), 4) = 0"
+_TOLERANCE = 1e-6
+# No fit stops here: one that has not met the tolerance by then is an error.
+_HOPELESS_ITERATIONS = 1000
 
 
 def score_pairs(links: DataFrame, dates: DataFrame, in_doubt: str) -> DataFrame:
     """``(src, dst, score)`` for the pairs that share a neighbor and meet the SQL ``in_doubt``.
 
     Links that meet the condition are disregarded. A logistic model learns from all other pairs
-    with a shared neighbor. ``dates`` holds one ``(paper_id, pub_date)`` for each linked paper.
+    with a shared neighbor, and its features are chosen on a split of those same pairs. ``dates``
+    holds one ``(paper_id, pub_date)`` for each linked paper.
     """
     pairs = save(
         _describe_pairs(links.where(f"NOT ({in_doubt})"), dates),
         linked_share=f"avg(if({in_doubt}, NULL, label))",
+        training_share=f"avg(if(({in_doubt}) OR {_FOR_VALIDATION}, NULL, label))",
     )
-    linked_share = pairs.metrics["linked_share"] or 0.0
-    score = f"{linked_share}D"
-    if 0 < linked_share < 1:
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=6)
-        model = logistic.fit(as_examples(pairs.table.where(f"NOT ({in_doubt})"), _FEATURES))
-        score = f"round(1 / (1 + exp(-({linear_term(model, _FEATURES)}))), 6)"
+    known = pairs.table.where(f"NOT ({in_doubt})")
+    score = f"{pairs.metrics['linked_share'] or 0.0}D"
+    if 0 < (pairs.metrics["training_share"] or 0) < 1:
+        score = f"round(1 / (1 + exp(-({_fit(known, _choose_features(known))}))), 6)"
     return pairs.table.where(in_doubt).selectExpr("src", "dst", f"{score} AS score")
 
 
+def _choose_features(known: DataFrame) -> list[str]:
+    """Add each group of features if it lowers the loss on pairs that the fit has not seen."""
+    training, validation = known.where(f"NOT {_FOR_VALIDATION}"), known.where(_FOR_VALIDATION)
+    chosen, least = [], math.inf
+    for group in _FEATURE_GROUPS:
+        margin = f"(2 * label - 1) * ({_fit(training, [*chosen, *group])})"
+        loss = validation.selectExpr(f"avg(log1p(exp(least(-{margin}, 700))))").first()[0] or 0.0
+        if loss < least:
+            chosen, least = [*chosen, *group], loss
+    return chosen
+
+
+def _fit(pairs: DataFrame, features: Sequence[str]) -> str:
+    """SQL for the log odds of a link."""
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-3, tol=_TOLERANCE, maxIter=_HOPELESS_ITERATIONS
+    )
+    model = logistic.fit(as_examples(pairs, features))
+    if model.summary.numIterations >= _HOPELESS_ITERATIONS:
+        raise ArithmeticError("the link model does not converge")
+    return linear_term(model, features)
+
+
 def _describe_pairs(links: DataFrame, dates: DataFrame) -> DataFrame:
     days = save(dates.selectExpr("paper_id", "unix_date(pub_date) AS day"))
     later_end = f"if({_SRC_IS_OLDER}, dst, src) AS later"

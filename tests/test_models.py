@@ -11,6 +11,7 @@ from chronocite.queries import backtests
 from chronocite.queries.catalog import queries_of
 from chronocite.queries.neighbors_sql import WEDGES
 from chronocite.queries.shared_sql import snapshots, statement
+from tests.builders import LOW_LIMITS, settings
 from tests.compare import rows_of, run_sql
 
 
@@ -86,3 +87,12 @@ def test_awkward_and_empty_tables(spark, awkward, empty, name):
     answers = [row[-1] for row in rows_of(query(spark, awkward))]
     assert answers and all(math.isfinite(answer) and answer >= 0 for answer in answers)
     assert rows_of(query(spark, empty)) == []
+
+
+@pytest.mark.parametrize("name", queries_of("backtests"))
+def test_answers_do_not_depend_on_the_size_limits(spark, awkward, name):
+    query = queries_of("backtests")[name]
+    usual = [row[-1] for row in rows_of(query(spark, awkward))]
+    with settings(spark, LOW_LIMITS):
+        strained = [row[-1] for row in rows_of(query(spark, awkward))]
+    assert strained == pytest.approx(usual, abs=1e-4)
