@@ -2,8 +2,11 @@
 
 A paper's bound starts at its degree and falls to the greatest *h* such that *h* of its neighbors
 have bounds of at least *h*; the fixed point is the core number (Montresor, De Pellegrini and
-Miorandi 2013). One fall sets off others mainly among papers with the same bound. Those are
-therefore sent to the same task, which follows the cascade to its end without a shuffle per step.
+Miorandi 2013). A bound can fall only after a neighbor's has fallen past it, so a pass sends just
+the links of the papers that were *shaken* in that way.
+
+One fall sets off others mainly among papers with the same bound. Those are therefore sent to the
+same task, which follows the cascade to its end without a shuffle per step.
 """
 
 from functools import partial
@@ -11,51 +14,74 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chronocite.kernels.cores import settle_cells
-from chronocite.operators.edges import degrees
+from chronocite.operators.edges import to_arcs
 from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans import limits
-from chronocite.plans.joins import lookup, lookup_ends, summarize
-from chronocite.plans.lineage import Saved, save
+from chronocite.plans.adjacency import Adjacency
+from chronocite.plans.joins import lookup, summarize
+from chronocite.plans.lineage import Saved, save, save_outcome
 from chronocite.plans.rows import aggregate
 
 
 def core_numbers(graph: DatedGraph) -> DataFrame:
     """``(paper_id, degree, core_number)`` in the last snapshot, unlinked papers too."""
-    links = save(graph.links())
-    bounds = save(degrees(links.table).selectExpr("*", "degree AS bound"), fell="count(1)")
-    while bounds.metrics["fell"]:
-        spent, bounds = bounds, save(_lower(bounds, links), fell="count_if(bound < before)")
-        spent.discard()
+    spark = graph.citations.sparkSession
+    with Adjacency(to_arcs(graph.links())) as adjacency:
+        degrees = aggregate(adjacency.arcs, ["paper_id"], degree="count(1)")
+        start = degrees.selectExpr("*", "degree AS bound", "true AS shaken")
+        bounds = save(start, shaken="count(1)")
+        while bounds.metrics["shaken"]:
+            lower = partial(_lower, bounds, adjacency)
+            spent, bounds = bounds, save_outcome(spark, lower, shaken="count_if(shaken)")
+            spent.discard()
     return graph.papers.table.join(bounds.table, "paper_id", "left").selectExpr(
         "paper_id", "coalesce(degree, 0) AS degree", "int(coalesce(bound, 0)) AS core_number"
     )
 
 
-def _lower(bounds: Saved, links: Saved) -> DataFrame:
-    """One pass. Papers with one bound form as many cells as it takes for each to fit a task."""
-    spark = links.table.sparkSession
-    cells = f"int(ceil(sum(degree) / {limits.task_rows(spark)}))"
-    sizes = summarize(bounds, ["bound"], cells=cells)
-    ends = lookup_ends(links.table, bounds.select("paper_id", "bound"))
-    arcs = ends.selectExpr(
-        "stack(2, src, src_bound, dst, dst_bound, dst, dst_bound, src, src_bound)"
-        " AS (paper_id, bound, neighbor, offer)"
+def _lower(bounds: Saved, adjacency: Adjacency) -> DataFrame:
+    """One pass: settle the shaken papers, and shake the neighbors that their bounds fell past."""
+    fallen = save(_settle(_place(bounds), adjacency).where("bound < before")).table
+    tremors = adjacency.send(fallen).selectExpr(
+        "neighbor AS paper_id", "bound AS down_to", "before AS down_from"
+    )
+    lowered = bounds.table.unionByName(fallen.drop("before"), allowMissingColumns=True)
+    return aggregate(
+        lowered.unionByName(tremors, allowMissingColumns=True),
+        ["paper_id"],
+        degree="max(degree)",
+        shaken="coalesce(min(down_to) < min(bound) AND min(bound) <= max(down_from), false)",
+        bound="min(bound)",
     )
-    cell = "pmod(hash(paper_id), cells)"
-    is_peer = f"offer = bound AND pmod(hash(neighbor), cells) = {cell}"
+
+
+def _place(bounds: Saved) -> Saved:
+    """Give a ``cell`` to each paper that takes part in the pass, and count their ``arcs``.
+
+    The shaken papers of one bound form as many cells as it takes for each to fit a task. If all
+    papers of that bound fit one, the others come along, since the cascade may reach them.
+    """
+    rows = limits.task_rows(bounds.table.sparkSession)
+    cells = f"int(ceil(sum(if(shaken, degree, 0)) / {rows}))"
+    sizes = summarize(bounds, ["bound"], cells=cells, all_arcs="sum(degree)")
+    takes_part = f"shaken OR cells = 1 AND all_arcs <= {rows}"
+    cell = f"if({takes_part}, pmod(hash(paper_id), cells), NULL) AS cell"
+    placed = lookup(bounds.table, sizes, ["bound"]).selectExpr("paper_id", "degree", "bound", cell)
+    return save(placed, arcs="sum(if(cell IS NULL, 0, degree))")
+
+
+def _settle(placed: Saved, adjacency: Adjacency) -> DataFrame:
+    spark = placed.table.sparkSession
+    arcs = adjacency.send(placed.table.where("cell IS NOT NULL"))
+    others = placed.select("paper_id AS neighbor", "bound AS offer", "cell AS other_cell")
+    peer = "if(offer = bound AND other_cell = cell, neighbor, paper_id) AS peer"
     # Other neighbors count only by their bound, so a hub's are reduced before the shuffle.
     offers = aggregate(
-        lookup(arcs, sizes, ["bound"]),
-        [
-            "bound",
-            f"{cell} AS cell",
-            "paper_id",
-            f"if({is_peer}, neighbor, paper_id) AS peer",
-            "least(offer, bound) AS offer",
-        ],
+        lookup(arcs, others, ["neighbor"]),
+        ["bound", "cell", "paper_id", peer, "least(offer, bound) AS offer"],
         weight="count(1)",
     )
-    placed = offers.repartition(limits.task_count(spark, 2 * links.rows), "bound", "cell")
+    dealt = offers.repartition(limits.task_count(spark, placed.metrics["arcs"]), "bound", "cell")
     schema = "paper_id bigint, degree bigint, bound bigint, before bigint"
     settle = partial(settle_cells, rows=limits.task_rows(spark))
-    return placed.sortWithinPartitions("bound", "cell").mapInArrow(settle, schema)
+    return dealt.sortWithinPartitions("bound", "cell").mapInArrow(settle, schema)

@@ -18,7 +18,7 @@ def fit_lines(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         points,
         by,
         points="regr_count(y, x)",
-        slope=f"if({x_varies}, regr_slope(y, x), NULL)",
+        slope=f"if({x_varies}, if(min(y) < max(y), regr_slope(y, x), 0), NULL)",
         intercept=f"if({x_varies}, regr_intercept(y, x), NULL)",
         r_squared=f"if({x_varies} AND min(y) < max(y), regr_r2(y, x), NULL)",
     )

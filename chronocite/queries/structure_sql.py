@@ -70,3 +70,60 @@ CITATION_INFLUENCE = statement(
         WHERE step < 20)""",
     "SELECT id AS paper_id, score FROM scores WHERE step = 20",
 )
+
+COMMUNITY_GROWTH = statement(
+    snapshots(1992, 2003),
+    """
+    listed AS (
+        SELECT DISTINCT subject_id, id, t
+        FROM paper_subjects JOIN papers ON id = paper_id JOIN years ON y <= t
+        WHERE subject_id IS NOT NULL),
+    inside AS (
+        SELECT p.subject_id, p.t, count(*) AS n FROM links
+        JOIN listed p ON p.id = a
+        JOIN listed q ON q.id = b AND q.subject_id = p.subject_id AND q.t = p.t GROUP BY ALL),
+    series AS (
+        SELECT subject_id, t AS snapshot_year, count(*) AS papers,
+               coalesce(max(n), 0) AS internal_links
+        FROM listed LEFT JOIN inside USING (subject_id, t) GROUP BY subject_id, t),
+    fits AS (
+        SELECT subject_id, regr_slope(ln(internal_links), ln(papers)) AS exponent
+        FROM series WHERE internal_links > 0 GROUP BY 1 HAVING min(papers) < max(papers))""",
+    "SELECT * FROM series LEFT JOIN fits USING (subject_id)",
+)
+
+CITATION_CYCLES = statement(
+    snapshots(2003, 2003),
+    """
+    reaches(src, dst) AS (
+        SELECT src, dst FROM refs
+        UNION SELECT r.src, refs.dst FROM reaches r JOIN refs ON refs.src = r.dst)""",
+    """
+    SELECT there.src AS paper_id, min(there.dst) AS group_id, count(*) AS group_size
+    FROM reaches there JOIN reaches back ON back.src = there.dst AND back.dst = there.src
+    GROUP BY 1""",
+)
+
+CITATION_MAIN_PATHS = statement(
+    """
+    days AS (
+        SELECT paper_id AS id, min(pub_date) AS day FROM paper_dates
+        WHERE year(pub_date) BETWEEN 1992 AND 2003 GROUP BY 1),
+    steps AS (
+        SELECT DISTINCT src, dst FROM citations JOIN days p ON p.id = src JOIN days q ON q.id = dst
+        WHERE q.day < p.day),
+    arcs AS (
+        SELECT true AS down, src AS a, dst AS b FROM steps
+        UNION ALL SELECT false, dst, src FROM steps),
+    walks(down, id, length, n) AS (
+        SELECT down, id, 0, 1::DOUBLE
+        FROM (SELECT down, a AS id FROM arcs EXCEPT SELECT down, b FROM arcs)
+        UNION ALL
+        SELECT w.down, b, length + 1, sum(n)
+        FROM walks w JOIN arcs ON arcs.down = w.down AND a = id GROUP BY ALL),
+    chains AS (SELECT down, id, max(length) AS longest, sum(n) AS n FROM walks GROUP BY ALL)""",
+    """
+    SELECT src, dst, p.longest + 1 + q.longest AS longest_chain,
+           p.n * q.n / sum(if(p.longest = 0, q.n, 0)) OVER () AS chain_share
+    FROM steps JOIN chains p ON p.down AND p.id = src JOIN chains q ON NOT q.down AND q.id = dst""",
+)

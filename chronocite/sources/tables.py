@@ -13,6 +13,7 @@ SCHEMAS = {
         "change_id bigint, paper_id bigint, pub_date date, withdrawn boolean, "
         "changed_at timestamp_ntz, received_at timestamp_ntz"
     ),
+    "paper_subjects": "paper_id bigint, subject_id bigint",
     "citation_lines": "file_name string, line_no bigint, line string",
     "paper_date_lines": "file_name string, line_no bigint, line string",
     "staged_neighbor_lines": "file_name string, line_no bigint, snapshot_year int, line string",

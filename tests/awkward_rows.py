@@ -80,6 +80,11 @@ _PAPER_DATE_FEED = [
     ),
 ]
 
+_PAPER_SUBJECTS = [
+    *((paper, paper % 3) for paper in _YEARS),
+    *[(HUB, 0), (HUB, 0), (HUB, 1), (6, None), (901, 7), (900, 8), (112, HUGE), (1122, HUGE)],
+]
+
 _CITATION_LINES = [
     "# citing cited",
     *(f"{src}\t{dst}" for src, dst in _CITATIONS),
@@ -138,6 +143,7 @@ TABLES = {
     "paper_dates": _PAPER_DATES,
     "citation_feed": _CITATION_FEED,
     "paper_date_feed": _PAPER_DATE_FEED,
+    "paper_subjects": _PAPER_SUBJECTS,
     "citation_lines": [*_numbered("cites", _CITATION_LINES), ("notes.txt", 1, "# nothing else")],
     "paper_date_lines": _numbered("dates", _DATE_LINES),
     "staged_neighbor_lines": _by_year("neighbors", _NEIGHBOR_LINES),

@@ -86,3 +86,9 @@ def modularity(links: list[tuple[int, int]], community: Mapping[int, int]) -> fl
     volumes = Counter(community[paper] for link in links for paper in link)
     inside = sum(community[src] == community[dst] for src, dst in links)
     return inside / len(links) - sum((v / (2 * len(links))) ** 2 for v in volumes.values())
+
+
+def strong_components(steps: Iterable[tuple[int, int]]) -> dict[int, frozenset[int]]:
+    around = neighbors(steps, directed=True)
+    reach = {paper: {paper, *distances_from(around, paper)} for paper in around}
+    return {a: frozenset(b for b in reach[a] if a in reach[b]) for a in around}

@@ -14,9 +14,10 @@ from pyspark import cloudpickle
 from chronocite.kernels import search
 from chronocite.kernels.components import nominate_leaders
 from chronocite.kernels.cores import settle_bounds
+from chronocite.kernels.cycles import label_strong_components
 from chronocite.kernels.numbering import whole_groups
 from tests import brute_force
-from tests.builders import random_links
+from tests.builders import chain, random_links, watching
 
 papers = st.sampled_from([-(2**63), -1, *range(10), 2**63 - 1])
 links = st.sets(papers, min_size=2, max_size=2).map(sorted).map(tuple)
@@ -51,6 +52,21 @@ def test_pairs_are_counted_per_paper(graph, directed):
     assert counted == Counter((src, hops) for (src, _), hops in apart.items())
 
 
+def test_a_long_chain_is_not_searched_past_the_hop_limit():
+    limited = partial(search.count_pairs, per_paper=False, max_hops=3)
+    with watching(search.Tiles, "spread") as steps:
+        assert search_tiles(chain(range(50)), limited, load=999) == [(1, 98), (2, 96), (3, 94)]
+    assert len(steps) == 3
+
+
+@repeatable
+@given(st.lists(st.lists(papers, min_size=2, max_size=2, unique=True), min_size=1, max_size=25))
+def test_papers_share_a_label_if_they_reach_each_other(steps):
+    labels = dict(tuples([label_strong_components(batch(steps, "src", "dst"))]))
+    groups = {a: {b for b in labels if labels[b] == labels[a]} for a in labels}
+    assert groups == brute_force.strong_components(steps)
+
+
 def test_tiles_with_more_sources_than_a_word_has_bits():
     graph = random_links(range(20), 25) + random_links(range(100, 300), 400) + [(500, 501)]
     counted = Counter()

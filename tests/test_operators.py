@@ -1,7 +1,11 @@
 """Snapshots, paths, cores and communities on graphs whose answers are known."""
 
+import math
+
+from pyspark.sql import functions as F
+
 from chronocite import DatedGraph, Years
-from chronocite.operators import communities, cores, edges, growth, neighbors, paths
+from chronocite.operators import communities, cores, descent, edges, growth, neighbors, paths
 from chronocite.plans import limits
 from chronocite.plans.lineage import save
 from chronocite.plans.rows import small_table
@@ -15,6 +19,7 @@ from tests.builders import (
     random_links,
     settings,
     star,
+    watching,
 )
 from tests.compare import assert_rows, rows_of
 
@@ -70,14 +75,35 @@ def test_a_hubs_list_is_cut_into_sorted_blocks(spark):
 
 def test_core_numbers_when_equal_bounds_span_several_tasks(spark):
     links = sorted({*random_links(range(40), 80), *clique(range(6)), *star(99, range(0, 40, 2))})
+    links += clique(range(200, 220))
     around = brute_force.neighbors(links)
-    with settings(spark, {limits.TASK_ROWS: 60}):
+    with settings(spark, {limits.TASK_ROWS: 60}), watching(cores, "_place") as passes:
         found = cores.core_numbers(dated_graph(spark, [*links, (500, 500)]))
     expected = [(p, len(around[p]), core) for p, core in brute_force.core_numbers(around).items()]
     assert_rows(found, [*expected, (500, 0, 0)])
+    arcs = [each.metrics["arcs"] for each in passes]
+    assert arcs[0] == 2 * len(links) and arcs[-1] < arcs[0] / 3
+
+
+def test_circles_are_found_in_classes_of_any_size(spark):
+    rings = [(first + n, first + (n + 1) % 4) for first in range(0, 24, 4) for n in range(4)]
+    steps = [*rings, *((first, first + 4) for first in (0, 4, 12)), (30, 31), (31, 30), (40, 41)]
+    groups = brute_force.strong_components(steps)
+    expected = [(paper, min(group), len(group)) for paper, group in groups.items()]
+    with settings(spark, {limits.TASK_ROWS: 3}), watching(descent, "_lowest_draws") as rounds:
+        found = descent.find_cycles(links_table(spark, steps))
+    assert_rows(found, [row for row in expected if row[2] > 1])
+    assert len(rounds) > 1
+
+
+def test_counts_of_chains_add_up_beyond_the_range_of_a_double(spark):
+    rows = [(0, 0.0), (0, 0.0), (1, 2000.0), (1, 2000.0), (1, 5.0)]
+    logs = small_table(spark, rows, "k int, x double")
+    sums = logs.groupBy("k").agg(F.expr(descent.log_sum("x", most=2000)))
+    assert_rows(sums, [(0, math.log(2)), (1, 2000 + math.log(2))])
 
 
-def test_communities_recover_planted_fields_despite_a_hub(spark):
+def test_communities_recover_planted_fields_despite_a_hub(spark, either_size):
     fields = [range(start, start + 25) for start in range(0, 150, 25)]
     links = [link for field in fields for link in random_links(field, 140, seed=field.start)]
     links = sorted({*links, *random_links(range(150), 25), *star(999, range(0, 150, 3))})
