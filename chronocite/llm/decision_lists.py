@@ -1,8 +1,9 @@
 """Learn an ordered list of threshold rules by sequential covering (after Cohen's RIPPER, 1995).
 
-A rule for the rarer label is grown on two thirds of the rows until it is pure, and pruned on the
-other third. It is kept if it saves more bits in describing the labels than it takes to state. The
-rows that it covers are then set aside, and the next rule is learned on the rest.
+Rules for the rarer label are grown on two thirds of the rows until they are pure, one starting from
+each signal, and pruned on the other third. The one is kept that saves the most bits in describing
+the labels for each bit that it takes to state. The rows that it covers are then set aside, and the
+next rule is learned on the rest, until none pays for itself.
 """
 
 import math
@@ -38,6 +39,10 @@ class Rule:
     conditions: tuple[Condition, ...]
     verdict: bool
 
+    def holds(self, signals: Signals) -> np.ndarray:
+        """For each row, whether it meets all conditions."""
+        return np.all([condition.holds(signals) for condition in self.conditions], axis=0)
+
     def sql(self, signal_sql: Callable[[str], str] = str) -> str:
         """The conjunction as SQL."""
         return " AND ".join(condition.sql(signal_sql) for condition in self.conditions)
@@ -70,24 +75,39 @@ def learn_decision_list(signals: Signals, labels: np.ndarray) -> DecisionList:
     rules = []
     while True:
         usual = bool(2 * labels.sum() >= len(labels))
-        wanted = labels != usual
-        for_pruning = np.zeros(len(labels), bool)
-        for_pruning[np.argsort(wanted, kind="stable")[2::3]] = True
-        grown = _grow(_some(signals, ~for_pruning), wanted[~for_pruning])
-        conditions = _prune(grown, _some(signals, for_pruning), wanted[for_pruning])
-        covered = _meet(conditions, signals, len(labels))
-        if not (conditions and _pays_off(wanted, covered, len(conditions), len(signals))):
+        if not (rule := _learn_rule(signals, labels, not usual)):
             return DecisionList(tuple(rules), usual)
-        rules.append(Rule(conditions, not usual))
-        signals, labels = _some(signals, ~covered), labels[~covered]
+        rules.append(rule)
+        left = ~rule.holds(signals)
+        signals, labels = _some(signals, left), labels[left]
+
+
+def _learn_rule(signals: Signals, labels: np.ndarray, verdict: bool) -> Rule | None:
+    wanted = labels == verdict
+    unseen = np.zeros(len(labels), bool)
+    unseen[np.argsort(wanted, kind="stable")[2::3]] = True
+
+    def worth(rule: Rule) -> int:
+        covered = wanted[unseen & rule.holds(signals)]
+        return 2 * covered.sum() - len(covered)
+
+    returns = {}
+    for first in signals:
+        grown = _grow(_some(signals, ~unseen), wanted[~unseen], first)
+        # Pruning keeps the shortest beginning that gets the most unseen rows right.
+        beginnings = (Rule(grown[: end + 1], verdict) for end in range(len(grown)))
+        if (pruned := max(beginnings, key=worth, default=None)) and worth(pruned) >= 0:
+            returns[pruned] = _bits_saved_per_bit(pruned, signals, wanted)
+    return max((rule for rule in returns if returns[rule] > 1), key=returns.get, default=None)
 
 
-def _grow(signals: Signals, wanted: np.ndarray) -> tuple[Condition, ...]:
-    conditions = []
-    while wanted.any() and (best := _best_condition(signals, wanted)):
+def _grow(signals: Signals, wanted: np.ndarray, first: str) -> tuple[Condition, ...]:
+    conditions, choices = [], {first: signals[first]}
+    while wanted.any() and (best := _best_condition(choices, wanted)):
         conditions.append(best)
         covered = best.holds(signals)
-        signals, wanted = _some(signals, covered), wanted[covered]
+        choices = signals = _some(signals, covered)
+        wanted = wanted[covered]
     return tuple(conditions)
 
 
@@ -109,24 +129,11 @@ def _best_condition(signals: Signals, wanted: np.ndarray) -> Condition | None:
     return best
 
 
-def _prune(
-    conditions: tuple[Condition, ...], signals: Signals, wanted: np.ndarray
-) -> tuple[Condition, ...]:
-    """The shortest beginning of a rule that gets the most unseen rows right."""
-
-    def worth(beginning: tuple[Condition, ...]) -> int:
-        covered = wanted[_meet(beginning, signals, len(wanted))]
-        return 2 * covered.sum() - len(covered)
-
-    beginnings = (conditions[: end + 1] for end in range(len(conditions)))
-    best = max(beginnings, key=worth, default=())
-    return best if worth(best) >= 0 else ()
-
-
-def _pays_off(wanted: np.ndarray, covered: np.ndarray, conditions: int, signals: int) -> bool:
+def _bits_saved_per_bit(rule: Rule, signals: Signals, wanted: np.ndarray) -> float:
+    covered = rule.holds(signals)
     saved = _bits(wanted) - _bits(wanted[covered]) - _bits(wanted[~covered])
-    cost = conditions * math.log2(2 * signals * len(wanted))
-    return saved > cost and wanted[covered].mean() > 0.5
+    cost = len(rule.conditions) * math.log2(2 * len(signals) * len(wanted))
+    return saved / cost if wanted[covered].mean() > 0.5 else 0
 
 
 def _bits(labels: np.ndarray) -> float:
@@ -141,9 +148,5 @@ def _plain_number_between(low: float, high: float) -> float:
     return next((number for number in rounded if abs(number - middle) < (high - low) / 4), low)
 
 
-def _meet(conditions: Sequence[Condition], signals: Signals, rows: int) -> np.ndarray:
-    return np.all([np.ones(rows, bool), *(each.holds(signals) for each in conditions)], axis=0)
-
-
 def _some(signals: Signals, rows: np.ndarray) -> Signals:
     return {name: values[rows] for name, values in signals.items()}
