@@ -6,6 +6,7 @@ neighbors in the input do not become neighbors in a sequence.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,7 @@ def cut_documents(
     unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is cut, whether
     its id is null or repeated, and other columns are ignored.
     """
-    encoder = Encoder(tokenizer_path)
-    # A broadcast value stays with its worker, so the encoder's words serve later tasks too.
-    per_worker = docs.sparkSession.sparkContext.broadcast({})
-
-    def cut(texts: list[bytes]) -> tuple[np.ndarray, dict]:
-        return _cut(texts, per_worker.value.setdefault("encoder", encoder), capacity, end_id)
-
+    cut = partial(_cut, encoder=Encoder(tokenizer_path), capacity=capacity, end_id=end_id)
     returns = "start bigint, length bigint, doc_tokens bigint, ids binary"
     return rows_per_text(docs, cut, returns, ["doc_id"], slice_bytes=_SLICE_BYTES)
 
@@ -110,8 +105,9 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
 def _cut(
     texts: list[bytes], encoder: Encoder, capacity: int, end_id: int
 ) -> tuple[np.ndarray, dict]:
-    ids, bounds = encoder.encode(texts)
-    ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds).astype(np.int64) + 1
+    encoded = encoder.encode(texts)
+    ids = np.concatenate([part for own in encoded for part in (own, np.uint32([end_id]))])
+    doc_tokens = np.array([len(own) + 1 for own in encoded])
     counts = (doc_tokens + capacity - 1) // capacity
     owners = np.repeat(np.arange(len(texts)), counts)
     starts = ranges(np.zeros_like(counts), counts, step=capacity)

@@ -1,23 +1,27 @@
-"""Token ids from a byte-level BPE tokenizer, computed once for each distinct word.
+"""Token ids from a ``tokenizers`` file, computed once for each distinct word of a batch.
 
-Such a tokenizer first splits text by a fixed pattern and never merges across the splits. Texts are
-cut here at places where that pattern is certain to split, so the ids of the words laid end to end
-are exactly the ids of the text, and a word that was met before costs one lookup.
+A byte-level BPE tokenizer first splits text by a fixed pattern and never merges across the splits.
+Texts are cut here at places where that pattern is certain to split, so the ids of the words laid
+end to end are exactly the ids of the text. The words are merged by ``tiktoken`` with the file's own
+vocabulary, which gives the same ids in a fraction of the time.
 """
 
 import json
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from chronocite.llm.arrays import binary_array, bounds_of
+from chronocite.llm.arrays import binary_array, bounds_of, list_array, ranges
 
-REMEMBERED_WORDS = 2**20
-_REMEMBERED_BYTES = 2**24
-_WORDS_PER_CALL = 2**12
+# The pattern by which byte-level tokenizers split, and the bytes that they spell as themselves.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# A noncharacter keeps the words apart while they are encoded in one call.
+_SEPARATOR, _SEPARATOR_ID = "\uffff", 2**31
 
 _LETTER, _SPACE, _SIGN, _CONTROL, _OTHER, _MAYBE_SPACE = range(6)
 # The first bytes of all white space beyond ASCII in UTF-8.
@@ -40,58 +44,86 @@ class Encoder:
 
     The ids are those of ``encode(text, add_special_tokens=False)`` without truncation or padding.
     With any other kind of tokenizer, and for a text that spells an added token, the whole text is
-    handed to the library. Bytes that are not UTF-8 are read as U+FFFD.
+    handed to that call. Bytes that are not UTF-8 are read as U+FFFD.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self._definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self._by_word = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-        )
-        self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._tokenizer = None
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts as one array, and the bounds of each text in it."""
-        joined, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+        added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
+        self._reserved = [token.encode() for token in (*added, _SEPARATOR)]
+        self.ranks = _merge_ranks(self._definition)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if self.ranks is None:
+            return list(map(self._encode_whole, texts))
+        return [
+            self._encode_whole(text) if any(token in text for token in self._reserved) else ids
+            for text, ids in zip(texts, self._encode_by_word(texts), strict=True)
+        ]
+
+    def _encode_whole(self, text: bytes) -> np.ndarray:
+        encoded = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        separator = _SEPARATOR.encode()
+        joined = b"".join(texts).replace(separator, b"?" * len(separator))
+        text_bounds = bounds_of([len(text) for text in texts])
         is_cut = _certain_splits(joined)
-        for number, text in enumerate(texts):
-            if not self._by_word or any(token in text for token in self._added):
-                is_cut[text_bounds[number] : text_bounds[number + 1]] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(joined, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-
-    def _ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
-        # Looking the remembered words up among the present ones needs the smaller hash table.
-        met = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
-        if len(ids) <= REMEMBERED_WORDS and self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
-
-    def _tokenize(self, words: pa.BinaryArray) -> pa.ListArray:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encoded], self._ids.type)
+        distinct = pc.binary_join(list_array(words.dictionary, [len(words.dictionary)]), separator)
+        listing = distinct[0].as_py().decode(errors="replace") + _SEPARATOR
+        listed = self._merger.encode_to_numpy(listing, allowed_special="all")
+        ends = np.flatnonzero(listed == _SEPARATOR_ID)
+        uses = words.indices.to_numpy()
+        counts = (np.diff(ends, prepend=-1) - 1)[uses]
+        ids = listed[ranges(ends[uses] - counts, counts)]
+        return np.split(ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds[1:-1])])
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        special = {_SEPARATOR: _SEPARATOR_ID}
+        return tiktoken.Encoding(
+            "words", pat_str=_PATTERN, mergeable_ranks=self.ranks, special_tokens=special
+        )
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if all that the file does is to merge to the lowest id."""
+    settings = json.loads(definition)
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    is_plain = (
+        settings["normalizer"] is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, options))
+    )
+    hidden = (value for value in range(256) if value not in _VISIBLE_BYTES)
+    to_latin_1 = dict(enumerate(hidden, start=256))
+    alphabet = list(map(chr, [*_VISIBLE_BYTES, *to_latin_1]))
+    if not is_plain or not all(symbol in model["vocab"] for symbol in alphabet):
+        return None
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    tokenize = Tokenizer.from_str(definition).model.tokenize
+    if ids != sorted(set(ids)) or any(len(tokenize(token)) > 1 for token in merged):
+        return None
+    return {
+        token.translate(to_latin_1).encode("latin-1"): model["vocab"][token]
+        for token in (*alphabet, *merged)
+    }
 
 
 def _certain_splits(text: bytes) -> np.ndarray:

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chronocite.llm import tokenizing
 from chronocite.llm.packing import assemble_sequences, cut_documents, first_fit, pack_pieces
 from chronocite.llm.queries import TOKENIZER_FILE
+from chronocite.llm.tokenizing import Encoder
 from chronocite.plans.rows import small_table
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 PIECES = "doc_id bigint, start bigint, length bigint"
 FRAGMENTS = [
     *"aZé日7٣.,'-_ \t\n\r\x0b\x1c\x00\x7f\x85\u00a0\u1680\u2003\u2028\u3000\u0301\U0001f600",
-    *(" ", "  ", "'s", "'re", "'ll", "the", "<|endoftext|>", "<|"),
+    *(" ", "  ", "'s", "'re", "'ll", "the", "<|endoftext|>", "<|", "\uffff"),
 ]
 
 
@@ -31,21 +31,18 @@ def numbers(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
 
-@pytest.mark.parametrize(
-    ("name", "remembered"),
-    [(TOKENIZER_FILE, 2**20), (TOKENIZER_FILE, 50), ("word_bpe_49k.json", 50)],
-)
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch, name, remembered):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", remembered)
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     whole = Tokenizer.from_file(tokenizer_path(name))
-    by_word = tokenizing.Encoder(tokenizer_path(name))
+    by_word = Encoder(tokenizer_path(name))
+    assert (by_word.ranks is not None) == (name == TOKENIZER_FILE)
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
     def check(texts):
-        ids, bounds = by_word.encode([text.encode() for text in texts])
+        encoded = by_word.encode([text.encode() for text in texts])
         expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+        assert [ids.tolist() for ids in encoded] == expected
 
     check()
 
