@@ -66,10 +66,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
-    single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
-    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
-    )
+    cut = remove_repeats(read_table(spark, sf_dir, "documents"), single_spaced=True)
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

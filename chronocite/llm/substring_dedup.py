@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chronocite.llm.arrays import list_array, ranges, struct_array
+from chronocite.llm.arrays import binary_array, bounds_of, ranges, struct_array
 from chronocite.llm.documents import DOC_KEY, attach, per_text, rows_per_text, with_key
 from chronocite.llm.words import Words, word_extents
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, prompt_shuffle_cleanup, save, save_outcome
 from chronocite.plans.rows import aggregate, over
 
+_HASH_BYTES = 8
+
 
 def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``(doc_id, text_hash, start, end, source_doc_id, source_start)`` of each maximal repeat.
@@ -38,16 +40,18 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return save_outcome(spark, lambda: _chain(_matches(texts, min_words))).table
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 50, single_spaced: bool = False) -> DataFrame:
     """``docs`` without the words that :func:`find_repeats` covers, so the first copy stays.
 
     Every row is returned, with ``n_words`` before the cut and ``n_removed``. A removed word takes
-    the white space after it along, and the rest of the text is unchanged; null becomes empty.
-    ``repeats`` lists the ``(start, end)`` of the cuts in words, and is null if there are none.
+    the white space after it along. The rest of the text is unchanged, unless its words are wanted
+    ``single_spaced``; null becomes empty. ``repeats`` lists the ``(start, end)`` of the cuts in
+    words, and is null if there are none.
     """
     spans = "array_sort(collect_set(struct(start, end)))"
     repeats = aggregate(find_repeats(docs, min_words), DOC_KEY, repeats=spans)
-    cut = per_text(_cut_out, "text binary, n_words bigint, n_removed bigint", "repeats")
+    returns = "text binary, n_words bigint, n_removed bigint"
+    cut = per_text(partial(_cut_out, single_spaced=single_spaced), returns, "repeats")
     counts = {name: cut[name] for name in ("n_words", "n_removed")}
     return attach(docs, save(repeats)).withColumns({"text": cut["text"].cast("string"), **counts})
 
@@ -65,7 +69,7 @@ def _shared_sites(texts: DataFrame, min_words: int) -> Saved:
     seeded = lookup(anchors.table, shared, ["anchor"], "semi")
     wanted = save(aggregate(seeded, ["doc_id"], anchors="collect_set(anchor)"))
     anchors.discard()
-    returns = "anchor long, position long, before array<long>, after array<long>"
+    returns = "anchor long, position long, before binary, after binary"
     describe = partial(_sites, min_words=min_words)
     affected = texts.join(wanted.table, "doc_id")
     return save(rows_per_text(affected, describe, returns, DOC_KEY, ["anchors"]))
@@ -84,17 +88,18 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
         f"{_agreeing('after', 'source.after')} AS forward",
     )
     # A window of a site is told by how many of its words lie before the anchor.
-    windows = f"sequence({flank} - size(after), size(before))"
+    windows = f"sequence({flank} - {_count('after')}, {_count('before')})"
     unmatched = f"filter({windows}, lead -> lead > backward OR {flank} - lead > forward)"
-    whole = f"xxhash64(anchor, lead, slice(before, 1, lead), slice(after, 1, {flank} - lead))"
-    window = f"struct(position - lead AS start, {whole} AS hash)"
+    sides = _nearest("before", "lead"), _nearest("after", f"{flank} - lead")
+    whole = f"xxhash64(anchor, lead, {', '.join(sides)})"
+    listed = f"transform({unmatched}, lead -> struct(position - lead AS start, {whole} AS hash))"
     extended = compared.selectExpr(
         *DOC_KEY,
         "position - backward AS start",
         f"position + {seed} + forward AS end",
         "source.doc_id AS source_doc_id",
         "source.position - backward AS source_start",
-        f"transform({unmatched}, lead -> {window}) AS rest",
+        f"if(before = source.before AND after = source.after, NULL, {listed}) AS rest",
     )
     extended = save(extended).table
     sites.discard()
@@ -110,10 +115,19 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     return matches.where(f"source_doc_id < doc_id AND end - start >= {min_words}")
 
 
+def _count(words: str) -> str:
+    return f"(length({words}) DIV {_HASH_BYTES})"
+
+
+def _nearest(words: str, count: str) -> str:
+    return f"substr({words}, 1, int({_HASH_BYTES} * ({count})))"
+
+
 def _agreeing(words: str, others: str) -> str:
-    """SQL for the length of the common prefix of two arrays."""
-    agree = f"zip_with({words}, {others}, (word, other) -> word <=> other)"
-    return f"int(array_position(array_append({agree}, false), false)) - 1"
+    """SQL for how far a match extends into two strings of word hashes."""
+    same = f"{_nearest(words, 'count')} = {_nearest(others, 'count')}"
+    farthest = f"array_max(filter(sequence(0, {_count(words)}), count -> {same}))"
+    return f"if({words} = {others}, {_count(words)}, {farthest})"
 
 
 def _chain(matches: DataFrame) -> DataFrame:
@@ -159,20 +173,25 @@ def _sites(texts: list[bytes], shared: pa.ListArray, min_words: int) -> tuple[np
     found = _winnow(words, min_words)
     wanted = np.isin(found[0], shared.flatten().to_numpy())
     anchors, places, firsts, lasts = (column[wanted] for column in found)
-    owners, hashes = words.owners(places), words.hashes.view(np.int64)
-    before, after = places - firsts, lasts + min_words - places - seed
+    owners = words.owners(places)
+
+    def flank(starts: np.ndarray, counts: np.ndarray, step: int) -> pa.Array:
+        hashes = words.hashes[ranges(starts, counts, step)]
+        return binary_array(hashes, _HASH_BYTES * bounds_of(counts))
+
     return owners, {
         "anchor": anchors,
         "position": places - words.bounds[owners],
-        "before": list_array(hashes[ranges(places - 1, before, step=-1)], before),
-        "after": list_array(hashes[ranges(places + seed, after)], after),
+        "before": flank(places - 1, places - firsts, step=-1),
+        "after": flank(places + seed, lasts + min_words - places - seed, step=1),
     }
 
 
-def _cut_out(texts: list[bytes], repeats: pa.ListArray) -> pa.Array:
+def _cut_out(texts: list[bytes], repeats: pa.ListArray, single_spaced: bool) -> pa.Array:
     kept, n_words, n_removed = [], [], []
     for text, spans in zip(texts, repeats.to_pylist(), strict=True):
-        n_words.append(len(text.split()))
+        words = text.split()
+        n_words.append(len(words))
         if spans:
             starts = np.append(word_extents(text)[0], len(text))
             pieces, reached = [], 0
@@ -180,6 +199,7 @@ def _cut_out(texts: list[bytes], repeats: pa.ListArray) -> pa.Array:
                 pieces.append(text[reached : starts[span["start"]]])
                 reached = max(reached, starts[span["end"]])
             text = b"".join([*pieces, text[reached:]])
-        kept.append(text)
-        n_removed.append(n_words[-1] - len(text.split()) if spans else 0)
+            words = text.split()
+        kept.append(b" ".join(words) if single_spaced else text)
+        n_removed.append(n_words[-1] - len(words))
     return struct_array(text=pa.array(kept, pa.binary()), n_words=n_words, n_removed=n_removed)
