@@ -6,7 +6,8 @@ window, some mask fits around them. Seeds of both sides are joined, and each hit
 tokens around it.
 
 A Bloom filter of bounded size drops nearly all seeds of the training text before the join, so the
-shuffle follows the contamination and not the corpus. It never drops a hit.
+shuffle follows the contamination and not the corpus. It never drops a hit. Only distinct wordings
+are joined and verified, so a passage in many documents and many items is compared once.
 """
 
 from collections.abc import Callable
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from chronocite.llm.arrays import GOLDEN, list_array, mix
 from chronocite.llm.documents import DOC_KEY, attach, rows_per_text, with_key
+from chronocite.llm.intervals import merge_touching
 from chronocite.llm.words import LETTER_OR_DIGIT, Words
-from chronocite.plans.joins import grid_join
+from chronocite.plans.joins import grid_join, lookup
 from chronocite.plans.lineage import Saved, save, save_outcome
 from chronocite.plans.rows import aggregate
 
@@ -31,6 +33,7 @@ MOST_FILTER_WORDS = 2**22
 # Where a seed has the six bits that name each of its four bits in a word of the filter.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 _SEED_COLUMNS = "seed bigint, position bigint, tokens bigint, context array<bigint>"
+_WORDING = "xxhash64(seed, context) AS wording"
 _OUTSIDE = 0
 
 
@@ -75,7 +78,8 @@ def find_overlaps(
 
     ``benchmark`` has ``item_id`` and ``text``. Tokens are runs of letters and digits in lower case.
     An item shorter than the window must match whole, and one shorter than every mask, or null, is
-    no evidence. Where several items have the same wording around a hit, the lowest id is named.
+    no evidence. Where several items match the same window at a hit, the lowest id is named.
+    Matching windows that touch in both texts form one overlap.
     """
     seeds = seeds or SpacedSeeds()
     return save_outcome(docs.sparkSession, lambda: _overlaps(docs, benchmark, seeds)).table
@@ -112,19 +116,30 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     candidates = save(rows_per_text(with_key(docs), screen, _SEED_COLUMNS, DOC_KEY))
     bloom.unpersist()
 
+    wordings = save(candidates.table.select("seed", "context").distinct())
+    verified = save(_verify(grid_join(wordings.table, tests.table, ["seed"]), seeds))
+    hits = candidates.table.selectExpr(*DOC_KEY, "position", _WORDING)
+    start = f"position - {seeds.reach} + first"
+    windows = lookup(hits, verified, ["wording"]).selectExpr(
+        *DOC_KEY,
+        "item.item_id",
+        "item.position - position AS shift",
+        f"{start} AS start",
+        f"{start} + length AS end",
+    )
+    merged = merge_touching(windows.distinct(), [*DOC_KEY, "item_id", "shift"])
+    return merged.selectExpr(*DOC_KEY, "item_id", "start", "end", "start + shift AS item_start")
+
+
+def _verify(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """``(wording, first, length, item)``: one row for each window around a hit that matches."""
     allowed = ", ".join(str(seeds.allowed(tokens)) for tokens in range(seeds.window + 1))
     cost = f"if({_OUTSIDE} IN (token, other), {seeds.window}, int(token <> other))"
+    costs = f"zip_with(context, item_context, (token, other) -> {cost}) AS costs"
     changed = "aggregate(slice(costs, first + 1, length), 0, (sum, cost) -> sum + cost)"
-    verified = f"filter(sequence(0, {seeds.reach}), first -> {changed} <= array({allowed})[length])"
-    windows = (
-        grid_join(candidates.table, tests.table, ["seed"])
-        .selectExpr("*", f"zip_with(context, item_context, (token, other) -> {cost}) AS costs")
-        .selectExpr("*", "item.position - position AS shift", f"explode({verified}) AS first")
-        .selectExpr("*", "item.item_id", f"position - {seeds.reach} + first AS start")
-    )
-    line = [*DOC_KEY, "item_id", "shift"]
-    merged = aggregate(windows, line, start="min(start)", end="max(start + length)")
-    return merged.selectExpr(*DOC_KEY, "item_id", "start", "end", "start + shift AS item_start")
+    matching = f"filter(sequence(0, {seeds.reach}), first -> {changed} <= array({allowed})[length])"
+    windows = pairs.selectExpr("*", costs).selectExpr("*", f"explode({matching}) AS first")
+    return aggregate(windows, [_WORDING, "first", "length"], item="min(item)")
 
 
 def _build_filter(tests: Saved) -> np.ndarray:

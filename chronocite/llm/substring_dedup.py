@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 
 from chronocite.llm.arrays import binary_array, bounds_of, ranges, struct_array
 from chronocite.llm.documents import DOC_KEY, attach, per_text, rows_per_text, with_key
+from chronocite.llm.intervals import merge_touching
 from chronocite.llm.words import Words, word_extents
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, prompt_shuffle_cleanup, save, save_outcome
-from chronocite.plans.rows import aggregate, over
+from chronocite.plans.rows import aggregate
 
 _HASH_BYTES = 8
 
@@ -132,16 +133,8 @@ def _agreeing(words: str, others: str) -> str:
 
 def _chain(matches: DataFrame) -> DataFrame:
     """Merge the matches that continue each other in both documents."""
-    line = [*DOC_KEY, "source_doc_id", "shift"]
-    ordered = f"PARTITION BY {', '.join(line)} ORDER BY start, end"
-    reached = f"max(end) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = (
-        matches.selectExpr("*", "source_start - start AS shift")
-        .selectExpr("*", f"start > {reached} AS after_gap")
-        .selectExpr("*", f"count_if(after_gap) {over(line, 'start, end')} AS stretch")
-    )
-    merged = aggregate(numbered, [*line, "stretch"], start="min(start)", end="max(end)")
-    return merged.selectExpr(
+    shifted = matches.selectExpr("*", "source_start - start AS shift")
+    return merge_touching(shifted, [*DOC_KEY, "source_doc_id", "shift"]).selectExpr(
         *DOC_KEY, "start", "end", "source_doc_id", "start + shift AS source_start"
     )
 

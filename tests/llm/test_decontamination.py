@@ -66,6 +66,22 @@ def test_an_overlap_is_placed_in_both_texts(spark):
     assert rows_of(overlaps) == [(5, 8, 3, 43, 0), (6, 8, 0, 20, 10)]
 
 
+def test_a_rewritten_middle_parts_two_overlaps(spark):
+    item = prose("item", 100)
+    docs = documents(spark, [(5, changed(item, range(20, 80)))])
+    overlaps = find_overlaps(docs, benchmark(spark, [(8, item)])).drop("text_hash")
+    assert rows_of(overlaps) == [(5, 8, 0, 22, 0), (5, 8, 78, 100, 78)]
+
+
+def test_a_common_preamble_does_not_pair_every_document_with_every_item(spark, either_size):
+    preamble = prose("preamble", 15)
+    items = [(n, f"{preamble} {prose(-n, 20, 10**9)}") for n in range(1, 31)]
+    docs = [*((n, f"{preamble} {prose(n, 20, 10**9)}") for n in range(30)), (99, items[-1][1])]
+    result = flag_contaminated(documents(spark, docs), benchmark(spark, items))
+    named = dict(result.select("doc_id", "item_ids").collect())
+    assert named == dict.fromkeys(range(30), [1]) | {99: [1, 30]}
+
+
 def test_a_widely_copied_passage_among_odd_rows(spark, either_size):
     item = prose("item", 15)
     leaked = [*((n, f"{prose(n, n)} {item}") for n in range(20, 45)), (None, item), (4, item)]
