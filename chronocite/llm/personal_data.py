@@ -17,6 +17,27 @@ CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.35
 # Words that introduce numbers which belong to things and not to people.
 IMPERSONAL_WORDS = "version|build|release|order|invoice|tracking|serial|isbn|sku|example|sample"
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +61,7 @@ class Recognizer:
     def _scored(self, match: Column) -> Column:
         def is_near(words: str) -> Column:
             context = F.concat_ws(" ", match.before, match.after)
-            return context.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
+            return context.rlike(rf"(?iU)\b(?:{words})s?\b").cast("int")
 
         balance = is_near(self.context_words) - is_near(IMPERSONAL_WORDS)
         score = self.score + CONTEXT_WEIGHT * balance
@@ -97,6 +118,16 @@ def _is_issued_ssn(value: Column) -> Column:
     return ~value.rlike("^(000|666|9)|-00-|-0000")
 
 
+def _iban_pattern() -> str:
+    """A country's length ends the number, so that a code or an amount after it is left out."""
+    known = (
+        rf"(?<=(?:{countries})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    any_length = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(known)}|{any_length})(?!\w)"
+
+
 # Possessive groups keep Java's matcher from recursing, and the leading guards keep it from trying
 # again inside a run that has failed. Both leave the matches as they are, but in linear time.
 RECOGNIZERS = (
@@ -136,7 +167,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="iban",
-        pattern=r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+        pattern=_iban_pattern(),
         is_valid=lambda value: (F.length(value) >= 15) & passes_mod_97(value),
         score=0.85,
         context_words="iban|bank|account|transfer|konto|compte|cuenta",

@@ -22,12 +22,16 @@ JUDGED = {
     "Pay to GB82 WEST 1234 5698 7654 32.": [("iban", "GB82 WEST 1234 5698 7654 32", 0.85)],
     "IBAN DE89370400440532013000": [("iban", "DE89370400440532013000", 1.0)],
     "IBAN DE88370400440532013000": [],
+    "BE68 5390 0754 7034 BIC GKCCBEBB": [("iban", "BE68 5390 0754 7034", 0.85)],
+    "AT611904300234573201 250 EUR": [("iban", "AT611904300234573201", 0.85)],
     "my card is 3782 822463 10005": [("short_card", "3782 822463 10005", 0.75)],
     "my card is 3782 822463 10006": [],
     "discard 378282246310005": [],
     "routing 123456780": [("routing_number", "123456780", 0.55)],
     "routing 123456789": [],
     "SSN: 123-45-6789": [("ssn", "123-45-6789", 0.75)],
+    "SSNs: 123-45-6789, 234-56-7890": [("ssn", "123-45-6789", 0.75), ("ssn", "234-56-7890", 0.75)],
+    "123-45-6789, 234-56-7890 (SSN)": [("ssn", "123-45-6789", 0.75), ("ssn", "234-56-7890", 0.75)],
     "SSN: 666-45-6789": [],
     "sample SSN: 123-45-6789": [],
     f"SSN {'and so on ' * 5} 123-45-6789": [],
