@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from chronocite.sources.files import ScratchSpace
 
@@ -142,8 +142,14 @@ def _space(spark: SparkSession) -> ScratchSpace:
 
 def _value_bytes(column: str, kind: DataType) -> str:
     """SQL for the bytes that a value takes in memory, which compression hides on disk."""
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(f"map_entries({column})", ArrayType(entry))
     if isinstance(kind, ArrayType):
-        return f"8 + coalesce(16 + 8L * array_size({column}), 0)"
+        each = _value_bytes("item", kind.elementType)
+        if each.isdecimal():
+            return f"8 + coalesce(16 + {each}L * array_size({column}), 0)"
+        return f"8 + coalesce(aggregate({column}, 16L, (so_far, item) -> so_far + {each}), 0)"
     if isinstance(kind, (StringType, BinaryType)):
         return f"8 + coalesce(octet_length({column}), 0)"
     if isinstance(kind, StructType):

@@ -154,3 +154,18 @@ def test_the_most_cited_are_limited_before_the_shuffle(spark, sample, capsys):
 def test_recorded_runs_are_shuffled_once(spark, sample, capsys):
     plan = plan_of(runs.effective_diameters_from_runs(spark, sample), capsys)
     assert plan.count(") Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "array(repeat('x', 8000), NULL)",
+        "array(sequence(1L, 1000L), NULL)",
+        "array(named_struct('words', array(repeat('x', 8000))), NULL)",
+        "array_repeat(named_struct('start', id, 'end', id), 250)",
+        "map('key', repeat('x', 8000), 'other', NULL)",
+    ],
+)
+def test_the_measured_size_takes_in_nested_values(spark, value):
+    rows = spark.range(2).selectExpr(f"if(id = 0, {value}, NULL) AS item")
+    assert 8000 <= save(rows).size_bytes < 8400
