@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _ID = r"\d{1,18}"
 _CITATION = rf"^\s*+({_ID})\s++({_ID})(?!\S)"  # 4711 203
 _PAPER_DATE = rf"^\s*+({_ID})\s++(\d{{4}}(?:-\S*+)?)(?!\S)"  # 0004711 1995-06-13
-_NEIGHBOR_LIST = rf"^\(({_ID}),List\(({_ID}(?:, {_ID})*+)\)\)\z"  # (71,List(9, 203, 44))
+_NEIGHBOR_LIST = rf"^\(({_ID},List\({_ID}(?:, {_ID})*+)\)\)\z"  # (71,List(9, 203, 44))
 _PATH = rf"^\(({_ID}~{_ID},{_ID}(?: {_ID})++)\)\z"  # (9~203,9 71 203)
 _HISTOGRAM = r"^\((\d{1,4}),(\d{1,18})\)\z"  # (3,4160)
 
@@ -44,8 +44,10 @@ def parse_date_lines(lines: DataFrame) -> DataFrame:
 
 def parse_neighbor_lines(lines: DataFrame) -> DataFrame:
     """Add ``paper_id`` and its ``neighbors``, in the order in which they are listed."""
-    neighbors = _numbers(f"replace({_group(_NEIGHBOR_LIST, 2)}, ',', '')")
-    parsed = _extract(lines, paper_id=_number(_NEIGHBOR_LIST, 1), neighbors=neighbors)
+    ids = _numbers(f"replace(replace({_group(_NEIGHBOR_LIST, 1)}, 'List(', ' '), ',', '')")
+    parsed = _extract(lines, _ids=ids).selectExpr(
+        *lines.columns, "_ids[0] AS paper_id", "slice(_ids, 2, array_size(_ids)) AS neighbors"
+    )
     return _with_kind(parsed, "paper_id IS NOT NULL", comments=False)
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from chronocite.functions.lines import neighbor_line, path_line
 from chronocite.jobs.loading import read_graph
-from chronocite.operators.neighbors import neighbor_blocks
+from chronocite.operators.neighbors import snapshot_blocks
 from chronocite.operators.paths import two_hop_paths
-from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, in_snapshots
+from chronocite.operators.snapshots import DatedGraph, in_snapshots
 from chronocite.plans.lineage import releasing_scratch, save
 from chronocite.sources import files
 from chronocite.sources.outputs import OutputFolder
@@ -80,11 +80,11 @@ def stage_year(
 
 
 def staged_tables(graph: DatedGraph, snapshots: Iterable[int]) -> dict[str, DataFrame]:
-    """The two staged tables. Paths are found once and then copied to the snapshots they are in."""
+    """The two staged tables. Each is built once for the whole record and then cut by year."""
     snapshots = list(snapshots)
     links = save(graph.dated_links())
     return {
-        "neighbors": neighbor_blocks(in_snapshots(links.table, snapshots), BY_SNAPSHOT),
+        "neighbors": snapshot_blocks(links, snapshots),
         "paths": in_snapshots(two_hop_paths(links), snapshots, since="first_year"),
     }
 

@@ -1,6 +1,6 @@
 """Neighbor lists, and what follows from papers that share a neighbor."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +8,7 @@ from chronocite.operators.components import find_components
 from chronocite.operators.degrees import yearly_degrees
 from chronocite.operators.edges import degrees, symmetrize, to_arcs
 from chronocite.operators.growth import yearly_totals
-from chronocite.operators.snapshots import DatedGraph
+from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, in_snapshots
 from chronocite.plans.joins import grid_join, lookup, lookup_ends
 from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import aggregate, number_rows, top_rows
@@ -36,8 +36,33 @@ def neighbor_blocks(links: DataFrame, by: Sequence[str] = (), size: int = BLOCK_
     if hubs.rows:
         long_lists = number_rows(lookup(arcs, hubs, paper, "semi"), paper, ["neighbor"], "position")
         numbered = lookup(numbered, hubs, paper, "anti").unionByName(long_lists)
-    block = f"int((position - 1) DIV {size}) AS block_no"
-    return aggregate(numbered, [*paper, block], neighbors=_SORTED_NEIGHBORS)
+    return _cut_into_blocks(numbered, paper, size)
+
+
+def snapshot_blocks(
+    dated_links: Saved, snapshots: Iterable[int], size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The :func:`neighbor_blocks` of several snapshots, from links with their first ``year``.
+
+    A list that never outgrows one block is collected once and then cut down to each year, so only
+    the arcs of hubs are copied to the snapshots ahead of a shuffle.
+    """
+    snapshots, arcs = list(snapshots), to_arcs(dated_links.table, ["year"])
+    hubs = save(degrees(dated_links.table).where(f"degree > {size}").drop("degree"))
+    lists = aggregate(
+        lookup(arcs, hubs, ["paper_id"], "anti") if hubs.rows else arcs,
+        ["paper_id"],
+        year="min(year)",
+        arcs="sort_array(collect_list(struct(neighbor, year)))",
+    )
+    paper = [*BY_SNAPSHOT, "paper_id"]
+    by_then = "filter(arcs, arc -> arc.year <= snapshot_year).neighbor AS neighbors"
+    blocks = in_snapshots(lists, snapshots).selectExpr(*paper, "0 AS block_no", by_then)
+    if not hubs.rows:
+        return blocks
+    of_hubs = in_snapshots(lookup(arcs, hubs, ["paper_id"], "semi"), snapshots)
+    numbered = number_rows(of_hubs, paper, ["neighbor"], "position")
+    return blocks.unionByName(_cut_into_blocks(numbered, paper, size))
 
 
 def listed_arcs(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -136,3 +161,8 @@ def _triangles_by_year(links: Saved, papers: Saved) -> DataFrame:
     counts = aggregate(apexes, ["paper_id", "link_year"], triangles="count(1)")
     dated = counts.join(papers.table, "paper_id")
     return dated.selectExpr("greatest(year, link_year) AS year", "triangles")
+
+
+def _cut_into_blocks(numbered: DataFrame, paper: Sequence[str], size: int) -> DataFrame:
+    block = f"int((position - 1) DIV {size}) AS block_no"
+    return aggregate(numbered, [*paper, block], neighbors=_SORTED_NEIGHBORS)

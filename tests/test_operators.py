@@ -1,5 +1,6 @@
 """Snapshots, paths, cores and communities on graphs whose answers are known."""
 
+import itertools
 import math
 
 from pyspark.sql import functions as F
@@ -43,6 +44,19 @@ def test_subtraction_keeps_repeats_and_matches_nulls(spark, either_size):
     assert_rows(edges.subtract(links_table(spark, delivery), known), [*[(2, 1)] * 9, (1, None)])
 
 
+def test_each_snapshot_has_the_neighbors_linked_by_then(spark, either_size):
+    links = sorted({*star(0, range(1, 26)), *random_links(range(1, 30), 30)})
+    dated = [(1992 + number % 4, *link) for number, link in enumerate(links)]
+    arcs = sorted((*ends, year) for year, *link in dated for ends in itertools.permutations(link))
+    expected = []
+    for snapshot, paper in itertools.product((1992, 1994), range(30)):
+        listed = [other for own, other, year in arcs if own == paper and year <= snapshot]
+        blocks = (listed[first : first + 10] for first in range(0, len(listed), 10))
+        expected += [(snapshot, paper, *block) for block in enumerate(blocks)]
+    table = save(small_table(spark, dated, "year int, src bigint, dst bigint"))
+    assert_rows(neighbors.snapshot_blocks(table, (1992, 1994), size=10), expected)
+
+
 def test_two_hop_paths_of_the_toy_graph(spark):
     found = paths.two_hop_paths(save(dated_graph(spark, TOY_CITATIONS, TOY_YEARS).dated_links()))
     indirect = [[112, 111, 113], [113, 111, 114], [113, 111, 222], [114, 111, 222]]
