@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chronocite.llm.arrays import binary_array, bounds_of, ranges
 from chronocite.llm.documents import rows_per_text
 from chronocite.llm.tokenizing import Encoder
+from chronocite.plans.joins import HotKeys
 from chronocite.plans.lineage import save
 
 ID_BYTES = 4
@@ -43,8 +44,10 @@ def pack_pieces(
     """Rows with ``doc_id``, ``start`` and ``length``, each with its ``sequence_id`` and ``offset``.
 
     Offsets are gapless from 0. A group holds about ``group_tokens`` tokens; larger groups waste
-    less. Pieces of one length are placed in order of id and start, so the result depends only on
-    the rows and the ``seed``. Other columns travel along, so drop those that are not needed.
+    less. Pieces of one length are placed in order of id and start, so with distinct ids the result
+    depends only on the rows and the ``seed``. Pieces with a null or repeated id are all packed, and
+    are spread over the groups if they are many. Other columns travel along, so drop those that are
+    not needed.
     """
     saved = save(
         pieces.drop("sequence_id", "offset"),
@@ -54,10 +57,10 @@ def pack_pieces(
     if saved.metrics["misfits"]:
         raise ValueError(f"every piece must have between 1 and {capacity} tokens")
     groups = saved.metrics["tokens"] // group_tokens + 1
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "length")
+    drawn = _draw_lots(saved.table, seed, most_alike=group_tokens // capacity + 1)
     # A group's sequences are numbered from the group's own number on, in steps of ``groups``.
-    dealt = saved.table.withColumns(
-        {"sequence_id": F.pmod(draw, F.lit(groups)), "offset": F.lit(None).cast("bigint")}
+    dealt = drawn.withColumns(
+        {"sequence_id": F.pmod("sequence_id", F.lit(groups)), "offset": F.lit(None).cast("bigint")}
     )
     return dealt.groupBy("sequence_id").applyInArrow(
         lambda group: _pack_group(group, capacity, groups), dealt.schema
@@ -120,6 +123,22 @@ def _cut(
     }
 
 
+def _draw_lots(pieces: DataFrame, seed: int, most_alike: int) -> DataFrame:
+    """Saved ``pieces``, each with a random number as its ``sequence_id``.
+
+    Pieces alike in id, start and length draw the same number. Where over ``most_alike`` do, their
+    place in the saved table draws instead, which a task that is run again finds unchanged.
+    """
+    lot = F.xxhash64(F.lit(seed), "doc_id", "start", "length")
+    hot = HotKeys.find(pieces.select(lot.alias("lot")), ["lot"], most_alike)
+    if not hot:
+        return pieces.withColumn("sequence_id", lot)
+    crowded = F.broadcast(hot.parts.table)
+    by_place = F.xxhash64(lot, F.monotonically_increasing_id())
+    spread = F.when(crowded["lot"].isNull(), lot).otherwise(by_place).alias("sequence_id")
+    return pieces.join(crowded, lot == crowded["lot"], "left").select(pieces["*"], spread)
+
+
 def _pack_group(pieces: pa.Table, capacity: int, groups: int) -> pa.Table:
     order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
     pieces = pieces.sort_by(order)

@@ -1,7 +1,7 @@
 """Packed sequences hold exactly the tokenizer's ids, placed as first-fit decreasing would."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -96,6 +96,17 @@ def test_null_ids_and_repeated_rows_are_all_packed(spark):
     assert rows_of(pack_pieces(pieces).select("doc_id", "offset")) == [(1, 0), (1, 2), (None, 4)]
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_an_id_on_a_third_of_the_pieces_swells_no_group(spark, hot_id):
+    pieces = spark.range(9000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "0L AS start", "8L AS length", "id AS lot"
+    )
+    packed = pack_pieces(pieces, capacity=16, group_tokens=7201).collect()
+    assert sorted(piece.lot for piece in packed) == list(range(9000))
+    assert len({(piece.sequence_id, piece.offset) for piece in packed}) == 9000
+    assert max(Counter(piece.sequence_id % 10 for piece in packed).values()) < 1100
+
+
 def test_further_columns_travel_with_their_pieces(spark):
     names = ("offset", "sequence_id", "group", "tokens")
     pieces = small_table(spark, [(1, 0, 3)], PIECES).selectExpr("*", *(f"'a' {n}" for n in names))
