@@ -5,6 +5,7 @@ from a shuffle. A hub paper defeats both conditions, so its key is split here ex
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -132,6 +133,29 @@ def lookup_ends(
     return edges
 
 
+def save_counted(table: DataFrame) -> Saved:
+    """Save a table for :func:`counted_join`."""
+    return save(table, uses="coalesce(sum(uses), 0)")
+
+
+def counted_join(rows: DataFrame, table: Saved, key: str) -> DataFrame:
+    """Join ``rows`` to a table with one row per integer ``key``, and its ``uses`` among them.
+
+    The exact counts tell which keys to split, so nothing is sampled, and the plan is one shuffle
+    join at every size. A part has at least 1 / ``MAX_HOT_KEYS`` of all uses, so no more keys than
+    that can be hot.
+    """
+    part_rows = max(limits.hot_key_rows(rows.sparkSession), table.metrics["uses"] // MAX_HOT_KEYS)
+    hot = defaultdict(list)
+    for value, uses in table.table.where(f"uses > {part_rows}").select(key, "uses").collect():
+        hot[2 ** (uses // part_rows).bit_length()].append(f"{value}L")
+    cases = (f"WHEN {key} IN ({', '.join(keys)}) THEN {parts}" for parts, keys in hot.items())
+    parts = f"CASE {' '.join(cases)} ELSE 1 END" if hot else "1"
+    scattered = rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {parts}) AS _part")
+    copies = table.table.selectExpr("* EXCEPT (uses)", f"explode(sequence(0, {parts} - 1)) _part")
+    return scattered.join(copies.hint("merge"), [key, "_part"]).drop("_part")
+
+
 def grid_cells(
     left: DataFrame, right: DataFrame, on: Sequence[str], part_rows: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -48,3 +48,9 @@ def task_count(spark: SparkSession, rows: int) -> int:
     """One task per ``task_rows``, but one for every core and no more than a shuffle can bear."""
     most = max(shuffle_partitions(spark), _MOST_TASKS_PER_CORE * cores(spark))
     return max(2, cores(spark), min(most, math.ceil(rows / task_rows(spark))))
+
+
+def bucket_count(spark: SparkSession, wanted: int) -> int:
+    """``wanted`` buckets, but one for every core and no more than a table may have."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(2, cores(spark), wanted), most)

@@ -13,14 +13,16 @@ from dataclasses import dataclass, replace
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from chronocite.sources.files import ScratchSpace
+from chronocite.sources.files import ScratchSpace, full_name
 
 # A saved table is used only after its write has returned, so it needs no success marker.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Parquet looks at the size of what it buffers only every hundred rows, unless told otherwise.
+_WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _spaces: dict[str, ScratchSpace] = {}
@@ -69,15 +71,26 @@ def save_outcome(spark: SparkSession, build: Callable[[], DataFrame], **metrics:
 
 def save_to(table: DataFrame, folder: str, **metrics: str) -> Saved:
     """Like :func:`save`, but to a given folder, which must not exist yet."""
-    schema = table.schema
-    row_bytes = " + ".join(["8L", *(_value_bytes(f"`{f.name}`", f.dataType) for f in schema)])
-    measures = {"rows": "count(1)", "size_bytes": f"coalesce(sum({row_bytes}), 0)", **metrics}
-    observation = Observation()
-    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()]
-    table.observe(observation, *columns).write.options(**_WRITE_OPTIONS).parquet(folder)
-    measured = dict(observation.get)
-    written = table.sparkSession.read.schema(schema).parquet(folder)
-    return Saved(written, folder, measured.pop("rows"), measured.pop("size_bytes"), measured)
+    writer, observation = _measuring_writer(table, metrics)
+    writer.parquet(folder)
+    return _saved(table.sparkSession.read.schema(table.schema).parquet(folder), folder, observation)
+
+
+def save_bucketed(table: DataFrame, key: Sequence[str], buckets: int, **metrics: str) -> Saved:
+    """Like :func:`save`, in buckets: joins and groups on ``key`` then leave its rows in place.
+
+    Each task writes a file for every bucket that it has rows of, so ``table`` should be
+    partitioned by ``key`` already. The catalog is needed only to declare the buckets, and the entry
+    made there is gone again when this returns.
+    """
+    spark, name = table.sparkSession, f"chronocite_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, "table")
+    writer, observation = _measuring_writer(table, metrics)
+    bucketed = writer.options(**_WIDE_ROW_OPTIONS).bucketBy(buckets, *key)
+    bucketed.saveAsTable(name, "parquet", path=full_name(spark, folder))
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _saved(written, folder, observation)
 
 
 def read_together(parts: Sequence[Saved]) -> DataFrame:
@@ -126,15 +139,34 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; where that is unset, the warehouse folder."""
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, the warehouse folder.
+
+    On a cluster a local warehouse is refused, since each machine would write to its own disk.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if not context.master.startswith("local") and full_name(spark, folder).startswith("file:"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return folder.rstrip("/")
 
 
+def _measuring_writer(
+    table: DataFrame, metrics: Mapping[str, str]
+) -> tuple[DataFrameWriter, Observation]:
+    row_bytes = " + ".join(["8L", *(_value_bytes(f"`{f.name}`", f.dataType) for f in table.schema)])
+    measures = {"rows": "count(1)", "size_bytes": f"coalesce(sum({row_bytes}), 0)", **metrics}
+    observation = Observation()
+    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()]
+    return table.observe(observation, *columns).write.options(**_WRITE_OPTIONS), observation
+
+
+def _saved(written: DataFrame, folder: str, observation: Observation) -> Saved:
+    measured = dict(observation.get)
+    return Saved(written, folder, measured.pop("rows"), measured.pop("size_bytes"), measured)
+
+
 def _space(spark: SparkSession) -> ScratchSpace:
     shared = shared_folder(spark)
     return _spaces.get(shared) or _spaces.setdefault(shared, ScratchSpace(spark, shared))
