@@ -1,6 +1,6 @@
 """Run array code over the texts of a table, and join findings back to its rows."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -65,13 +65,27 @@ def rows_per_text(
 
     ``function(texts, *arguments)`` gives the number of each new row's text, and the new columns.
     """
+    return batches_per_text(
+        docs, lambda *inputs: [function(*inputs)], returns, keep, arguments, slice_bytes
+    )
+
+
+def batches_per_text(
+    docs: DataFrame,
+    function: Callable[..., Iterable[tuple[np.ndarray, Mapping[str, object]]]],
+    returns: str,
+    keep: Sequence[str],
+    arguments: Sequence[str] = (),
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like :func:`rows_per_text`, for a ``function`` that gives its rows a few at a time."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, inputs in _slices(batch.columns[len(keep) :], slice_bytes):
-                owners, columns = function(*inputs)
-                kept = {name: batch[name].take(first + owners) for name in keep}
-                yield pa.record_batch({**kept, **columns})
+                for owners, columns in function(*inputs):
+                    kept = {name: batch[name].take(first + owners) for name in keep}
+                    yield pa.record_batch({**kept, **columns})
 
     schema = f"{docs.select(*keep).schema.toDDL()}, {returns}"
     return docs.select(*keep, utf8("text").alias("text"), *arguments).mapInArrow(apply, schema)

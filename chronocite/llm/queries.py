@@ -3,29 +3,35 @@
 The queries report digests and counts in place of the texts and token ids that the operators give.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronocite.llm import packing, personal_data, secret_scan, warc
+from chronocite.llm import mixing, packing, personal_data, secret_scan, vector_codes, warc
 from chronocite.llm.decontamination import flag_contaminated
 from chronocite.llm.line_dedup import remove_common_lines
+from chronocite.llm.periodic_runs import collapse_runs
 from chronocite.llm.quality_classifier import fit_classifier
 from chronocite.llm.quality_rules import apply_rules, learn_rules
 from chronocite.llm.simhash import near_duplicate_classes
 from chronocite.llm.spans import describe
 from chronocite.llm.substring_dedup import remove_repeats
 from chronocite.llm.training import is_held_out
-from chronocite.plans.lineage import scratch_folder
+from chronocite.plans.joins import lookup
+from chronocite.plans.lineage import save, scratch_folder
+from chronocite.plans.rows import aggregate
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 MIN_QUALITY_SCORE = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -116,6 +122,46 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, at most three times."""
+    docs = read_table(spark, sf_dir, "documents")
+    weights = mixing.cycled_weights(docs, SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(docs, weights, max_copies=3, preference=mixing.word_variety())
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken")
+
+
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's code of 16 bytes, with its own error and that of all with its label."""
+    coded, books = vector_codes.compress(read_table(spark, sf_dir, "embeddings"))
+    coded = save(coded.withColumn("label", F.struct("label"))).table
+    by_label = save(aggregate(coded, ["label"], label_error="try_sum(error)"))
+    listed = ",".join(map(str, books.entries.ravel().tolist()))
+    return lookup(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the longest of them, and what is left without."""
+    by_length = "transform(runs, run -> struct(-run.length AS rank, run))"
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, chr(10)))"
+    collapsed = collapse_runs(docs.select("doc_id", "text"))
+    return collapsed.selectExpr("*", f"array_min({by_length}).run AS longest").selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256",
+    )
+
+
 def score_quality(docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` with the ``score`` of a classifier that is fitted on the folder's labels.
 

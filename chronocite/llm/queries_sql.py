@@ -63,3 +63,50 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+_NEAREST_ENTRIES = """
+assigned_{step} AS (
+    SELECT vec_id, part, arg_min(entry, (distance, entry)) AS entry, min(distance) AS distance
+    FROM (
+        SELECT vec_id, part, entry, sum((value - center) * (value - center))::BIGINT AS distance
+        FROM components JOIN books_{step} USING (part, place) GROUP BY ALL
+    ) GROUP BY ALL
+)"""
+
+_MOVED_ENTRIES = """
+books_{following} AS (
+    SELECT part, entry, place, coalesce(mean, center) AS center
+    FROM books_{step} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(value) / count(*))::BIGINT AS mean
+        FROM components JOIN assigned_{step} USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+
+COMPRESSED_EMBEDDINGS = f"""
+WITH usable AS (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS rank FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), components AS (
+    SELECT vec_id, rank, number // width AS part, number % width AS place, value
+    FROM (
+        SELECT vec_id, rank, len(embedding) // 16 AS width,
+            generate_subscripts(embedding, 1) - 1 AS number,
+            floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS value
+        FROM usable
+    )
+), books_0 AS (
+    SELECT part, rank AS entry, place, value AS center FROM components WHERE rank < 64
+),
+{_NEAREST_ENTRIES.format(step=0)}, {_MOVED_ENTRIES.format(step=0, following=1)},
+{_NEAREST_ENTRIES.format(step=1)}, {_MOVED_ENTRIES.format(step=1, following=2)},
+{_NEAREST_ENTRIES.format(step=2)},
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+        sum(distance)::BIGINT AS error
+    FROM assigned_2 GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(center, ',' ORDER BY part, entry, place)) FROM books_2)
+        AS codebooks_sha256
+FROM coded JOIN usable USING (vec_id)
+"""

@@ -31,10 +31,17 @@ CLASHING = [
     *("length", "value", "fingerprint", "component_id", "buckets", "features", "_part", "_parts"),
     *("score", "kept", "n_words", "n_lines", "offset", "sequence_id", "secrets", "personal_data"),
     *("contaminated", "item_ids", "repeats", "dropped_lines", "class_size", "content", "payload"),
+    *("runs", "period", "octave", "words", "n_dropped", "size", "origin", "doc_key", "copy", "doc"),
+    *("copies", "weight", "level", "row", "point", "code", "error", "distances", "assignment"),
     "odd name.x",
 ]
 _AS_LETTERS = str.maketrans("0123456789", "aeioustnrl")
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "array<float>": pa.list_(pa.float32()),
+}
 
 
 def prose(seed: object, words: int, vocabulary: int = 2000) -> str:

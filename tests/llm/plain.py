@@ -1,9 +1,11 @@
 """What the corpus operators compute, stated as directly as possible and without regard to cost."""
 
+import math
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, groupby
 
 from xxhash import xxh64_intdigest
 
@@ -126,3 +128,59 @@ def overlaps(text: str | None, item: str | None, window: int = 13, substitutions
         for here in windows_of(mine, window)
         for there in windows_of(theirs, window)
     )
+
+
+def periodic_runs(words: list[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """``(start, period, length)``, by trying every period at every word."""
+    runs = []
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for recur, group in groupby(a == b for a, b in zip(words, words[period:], strict=False)):
+            count = len(list(group))
+            if recur and count + period >= max(min_words, min_repeats * period):
+                run = words[start : start + count + period]
+                if all(run[shorter:] != run[:-shorter] for shorter in range(1, period)):
+                    runs.append((start, period, len(run)))
+            start += count
+    return sorted(runs)
+
+
+def collapsed(words: list[str], runs: list[tuple]) -> list[str]:
+    dropped = {at for start, period, length in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def capped_shares(total: float, weights: dict, rooms: dict) -> dict:
+    """``total`` shared by weight, with whatever exceeds a room shared again."""
+    shares, left = {}, dict(weights)
+    while left:
+        level = (Fraction(total) - sum(shares.values())) / sum(map(Fraction, left.values()))
+        full = {key: rooms[key] for key, weight in left.items() if level * weight > rooms[key]}
+        shares |= full or {key: level * weight for key, weight in left.items()}
+        left = {key: weight for key, weight in left.items() if key not in shares}
+    return {key: float(share) for key, share in shares.items()}
+
+
+def product_codes(vectors: list[list], parts: int, entries: int, rounds: int) -> tuple[list, list]:
+    """Each vector's code and error, and the codebooks, comparing all entries in every round."""
+    width = len(vectors[0]) // parts
+    books, assigned = [], []
+    for first in range(0, parts * width, width):
+        pieces = [[math.floor(256 * x) for x in each[first : first + width]] for each in vectors]
+        book = pieces[:entries]
+        for step in range(rounds + 1):
+            nearest = [
+                min((squared_distance(piece, entry), index) for index, entry in enumerate(book))
+                for piece in pieces
+            ]
+            for index in range(len(book) * (step < rounds)):
+                own = [piece for piece, hit in zip(pieces, nearest, strict=True) if hit[1] == index]
+                book[index] = [sum(c) // len(own) for c in zip(*own, strict=True)] or book[index]
+        books.append(book)
+        assigned.append(nearest)
+    by_vector = zip(*assigned, strict=True)
+    return [(bytes(i for _, i in own), sum(d for d, _ in own)) for own in by_vector], books
+
+
+def squared_distance(first: list, second: list) -> float:
+    return sum((a - b) ** 2 for a, b in zip(first, second, strict=True))

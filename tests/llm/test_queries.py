@@ -3,6 +3,8 @@
 import hashlib
 import os
 import zlib
+from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -31,7 +33,13 @@ def unseen_labels(tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["archive_round_trip", "common_lines_removed", "repeated_passages_removed"]
+    "name",
+    [
+        "archive_round_trip",
+        "common_lines_removed",
+        "repeated_passages_removed",
+        "compressed_embeddings",
+    ],
 )
 def test_query_matches_its_statement(spark, sample, name):
     result = getattr(queries, name)(spark, sample)
@@ -107,6 +115,23 @@ def test_benchmark_contamination(spark, tables, texts):
         assert all(plain.overlaps(texts[doc_id], items[int(item)]) for item in named.split(","))
 
 
+def test_source_mix(spark, tables, texts):
+    sources = dict(read_rows(tables, "documents", "doc_id", "source"))
+    sizes, taken = Counter(), Counter()
+    for doc_id, text in texts.items():
+        sizes[sources[doc_id]] += len(plain.words_of(text))
+    weights = dict(zip(sorted(sizes), cycle([5, 2, 1])))
+    targets = plain.capped_shares(sizes.total(), weights, {s: 3 * n for s, n in sizes.items()})
+    rows = queries.source_mix(spark, tables).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        source = sources[row.doc_id]
+        assert (row.size, row.source_size) == (len(plain.words_of(texts[row.doc_id])), sizes[source])
+        assert row.target == pytest.approx(targets[source]) and row.taken <= 3 * row.size
+        taken[source] += row.taken
+    assert dict(taken) == pytest.approx(targets, rel=0.05)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -120,6 +145,8 @@ def test_benchmark_contamination(spark, tables, texts):
         queries.quality_scores,
         queries.benchmark_contamination,
         queries.quality_verdicts,
+        queries.source_mix,
+        queries.compressed_embeddings,
     ],
 )
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
