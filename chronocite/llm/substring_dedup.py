@@ -5,9 +5,13 @@ half a window with the least hash. Equal windows have the same anchor at the sam
 on anchors misses no repeat. Only about one word in thirteen starts an anchor, and only the anchors
 that two documents share are looked at further.
 
-Each occurrence of an anchor is joined to the earliest one alone, never to all others, and the match
-is extended both ways. A window that reaches beyond the match may still repeat one of a third
-document, so these few windows are then joined on their whole hash.
+The words of all windows that chose one occurrence of an anchor are its *setting*. Occurrences in
+equal settings match from end to end, so the earliest stands for them. Where an anchor has several
+settings, each is joined to the earliest alone, never to all others, and the match is extended both
+ways. A window that reaches beyond the match may still repeat one of a third document, so these few
+windows are then joined on their whole hash.
+
+Every join has one plan at all sizes, and splits its hot keys by their exact counts.
 """
 
 from functools import partial
@@ -15,16 +19,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chronocite.llm.arrays import binary_array, bounds_of, ranges, struct_array
-from chronocite.llm.documents import DOC_KEY, attach, per_text, rows_per_text, with_key
+from chronocite.llm.arrays import binary_array, bounds_of, mix, ranges, struct_array
+from chronocite.llm.documents import DOC_KEY, per_text, rows_per_text, with_key
 from chronocite.llm.intervals import merge_touching
 from chronocite.llm.words import Words, word_extents
-from chronocite.plans.joins import lookup
-from chronocite.plans.lineage import Saved, prompt_shuffle_cleanup, save, save_outcome
+from chronocite.plans import limits
+from chronocite.plans.joins import counted_join, save_counted
+from chronocite.plans.lineage import prompt_shuffle_cleanup, save, save_bucketed, save_outcome
 from chronocite.plans.rows import aggregate
 
 _HASH_BYTES = 8
+# An occurrence of an anchor, with the number of words that its setting has on either side.
+_SITE = ("anchor", "setting", "position", "before", "after")
+# A match of ``length`` words that starts ``lead`` words before an anchor.
+_MATCH = ("lead", "length", "source_doc_id", "source_start")
 
 
 def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -47,43 +57,89 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, single_spaced: bool = F
     Every row is returned, with ``n_words`` before the cut and ``n_removed``. A removed word takes
     the white space after it along. The rest of the text is unchanged, unless its words are wanted
     ``single_spaced``; null becomes empty. ``repeats`` lists the ``(start, end)`` of the cuts in
-    words, and is null if there are none.
+    words, and is null if there are none. The texts are shuffled once, into buckets by id.
     """
-    spans = "array_sort(collect_set(struct(start, end)))"
-    repeats = aggregate(find_repeats(docs, min_words), DOC_KEY, repeats=spans)
+    spark = docs.sparkSession
+    # With the input partition in its key, even a row that is repeated very often spreads out.
+    tag = F.xxhash64("text", F.spark_partition_id()).alias("text_hash")
+    keyed = docs.select("doc_id", tag, F.struct("*").alias("doc"))
+    splits = max(limits.shuffle_partitions(spark), docs.rdd.getNumPartitions())
+    buckets = limits.bucket_count(spark, splits)
+    with prompt_shuffle_cleanup(spark):
+        routed = save_bucketed(keyed.repartition(buckets, *DOC_KEY), DOC_KEY, buckets).table
+        texts = routed.select(*DOC_KEY, "doc.text").where("doc_id IS NOT NULL")
+        repeats = save_outcome(spark, lambda: _by_document(_matches(texts, min_words))).table
+    found = routed.join(repeats.hint("shuffle_hash"), list(DOC_KEY), "left")
+    marked = found.select(F.col("doc").withField("repeats", F.col("repeats")).alias("doc"))
     returns = "text binary, n_words bigint, n_removed bigint"
     cut = per_text(partial(_cut_out, single_spaced=single_spaced), returns, "repeats")
     counts = {name: cut[name] for name in ("n_words", "n_removed")}
-    return attach(docs, save(repeats)).withColumns({"text": cut["text"].cast("string"), **counts})
+    return marked.select("doc.*").withColumns({"text": cut["text"].cast("string"), **counts})
 
 
 def _seed_words(min_words: int) -> int:
     return (min_words + 1) // 2
 
 
-def _shared_sites(texts: DataFrame, min_words: int) -> Saved:
-    """``(*DOC_KEY, anchor, position, before, after)`` wherever a shared anchor was chosen."""
-    listed = rows_per_text(texts, partial(_anchors, min_words=min_words), "anchor long", ["doc_id"])
-    anchors = save(listed)
-    spread = aggregate(anchors.table, ["anchor"], is_shared="min(doc_id) < max(doc_id)")
-    shared = save(spread.where("is_shared").select("anchor"))
-    seeded = lookup(anchors.table, shared, ["anchor"], "semi")
-    wanted = save(aggregate(seeded, ["doc_id"], anchors="collect_set(anchor)"))
-    anchors.discard()
-    returns = "anchor long, position long, before binary, after binary"
-    describe = partial(_sites, min_words=min_words)
-    affected = texts.join(wanted.table, "doc_id")
-    return save(rows_per_text(affected, describe, returns, DOC_KEY, ["anchors"]))
+def _by_document(matches: DataFrame) -> DataFrame:
+    spans = "sort_array(collect_set(struct(start, end)))"
+    return aggregate(_chain(matches), DOC_KEY, repeats=spans)
 
 
 def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     """Overlapping matches that together hold every window of an earlier document."""
+    sites = save_outcome(texts.sparkSession, lambda: _shared_sites(texts, min_words)).table
+    earliest = "min(struct(doc_id, position, text_hash, anchor, before, after, is_varied))"
+    settings = aggregate(sites, ["setting"], uses="count(1)", first=earliest)
+    settings = save(settings.select("setting", "uses", "first.*")).table
+    whole = ("before", f"before + {_seed_words(min_words)} + after", "doc_id", "position - before")
+    own = settings.selectExpr("setting", "uses", *whole).toDF("setting", "uses", *_MATCH)
+    flanked = _with_flanks(texts, settings.where("is_varied"), min_words)
+    known = aggregate(
+        own.unionByName(_extend(flanked, min_words), allowMissingColumns=True),
+        ["setting"],
+        uses="max(uses)",
+        matches=f"collect_list(struct({', '.join(_MATCH)}))",
+    )
+    places = sites.select(*DOC_KEY, "setting", "position")
+    placed = counted_join(places, save_counted(known), "setting")
+    matches = placed.selectExpr("*", "inline(matches)").where("source_doc_id < doc_id")
+    extent = "position - lead AS start", "position - lead + length AS end"
+    return matches.selectExpr(*DOC_KEY, *extent, "source_doc_id", "source_start")
+
+
+def _shared_sites(texts: DataFrame, min_words: int) -> DataFrame:
+    """``(*DOC_KEY, *_SITE, is_varied)`` wherever an anchor of several documents was chosen."""
+    returns = ", ".join(f"{name} bigint" for name in _SITE)
+    sites = save(rows_per_text(texts, partial(_sites, min_words=min_words), returns, DOC_KEY)).table
+    anchors = aggregate(
+        sites,
+        ["anchor"],
+        uses="count(1)",
+        is_shared="min(doc_id) < max(doc_id)",
+        is_varied="min(setting) < max(setting)",
+    )
+    # A hot anchor has to be split even if one document has it all.
+    notable = anchors.where(f"is_shared OR uses > {limits.hot_key_rows(texts.sparkSession)}")
+    return counted_join(sites, save_counted(notable), "anchor").where("is_shared").drop("is_shared")
+
+
+def _with_flanks(texts: DataFrame, sites: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, *_SITE)``, with the words on either side in place of their numbers."""
+    wanted = aggregate(sites, DOC_KEY, sites=f"collect_list(struct({', '.join(_SITE)}))")
+    affected = texts.join(wanted.hint("shuffle_hash"), list(DOC_KEY)).dropDuplicates(list(DOC_KEY))
+    returns = "anchor bigint, setting bigint, position bigint, before binary, after binary"
+    read = partial(_flanks, seed=_seed_words(min_words))
+    return save(rows_per_text(affected, read, returns, ["doc_id"], ["sites"])).table
+
+
+def _extend(sites: DataFrame, min_words: int) -> DataFrame:
+    """``(setting, *_MATCH)``: what each setting shares with earlier ones of its anchor."""
     seed = _seed_words(min_words)
     flank = min_words - seed
-    sites = _shared_sites(texts, min_words)
     earliest = "min(struct(doc_id, position, before, after))"
-    sources = save(aggregate(sites.table, ["anchor"], source=earliest))
-    compared = lookup(sites.table, sources, ["anchor"]).selectExpr(
+    sources = save_counted(aggregate(sites, ["anchor"], uses="count(1)", source=earliest))
+    compared = counted_join(sites, sources, "anchor").selectExpr(
         "*",
         f"{_agreeing('before', 'source.before')} AS backward",
         f"{_agreeing('after', 'source.after')} AS forward",
@@ -93,27 +149,27 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     unmatched = f"filter({windows}, lead -> lead > backward OR {flank} - lead > forward)"
     sides = _nearest("before", "lead"), _nearest("after", f"{flank} - lead")
     whole = f"xxhash64(anchor, lead, {', '.join(sides)})"
-    listed = f"transform({unmatched}, lead -> struct(position - lead AS start, {whole} AS hash))"
     extended = compared.selectExpr(
-        *DOC_KEY,
-        "position - backward AS start",
-        f"position + {seed} + forward AS end",
+        "doc_id",
+        "setting",
+        "position",
+        "backward AS lead",
+        f"backward + {seed} + forward AS length",
         "source.doc_id AS source_doc_id",
         "source.position - backward AS source_start",
-        f"if(before = source.before AND after = source.after, NULL, {listed}) AS rest",
+        f"transform({unmatched}, lead -> struct(lead, {whole} AS hash)) AS rest",
     )
     extended = save(extended).table
-    sites.discard()
-    sources.discard()
-
-    rest = extended.selectExpr(*DOC_KEY, "inline(rest)")
-    spread = aggregate(rest, ["hash"], source="min(struct(doc_id, start))", last="max(doc_id)")
-    repeated = save(spread.where("source.doc_id < last").drop("last"))
-    matched_whole = lookup(rest, repeated, ["hash"]).selectExpr(
-        *DOC_KEY, "start", f"start + {min_words}", "source.doc_id", "source.start"
+
+    rest = extended.selectExpr("doc_id", "setting", "position", "inline(rest)")
+    first = "min(struct(doc_id, position - lead AS start))"
+    repeated = aggregate(rest, ["hash"], uses="count(1)", source=first).where("uses > 1")
+    matched_whole = counted_join(rest, save_counted(repeated), "hash").selectExpr(
+        "doc_id", "setting", "position", "lead", str(min_words), "source.doc_id", "source.start"
     )
     matches = extended.drop("rest").union(matched_whole)
-    return matches.where(f"source_doc_id < doc_id AND end - start >= {min_words}")
+    long_enough = matches.where(f"source_doc_id < doc_id AND length >= {min_words}")
+    return long_enough.select("setting", *_MATCH)
 
 
 def _count(words: str) -> str:
@@ -139,9 +195,8 @@ def _chain(matches: DataFrame) -> DataFrame:
     )
 
 
-def _winnow(words: Words, min_words: int) -> tuple[np.ndarray, ...]:
-    """Each anchor's hash and first word, and the first and the last window that chose it."""
-    grams = words.grams(_seed_words(min_words))
+def _winnow(words: Words, grams: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Each anchor's first word, and the first and the last window that chose it."""
     least = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
     width, choices = 1, min_words - _seed_words(min_words) + 1
     while step := min(width, choices - width):
@@ -151,33 +206,35 @@ def _winnow(words: Words, min_words: int) -> tuple[np.ndarray, ...]:
     chosen = (least[windows] & 0xFFFFFFFF).view(np.int64)
     firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
     lasts = np.flatnonzero(np.diff(chosen, append=-1))
-    return grams[chosen[firsts]].view(np.int64), chosen[firsts], windows[firsts], windows[lasts]
+    return chosen[firsts], windows[firsts], windows[lasts]
 
 
-def _anchors(texts: list[bytes], min_words: int) -> tuple[np.ndarray, dict]:
-    words = Words.of(texts)
-    anchors, places, _, _ = _winnow(words, min_words)
-    return words.owners(places), {"anchor": anchors}
-
-
-def _sites(texts: list[bytes], shared: pa.ListArray, min_words: int) -> tuple[np.ndarray, dict]:
-    """The shared anchors, with the other words of their windows in order of distance."""
+def _sites(texts: list[bytes], min_words: int) -> tuple[np.ndarray, dict]:
     words, seed = Words.of(texts), _seed_words(min_words)
-    found = _winnow(words, min_words)
-    wanted = np.isin(found[0], shared.flatten().to_numpy())
-    anchors, places, firsts, lasts = (column[wanted] for column in found)
+    grams = words.grams(seed)
+    places, firsts, lasts = _winnow(words, grams, min_words)
+    before, after = places - firsts, lasts + min_words - seed - places
+    # Neither side is longer than an anchor, so three runs of that length cover the setting.
+    left = mix(grams[places - before] + before.view(np.uint64))
+    right = mix(grams[places + after] + after.view(np.uint64))
+    settings = mix(mix(left + grams[places]) + right)
+    columns = grams[places].view(np.int64), settings.view(np.int64)
     owners = words.owners(places)
+    return owners, dict(
+        zip(_SITE, (*columns, places - words.bounds[owners], before, after), strict=True)
+    )
 
-    def flank(starts: np.ndarray, counts: np.ndarray, step: int) -> pa.Array:
-        hashes = words.hashes[ranges(starts, counts, step)]
-        return binary_array(hashes, _HASH_BYTES * bounds_of(counts))
 
-    return owners, {
-        "anchor": anchors,
-        "position": places - words.bounds[owners],
-        "before": flank(places - 1, places - firsts, step=-1),
-        "after": flank(places + seed, lasts + min_words - places - seed, step=1),
-    }
+def _flanks(texts: list[bytes], sites: pa.ListArray, seed: int) -> tuple[np.ndarray, dict]:
+    """The hashes of the words on either side of each site, in order of distance."""
+    words, listed = Words.of(texts), sites.flatten()
+    columns = {name: listed.field(name).to_numpy() for name in _SITE}
+    owners = np.repeat(np.arange(len(texts)), sites.value_lengths())
+    places = words.bounds[owners] + columns["position"]
+    for side, starts, step in (("before", places - 1, -1), ("after", places + seed, 1)):
+        hashes = words.hashes[ranges(starts, columns[side], step)]
+        columns[side] = binary_array(hashes, _HASH_BYTES * bounds_of(columns[side]))
+    return owners, columns
 
 
 def _cut_out(texts: list[bytes], repeats: pa.ListArray, single_spaced: bool) -> pa.Array:
