@@ -147,7 +147,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
-        if not context.master.startswith("local") and full_name(spark, folder).startswith("file:"):
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return folder.rstrip("/")
 

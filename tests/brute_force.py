@@ -92,3 +92,27 @@ def strong_components(steps: Iterable[tuple[int, int]]) -> dict[int, frozenset[i
     around = neighbors(steps, directed=True)
     reach = {paper: {paper, *distances_from(around, paper)} for paper in around}
     return {a: frozenset(b for b in reach[a] if a in reach[b]) for a in around}
+
+
+def related_papers(around: Neighbors, count: int) -> list[tuple]:
+    rows = []
+    for paper, own in around.items():
+        shared = Counter(other for via in own for other in around[via] - own - {paper})
+        ranked = sorted(shared.items(), key=lambda item: (-item[1], item[0]))
+        rows += [(paper, place, *item) for place, item in enumerate(ranked[:count], start=1)]
+    return rows
+
+
+def cut_papers(around: Neighbors) -> list[tuple]:
+    """By taking out each paper in turn."""
+    rows = []
+    for paper, own in around.items():
+        without, sizes, placed = {**around, paper: set()}, [], set()
+        for start in own:
+            if start not in placed:
+                piece = {start, *distances_from(without, start)} - {paper}
+                placed |= piece
+                sizes.append(len(piece))
+        if len(sizes) > 1:
+            rows.append((paper, len(sizes), max(sizes), sum(sizes) ** 2 - sum(n * n for n in sizes)))
+    return rows

@@ -134,3 +134,39 @@ def watching(owner: object, name: str) -> Iterator[list]:
 
     with mock.patch.object(owner, name, record):
         yield returned
+
+
+def with_trees(links: Iterable[Link], papers: range, seed: int = 0) -> list[Link]:
+    """``links``, and each of the higher ``papers`` hung from a random one before it."""
+    draw, links = random.Random(seed), list(links)
+    placed = sorted({paper for link in links for paper in link})
+    for paper in papers:
+        links.append((draw.choice(placed), paper))
+        placed.append(paper)
+    return links
+
+
+def plan_nodes(table: DataFrame) -> Iterator:
+    """Run ``table``, and give the steps of the physical plan that it took."""
+    table.collect()
+    waiting = [table._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (node := waiting.pop())
+        children = node.children()
+        waiting += [children.apply(number) for number in range(children.size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+
+
+def rows_scanned(table: DataFrame) -> int:
+    """The rows that Parquet hands to Spark while ``table`` is computed."""
+    scans = (node for node in plan_nodes(table) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def shuffled_columns(table: DataFrame) -> list[list[str]]:
+    """The columns of each shuffle that ``table`` takes."""
+    shuffles = (node for node in plan_nodes(table) if node.nodeName() == "Exchange")
+    return [list(node.schema().fieldNames()) for node in shuffles]

@@ -1,19 +1,32 @@
 """Estimates stay within their stated errors of the true values."""
 
 import itertools
+import random
 import statistics
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from chronocite import DatedGraph
 from chronocite.operators import growth, sketches
+from chronocite.plans import limits
 from chronocite.queries import degrees, estimates
 from chronocite.queries import growth as growth_queries
 from chronocite.queries.shared_sql import snapshots, statement
 from chronocite.years import ALL_YEARS, Years
 from tests import brute_force
-from tests.builders import LOW_LIMITS, chain, links_table, random_links, settings, star
+from tests.builders import (
+    LOW_LIMITS,
+    chain,
+    dated_graph,
+    links_table,
+    random_links,
+    settings,
+    shuffled_columns,
+    star,
+    write_collection,
+)
 from tests.compare import assert_rows, rows_of, run_sql
 
 
@@ -95,6 +108,59 @@ def test_effective_diameters(spark, sample, graphs):
         assert low <= found[year] <= high
 
 
+def replayed_histogram(around, coupon_of, papers_behind):
+    """What the sketches of one snapshot say, from the true set of coupons around each paper."""
+    pairs = Counter()
+    for paper in around:
+        apart = brute_force.distances_from(around, paper)
+        held, reach = {coupon_of[paper]}, 0
+        for hops, level in itertools.groupby(apart, apart.get):
+            count, before = len(held), reach
+            held.update(map(coupon_of.get, level))
+            if hops == 1:
+                reach = len(around[paper])
+            elif len(held) > count:
+                reach = max(reach, papers_behind[len(held)] - 1)
+            pairs[hops] += reach - before
+    return +pairs
+
+
+@pytest.mark.parametrize("snapshots", [1, 12, 40])
+def test_one_pass_gives_each_snapshot_the_coupons_of_a_search_of_its_own(spark, snapshots):
+    draw = random.Random(snapshots)
+    years = {paper: 1990 + draw.randrange(snapshots) for paper in range(300)} | {0: 1990}
+    links = sorted({*random_links(range(300), 900), *star(0, range(1, 300, 2))})
+    coupons = sketches.Coupons.for_papers(len(brute_force.neighbors(links)), sketches.STANDARD_ERROR)
+    coupon_of = dict(spark.range(300).selectExpr("id", coupons.drawn_by("id")).collect())
+    expected, papers_behind = [], coupons.papers_behind()
+    for year in range(1990, 1990 + snapshots):
+        around = brute_force.neighbors(link for link in links if max(map(years.get, link)) <= year)
+        replayed = replayed_histogram(around, coupon_of, papers_behind)
+        expected += [(year, hops, round(pairs)) for hops, pairs in replayed.items()]
+    with settings(spark, {limits.TASK_ROWS: 2000}):
+        assert_rows(sketches.estimate_histograms(dated_graph(spark, links, years)), expected)
+
+
+def test_a_hop_shuffles_nothing_but_mail_and_a_hub_has_one_route_per_cell(spark):
+    links = links_table(spark, star(0, range(1, 3001))).selectExpr("1 AS span", "*")
+    flood = sketches.start_flood(links, snapshots=1, per_paper=False)
+    flood.advance()
+    following = flood.following()
+    assert shuffled_columns(following) == [["cell", "origin", "block", "channels", "registers"]]
+    routes = [len(cell.route_papers) // 4 for cell in following.collect()]
+    assert sum(routes) == 3000 + len(routes) and max(routes) < 1.2 * 3000 / len(routes)
+    assert spark.catalog.listTables() == []
+
+
+def test_monthly_diameters(spark, tmp_path):
+    days = [date(1992, 2, 29), date(1992, 3, 1), date(1999, 12, 31), date(2003, 12, 31)]
+    tables = write_collection(tmp_path, citations=chain(range(4)), paper_dates=list(enumerate(days)))
+    found = rows_of(estimates.approx_effective_diameter_by_month(spark, tables))
+    assert [row[0] for row in found] == [date(y, m, 1) for y in ALL_YEARS for m in range(1, 13)]
+    expected = [None] * 2 + [0.9] * 93 + [1.7] * 48 + [2.4]
+    assert [row[1] for row in found] == pytest.approx(expected, abs=0.01)
+
+
 def test_degree_quantiles(spark, sample, graphs):
     found = rows_of(degrees.approx_degree_quantiles(spark, sample))
     assert [row[:2] for row in found] == [(year, p) for year in graphs for p in (50, 90, 99)]
