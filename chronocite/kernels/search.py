@@ -3,6 +3,9 @@
 A tile is the links of one component together with a slice of its source papers. A source comes
 as a row whose ``src`` equals its ``dst``. All tiles of a task are searched side by side: each of
 a tile's sources takes one lane, and different tiles use the same lanes.
+
+In the tiles of a folded graph, such a row with a ``depth`` is no source, but says that its paper
+stands for that many further ``papers`` at that depth.
 """
 
 import itertools
@@ -52,13 +55,21 @@ class Tiles:
     def __init__(self, links: pa.RecordBatch, keys: Sequence[str], directed: bool) -> None:
         self._links, self._keys = links, keys
         tile = number_groups(links, [*keys, "slice"])
-        is_source = links["src"].to_numpy() == links["dst"].to_numpy()
+        is_link = links["src"].to_numpy() != links["dst"].to_numpy()
+        is_weight = np.zeros(len(links), bool)
+        if "depth" in links.schema.names:
+            is_weight = links["depth"].is_valid().to_numpy(zero_copy_only=False)
+        is_source = ~is_link & ~is_weight
         # With the tiles that have most sources first, late sweeps cover a prefix of the arrays.
         tile = np.argsort(np.argsort(-np.bincount(tile, is_source)))[tile]
         self.ids, self._rows, src, dst = number_papers(links, tile)
         self.tile_of = tile[self._rows]
-        self._sources = np.sort(src[is_source])
-        src, dst = src[~is_source], dst[~is_source]
+        self.guests = _guests(links.filter(is_weight), src[is_weight], len(self.ids))
+        # Hosts share their sweeps, so that most sweeps have only lanes that count once.
+        sources = src[is_source]
+        is_host = self.guests[sources].any(axis=1)
+        self._sources = sources[np.lexsort([sources, is_host, self.tile_of[sources]])]
+        src, dst = src[is_link], dst[is_link]
         # An arc from each paper to itself reaches nothing new, but leaves no list empty.
         own = np.arange(len(self.ids))
         tails = np.concatenate([own, src] if directed else [own, src, dst])
@@ -93,6 +104,24 @@ class Tiles:
         heads = self._forward.heads[: starts[size]]
         return np.arange(size), np.bitwise_or.reduceat(offered[heads], starts[:size])
 
+    def bit_levels(
+        self, sources: np.ndarray, lanes: np.ndarray, size: int, max_hops: int | None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each distance, the papers that some lanes of a sweep first reach, and those lanes.
+
+        A lane is one bit, so that a machine word moves 64 searches along an arc at once.
+        """
+        at, bits, seen = sources, _bits(lanes), np.zeros(size, np.uint64)
+        for hops in itertools.islice(itertools.count(1), max_hops):
+            seen[at] |= bits
+            at, bits = self.spread(at, bits, size)
+            bits &= ~seen[at]
+            fresh = np.flatnonzero(bits)
+            if not fresh.size:
+                return
+            at, bits = at[fresh], bits[fresh]
+            yield hops, at, bits
+
     def searches(self) -> Iterator[tuple[np.ndarray, Iterator[Level]]]:
         """The sources of each sweep, with the levels that lie around them."""
         width = int(np.clip(_MOST_STEPS // len(self._forward.heads), 1, _WORD_BITS))
@@ -132,21 +161,9 @@ def run(
 def count_pairs(
     tiles: Tiles, per_paper: bool, max_hops: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """How many sources lie at each distance from each paper, or the sums of that per tile.
-
-    A lane is one bit, so that a machine word moves 64 searches along an arc at once.
-    """
-    for sources, lanes, size in tiles.sweeps(_WORD_BITS):
-        at, bits = sources, np.uint64(1) << lanes.astype(np.uint64)
-        seen = np.zeros(size, np.uint64)
-        for hops in itertools.islice(itertools.count(1), max_hops):
-            seen[at] |= bits
-            at, bits = tiles.spread(at, bits, size)
-            bits &= ~seen[at]
-            fresh = np.flatnonzero(bits)
-            if not fresh.size:
-                break
-            at, bits = at[fresh], bits[fresh]
+    """How many sources lie at each distance from each paper, or the sums of that per tile."""
+    for sweep in tiles.sweeps(_WORD_BITS):
+        for hops, at, bits in tiles.bit_levels(*sweep, max_hops):
             pairs = np.bitwise_count(bits).astype(np.int64)
             if per_paper:
                 yield tiles.output(at, paper_id=tiles.ids[at], hops=_filled(at, hops), pairs=pairs)
@@ -156,20 +173,39 @@ def count_pairs(
                 yield tiles.output(at[first], hops=_filled(first, hops), pairs=sums)
 
 
-def list_pairs(tiles: Tiles, with_paths: bool) -> Iterator[pa.RecordBatch]:
-    """The distance, and a shortest path if wanted, from each source to each higher id."""
+def count_folded_pairs(tiles: Tiles, max_hops: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The pairs per tile and distance, among all papers that its sources and papers stand for."""
+    is_host, depths = tiles.guests.any(axis=1), tiles.guests.shape[1]
+    for sources, lanes, size in tiles.sweeps(_WORD_BITS):
+        masks = list(_weight_masks(tiles, sources, lanes))
+        for hops, at, bits in tiles.bit_levels(sources, lanes, size, max_hops):
+            tile, hosts = tiles.tile_of[at], np.flatnonzero(is_host[at])
+            first = np.flatnonzero(np.diff(tile, prepend=-1))
+            hosted, first_host = np.unique(np.searchsorted(first, hosts, "right") - 1, True)
+            sums = np.zeros((len(first), 2 * depths - 1), np.int64)
+            for depth, weight, mask in masks:
+                arrived = weight * np.bitwise_count(bits & mask[tile]).astype(np.int64)
+                sums[:, depth] += np.add.reduceat(arrived, first)
+                at_guests = arrived[hosts, np.newaxis] * tiles.guests[at[hosts]]
+                sums[hosted, depth : depth + depths] += np.add.reduceat(at_guests, first_host)
+            rows, farther = found = np.nonzero(sums)
+            yield tiles.output(at[first[rows]], hops=np.int32(hops + farther), pairs=sums[found])
+
+
+def list_pairs(tiles: Tiles, with_paths: bool, upward: bool = True) -> Iterator[pa.RecordBatch]:
+    """The distance, and a shortest path if wanted, from each source to each higher id, or to all."""
     for sources, levels in tiles.searches():
         paths = tiles.ids[sources, np.newaxis]
         for hops, level in enumerate(levels, start=1):
             kept = paths if with_paths else paths[:, :1]
             paths = np.column_stack([kept[level.best_parent], tiles.ids[level.papers]])
-            upward = paths[:, 0] < paths[:, -1]
-            found = paths[upward]
+            wanted = paths[:, 0] < paths[:, -1] if upward else slice(None)
+            found = paths[wanted]
             columns = {"src": found[:, 0], "dst": found[:, -1], "hops": _filled(found, hops)}
             if with_paths:
                 offsets = np.arange(0, found.size + 1, hops + 1, dtype=np.int32)
                 columns["path"] = pa.ListArray.from_arrays(offsets, found.ravel())
-            yield tiles.output(level.papers[upward], **columns)
+            yield tiles.output(level.papers[wanted], **columns)
 
 
 def sum_dependencies(tiles: Tiles) -> Iterator[pa.RecordBatch]:
@@ -188,5 +224,33 @@ def sum_dependencies(tiles: Tiles) -> Iterator[pa.RecordBatch]:
     yield tiles.output(np.arange(len(totals)), paper_id=tiles.ids, dependency=totals)
 
 
+def _guests(weights: pa.RecordBatch, hosts: np.ndarray, papers: int) -> np.ndarray:
+    """By paper and depth, how many further papers it stands for."""
+    if not len(hosts):
+        return np.zeros((papers, 1), np.int64)
+    depths = weights["depth"].to_numpy()
+    guests = np.zeros((papers, depths.max() + 1), np.int64)
+    guests[hosts, depths] = weights["papers"].to_numpy()
+    return guests
+
+
+def _weight_masks(
+    tiles: Tiles, sources: np.ndarray, lanes: np.ndarray
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """A depth, a power of two, and per tile the lanes whose papers at that depth include it."""
+    weights, tile = tiles.guests[sources], tiles.tile_of[sources]
+    weights[:, 0] += 1
+    for depth, papers in enumerate(weights.T):
+        for power in range(int(papers.max()).bit_length()):
+            if (chosen := papers >> power & 1 == 1).any():
+                mask = np.zeros(tile[-1] + 1, np.uint64)
+                np.bitwise_or.at(mask, tile[chosen], _bits(lanes[chosen]))
+                yield depth, 2**power, mask
+
+
+def _bits(lanes: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << lanes.astype(np.uint64)
+
+
 def _filled(like: np.ndarray, hops: int) -> np.ndarray:
     return np.full(len(like), hops, np.int32)

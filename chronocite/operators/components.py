@@ -65,7 +65,7 @@ def find_components(
     columns = (*by, "src", "dst")
     saved = links.select(*columns) if isinstance(links, Saved) else save(links.select(*columns))
     members = _label(saved.table, saved.rows, by, passes=int(contracted))
-    return _summarize(saved.table, members, by)
+    return from_members(saved.table, members, by)
 
 
 def snapshot_components(graph: DatedGraph) -> Components:
@@ -82,7 +82,7 @@ def snapshot_components(graph: DatedGraph) -> Components:
         members = _label(links, copies, BY_SNAPSHOT)
     else:
         members = _grow_year_by_year(dated, years)
-    return _summarize(links, members, BY_SNAPSHOT)
+    return from_members(links, members, BY_SNAPSHOT)
 
 
 def paper_components(graph: DatedGraph) -> DataFrame:
@@ -132,7 +132,8 @@ def merges_by_year(graph: DatedGraph) -> DataFrame:
     )
 
 
-def _summarize(links: DataFrame, members: Saved, by: tuple[str, ...]) -> Components:
+def from_members(links: DataFrame, members: Saved, by: tuple[str, ...]) -> Components:
+    """The components of ``links`` whose labelled ``members`` are known."""
     summary = aggregate(
         members.table,
         [*by, "label"],

@@ -3,13 +3,14 @@
 No path leaves its component, so components are searched independently. One with no more links
 than a task may hold is cut into *tiles*, its links plus a slice of its sources. Tiles are shuffled
 once and searched in memory. A larger component is searched by :mod:`chronocite.operators.frontier`,
-with one join per hop, from as many sources at a time as keep its state in bounds. Results are the
-same.
+with one join per hop, from as many sources at a time as keep its state in bounds. Where counting
+would be costly, :mod:`chronocite.operators.folding` shrinks the graph first. Results are the same.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from chronocite.functions.bitsets import Bitsets
 from chronocite.functions.coverage import StopRule
 from chronocite.kernels import search as kernel
-from chronocite.operators import frontier
+from chronocite.operators import folding, frontier
 from chronocite.operators.components import Components
 from chronocite.operators.edges import to_arcs
 from chronocite.operators.histograms import accumulate, cut_at_stop
@@ -31,17 +32,27 @@ from chronocite.plans.rows import aggregate, schema_of, union_all
 SOURCES_PER_TILE = 512
 # The state of a wave of sources may be this many times what all cores hold in memory at once.
 STATE_LOADS = 32
+# Tiles repay some passes of preparation from so many links times sources per core, and per row.
+COSTLY_WORK_PER_CORE, COSTLY_WORK_PER_ROW = 2**33, 2**12
+# One source in this many is enough to foresee the hop that covers a graph.
+FORECAST_SHARE = 64
 
 
 class DistanceSearch:
     """Shortest paths within ``components``.
 
     ``sources`` is a subset of their members, by default all. With ``directed``, a link is followed
-    only between ``src`` and ``dst`` in that order, which the histograms support.
+    only between ``src`` and ``dst`` in that order, which the histograms support. ``fold`` says
+    whether undirected histograms of all sources are counted on the folded graph; by default they
+    are if the search is costly.
     """
 
     def __init__(
-        self, components: Components, sources: DataFrame | None = None, directed: bool = False
+        self,
+        components: Components,
+        sources: DataFrame | None = None,
+        directed: bool = False,
+        fold: bool | None = None,
     ) -> None:
         self._components = components
         self._directed = directed
@@ -71,15 +82,28 @@ class DistanceSearch:
         self._small = sizes.where(fits).select(*self._component, f"{slices} AS slices")
         self._large = sizes.where(f"NOT {fits}").select(*self._component)
 
+        self._has_costly_tiles = sources is None and self._sizes.work > max(
+            COSTLY_WORK_PER_CORE * limits.cores(self._spark), COSTLY_WORK_PER_ROW * self._sizes.rows
+        )
+        if fold is None:
+            fold = self._sizes.large > 0 or self._has_costly_tiles
+        self._folds = fold and sources is None and not directed
+
+    @cached_property
+    def reduced(self) -> "DistanceSearch":
+        """The search that counts this one's histograms: that of the folded graph, or itself."""
+        return _FoldedSearch(folding.fold(self._components)) if self._folds else self
+
     def histogram(self, rule: StopRule | None = None, totals: DataFrame | None = None) -> DataFrame:
         """``(*by, hops, pairs)``: the ordered pairs at each distance.
 
         If the sources are a sample, each counts for an equal share of its component's papers.
         A ``rule`` ends each graph's rows where it stops, given its ``totals`` (by default the true
         ones). No search passes its hop limit, and a search by joins ends once a graph is covered.
+        Costly tiles end where a sample of their sources foresees that, and go on only if it erred.
         """
         if rule is None:
-            return self._sum_graphs(self._count(per_paper=False))
+            return self._sum_graphs(self.reduced._count(per_paper=False))
         return self.plot(rule, totals).select(*self._by, "hops", "pairs")
 
     def plot(self, rule: StopRule | None = None, totals: DataFrame | None = None) -> DataFrame:
@@ -90,19 +114,16 @@ class DistanceSearch:
             if self._directed:
                 raise ValueError("a directed hop plot needs given totals to stop early")
             totals = self._components.pair_totals()
-        counted = self._sum_graphs(self._count_in_tiles(per_paper=False, max_hops=rule.max_hops))
-        for start, adjacency in self._waves_of_bits():
-            counted = save(counted).table
-            state = self._weighted(start).drop("label")
-            joined = frontier.count_levels(
-                state, adjacency, rule, totals, directed=self._directed, counted=counted
-            )
-            counted = self._sum_pairs(counted.unionByName(joined), self._by)
-        return cut_at_stop(accumulate(counted, self._by, totals), self._by, rule)
+        if self._has_costly_tiles and (last := self._forecast(rule, totals)) != rule.max_hops:
+            plot = self.reduced._plot(replace(rule, max_hops=last), totals)
+            plot = save(plot, unfinished=f"count_if(hops = {last} AND NOT reached)")
+            if not plot.metrics["unfinished"]:
+                return plot.table
+        return self.reduced._plot(rule, totals)
 
     def component_histograms(self) -> DataFrame:
         """``(*by, label, hops, pairs)``: the same for each component on its own."""
-        return self._sum_pairs(self._count(per_paper=False), self._component)
+        return self._sum_pairs(self.reduced._count(per_paper=False), self._component)
 
     def profiles(self) -> DataFrame:
         """``(*by, paper_id, hops, pairs)``: sources at each distance from a paper, in partial sums.
@@ -111,21 +132,18 @@ class DistanceSearch:
         """
         return self._count(per_paper=True).drop("label")
 
-    def pairs(self, with_paths: bool = False) -> DataFrame:
+    def pairs(self, with_paths: bool = False, upward: bool = True) -> DataFrame:
         """``(*by, src, dst, hops)`` from each source to each connected paper with a higher id.
 
-        ``with_paths`` adds a shortest ``path``: the one that, followed backwards, always takes the
-        lowest id.
+        Unless ``upward``, also to those with a lower one. ``with_paths`` adds a shortest ``path``:
+        the one that, followed backwards, always takes the lowest id.
         """
         columns = "src bigint, dst bigint, hops int" + (", path array<bigint>" * with_paths)
-        tiled = self._in_tiles(partial(kernel.list_pairs, with_paths=with_paths), columns)
-        found = [tiled.drop("label")]
-        carried = {"path": "array_append(min_by(path, paper_id), neighbor)"} if with_paths else {}
-        for sources, adjacency in self._waves(sources_per_row=1):
-            start = sources.selectExpr("*", "paper_id AS source", "array(paper_id) AS path")
-            reached = read_together(frontier.walk_levels(start, adjacency, **carried))
-            upward = reached.where("source < paper_id")
-            found.append(upward.select(*self._by, "source", "paper_id", "hops", *carried))
+        search = partial(kernel.list_pairs, with_paths=with_paths, upward=upward)
+        found = [self._in_tiles(search, columns).drop("label")]
+        for sources, adjacency in self._with_arcs(self._waves(sources_per_row=1)):
+            listed = partial(self._joined_pairs, sources, adjacency, with_paths, upward)
+            found.append(save_outcome(self._spark, listed).table)
         return union_all(found)
 
     def dependencies(self) -> DataFrame:
@@ -133,7 +151,7 @@ class DistanceSearch:
         paper = [*self._by, "paper_id"]
         shares = self._in_tiles(kernel.sum_dependencies, "paper_id bigint, dependency double")
         shares = aggregate(shares, paper, dependency="sum(dependency)")
-        for sources, adjacency in self._waves(sources_per_row=1):
+        for sources, adjacency in self._with_arcs(self._waves(sources_per_row=1)):
             both = shares.unionByName(self._joined_dependencies(sources, adjacency))
             shares = save(aggregate(both, paper, dependency="sum(dependency)")).table
         return shares
@@ -168,13 +186,28 @@ class DistanceSearch:
         sampled = self._weighted(save(self._sum_pairs(counts, self._component)).table)
         return aggregate(sampled, [*self._by, "hops"], pairs="bigint(round(sum(pairs * weight)))")
 
+    def _plot(self, rule: StopRule, totals: DataFrame) -> DataFrame:
+        counted = self._sum_graphs(self._count_in_tiles(per_paper=False, max_hops=rule.max_hops))
+        if self._sizes.large:
+            counted = save(counted).table
+            waves = [
+                frontier.Wave(self._weighted(state).drop("label"), weigh)
+                for state, weigh in self._waves_of_bits()
+            ]
+            with self._adjacency() as adjacency:
+                joined = frontier.count_levels(
+                    waves, adjacency, rule, totals, directed=self._directed, counted=counted
+                )
+            counted = self._sum_pairs(counted.unionByName(joined), self._by)
+        return cut_at_stop(accumulate(counted, self._by, totals), self._by, rule)
+
     def _count(self, per_paper: bool) -> DataFrame:
         owner = [*self._component, "paper_id"] if per_paper else self._component
-        joined = (
-            frontier.count_fresh(frontier.bit_levels(start, adjacency, self._directed), owner)
-            for start, adjacency in self._waves_of_bits()
-        )
-        return union_all([self._count_in_tiles(per_paper), *joined])
+        counts = [self._count_in_tiles(per_paper)]
+        for wave, adjacency in self._with_arcs(self._waves_of_bits()):
+            levels = frontier.bit_levels(wave.state, adjacency, self._directed)
+            counts.append(frontier.count_fresh(levels, owner, wave.weigh))
+        return union_all(counts)
 
     def _count_in_tiles(self, per_paper: bool, max_hops: int | None = None) -> DataFrame:
         columns = ("paper_id bigint, " if per_paper else "") + "hops int, pairs bigint"
@@ -191,22 +224,26 @@ class DistanceSearch:
         )
         return placed.mapInArrow(run, schema_of(tiles, component, columns))
 
-    def _waves(self, sources_per_row: int) -> Iterator[tuple[DataFrame, Adjacency]]:
-        """The sources of the large components, each in one wave, with the arcs to search along."""
+    def _waves(self, sources_per_row: int) -> list[DataFrame]:
+        """The sources of the large components, each in one wave."""
         if not self._sizes.large:
-            return
+            return []
         needed = self._sizes.large_pairs / (STATE_LOADS * limits.wave_rows(self._spark))
         waves = math.ceil(min(needed, self._sizes.large_sources) / sources_per_row)
         sources = lookup(self._sources, self._large, self._component, "semi")
-        with self._adjacency() as adjacency:
-            for wave in range(waves):
-                yield sources.where(f"pmod(xxhash64(paper_id), {waves}) = {wave}"), adjacency
+        return [sources.where(f"pmod(xxhash64(paper_id), {waves}) = {n}") for n in range(waves)]
 
-    def _waves_of_bits(self) -> Iterator[tuple[DataFrame, Adjacency]]:
+    def _waves_of_bits(self) -> list[frontier.Wave]:
         bits = Bitsets.for_sources((self._sizes.large_sources or 0) / max(self._sizes.large, 1))
-        for sources, adjacency in self._waves(bits.block_lanes):
-            lanes = frontier.assign_lanes(sources, self._component)
-            yield frontier.start_at(lanes.table, bits), adjacency
+        waves = self._waves(bits.block_lanes)
+        lanes = [frontier.assign_lanes(sources, self._component).table for sources in waves]
+        return [frontier.Wave(frontier.start_at(of, bits), self._weigher(of, bits)) for of in lanes]
+
+    def _with_arcs(self, waves: list) -> Iterator[tuple]:
+        """Each wave with the arcs to search along, which are laid out once."""
+        if waves:
+            with self._adjacency() as adjacency:
+                yield from ((wave, adjacency) for wave in waves)
 
     def _adjacency(self) -> Adjacency:
         links = lookup(self._components.labelled_links(), self._large, self._component, "semi")
@@ -216,6 +253,20 @@ class DistanceSearch:
         arcs = links.selectExpr(*self._by, "dst AS paper_id", "src AS neighbor")
         return Adjacency(arcs, self._by)
 
+    def _weigher(self, lanes: DataFrame, bits: Bitsets) -> frontier.Weigh | None:
+        return None
+
+    def _joined_pairs(
+        self, sources: DataFrame, adjacency: Adjacency, with_paths: bool, upward: bool
+    ) -> DataFrame:
+        start = sources.selectExpr("*", "paper_id AS source", "paper_id AS parent")
+        if with_paths:
+            levels = frontier.walk_levels(start, adjacency, parent="min(paper_id)")
+            levels = frontier.unroll_paths(levels, self._by)
+        else:
+            levels = frontier.walk_levels(start, adjacency)
+        return read_together(levels).where(f"source {'<' if upward else '<>'} paper_id")
+
     def _joined_dependencies(self, sources: DataFrame, adjacency: Adjacency) -> DataFrame:
         """Count shortest routes outwards, then hand each paper's credit back level by level."""
         key = [*self._by, "source", "paper_id"]
@@ -239,3 +290,36 @@ class DistanceSearch:
             return aggregate(read_together(settled), paper, dependency="sum(dependency)")
 
         return save_outcome(self._spark, sum_credits).table
+
+    def _forecast(self, rule: StopRule, totals: DataFrame) -> int:
+        """The last hop that ``rule`` lets a search from a sample of the sources take."""
+        chosen = f"paper_id = label OR pmod(xxhash64(paper_id), {FORECAST_SHARE}) = 0"
+        sample = self._sources.where(chosen)
+        plot = DistanceSearch(self._components, sample, self._directed).plot(rule, totals)
+        last = max(plot.selectExpr("max(hops)").first()[0] or 1, rule.min_hops)
+        return min(last, rule.max_hops or last)
+
+
+class _FoldedSearch(DistanceSearch):
+    """Counts the pairs of a whole graph by searching what is left of it after folding."""
+
+    def __init__(self, folded: folding.Folded) -> None:
+        super().__init__(folded.core, fold=False)
+        self._folded = folded
+
+    def tiles(self) -> DataFrame:
+        guests = self._folded.weights.withColumn("papers", F.expr("papers - int(depth = 0)"))
+        in_every_slice = lookup(guests.where("papers > 0"), self._small, self._component).selectExpr(
+            "* EXCEPT (paper_id, slices)",
+            "explode(sequence(0, slices - 1)) AS slice",
+            "paper_id AS src",
+            "paper_id AS dst",
+        )
+        return super().tiles().unionByName(in_every_slice, allowMissingColumns=True)
+
+    def _count_in_tiles(self, per_paper: bool, max_hops: int | None = None) -> DataFrame:
+        search = partial(kernel.count_folded_pairs, max_hops=max_hops)
+        return self._in_tiles(search, "hops int, pairs bigint").unionByName(self._folded.settled)
+
+    def _weigher(self, lanes: DataFrame, bits: Bitsets) -> frontier.Weigh:
+        return self._folded.weigher(lanes, bits)

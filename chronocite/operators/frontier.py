@@ -9,18 +9,30 @@ row does the work of up to 512 pairs (after Then et al. 2014).
 
 import itertools
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from chronocite.functions.bitsets import Bitsets
 from chronocite.functions.coverage import StopRule
 from chronocite.plans.adjacency import Adjacency
+from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, read_together, save
 from chronocite.plans.rows import aggregate, schema_of, small_table, union_all
 
 _LEVELS_HELD = 6
 
+# Turns the fresh rows of a level, with its ``hops``, into ``(*by, label, hops, pairs)``.
+Weigh = Callable[[DataFrame], DataFrame]
+
+
+class Wave(NamedTuple):
+    """Sources that travel together, and what their bits count for if not for a pair each."""
+
+    state: DataFrame
+    weigh: Weigh | None = None
+
 
 def assign_lanes(sources: DataFrame, together: Sequence[str]) -> Saved:
     """Give each ``paper_id`` a ``lane``. Sources equal in ``together`` come to share blocks."""
@@ -92,19 +104,22 @@ def bit_levels(
             return
 
 
-def count_fresh(levels: Iterator[Saved], owner: Sequence[str]) -> DataFrame:
+def count_fresh(
+    levels: Iterator[Saved], owner: Sequence[str], weigh: Weigh | None = None
+) -> DataFrame:
     """``(*owner, hops, pairs)`` of :func:`bit_levels`, which are discarded a few at a time."""
     counts = []
     while held := list(itertools.islice(levels, _LEVELS_HELD)):
         rows = union_all(level.table for level in held)
-        counts.append(save(aggregate(rows, [*owner, "hops"], pairs=f"sum({fresh_pairs(rows)})")))
+        rows = weigh(rows) if weigh else rows.selectExpr("*", f"{fresh_pairs(rows)} AS pairs")
+        counts.append(save(aggregate(rows, [*owner, "hops"], pairs="sum(pairs)")))
         for level in held:
             level.discard()
     return read_together(counts)
 
 
 def count_levels(
-    state: DataFrame,
+    waves: Sequence[Wave],
     adjacency: Adjacency,
     rule: StopRule,
     totals: DataFrame,
@@ -115,38 +130,38 @@ def count_levels(
 ) -> DataFrame:
     """``(*by, hops, pairs)``, extending each graph only until ``rule`` stops it.
 
+    All ``waves`` take each hop, one after the other, before any takes the next. So the cluster
+    shuffles one wave at a time, and yet none goes past the hop at which they cover a graph together.
+
     ``totals`` holds ``(*by, total_pairs)``. ``seeds`` arrive at the hop in their column ``hops``,
     whose greatest value is their metric ``last_hop``. ``counted`` is a histogram of further pairs
-    that count towards coverage. If ``state`` has a ``weight``, each pair counts that often. One
-    number per graph and hop comes back to steer the loop.
+    that count towards coverage. If the state has a ``weight``, each pair counts that often. A few
+    numbers per graph, wave and hop come back to steer the loop. Past a stop, counts are incomplete.
     """
-    by, fresh = list(adjacency.by), fresh_pairs(state)
-    if "weight" in state.columns:
-        fresh = f"({fresh}) * weight"
+    by, sources = list(adjacency.by), union_all(wave.state for wave in waves)
     given = _numbers(totals.select(*by, "total_pairs"))
     elsewhere = {} if counted is None else _numbers(counted.select(*by, "hops", "pairs"))
     last_seed = 0 if seeds is None else seeds.metrics["last_hop"] or 0
-    running = list(_numbers(aggregate(state, by, rows="count(1)")))
-    hops, level, within, histogram = 0, None, Counter(), []
+    running = list(_numbers(aggregate(sources, by, rows="count(1)")))
+    frontiers = [_Frontier(wave, adjacency, directed) for wave in waves]
+    hops, within, histogram = 0, Counter(), Counter()
     while running:
         hops += 1
-        tests = [_is_graph(by, graph) for graph in running]
-        counts = ", ".join(f"coalesce(sum(if({test}, {fresh}, 0)), 0)" for test in tests)
         arriving = seeds.table.where(f"hops = {hops}") if hops <= last_seed else None
-        following = advance(state, adjacency, directed, arriving).where(" OR ".join(tests))
-        spent, level = level, save(following, pairs=f"array({counts})")
-        if spent is not None:
-            spent.discard()
-        state = level.table
-        found = dict(zip(running, map(round, level.metrics["pairs"]), strict=True))
-        for graph, pairs in found.items():
-            histogram.append((*graph, hops, pairs))
-            within[graph] += pairs + elsewhere.get((*graph, hops), 0)
-            exhausted = not pairs and hops >= last_seed
+        for frontier in frontiers:
+            if hops <= max(last_seed, 1) or frontier.moving.intersection(running):
+                histogram.update(frontier.step(hops, running, arriving))
+        moving = set().union(*(frontier.moving for frontier in frontiers))
+        for graph in list(running):
+            within[graph] += round(histogram[*graph, hops]) + elsewhere.get((*graph, hops), 0)
+            exhausted = graph not in moving and hops >= last_seed
             if exhausted or rule.stops(hops, within[graph], given.get(graph)):
                 running.remove(graph)
-    schema = schema_of(state, by, "hops int, pairs bigint")
-    return small_table(state.sparkSession, histogram, schema).where("pairs > 0")
+    for frontier in frontiers:
+        frontier.discard()
+    rows = ((*key, round(pairs)) for key, pairs in histogram.items())
+    schema = schema_of(sources, by, "hops int, pairs bigint")
+    return small_table(sources.sparkSession, rows, schema).where("pairs > 0")
 
 
 def walk_levels(start: DataFrame, adjacency: Adjacency, **carried: str) -> list[Saved]:
@@ -168,6 +183,52 @@ def walk_levels(start: DataFrame, adjacency: Adjacency, **carried: str) -> list[
         levels.append(level)
 
 
+def unroll_paths(levels: Sequence[Saved], by: Sequence[str] = ()) -> list[Saved]:
+    """Replace the ``parent`` of each row of :func:`walk_levels` by the ``path`` from its source.
+
+    A search that carried paths would send each along every arc. This moves it once.
+    """
+    key = [*by, "source", "paper_id"]
+    unrolled = [save(levels[0].table.selectExpr(*key, "hops", "array(paper_id) AS path"))]
+    for level in levels[1:]:
+        parents = unrolled[-1].select(*by, "source", "paper_id AS parent", "path")
+        found = lookup(level.table, parents, [*by, "source", "parent"])
+        unrolled.append(save(found.selectExpr(*key, "hops", "array_append(path, paper_id) AS path")))
+        level.discard()
+    return unrolled
+
+
+class _Frontier:
+    """The saved state of one wave, and the graphs in which it was ``moving`` in its last hop."""
+
+    def __init__(self, wave: Wave, adjacency: Adjacency, directed: bool) -> None:
+        self._wave, self._adjacency, self._directed = wave, adjacency, directed
+        self._saved: Saved | None = None
+        self.moving: set[tuple] = set()
+
+    def step(self, hops: int, graphs: list[tuple], seeds: DataFrame | None) -> dict[tuple, float]:
+        """Take hop number ``hops`` in ``graphs``; gives the new pairs by ``(*graph, hops)``."""
+        by, (state, weigh) = self._adjacency.by, self._wave
+        state = self._saved.table if self._saved else state
+        fresh = f"({fresh_pairs(state)}) * {'weight' if 'weight' in state.columns else 1}"
+        tests = [_is_graph(by, graph) for graph in graphs]
+        counts = ", ".join(f"coalesce(sum(if({test}, {fresh}, 0)), 0)" for test in tests)
+        following = advance(state, self._adjacency, self._directed, seeds).where(" OR ".join(tests))
+        level = save(following, pairs=f"array({counts})")
+        self.discard()
+        found = dict(zip(graphs, level.metrics["pairs"], strict=True))
+        self._saved, self.moving = level, {graph for graph, pairs in found.items() if pairs}
+        if not (weigh and self.moving):
+            return {(*graph, hops): pairs for graph, pairs in found.items()}
+        rows = level.where(_bitsets_of(state).has_any("fresh")).select("*", f"{hops} AS hops")
+        return _numbers(aggregate(weigh(rows.table), [*by, "hops"], pairs="sum(pairs)"))
+
+    def discard(self) -> None:
+        """Remove the saved state."""
+        if self._saved:
+            self._saved.discard()
+
+
 def _bitsets_of(state: DataFrame) -> Bitsets:
     return Bitsets(sum(column.startswith("fresh_") for column in state.columns))
 

@@ -37,7 +37,7 @@ def staged_hop_plot(
         [*by, "hops", f"{bits.block_of('lane')} AS block", "neighbor"],
         **{column: f"bit_or({bit})" for column, bit in bits.only("arriving", "lane").items()},
     ).withColumnRenamed("neighbor", "paper_id")
-    waiting = frontier.start_at(lanes.table.drop("label"), bits, moving=False)
+    waiting = [frontier.Wave(frontier.start_at(lanes.table.drop("label"), bits, moving=False))]
     with Adjacency(listed_arcs(lists, by), by) as adjacency:
         histogram = frontier.count_levels(
             waiting, adjacency, rule, totals, directed=True, seeds=save(seeds, last_hop="max(hops)")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -44,9 +45,10 @@ def mixed(spark, components):
         yield components
 
 
-def test_histogram(mixed):
+@pytest.mark.parametrize("fold", [False, True])
+def test_histogram(mixed, fold):
     expected = [(1992, *count) for count in brute_force.histogram(AROUND).items()]
-    assert_rows(DistanceSearch(mixed).histogram(), expected)
+    assert_rows(DistanceSearch(mixed, fold=fold).histogram(), expected)
 
 
 def test_directed_histogram(mixed):
@@ -55,10 +57,11 @@ def test_directed_histogram(mixed):
     assert_rows(histogram.drop("snapshot_year"), counts.items())
 
 
-def test_a_large_component_is_not_extended_once_its_graph_is_covered(mixed):
+@pytest.mark.parametrize("fold", [False, True])
+def test_a_large_component_is_not_extended_once_its_graph_is_covered(mixed, fold):
     whole = brute_force.histogram(AROUND)
     with watching(frontier, "advance") as steps:
-        found = DistanceSearch(mixed).histogram(StopRule())
+        found = DistanceSearch(mixed, fold=fold).histogram(StopRule())
     assert_rows(found, [(1992, 1, whole[1]), (1992, 2, whole[2])])
     assert len(steps) == 2
 
@@ -68,8 +71,8 @@ def test_a_large_component_is_not_extended_once_its_graph_is_covered(mixed):
 def test_a_rule_gives_the_same_rows_in_tiles_and_by_joins(spark, by, task_rows):
     nine = find_components(dated_graph(spark, chain(range(9))).snapshot_links(), by)
     with settings(spark, {limits.TASK_ROWS: task_rows}), watching(frontier, "advance") as steps:
-        limited = DistanceSearch(nine).histogram(StopRule(max_hops=2))
-        covered = DistanceSearch(nine).histogram(StopRule(share=0.5))
+        limited = DistanceSearch(nine, fold=False).histogram(StopRule(max_hops=2))
+        covered = DistanceSearch(nine, fold=False).histogram(StopRule(share=0.5))
     assert_rows(limited.select("hops", "pairs"), [(1, 16), (2, 14)])
     assert_rows(covered.select("hops", "pairs"), [(1, 16), (2, 14), (3, 12)])
     assert len(steps) == (5 if task_rows < 8 else 0)
@@ -91,12 +94,36 @@ def test_waves_leave_out_no_source(spark, mixed, monkeypatch):
     assert_rows(pairs, [row for row in expected if row[1] < row[2]])
 
     hub = find_components(links_table(spark, star(0, range(1, 1501))))
-    with watching(frontier, "count_levels") as waves:
-        histogram = DistanceSearch(hub).histogram(StopRule())
+    with watching(frontier, "assign_lanes") as waves:
+        histogram = DistanceSearch(hub, fold=False).histogram(StopRule())
     assert len(waves) == 3
     assert_rows(histogram, [(1, 3000), (2, 1500 * 1499)])
 
 
+def test_without_a_hop_limit_no_wave_passes_the_covering_hop(spark, mixed, monkeypatch):
+    monkeypatch.setattr(distances, "STATE_LOADS", 4)
+    links = [*star(0, range(1, 1401)), *chain([0, *range(2000, 2040)])]
+    whole = brute_force.histogram(brute_force.neighbors(links))
+    search = DistanceSearch(find_components(links_table(spark, links)), fold=False)
+    with watching(frontier, "assign_lanes") as waves, watching(frontier, "advance") as steps:
+        histogram = search.histogram(StopRule(max_hops=None))
+    assert_rows(histogram, [(1, whole[1]), (2, whole[2])])
+    assert max(whole) == 41 and len(waves) == 3 and len(steps) == 2 * len(waves)
+
+
+@pytest.mark.parametrize(("foreseen", "limits_tried"), [(None, [2]), (1, [1, None])])
+def test_costly_tiles_end_where_a_sample_foresees(components, monkeypatch, foreseen, limits_tried):
+    for name in ("COSTLY_WORK_PER_CORE", "COSTLY_WORK_PER_ROW", "FORECAST_SHARE"):
+        monkeypatch.setattr(distances, name, 2)
+    if foreseen:
+        monkeypatch.setattr(DistanceSearch, "_forecast", lambda *_: foreseen)
+    search, whole = DistanceSearch(components, fold=False), brute_force.histogram(AROUND)
+    with mock.patch.object(search, "_count_in_tiles", wraps=search._count_in_tiles) as counting:
+        found = search.histogram(StopRule(share=0.8, max_hops=None))
+    assert_rows(found, [(1992, 1, whole[1]), (1992, 2, whole[2])])
+    assert [call.kwargs["max_hops"] for call in counting.call_args_list] == limits_tried
+
+
 def test_sampled_sources_stand_for_their_whole_component(mixed):
     sample = mixed.members.table.where("paper_id IN (0, 1, 2, 3, 100, 101, 102)")
     expected = Counter()
