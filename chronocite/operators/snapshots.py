@@ -10,9 +10,11 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chronocite.operators.edges import symmetrize, to_links
-from chronocite.plans.joins import lookup_ends
+from chronocite.operators.edges import symmetrize, to_arcs, to_links
+from chronocite.plans.bloom import touching
+from chronocite.plans.joins import fits_broadcast, lookup_ends
 from chronocite.plans.lineage import Saved, save, save_to, scratch_folder
 from chronocite.plans.rows import aggregate, repeat_rows
 from chronocite.years import Years
@@ -102,20 +104,30 @@ class DatedGraph:
         recent = links.where(f"oldest >= {starts.first}")
         return recent.selectExpr(f"explode({held}) AS start_year", "src", "dst")
 
-    def weighted_citations(self) -> DataFrame:
+    def weighted_citations(self, entering: Iterable[int] | None = None) -> DataFrame:
         """``(edge_year, src, dst, weight)`` for every citation row between two papers.
 
         The weight is the number of rows that a join with the raw date rows of ``edge_year`` and
         before would give. Counting them beforehand keeps repeated dates from multiplying rows.
+
+        ``entering`` chooses some values of ``edge_year``. Such a citation has a paper of one of
+        these years, so the others are sifted out before a join would shuffle them.
         """
         counts = ", ".join(f"count_if(pub_year <= {year})" for year in self.years)
         papers = self._paper_table(repeats=f"if(count(1) > 1, array({counts}), NULL)")
         edge_year = "greatest(src_year, dst_year)"
         slot = f"{edge_year} - {self.years.first}"
         weight = f"coalesce(src_repeats[{slot}], 1) * coalesce(dst_repeats[{slot}], 1)"
-        return lookup_ends(self.citations, papers).selectExpr(
+        citations, chosen = self.citations, set(self.years if entering is None else entering)
+        if not chosen.issuperset(self.years) and not fits_broadcast(papers):
+            newcomers = save(papers.table.where(F.col("year").isin(chosen)).select("paper_id"))
+            citations = save(touching(citations, ["src", "dst"], newcomers)).table
+            cited = save(to_arcs(citations).select("paper_id").distinct())
+            papers = save(touching(papers.table, ["paper_id"], cited))
+        weighted = lookup_ends(citations, papers).selectExpr(
             f"{edge_year} AS edge_year", "src", "dst", f"{weight} AS weight"
         )
+        return weighted if entering is None else weighted.where(F.col("edge_year").isin(chosen))
 
     def raw_edges(self) -> DataFrame:
         """The last snapshot's ``(src, dst)`` rows both ways, once per pair of their date rows."""

@@ -1,76 +1,153 @@
-"""Stored distances of all connected pairs, kept current as papers come and go."""
+"""Stored distances of all connected pairs, kept current as papers come and go.
+
+The stored distances tell which sources a change can affect, and only those are searched again
+(after Ramalingam and Reps, 1996). Each pair is stored both ways, so that all distances of a paper
+lie together and those of other papers need not be read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronocite.operators.components import find_components
+from chronocite.operators.components import Components, find_components
 from chronocite.operators.distances import DistanceSearch
+from chronocite.operators.edges import ORDERED_ENDS, symmetrize, to_arcs
 from chronocite.operators.snapshots import DatedGraph
-from chronocite.plans.joins import lookup, lookup_ends
-from chronocite.plans.lineage import save, save_outcome, scratch_scope
+from chronocite.plans.joins import grid_join, lookup, lookup_ends
+from chronocite.plans.lineage import Saved, save, save_outcome, scratch_scope
+from chronocite.plans.rows import aggregate
 from chronocite.stores.keyed import KeyedStore, Table
 
 _PAIR = ["src", "dst"]
-# A pair that was lost keeps a row without hops, which hides its older rows.
-_SCHEMA = "src bigint, dst bigint, hops int, old_hops int, outcome string"
-_TABLES = {"distances": Table(_SCHEMA, key=("src", "dst"))}
+# A pair or link that was lost keeps a row without hops, which hides its older rows.
+_TABLES = {
+    "distances": Table("src bigint, dst bigint, hops int, old_hops int", key=("src", "dst")),
+    "links": Table("src bigint, dst bigint, hops int", key=("src", "dst")),
+}
 
 
 class DistanceStore:
-    """The distance of each connected pair ``src < dst`` in the latest snapshot stored."""
+    """The distance of each connected pair in the latest snapshot stored."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = KeyedStore(spark, root, _TABLES)
 
     def update(self, graph: DatedGraph) -> DataFrame:
-        """Move on to the last snapshot of ``graph``, once, and return the changed distances.
+        """Add the links of the last snapshot of ``graph``, once, and return the changed distances.
 
-        Only components with a new link are searched, and only new or shorter distances written.
-        They come as ``(src, dst, old_hops, new_hops)``.
+        They come as ``(src, dst, old_hops, new_hops)`` with ``src < dst``.
         """
         label = f"snapshot-{graph.years.last}"
         if not self.store.has(label):
             with scratch_scope(self.store.spark):
-                self.store.upsert(label, distances=self._improvements(graph.links()))
-        changes = self.store.written_by(label, "distances")
+                self._commit(label, save(self._gains(graph.links())).table)
+        changes = self.store.written_by(label, "distances").where("src < dst")
         return changes.selectExpr(*_PAIR, "old_hops", "hops AS new_hops")
 
     def withdraw(self, papers: DataFrame) -> DataFrame:
         """Take out each ``paper_id`` with its links, and return the pairs that this affects.
 
-        Only components that lose a paper are searched again. The pairs come as ``(src, dst,
-        old_hops, new_hops, outcome)``: ``withdrawn`` with one of their papers, ``disconnected``, or
-        ``longer``. Papers that are gone already, or were never stored, change nothing.
+        They come as ``(src, dst, old_hops, new_hops, outcome)``: ``withdrawn`` with one of their
+        papers, ``disconnected``, or ``longer``. Papers that are gone already, or were never stored,
+        change nothing.
         """
         changes = save_outcome(self.store.spark, lambda: self._losses(papers))
         if changes.rows:
-            self.store.upsert(f"withdrawals-{self.store.version()}", distances=changes.table)
+            self._commit(f"withdrawals-{self.store.version()}", changes.table)
         return changes.table.selectExpr(*_PAIR, "old_hops", "hops AS new_hops", "outcome")
 
     def distances(self) -> DataFrame:
-        """``(src, dst, hops)`` as of the last finished update."""
-        return self.store.read("distances").where("hops IS NOT NULL").select(*_PAIR, "hops")
+        """``(src, dst, hops)`` with ``src < dst``, as of the last finished update."""
+        return self._read("distances").where("src < dst")
+
+    def distances_from(self, papers: Saved) -> DataFrame:
+        """``(src, dst, hops)`` from each distinct ``paper_id`` to all papers that it reaches."""
+        return self._read("distances", papers)
+
+    def _read(self, table: str, papers: Saved | None = None) -> DataFrame:
+        keys = papers and papers.select("paper_id AS src")
+        return self.store.read(table, keys).where("hops IS NOT NULL").select(*_PAIR, "hops")
+
+    def _commit(self, label: str, changes: DataFrame) -> None:
+        links = changes.where("hops = 1 OR old_hops = 1")
+        self.store.upsert(label, distances=symmetrize(changes, ["hops", "old_hops"]), links=links)
+
+    def _search_again(self, graph: Components, papers: Saved, upward: bool = True) -> DataFrame:
+        """``(src, dst, hops, old_hops)`` from ``papers``, wherever the stored distance differs."""
+        sources = lookup(graph.members.table, papers, ["paper_id"], "semi")
+        found = DistanceSearch(graph, sources).pairs(upward=upward)
+        stored = self.distances_from(papers).withColumnRenamed("hops", "old_hops")
+        return found.join(stored, _PAIR, "left").where("NOT hops <=> old_hops")
+
+    def _gains(self, links: DataFrame) -> DataFrame:
+        """``(src, dst, hops, old_hops)`` of the pairs that ``links`` join or bring closer.
+
+        A shorter path leaves its last new link at an old paper, and is shorter up to there already.
+        So after the ends of the new links, only papers that came closer to an old end are searched.
+        """
+        if not self.store.version():
+            found = DistanceSearch(find_components(links)).pairs()
+            return found.selectExpr("*", "int(NULL) AS old_hops")
+        known = save(self._read("links").select(*_PAIR)).table
+        new = save(links.join(known, _PAIR, "anti")).table
+        graph, ends = find_components(known.union(new)), save(_papers_of(new))
+        from_ends = save(self._search_again(graph, ends, upward=False)).table
+        old_papers = save(_papers_of(known)).select("paper_id AS src")
+        closer = lookup(from_ends, old_papers, ["src"], "semi").selectExpr("dst AS paper_id")
+        others = save(lookup(closer.distinct(), ends, ["paper_id"], "anti"))
+        found = from_ends.union(self._search_again(graph, others)) if others.rows else from_ends
+        return found.selectExpr(*ORDERED_ENDS, "hops", "old_hops").distinct()
 
     def _losses(self, papers: DataFrame) -> DataFrame:
-        gone = save(papers.select("paper_id").distinct().selectExpr("*", "true AS gone"))
-        marked = lookup_ends(self.distances(), gone, how="left").selectExpr(
-            *_PAIR, "hops AS old_hops", "coalesce(src_gone, dst_gone, false) AS withdrawn"
-        )
-        # Every paper of a component is paired with the one that leaves it.
-        ends = marked.where("withdrawn").selectExpr("explode(array(src, dst)) AS src")
-        affected = save(lookup(marked, save(ends.distinct()), ["src"], "semi")).table
-        links = affected.where("old_hops = 1 AND NOT withdrawn")
-        compared = affected.join(DistanceSearch(find_components(links)).pairs(), _PAIR, "left")
-        outcome = "if(withdrawn, 'withdrawn', if(hops IS NULL, 'disconnected', 'longer'))"
-        return compared.where("NOT hops <=> old_hops").selectExpr("*", f"{outcome} AS outcome")
-
-    def _improvements(self, links: DataFrame) -> DataFrame:
-        stored = self.distances().withColumnRenamed("hops", "old_hops")
-        components = find_components(links)
-        sources = None
-        if self.store.version():
-            old_links = stored.where("old_hops = 1")
-            new_links = components.labelled_links().join(old_links, _PAIR, "anti")
-            touched = save(new_links.select("label").distinct())
-            sources = lookup(components.members.table, touched, ["label"], "semi")
-        found = DistanceSearch(components, sources).pairs()
-        return found.join(stored, _PAIR, "left").where("old_hops IS NULL OR hops < old_hops")
+        """``(src, dst, hops, old_hops, outcome)`` of the pairs that lose by the withdrawals."""
+        gone = save(papers.select("paper_id").distinct())
+        lost = save(self.distances_from(gone))
+        losses = _ended(lost.table, "withdrawn")
+        if not lost.rows:
+            return losses
+        # Every paper of a component is paired with those that leave it, whose lowest names it.
+        touched = aggregate(lost.table, ["dst AS paper_id"], origin="min(src)")
+        left = save(lookup(touched, gone, ["paper_id"], "anti"))
+        links = lookup_ends(save(self._read("links", left)).table, gone, how="anti")
+        graph = find_components(links)
+        placed = left.table.join(graph.members.table, "paper_id", "left")
+        pieces = save(placed.selectExpr("paper_id", "origin", "coalesce(label, paper_id) AS piece"))
+        losses = losses.union(_ended(self._parted(pieces), "disconnected"))
+        detoured = save(self._detoured(lost.table, pieces, graph.links))
+        if not detoured.rows:
+            return losses
+        return losses.union(self._search_again(graph, detoured).selectExpr("*", "'longer'"))
+
+    def _parted(self, pieces: Saved) -> DataFrame:
+        """The stored pairs across two pieces, read from all but each component's largest."""
+        sizes = aggregate(pieces.table, ["origin", "piece"], papers="count(1)")
+        largest = save(aggregate(sizes, ["origin"], piece="max_by(piece, papers)").drop("origin"))
+        splinters = save(lookup(pieces.table, largest, ["piece"], "anti"))
+        pairs = lookup_ends(save(self.distances_from(splinters)).table, pieces)
+        return pairs.where("src_piece <> dst_piece")
+
+    def _detoured(self, lost: DataFrame, pieces: Saved, links: DataFrame) -> DataFrame:
+        """``(paper_id)`` of the sources from which some paper of their piece has become farther.
+
+        The nearest such paper had a withdrawn one before it on all of its shortest paths. So it is
+        enough to look for a neighbor of a withdrawn paper that has no other way in.
+        """
+        cut = lost.where("hops = 1").selectExpr("src", "dst AS paper_id")
+        passing = grid_join(cut, lost, ["src"]).selectExpr("paper_id src", "dst", "hops + 1 hops")
+        stored = self.distances_from(save(cut.select("paper_id").distinct()))
+        at_risk = save(stored.join(passing, [*_PAIR, "hops"], "semi")).table
+        at_risk = save(lookup_ends(at_risk, pieces).where("src_piece = dst_piece")).table
+
+        arcs = to_arcs(links).withColumnRenamed("paper_id", "src")
+        ways_in = save(grid_join(at_risk.select(*_PAIR, "hops"), arcs, ["src"])).table
+        before = self.distances_from(save(ways_in.selectExpr("neighbor AS paper_id").distinct()))
+        as_short = before.selectExpr("src AS neighbor", "dst", "hops + 1 AS hops")
+        spared = ways_in.join(as_short, as_short.columns, "semi")
+        return at_risk.join(spared, _PAIR, "anti").selectExpr("dst AS paper_id").distinct()
+
+
+def _papers_of(links: DataFrame) -> DataFrame:
+    return to_arcs(links).select("paper_id").distinct()
+
+
+def _ended(pairs: DataFrame, outcome: str) -> DataFrame:
+    columns = "int(NULL) AS hops", "hops AS old_hops", f"'{outcome}' AS outcome"
+    return pairs.selectExpr(*ORDERED_ENDS, *columns).distinct()

@@ -18,8 +18,8 @@ class IncrementStore:
 
     def write(self, graph: DatedGraph, years: Iterable[int] | None = None) -> None:
         """Write, or write again, the given years of ``graph`` (by default all); others stay."""
-        years = graph.years if years is None else years
-        replace_years(graph.weighted_citations(), self._root, years, "edge_year")
+        years = list(graph.years if years is None else years)
+        replace_years(graph.weighted_citations(years), self._root, years, "edge_year")
 
     def read(self) -> DataFrame:
         """All stored citations."""

@@ -1,7 +1,7 @@
 """Upserts on plain Parquet: each commit writes only its changed rows, and the latest row wins.
 
-A large commit is laid out in buckets by the hash of its key, so that looking up the keys of a small
-delivery reads only the buckets that they fall into.
+Commits are written as :mod:`chronocite.sources.sorted_files`, so that looking up the keys of a
+delivery reads only the pages that hold them, and for new keys hardly any.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,12 +13,13 @@ from chronocite.plans import limits
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import small_table, top_rows, union_all
-from chronocite.sources import files
 from chronocite.sources.commits import Commit, CommitLog
+from chronocite.sources.sorted_files import FileRange, WantedKeys, key_range, write_sorted
 
 # How many commits of a table a reader may have to merge before they are folded into one.
 MAX_PARTS = 16
-MAX_BUCKETS = 2**16
+# A part with fewer rows than this for each key that is looked up is simply read whole.
+PRUNED_ROWS_PER_KEY = 8
 
 
 @dataclass(frozen=True)
@@ -32,16 +33,17 @@ class Table:
     key: tuple[str, ...] = ()
     found_by: tuple[str, ...] = ()
 
-    def bucket(self, buckets: int) -> str:
-        """SQL: the bucket of a row. Counts are powers of two, so finer buckets nest in coarser."""
-        return f"pmod(xxhash64({', '.join(self.key or self.found_by)}), {buckets}) AS bucket"
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns by which its files are sorted."""
+        return self.key or self.found_by
 
 
 @dataclass(frozen=True)
 class _Part:
     folder: str
     rows: int
-    buckets: int
+    files: list[FileRange]  # none, unless the rows are sorted by an integer
 
 
 class KeyedStore:
@@ -61,7 +63,10 @@ class KeyedStore:
         return len(self._log.commits())
 
     def read(self, name: str, keys: Saved | None = None) -> DataFrame:
-        """The current rows of a table, or only those with one of the distinct ``keys``."""
+        """The current rows of a table, or only those with one of the distinct ``keys``.
+
+        ``keys`` has the first one or more of the columns by which rows are looked up.
+        """
         return self._merge(name, self._parts(name), keys)
 
     def written_by(self, label: str, name: str) -> DataFrame:
@@ -82,22 +87,21 @@ class KeyedStore:
         parts = {name: self._write(name, rows, folder) for name, rows in changes.items()}
         sizes = {
             "rows": {name: part.rows for name, part in parts.items()},
-            "buckets": {name: part.buckets for name, part in parts.items()},
+            "files": {name: part.files for name, part in parts.items()},
         }
         self._log.commit(label, folder, {**sizes, "replaces": replaces})
 
     def _write(self, name: str, rows: DataFrame, commit_folder: str) -> _Part:
         table, folder = self._tables[name], f"{commit_folder}/{name}"
-        measured = save(rows.to(self._scan(name, []).schema))
-        doublings = (measured.rows // limits.task_rows(self.spark)).bit_length()
-        buckets = min(2**doublings, MAX_BUCKETS) if table.key or table.found_by else 1
-        if buckets == 1:
-            measured.table.write.parquet(folder)
+        rows, files = rows.to(self._scan(name, []).schema), []
+        if table.order:
+            measured = save(rows, **key_range(table.order[0]))
+            files = write_sorted(measured, folder, table.order)
         else:
-            dealt = measured.table.selectExpr("*", table.bucket(buckets))
-            dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+            measured = save(rows)
+            measured.table.write.parquet(folder)
         measured.discard()
-        return _Part(folder, measured.rows, buckets)
+        return _Part(folder, measured.rows, files)
 
     def _fold(self, name: str) -> None:
         """Merge the latest parts into one, sparing the older ones that outweigh them together."""
@@ -115,38 +119,30 @@ class KeyedStore:
 
     def _merge(self, name: str, parts: list[_Part], keys: Saved | None = None) -> DataFrame:
         """The oldest part is usually by far the largest, and is only filtered, never ranked."""
-        key, folders = list(self._tables[name].key), self._folders(name, parts, keys)
-
-        def scan(chosen: list[list[str]]) -> DataFrame:
-            return self._scan(name, [folder for of_part in chosen for folder in of_part])
+        key, scans = list(self._tables[name].key), self._scans(name, parts, keys)
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else lookup(rows, keys, keys.table.columns, "semi")
 
-        if not key or len(parts) < 2:
-            return wanted(scan(folders))
-        oldest = scan(folders[:1])
-        versions = (
-            scan([of_part]).selectExpr("*", f"{number} AS _version")
-            for number, of_part in enumerate(folders[1:])
-        )
-        newer = wanted(union_all(versions))
-        latest = top_rows(newer, key, "_version DESC", 1).select(*oldest.columns)
-        return latest.unionByName(wanted(oldest).join(scan(folders[1:]), key, "anti"))
-
-    def _folders(self, name: str, parts: list[_Part], keys: Saved | None) -> list[list[str]]:
-        """For each part, the folders in which rows with these keys can lie."""
-        finest = max((part.buckets for part in parts), default=1)
-        if keys is None or finest == 1:
-            return [[part.folder] for part in parts]
-        touched = keys.table.selectExpr(self._tables[name].bucket(finest)).distinct().collect()
-
-        def buckets_of(part: _Part) -> list[str]:
-            names = {f"bucket={row.bucket % part.buckets}" for row in touched}
-            present = names.intersection(files.children(self.spark, part.folder))
-            return [f"{part.folder}/{bucket}" for bucket in sorted(present)]
-
-        return [buckets_of(part) if part.buckets > 1 else [part.folder] for part in parts]
+        if not key or len(scans) < 2:
+            return wanted(union_all(scans or [self._scan(name, [])]))
+        oldest, *later = scans
+        versions = union_all(scan.selectExpr("*", f"{n} AS _version") for n, scan in enumerate(later))
+        latest = top_rows(wanted(versions), key, "_version DESC", 1).select(*oldest.columns)
+        return latest.unionByName(wanted(oldest).join(versions, key, "anti"))
+
+    def _scans(self, name: str, parts: list[_Part], keys: Saved | None) -> list[DataFrame]:
+        """For each part, a scan that holds at least its rows with these keys."""
+        scans, wanted = [], None
+        for part in parts:
+            if keys is None or not part.files or part.rows < PRUNED_ROWS_PER_KEY * keys.rows:
+                scans.append(self._scan(name, [part.folder]))
+                continue
+            column = self._tables[name].order[0]
+            wanted = wanted or WantedKeys.of(keys, column)
+            paths = [f"{part.folder}/{file.name}" for file in part.files if wanted.reach_into(file)]
+            scans.append(self._scan(name, paths).where(wanted.condition(column)))
+        return scans
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = self._tables[name].schema
@@ -156,5 +152,5 @@ class KeyedStore:
 
 
 def _part_of(commit: Commit, name: str) -> _Part:
-    buckets = commit.notes.get("buckets", {}).get(name, 1)
-    return _Part(f"{commit.folder}/{name}", commit.notes["rows"][name], buckets)
+    files = [FileRange(*file) for file in commit.notes.get("files", {}).get(name, [])]
+    return _Part(f"{commit.folder}/{name}", commit.notes["rows"][name], files)

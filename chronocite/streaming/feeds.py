@@ -18,7 +18,7 @@ class _ReportSummary(StreamJob):
     """Groups of reports, in which each report counts once however often it is delivered.
 
     A copy may come at any later time, so the ids of all counted reports are kept for good. They lie
-    in a table on shared storage, of which a batch reads only its own buckets, and not as state in
+    in a table on shared storage, of which a batch reads only its own pages, and not as state in
     the executors' memory.
     """
 

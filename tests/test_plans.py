@@ -8,14 +8,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from chronocite.plans import limits
+from chronocite.plans import bloom, limits
 from chronocite.plans.adjacency import Adjacency
-from chronocite.plans.joins import fits_broadcast, grid_join, lookup
-from chronocite.plans.lineage import save, save_to, scratch_scope, shared_folder
+from chronocite.plans.joins import counted_join, fits_broadcast, grid_join, lookup, save_counted
+from chronocite.plans.lineage import save, save_bucketed, save_to, scratch_scope, shared_folder
 from chronocite.plans.rows import number_rows, repeat_rows
 from chronocite.queries import degrees, growth, runs
 from chronocite.queries.inputs import whole_graph
-from tests.builders import dated_graph, settings
+from tests.builders import dated_graph, settings, shuffled_columns
 from tests.compare import assert_rows
 
 
@@ -85,6 +85,34 @@ def test_the_warehouse_serves_where_no_shared_folder_is_named():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == "hdfs:///warehouse"
 
 
+def test_a_cluster_with_only_a_local_warehouse_is_refused():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    conf = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+
+def test_a_bucketed_table_stays_in_place_in_a_join(spark, uncoalesced):
+    saved = save_bucketed(spark.range(100).selectExpr("id", "'wide' AS payload"), ["id"], 4)
+    joined = saved.table.join(spark.range(0, 200, 2), "id")
+    assert shuffled_columns(joined) == [["id"]] and (saved.rows, joined.count()) == (100, 50)
+
+
+def test_exact_counts_split_a_hot_key(spark, uncoalesced):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    counts = save_counted(rows.groupBy("key").count().selectExpr("*", "count AS uses"))
+    total, largest_share = task_shares(counted_join(rows, counts, "key"))
+    assert total == 3000 and largest_share < 0.2
+
+
+@pytest.mark.parametrize(("most_words", "most_rows"), [(1, 5000), (2**21, 205)])
+def test_a_bloom_filter_of_any_size_loses_no_row(spark, monkeypatch, most_words, most_rows):
+    monkeypatch.setattr(bloom, "MOST_WORDS", most_words)
+    rows = spark.range(5000).selectExpr("int(nullif(id, 4999)) AS a", "nullif(4999 - id, 4999) AS b")
+    kept = bloom.touching(rows, ["a", "b"], save(spark.range(100)))
+    assert kept.where("a < 100 OR b < 100").count() == 200 <= kept.count() <= most_rows
+
+
 def test_the_broadcast_check_counts_the_contents_of_arrays(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
         assert limits.broadcast_bytes(spark) == 2**20

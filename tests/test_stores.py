@@ -1,22 +1,28 @@
 """Stores take a change once, whole or not at all."""
 
+import random
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
+from chronocite import DatedGraph, Years
+from chronocite.operators import snapshots
 from chronocite.plans import limits
+from chronocite.plans.lineage import save
 from chronocite.plans.rows import small_table
 from chronocite.queries import stores_sql
-from chronocite.sources import files
+from chronocite.sources import files, sorted_files
 from chronocite.sources.commits import CommitLog
 from chronocite.sources.tables import SCHEMAS, read_table
-from chronocite.stores import keyed
+from chronocite.stores import distances, keyed
 from chronocite.stores.citations import CitationStore
 from chronocite.stores.components import ComponentStore
 from chronocite.stores.distances import DistanceStore
 from chronocite.stores.increments import IncrementStore
 from chronocite.stores.papers import PaperStore
 from chronocite.stores.paths import PathStore
+from tests import brute_force
 from tests.builders import (
     TOY_CITATIONS,
     TOY_YEARS,
@@ -25,8 +31,11 @@ from tests.builders import (
     failing,
     file_states,
     links_table,
+    random_links,
+    rows_scanned,
     settings,
     watching,
+    with_trees,
 )
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -87,6 +96,89 @@ def test_a_small_delivery_reads_a_small_part_of_the_store(spark, tmp_path, prepa
     assert 0 < len(read) < len(stored) / 5 and stored < set(tmp_path.rglob("*.parquet"))
 
 
+def test_hundreds_of_new_reports_read_a_small_part_of_the_store(spark, tmp_path):
+    def reports(numbers):
+        columns = "id AS report_id", "id AS src", "xxhash64(id) AS dst"
+        return numbers.selectExpr(*columns).to(small_table(spark, [], SCHEMAS["citation_feed"]).schema)
+
+    store = CitationStore(spark, str(tmp_path))
+    with settings(spark, {limits.TASK_ROWS: 2000}):
+        store.merge(reports(spark.range(0, 60_000, 2)))
+        with watching(keyed.KeyedStore, "_scans") as reads:
+            store.merge(reports(spark.range(1, 60_000, 120)))
+    assert len(reads) == 2 and sum(rows_scanned(scan) for (scan,) in reads) < 60_000 / 20
+    assert store.edges().count() == 30_500
+
+
+@pytest.fixture(scope="module")
+def million_rows(spark, tmp_path_factory):
+    table = keyed.Table("id bigint, value bigint", key=("id",))
+    store = keyed.KeyedStore(spark, str(tmp_path_factory.mktemp("store")), {"rows": table})
+    store.upsert("load", rows=spark.range(-(10**6), 10**6, 2).selectExpr("id", "-id AS value"))
+    store.upsert("change", rows=small_table(spark, [(0, 7)], table.schema))
+    return store
+
+
+@pytest.mark.parametrize(
+    ("keys", "most_keys"),
+    [
+        pytest.param(range(-(10**6), 10**6, 4000), 2**20, id="500 stored keys"),
+        pytest.param(range(-(10**6) + 1, 10**6, 1954), 2**20, id="1024 new keys"),
+        pytest.param([n + 10**5 * k for k in range(-9, 12) for n in range(300)], 2**20, id="clusters"),
+        pytest.param(range(-3000, 3000), 100, id="too many to fetch"),
+        pytest.param([None], 2**20, id="null"),
+    ],
+)
+def test_a_lookup_reads_under_a_fifth(spark, million_rows, monkeypatch, keys, most_keys):
+    monkeypatch.setattr(sorted_files, "MOST_KEYS", most_keys)
+    found = million_rows.read("rows", save(small_table(spark, zip(keys), "id bigint")))
+    assert rows_scanned(found) < 10**6 / 5
+    stored = [key for key in keys if key is not None and key % 2 == 0 and key < 10**6]
+    assert_rows(found, [(key, -key or 7) for key in stored])
+
+
+def sources_searched(change, *arguments):
+    searched, search = set(), distances.DistanceSearch
+
+    def record(components, sources):
+        searched.update(row.paper_id for row in sources.collect())
+        return search(components, sources)
+
+    with mock.patch.object(distances, "DistanceSearch", record):
+        change(*arguments)
+    return searched
+
+
+def test_only_the_sources_that_a_change_affects_are_searched_again(spark, tmp_path):
+    links = [*chain([*range(8), 0]), (0, 20), *chain([3, 30, 31, 32]), (5, 40)]
+    graph = dated_graph(spark, links, {p: 1992 + (p == 40) for link in links for p in link})
+    store = DistanceStore(spark, str(tmp_path))
+    store.update(graph.through(1992))
+    assert sources_searched(store.update, graph) == {5, 40}
+    papers = spark.range(50).toDF("paper_id")
+    assert sources_searched(store.withdraw, papers.where("paper_id IN (20, 30)")) == set()
+    assert sources_searched(store.withdraw, papers.where("paper_id = 1")) == {7, 0, 2, 3}
+    assert_rows(store.distances(), rebuilt(links, without={1, 20, 30}))
+
+
+def rebuilt(links, without):
+    apart = brute_force.distances(brute_force.neighbors(filter(without.isdisjoint, links)))
+    return [(src, dst, hops) for (src, dst), hops in apart.items() if src < dst]
+
+
+@pytest.mark.parametrize("seed", [0, pytest.param(1, marks=pytest.mark.exhaustive)])
+def test_after_each_change_the_distances_equal_a_rebuild(spark, tmp_path, seed):
+    draw, links = random.Random(seed), with_trees(random_links(range(300), 380, seed), range(300, 400))
+    late, gone = (set(draw.sample(range(400), size)) for size in (12, 25))
+    graph = dated_graph(spark, links, {paper: 1992 + (paper in late) for paper in range(400)})
+    store = DistanceStore(spark, str(tmp_path))
+    store.update(graph.through(1992))
+    store.update(graph)
+    assert_rows(store.distances(), rebuilt(links, without=set()))
+    store.withdraw(small_table(spark, zip(gone), "paper_id bigint"))
+    assert_rows(store.distances(), rebuilt(links, without=gone))
+
+
 def test_withdrawals_lengthen_and_part_pairs_once(spark, tmp_path):
     store = DistanceStore(spark, str(tmp_path))
     store.update(dated_graph(spark, [*chain([1, 2, 3, 4, 5, 1]), *chain([7, 8, 9]), (20, 21)]))
@@ -171,3 +263,16 @@ def test_years_are_rewritten_without_touching_the_others(spark, tmp_path):
     assert file_states(tmp_path / "edge_year=1992") == untouched
     assert_rows(store.increment(1993), [(1993, 222, 113, 1)])
     assert store.snapshot(1994).count() == 5
+
+
+def test_rewriting_a_year_joins_only_the_citations_that_touch_it(spark, tmp_path):
+    citations = spark.range(20_000).selectExpr("id % 4000 AS src", "pmod(xxhash64(id), 4000) AS dst")
+    dates = spark.range(4100).selectExpr("id % 4000 AS paper_id", "int(1990 + id % 20) AS pub_year")
+    graph = DatedGraph(citations, dates, Years(1990, 2009))
+    store = IncrementStore(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with mock.patch.object(snapshots, "lookup_ends", wraps=snapshots.lookup_ends) as joining:
+            store.write(graph, years=[2000])
+    touching = citations.where("10 IN (src % 20, dst % 20)").count()
+    assert joining.call_args.args[0].count() == touching < 20_000 / 9
+    assert_rows(store.read(), rows_of(graph.weighted_citations().where("edge_year = 2000")))
