@@ -9,12 +9,15 @@ from chronocite.operators.degrees import yearly_degrees
 from chronocite.operators.edges import degrees, symmetrize, to_arcs
 from chronocite.operators.growth import yearly_totals
 from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, in_snapshots
-from chronocite.plans.joins import grid_join, lookup, lookup_ends
+from chronocite.plans.joins import grid_join, lookup, lookup_ends, triangle_join
 from chronocite.plans.lineage import Saved, save
-from chronocite.plans.rows import aggregate, number_rows, top_rows
+from chronocite.plans.rows import aggregate, number_rows, top_rows, union_all
 
 BLOCK_SIZE = 1000
+# A list of more neighbors than this is read only as far as a ranking needs, in growing steps.
+LONG_LIST, FIRST_READ, READ_GROWTH = 256, 16, 8
 
+_CANDIDATE = ("common_neighbors", "paper_id", "related_id")
 _SORTED_NEIGHBORS = "sort_array(collect_list(neighbor))"
 
 
@@ -81,18 +84,49 @@ def wedges(links: Saved, others: DataFrame | None = None) -> DataFrame:
         values = [f"{name} AS {end}_{name}" for name in table.columns if name not in ("src", "dst")]
         return to_arcs(table, values).withColumnsRenamed({"paper_id": "via", "neighbor": end})
 
-    second = links.table if others is None else others
-    paths = grid_join(legs(links.table, "src"), legs(second, "dst"), ["via"])
-    return paths.where("src < dst" if others is None else "src <> dst")
+    if others is not None:
+        return grid_join(legs(links.table, "src"), legs(others, "dst"), ["via"]).where("src <> dst")
+    values = [name for name in links.table.columns if name not in ("src", "dst")]
+    return triangle_join(to_arcs(links.table, values), "paper_id", "neighbor").selectExpr(
+        "low.neighbor AS src",
+        "paper_id AS via",
+        "high.neighbor AS dst",
+        *(f"low.{name} AS src_{name}" for name in values),
+        *(f"high.{name} AS dst_{name}" for name in values),
+    )
 
 
 def related_papers(links: Saved, count: int) -> DataFrame:
-    """``(paper_id, place, related_id, common_neighbors)``: each paper's closest unlinked papers."""
-    shared = aggregate(wedges(links), ["src", "dst"], common_neighbors="count(1)")
-    candidates = symmetrize(shared.join(links.table, ["src", "dst"], "anti"), ["common_neighbors"])
-    return top_rows(candidates, ["src"], "common_neighbors DESC, dst", count).selectExpr(
-        "src AS paper_id", "place", "dst AS related_id", "common_neighbors"
-    )
+    """``(paper_id, place, related_id, common_neighbors)``: each paper's closest unlinked papers.
+
+    Ties go to the smaller id. The pairs of a hub are not listed: its neighbors are read in order of
+    id, and only until no unread one could displace those found (after Fagin and others, 2003).
+    """
+    arcs = to_arcs(links.table).toDF("via", "related_id")
+    hubs = save(degrees(links.table).where(f"degree > {LONG_LIST}").toDF("via", "degree"))
+    if not hubs.rows:
+        shared = aggregate(wedges(links), ["src", "dst"], common_neighbors="count(1)")
+        unlinked = shared.join(links.table, ["src", "dst"], "anti")
+        return _closest(symmetrize(unlinked, ["common_neighbors"]).toDF(*_CANDIDATE), count)
+
+    long = save(number_rows(lookup(arcs, hubs, ["via"]), ["via"], ["related_id"], "position"))
+    short = save(lookup(arcs, hubs, ["via"], "anti")).table
+    asking, read, settled = arcs.toDF("via", "paper_id"), FIRST_READ, []
+    while True:
+        # The lists of a paper's neighbors that go on past what is read, and their last read ids.
+        ends = long.where(f"position = {read} AND degree > {read}").select("via", "related_id last")
+        unread = save(lookup(asking, ends, ["via"])).table
+        closest = save(_closest(_common_neighbors(asking, short, long, unread, read), count)).table
+        # An unseen candidate is in unread lists alone, and if in all of them, past all their ends.
+        bounds = aggregate(unread, ["paper_id"], most="count(1)", last="max(last)")
+        is_safe = "common_neighbors > most OR common_neighbors = most AND related_id <= last"
+        judged = bounds.join(closest.where(f"place = {count}"), "paper_id", "left")
+        unsettled = save(judged.where(f"NOT coalesce({is_safe}, false)").select("paper_id"))
+        settled.append(lookup(closest, unsettled, ["paper_id"], "anti"))
+        if not unsettled.rows:
+            return union_all(settled)
+        asking = save(lookup(asking, unsettled, ["paper_id"], "semi")).table
+        read *= READ_GROWTH
 
 
 def wedge_closure(graph: DatedGraph) -> DataFrame:
@@ -141,6 +175,28 @@ def classify_gaps(pairs: DataFrame, graph: DatedGraph) -> DataFrame:
     return asked.join(close, ["src", "dst"], "left").selectExpr("src", "dst", f"{gap} AS gap")
 
 
+def _closest(candidates: DataFrame, count: int) -> DataFrame:
+    placed = top_rows(candidates, ["paper_id"], "common_neighbors DESC, related_id", count)
+    return placed.select("paper_id", "place", "related_id", "common_neighbors")
+
+
+def _common_neighbors(
+    asking: DataFrame, short: DataFrame, long: Saved, unread: DataFrame, read: int
+) -> DataFrame:
+    """The exact ``_CANDIDATE`` rows of those seen in short lists or the heads of long ones."""
+    pair = ["paper_id", "related_id"]
+    heads = long.table.where(f"position <= {read}")
+    entries = short.selectExpr("*", "1L AS counts").union(
+        heads.selectExpr("via", "related_id", f"bigint(degree <= {read})")
+    )
+    steps = grid_join(asking, entries, ["via"]).where("paper_id <> related_id")
+    linked = asking.withColumnRenamed("via", "related_id")
+    seen = save(aggregate(steps, pair, counts="sum(counts)").join(linked, pair, "anti")).table
+    probes = save(grid_join(seen.select(*pair), unread.drop("last"), ["paper_id"])).table
+    hits = lookup(probes, long.select("via", "related_id"), ["via", "related_id"], "semi")
+    return aggregate(seen.union(hits.selectExpr(*pair, "1L")), pair, common_neighbors="sum(counts)")
+
+
 def _triangles_by_year(links: Saved, papers: Saved) -> DataFrame:
     """``(year, triangles)`` in partial sums, by the year of a triangle's latest paper.
 

@@ -192,6 +192,34 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return spread.join(right, cell).drop("_row", "_column")
 
 
+def triangle_join(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """``(key, low, high)``: every two rows of a key once, as structs in order of ``member``.
+
+    A hot key's members are cut into parts, and each part meets itself and the later parts in a task
+    of their own: half the cells and copies of a :func:`grid_join`, and next to no wasted pairs.
+    """
+    spark = rows.sparkSession
+    packed = rows.selectExpr(key, f"struct(* EXCEPT ({key}))")
+    low, high = packed.toDF(key, "low"), packed.toDF(key, "high")
+    in_order = f"low.{member} < high.{member}"
+    hot = HotKeys.find(rows, [key], math.isqrt(limits.task_rows(spark)))
+    if not hot:
+        return use_all_cores(low).join(high, key).where(in_order)
+
+    def in_cells(side: DataFrame, own: str, others: str) -> DataFrame:
+        sized = side.join(F.broadcast(hot.parts.table), key, "left").fillna(1, "_parts")
+        placed = sized.selectExpr("*", f"pmod(hash({side.columns[1]}.{member}), _parts) AS {own}")
+        return placed.selectExpr("* EXCEPT (_parts)", others)
+
+    cell = [key, "_row", "_column"]
+    low = in_cells(low, "_row", "explode(sequence(_row, _parts - 1)) AS _column")
+    high = in_cells(high, "_column", "explode(sequence(0, _column)) AS _row")
+    pairs = low.repartition(limits.shuffle_partitions(spark), *cell).join(high, cell)
+    return pairs.where(f"_row < _column OR {in_order}").selectExpr(
+        key, f"if({in_order}, low, high) AS low", f"if({in_order}, high, low) AS high"
+    )
+
+
 def _with_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Spark moves no filter past a salt, so rows that cannot match are dropped ahead of it."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in on))

@@ -3,11 +3,13 @@
 import itertools
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from chronocite import DatedGraph, Years
 from chronocite.operators import communities, cores, descent, edges, growth, neighbors, paths
 from chronocite.plans import limits
+from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.lineage import save
 from chronocite.plans.rows import small_table
 from tests import brute_force
@@ -79,6 +81,32 @@ def test_all_wedges_of_a_hub_are_listed_once(spark, either_size):
     assert_rows(found.select("src", "via", "dst"), expected)
 
 
+def test_the_values_of_a_wedges_links_stay_with_their_ends(spark, as_if_large):
+    links = links_table(spark, star(0, range(1, 30))).selectExpr("*", "10 * dst AS year")
+    found = neighbors.wedges(save(links)).select("src", "dst", "src_year", "dst_year")
+    assert_rows(found, [(a, b, 10 * a, 10 * b) for a, b in clique(range(1, 30))])
+
+
+@pytest.mark.parametrize("count", [1, 5])
+def test_reading_long_lists_in_steps_finds_the_same_related_papers(spark, monkeypatch, count):
+    monkeypatch.setattr(neighbors, "LONG_LIST", 6)
+    monkeypatch.setattr(neighbors, "FIRST_READ", 3)
+    hubs = [*star(50, range(100, 220)), *star(51, range(215, 300)), *star(400, range(0, 300, 3))]
+    links = sorted({*random_links(range(300), 350), *hubs, *clique(range(100, 108))})
+    found = neighbors.related_papers(save(links_table(spark, links)), count)
+    assert_rows(found, brute_force.related_papers(brute_force.neighbors(links), count))
+
+
+def test_the_pairs_of_hubs_are_not_listed_to_keep_five(spark):
+    links = [*star(0, range(10, 3010)), *star(1, range(10, 3010))]
+    with watching(neighbors, "grid_join") as joins:
+        found = neighbors.related_papers(save(links_table(spark, links)), 5)
+    assert sum(join.count() for join in joins) < 3000**2 / 25
+    assert_rows(found.where("paper_id = 2000"), [(2000, n + 1, 10 + n, 2) for n in range(5)])
+    assert_rows(found.where("paper_id < 10"), [(0, 1, 1, 3000), (1, 1, 0, 3000)])
+    assert found.count() == 5 * 3000 + 2
+
+
 def test_a_hubs_list_is_cut_into_sorted_blocks(spark):
     leaves = list(range(1, 26))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
@@ -110,6 +138,22 @@ def test_circles_are_found_in_classes_of_any_size(spark):
     assert len(rounds) > 1
 
 
+def test_a_ring_of_1000_papers_takes_a_few_passes(spark):
+    ring = links_table(spark, [(paper, (paper + 1) % 1000) for paper in range(1000)])
+    with watching(Adjacency, "send") as passes:
+        assert_rows(descent.find_cycles(ring), [(paper, 0, 1000) for paper in range(1000)])
+    assert len(passes) < 15
+
+
+def test_papers_leave_the_count_of_chains_once_they_are_finished(spark):
+    dates = spark.range(6).selectExpr("id AS paper_id", "date_add('2000-01-01', -int(id)) pub_date")
+    with watching(descent, "save") as saved:
+        found = descent.main_paths(links_table(spark, clique(range(6))), dates)
+    assert found.where("dst = src + 1 AND longest_chain = 5").count() == 5
+    states = [each for each in saved if each.metrics and "entering" in each.table.columns]
+    assert [state.rows for state in states] == [12, 10, 8, 6, 4, 2, 0]
+
+
 def test_counts_of_chains_add_up_beyond_the_range_of_a_double(spark):
     rows = [(0, 0.0), (0, 0.0), (1, 2000.0), (1, 2000.0), (1, 5.0)]
     logs = small_table(spark, rows, "k int, x double")
