@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.functions.coverage import EFFECTIVE_SHARE, MAX_HOPS, YEARLY_RULE, StopRule
-from chronocite.jobs import growth, hop_plots, loading, staging, workflow
+from chronocite.jobs import control, growth, hop_plots, loading, routes, staging, workflow
 from chronocite.jobs.resumable import ResumableHopPlot
 from chronocite.plans.lineage import scratch_scope
 from chronocite.plans.rows import small_table
@@ -32,6 +32,8 @@ _PATHS = {
     "histogram": "a file or flat folder of lines '(<hops>,<pairs>)'",
     "histograms": f"lines '(<hops>,<pairs>)' or Parquet: {_YEARLY}",
     "tables": "the folder of a collection's Parquet tables",
+    "index": "a folder written by route-index",
+    "requests": "a Parquet table with the columns src and dst",
     "output": "the folder to write to",
 }
 
@@ -127,6 +129,24 @@ def _resumable_hop_plot(spark: SparkSession, args: Namespace) -> None:
     ResumableHopPlot(spark, args.output, _rule(args)).run(graph, args.pause_after)
 
 
+def _control_record(spark: SparkSession, args: Namespace) -> None:
+    """Write a random record with the same yearly citation counts per paper."""
+    control.write_control_record(spark, *_text_job(args), args.seed, **_modes(args))
+
+
+def _route_index(spark: SparkSession, args: Namespace) -> None:
+    """Prepare one snapshot for requests of shortest paths."""
+    record = Years(args.year, args.year).record_from(args.record_start)
+    graph = whole_graph(spark, args.tables, record)
+    routes.write_route_index(spark, graph, args.output, overwrite=args.overwrite)
+
+
+def _routes(spark: SparkSession, args: Namespace) -> None:
+    """Write the distance and a shortest path of each requested pair."""
+    requests = spark.read.parquet(args.requests)
+    routes.write_routes(spark, args.index, requests, args.output, **_modes(args))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
     folder = OutputFolder(spark, args.output, args.overwrite)
@@ -177,6 +197,12 @@ def _build_parser() -> ArgumentParser:
     command = _add_year(add(_resumable_hop_plot, "tables", "output", flags=["record_start"]))
     _add_coverage(command, hop_limit=True).add_argument("--pause-after", type=int, metavar="HOP")
 
+    command = _add_years(add(_control_record, *from_text), ALL_YEARS)
+    command.add_argument("--seed", type=int, default=0, help="default: %(default)s")
+
+    _add_year(add(_route_index, "tables", "output", flags=["record_start", "overwrite"]))
+    add(_routes, "index", "requests", "output", flags=["overwrite"])
+
     command = add(_query, "tables", "output", flags=["overwrite"])
     command.add_argument("--name", choices=queries_of(), required=True, metavar="QUERY")
     return parser

@@ -19,6 +19,7 @@ TOPICS = (
     "estimates",
     "structure",
     "degrees",
+    "impact",
     "runs",
     "streams",
     "backtests",

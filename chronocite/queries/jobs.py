@@ -4,12 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronocite.jobs import growth, hop_plots, loading, staging, workflow
+from chronocite.jobs import control, growth, hop_plots, loading, routes, staging, workflow
 from chronocite.jobs.resumable import ResumableHopPlot
 from chronocite.operators.staged import given_totals, paths_per_paper
 from chronocite.plans.lineage import scratch_folder
 from chronocite.plans.rows import small_table
-from chronocite.queries.inputs import early_graph, text_files, text_job_paths
+from chronocite.queries.inputs import early_graph, text_files, text_job_paths, whole_graph
 from chronocite.sources import text
 from chronocite.sources.outputs import stored_years, year_folder
 from chronocite.sources.tables import read_table
@@ -108,6 +108,18 @@ def hop_plot_resumed(spark: SparkSession, tables: str) -> DataFrame:
     return ResumableHopPlot(spark, folder).run(graph)
 
 
+def shuffled_control_record(spark: SparkSession, tables: str) -> DataFrame:
+    """A random record with the same yearly citation counts per paper, beside the true one."""
+    return control.write_control_record(spark, *text_job_paths(spark, tables))
+
+
+def shortest_paths_on_request(spark: SparkSession, tables: str) -> DataFrame:
+    """The distance and a shortest path in 2003 for each reported pair, from a stored index."""
+    index, output = scratch_folder(spark, "index"), scratch_folder(spark, "output")
+    routes.write_route_index(spark, whole_graph(spark, tables), index)
+    return routes.write_routes(spark, index, read_table(spark, tables, "citation_feed"), output)
+
+
 def _load_arguments(
     spark: SparkSession, tables: str, line_format: text.LineFormat
 ) -> tuple[text.LineFormat, str, str]:
