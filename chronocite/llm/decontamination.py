@@ -3,26 +3,32 @@
 A spaced seed hashes the tokens under the ones of a fixed mask and ignores those under its zeros
 (Ma, Tromp and Li, 2002). The masks are chosen so that wherever the allowed substitutions fall in a
 window, some mask fits around them. Seeds of both sides are joined, and each hit is verified on the
-tokens around it.
+window around it.
 
 A Bloom filter of bounded size drops nearly all seeds of the training text before the join, so the
-shuffle follows the contamination and not the corpus. It never drops a hit. Only distinct wordings
-are joined and verified, so a passage in many documents and many items is compared once.
+shuffle follows the contamination and not the corpus. It never drops a hit. Only distinct windows
+are joined, so a passage in many documents and many items is compared once.
+
+A template can give one seed to many different windows. Such a *crowded* seed is refined by all masks
+that ignore just as many tokens as may differ. Windows that agree under one of these match for
+certain and count as one passage, so no window ever meets more than a fixed number of others.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronocite.llm.arrays import GOLDEN, list_array, mix
-from chronocite.llm.documents import DOC_KEY, attach, rows_per_text, with_key
+from chronocite.llm.arrays import GOLDEN, list_array, mix, ranges
+from chronocite.llm.documents import DOC_KEY, attach, batches_per_text, rows_per_text, with_key
 from chronocite.llm.intervals import merge_touching
 from chronocite.llm.words import LETTER_OR_DIGIT, Words
 from chronocite.plans.joins import grid_join, lookup
@@ -30,16 +36,21 @@ from chronocite.plans.lineage import Saved, save, save_outcome
 from chronocite.plans.rows import aggregate
 
 MOST_FILTER_WORDS = 2**22
+# A seed of more distinct benchmark windows than this is crowded.
+MOST_WINDOWS = 16
 # Where a seed has the six bits that name each of its four bits in a word of the filter.
 _FILTER_SHIFTS = (40, 46, 52, 58)
-_SEED_COLUMNS = "seed bigint, position bigint, tokens bigint, context array<bigint>"
-_WORDING = "xxhash64(seed, context) AS wording"
-_OUTSIDE = 0
+# The scripts that are written without spaces between words.
+_UNSPACED = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+_WINDOW = "start bigint, tokens array<bigint>"
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """An overlap is ``window`` tokens in a row of which at most ``substitutions`` differ."""
+    """An overlap is ``window`` tokens in a row of which at most ``substitutions`` differ.
+
+    An item shorter than that has to match whole, with fewer substitutions or none.
+    """
 
     masks: tuple[str, ...] = ("111010011", "1111011")
     window: int = 13
@@ -49,104 +60,190 @@ class SpacedSeeds:
         if not self._finds_all(self.window, self.substitutions):
             raise ValueError("these masks would miss some overlaps with that many substitutions")
 
-    @property
-    def reach(self) -> int:
-        """How far before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
-
     def allowed(self, tokens: int) -> int:
-        """The substitutions allowed in that many tokens of an item; -1 if they are too few."""
+        """The substitutions allowed in a window of that many tokens."""
         in_proportion = range(self.substitutions * tokens // self.window + 1)
-        return max((count for count in in_proportion if self._finds_all(tokens, count)), default=-1)
+        return max(count for count in in_proportion if self._finds_all(tokens, count))
 
-    def _finds_all(self, tokens: int, substitutions: int) -> bool:
-        placements = [
-            {start + place for place in _read_places(mask)}
-            for mask in self.masks
+    def fitting(self, tokens: int) -> list[str]:
+        """The masks for a window of that many tokens. One too short for all is read whole."""
+        return [mask for mask in self.masks if len(mask) <= tokens] or ["1" * tokens]
+
+    def placed(self, tokens: int) -> list[str]:
+        """Each of these at each of its places in the window."""
+        return [
+            ("0" * start + mask).ljust(tokens, "0")
+            for mask in self.fitting(tokens)
             for start in range(tokens - len(mask) + 1)
         ]
+
+    def refined(self, tokens: int) -> list[str]:
+        """All masks of the window that ignore as many tokens as may differ."""
+        choices = combinations(range(tokens), self.allowed(tokens))
+        return ["".join("10"[place in ignored] for place in range(tokens)) for ignored in choices]
+
+    def _finds_all(self, tokens: int, substitutions: int) -> bool:
+        masks = self.placed(tokens)
         return all(
-            any(read.isdisjoint(changed) for read in placements)
+            any(all(mask[place] == "0" for place in changed) for mask in masks)
             for changed in combinations(range(tokens), substitutions)
         )
 
 
+class Matches(NamedTuple):
+    """Every link between a document and an item, without listing their pairs."""
+
+    hits: DataFrame  # (doc_id, text_hash, start, end, passages): a window, and all that it matches
+    members: DataFrame  # (passage, item_id, item_start): where each passage stands
+
+
+def find_matches(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> Matches:
+    """The windows of ``docs`` that match one of ``benchmark``, which has ``item_id`` and ``text``.
+
+    Tokens are runs of letters and digits in lower case, or single characters in scripts without
+    spaces. Every item with a token counts, however short; a null or empty one is no evidence.
+    """
+    cut = partial(_item_windows, window=seeds.window)
+    items = rows_per_text(benchmark, cut, _WINDOW, ["item_id"])
+    items = save(items, lengths="collect_set(size(tokens))")
+    lengths = sorted(items.metrics["lengths"]) or [seeds.window]
+    windows = _candidate_windows(docs, benchmark, seeds, lengths).table
+    placed = _hashes({tokens: seeds.placed(tokens) for tokens in lengths}, "seed")
+    refined = _hashes({tokens: seeds.refined(tokens) for tokens in lengths}, "passage")
+
+    entries, wordings = (
+        save(side.select("tokens").distinct()).table.selectExpr("tokens", placed)
+        for side in (items.table, windows)
+    )
+    counts = aggregate(entries, ["seed"], windows="count(1)")
+    crowded = save(counts.where(f"windows > {MOST_WINDOWS}").select("seed"))
+    sparse = lookup(entries, crowded, ["seed"], "anti")
+    index = save(aggregate(sparse, ["seed"], others="collect_list(tokens)"))
+    found = _verify(lookup(wordings, index, ["seed"]), seeds)
+    members = items.table.selectExpr("xxhash64(tokens) AS passage", "item_id", "start AS item_start")
+    if crowded.rows:
+
+        def refine(rows: DataFrame) -> DataFrame:
+            chosen = lookup(rows, crowded, ["seed"], "semi").drop("seed").distinct()
+            return save(chosen).table.selectExpr(refined, "*")
+
+        patterns = save(refine(items.table.selectExpr("*", placed)).drop("tokens")).table
+        probes = refine(wordings).selectExpr("passage", "xxhash64(tokens) AS wording")
+        known = save(patterns.select("passage").distinct())
+        found = found.unionByName(lookup(probes, known, ["passage"], "semi"))
+        members = members.union(patterns)
+
+    matched = save(aggregate(found, ["wording"], passages="collect_set(passage)"))
+    extents = "start", "start + size(tokens) AS end", "xxhash64(tokens) AS wording"
+    hits = lookup(windows.selectExpr(*DOC_KEY, *extents), matched, ["wording"])
+    return Matches(save(hits.drop("wording")).table, members)
+
+
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """``(doc_id, text_hash, item_id, start, end, item_start)`` of each overlap, counted in tokens.
 
-    ``benchmark`` has ``item_id`` and ``text``. Tokens are runs of letters and digits in lower case.
-    An item shorter than the window must match whole, and one shorter than every mask, or null, is
-    no evidence. Where several items match the same window at a hit, the lowest id is named.
-    Matching windows that touch in both texts form one overlap.
+    This spells out all of :func:`find_matches`, for every item that shares a passage. Matching
+    windows that touch in both texts form one overlap.
     """
-    seeds = seeds or SpacedSeeds()
-    return save_outcome(docs.sparkSession, lambda: _overlaps(docs, benchmark, seeds)).table
+
+    def overlaps() -> DataFrame:
+        hits, members = find_matches(docs, benchmark, seeds)
+        listed = hits.selectExpr("* EXCEPT (passages)", "explode(passages) AS passage")
+        windows = grid_join(listed, members, ["passage"]).selectExpr(
+            *DOC_KEY, "item_id", "item_start - start AS shift", "start", "end"
+        )
+        merged = merge_touching(windows.distinct(), [*DOC_KEY, "item_id", "shift"])
+        return merged.selectExpr(*DOC_KEY, "item_id", "start", "end", "start + shift AS item_start")
+
+    return save_outcome(docs.sparkSession, overlaps).table
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """``docs`` with ``contaminated``, the ``item_ids`` it overlaps and its ``longest_overlap``.
+    """``docs`` with ``contaminated``, all ``item_ids`` it overlaps and its ``longest_overlap``.
 
-    Each row is judged by its own text, whether its id is null or repeated. A null or empty text is
-    clean, and so is every text if the benchmark is empty.
+    That is the most tokens in a row that matching windows cover. Each row is judged by its own
+    text, whether its id is null or repeated. A null or empty text is clean, and so is every text if
+    the benchmark is empty. An item with a null id is found but not named.
     """
-    findings = aggregate(
-        find_overlaps(docs, benchmark, seeds),
-        DOC_KEY,
-        item_ids="array_sort(collect_set(item_id))",
-        longest_overlap="max(end - start)",
-    )
+
+    def findings() -> DataFrame:
+        hits, members = find_matches(docs, benchmark, seeds)
+        named = save(aggregate(members, ["passage"], item_ids="sort_array(collect_set(item_id))"))
+        links = lookup(hits.selectExpr(*DOC_KEY, "explode(passages) AS passage"), named, ["passage"])
+        covered = merge_touching(hits.drop("passages").distinct(), DOC_KEY)
+        return aggregate(
+            links.unionByName(covered, allowMissingColumns=True),
+            DOC_KEY,
+            item_ids="sort_array(array_distinct(flatten(collect_set(item_ids))))",
+            longest_overlap="max(end - start)",
+        )
+
     columns = {
         "contaminated": F.col("longest_overlap").isNotNull(),
         "item_ids": F.coalesce("item_ids", F.array()),
         "longest_overlap": F.coalesce("longest_overlap", F.lit(0)),
     }
-    return attach(docs, save(findings)).withColumns(columns)
+    return attach(docs, save_outcome(docs.sparkSession, findings)).withColumns(columns)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> DataFrame:
+    """The rows that :func:`flag_contaminated` finds clean, without the cost of naming any item."""
+
+    def leaks() -> DataFrame:
+        hits = find_matches(docs, benchmark, seeds).hits
+        return hits.selectExpr(*DOC_KEY, "true AS leaks").distinct()
 
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    clean = attach(rows, save_outcome(docs.sparkSession, leaks)).where("leaks IS NULL")
+    return clean.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    listed = rows_per_text(benchmark, partial(_seeds, seeds=seeds), _SEED_COLUMNS, ["item_id"])
-    wording = ["seed", "context AS item_context", f"int(least(tokens, {seeds.window})) AS length"]
-    tests = save(aggregate(listed, wording, item="min(struct(item_id, position))"))
-    bloom = docs.sparkSession.sparkContext.broadcast(_build_filter(tests))
-    screen = partial(_seeds, seeds=seeds, admit=lambda hashes: _may_hold(bloom.value, hashes))
-    candidates = save(rows_per_text(with_key(docs), screen, _SEED_COLUMNS, DOC_KEY))
+
+def _candidate_windows(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, lengths: Sequence[int]
+) -> Saved:
+    """``(*DOC_KEY, start, tokens)`` of each window with a seed that the benchmark may have."""
+    listed = batches_per_text(benchmark, partial(_item_seeds, seeds=seeds), "seed long", ["item_id"])
+    bloom = docs.sparkSession.sparkContext.broadcast(_build_filter(save(listed.select("seed"))))
+    screen = partial(_screen, seeds=seeds, lengths=lengths, bloom=bloom)
+    candidates = save(batches_per_text(with_key(docs), screen, _WINDOW, DOC_KEY))
     bloom.unpersist()
+    return candidates
 
-    wordings = save(candidates.table.select("seed", "context").distinct())
-    verified = save(_verify(grid_join(wordings.table, tests.table, ["seed"]), seeds))
-    hits = candidates.table.selectExpr(*DOC_KEY, "position", _WORDING)
-    start = f"position - {seeds.reach} + first"
-    windows = lookup(hits, verified, ["wording"]).selectExpr(
-        *DOC_KEY,
-        "item.item_id",
-        "item.position - position AS shift",
-        f"{start} AS start",
-        f"{start} + length AS end",
-    )
-    merged = merge_touching(windows.distinct(), [*DOC_KEY, "item_id", "shift"])
-    return merged.selectExpr(*DOC_KEY, "item_id", "start", "end", "start + shift AS item_start")
+
+def _hashes(masks: dict[int, list[str]], name: str) -> str:
+    """SQL for a row with the hash of ``tokens`` under each of the masks of their number."""
+
+    def hashed(mask: str) -> str:
+        return f"xxhash64('{mask}', {', '.join(f'tokens[{at}]' for at in _read_places(mask))})"
+
+    cases = (f"WHEN {n} THEN array({', '.join(map(hashed, each))})" for n, each in masks.items())
+    # Inside a lambda the hashes are interpreted, which spares compiling some hundreds of them.
+    listed = f"transform(array(tokens), tokens -> CASE size(tokens) {' '.join(cases)} END)[0]"
+    return f"explode({listed}) AS {name}"
 
 
-def _verify(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """``(wording, first, length, item)``: one row for each window around a hit that matches."""
-    allowed = ", ".join(str(seeds.allowed(tokens)) for tokens in range(seeds.window + 1))
-    cost = f"if({_OUTSIDE} IN (token, other), {seeds.window}, int(token <> other))"
-    costs = f"zip_with(context, item_context, (token, other) -> {cost}) AS costs"
-    changed = "aggregate(slice(costs, first + 1, length), 0, (sum, cost) -> sum + cost)"
-    matching = f"filter(sequence(0, {seeds.reach}), first -> {changed} <= array({allowed})[length])"
-    windows = pairs.selectExpr("*", costs).selectExpr("*", f"explode({matching}) AS first")
-    return aggregate(windows, [_WORDING, "first", "length"], item="min(item)")
+def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """``(wording, passage)`` for each of the ``others`` that is close enough to the ``tokens``."""
+    allowed = ", ".join(str(seeds.allowed(tokens)) for tokens in range(1, seeds.window + 1))
+    changed = "size(filter(other, (token, place) -> token <> tokens[place]))"
+    close = f"filter(others, other -> {changed} <= element_at(array({allowed}), size(tokens)))"
+    matching = hits.selectExpr("xxhash64(tokens) AS wording", f"explode({close}) AS other")
+    return matching.selectExpr("wording", "xxhash64(other) AS passage")
 
 
-def _build_filter(tests: Saved) -> np.ndarray:
+def _build_filter(seeds: Saved) -> np.ndarray:
     """A blocked Bloom filter. Past its size limit it only lets more seeds through to the join."""
-    words = np.zeros(min(2 << tests.rows.bit_length(), MOST_FILTER_WORDS), np.int64)
+    words = np.zeros(min(2 << seeds.rows.bit_length(), MOST_FILTER_WORDS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {s}) & 63))" for s in _FILTER_SHIFTS)
-    filled = aggregate(tests.table, [f"seed & {len(words) - 1} AS word"], bits=f"bit_or({bits})")
+    filled = aggregate(seeds.table, [f"seed & {len(words) - 1} AS word"], bits=f"bit_or({bits})")
     places, values = (column.to_numpy() for column in filled.toArrow().columns)
     words[places] = values
     return words
@@ -171,35 +268,65 @@ def _tokens(texts: list[bytes]) -> Words:
     foreign = [number for number, text in enumerate(texts) if not text.isascii()]
     strings = pa.array([texts[number].decode(errors="replace") for number in foreign], pa.string())
     spaced = pc.replace_substring_regex(strings, r"[^\x00-\x7f\pL\pM\pN]", " ")
+    unspaced = "".join(rf"\p{{{script}}}" for script in _UNSPACED)
+    spaced = pc.replace_substring_regex(spaced, f"[{unspaced}]", r" \0 ")
     for number, text in zip(foreign, pc.utf8_lower(spaced).cast("binary").to_pylist(), strict=True):
         lowered[number] = text
     return Words.of(lowered, LETTER_OR_DIGIT)
 
 
-def _seeds(
-    texts: list[bytes], seeds: SpacedSeeds, admit: Callable[[np.ndarray], np.ndarray] | None = None
-) -> tuple[np.ndarray, dict]:
-    """The seeds of some texts, each with the hashes of the tokens of all windows around it."""
+def _seeds(words: Words, mask: str) -> np.ndarray:
+    """The hash under ``mask`` from each token on, even across texts."""
+    hashes = np.full(max(len(words.hashes) - len(mask) + 1, 0), int(mask, 2) % 2**64, np.uint64)
+    for place in _read_places(mask):
+        hashes *= GOLDEN
+        hashes += words.hashes[place : place + len(hashes)]
+    return mix(hashes).view(np.int64)
+
+
+def _with_length(hashes: np.ndarray, length: int) -> np.ndarray:
+    return mix(hashes.view(np.uint64) + length).view(np.int64)
+
+
+def _windows(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, dict]:
+    owners, tokens = words.owners(firsts), words.hashes.view(np.int64)[ranges(firsts, lengths)]
+    return owners, {"start": firsts - words.bounds[owners], "tokens": list_array(tokens, lengths)}
+
+
+def _item_windows(texts: list[bytes], window: int) -> tuple[np.ndarray, dict]:
     words = _tokens(texts)
-    found = []
-    for number, mask in enumerate(seeds.masks):
-        hashes = np.full(max(len(words.hashes) - len(mask) + 1, 0), number, np.uint64)
-        for place in _read_places(mask):
-            hashes *= GOLDEN
-            hashes += words.hashes[place : place + len(hashes)]
-        hashes = mix(hashes).view(np.int64)
-        places = admit(hashes) if admit else np.arange(len(hashes))
-        places = places[words.owners(places) == words.owners(places + len(mask) - 1)]
-        found.append(np.stack([hashes[places], places]))
-    hashes, places = np.hstack(found)
-    owners = words.owners(places)
-    around = places[:, None] + np.arange(-seeds.reach, seeds.window)
-    inside = (around >= words.bounds[owners, None]) & (around < words.bounds[owners + 1, None])
-    context = np.full(around.shape, _OUTSIDE, np.int64)
-    context[inside] = words.hashes.view(np.int64)[around[inside]]
-    return owners, {
-        "seed": hashes,
-        "position": places - words.bounds[owners],
-        "tokens": words.counts()[owners],
-        "context": list_array(context.ravel(), np.full(len(places), around.shape[1])),
-    }
+    lengths = np.minimum(words.counts(), window)
+    counts = (words.counts() - lengths + 1) * (lengths > 0)
+    return _windows(words, ranges(words.bounds[:-1], counts), np.repeat(lengths, counts))
+
+
+def _item_seeds(texts: list[bytes], seeds: SpacedSeeds) -> Iterator[tuple[np.ndarray, dict]]:
+    """What the filter holds: each seed, and each seed with the length of its item's windows."""
+    words = _tokens(texts)
+    lengths = np.minimum(words.counts(), seeds.window)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        for mask in seeds.fitting(length):
+            owners, places = words.windows(len(mask))
+            chosen = lengths[owners] == length
+            hashes = _seeds(words, mask)[places[chosen]]
+            yield owners[chosen], {"seed": hashes}
+            yield owners[chosen], {"seed": _with_length(hashes, length)}
+
+
+def _screen(
+    texts: list[bytes], seeds: SpacedSeeds, lengths: Sequence[int], bloom: Broadcast
+) -> Iterator[tuple[np.ndarray, dict]]:
+    words, passing = _tokens(texts), {}
+    for mask in {mask for length in lengths for mask in seeds.fitting(length)}:
+        hashes = _seeds(words, mask)
+        places = _may_hold(bloom.value, hashes)
+        passing[mask] = places, hashes[places]
+    for length in lengths:
+        around = []
+        for mask in seeds.fitting(length):
+            places, hashes = passing[mask]
+            places = places[_may_hold(bloom.value, _with_length(hashes, length))]
+            around += [places - lead for lead in range(length - len(mask) + 1)]
+        firsts = np.unique(np.concatenate(around))
+        firsts = firsts[words.owners(firsts) == words.owners(firsts + length - 1)]
+        yield _windows(words, firsts, np.full(len(firsts), length))

@@ -5,7 +5,10 @@
 ``TABLES`` is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each
 stage reads what the one before wrote to shared storage, so a lost executor repeats only its part of
 one stage. All but the last return the columns of ``documents`` and drop any others. Null texts
-count as empty, and an empty table passes through every stage.
+count as empty, every text is read whole however long, and an empty table passes through every stage.
+
+A repeated row is a document of its own: its copies get the same verdicts, each counts towards a
+common line, the near-copy stage keeps one of them, and packing places as many as reach it.
 """
 
 import argparse
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronocite.llm import queries
-from chronocite.llm.decontamination import flag_contaminated
+from chronocite.llm.decontamination import drop_contaminated
 from chronocite.llm.line_dedup import remove_common_lines
 from chronocite.llm.packing import pack_pieces
 from chronocite.llm.simhash import drop_near_duplicates
@@ -44,8 +47,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    flagged = flag_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
-    return flagged.where("NOT contaminated").select(*COLUMNS)
+    return drop_contaminated(docs.select(*COLUMNS), queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

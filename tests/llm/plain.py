@@ -121,13 +121,31 @@ def evident_personal_data(text: str | None) -> list[tuple]:
     ]
 
 
-def overlaps(text: str | None, item: str | None, window: int = 13, substitutions: int = 2) -> bool:
-    mine, theirs = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, item))
-    return any(
-        sum(a != b for a, b in zip(here, there, strict=True)) <= substitutions
-        for here in windows_of(mine, window)
-        for there in windows_of(theirs, window)
-    )
+def matching_windows(text: str | None, item: str | None) -> list[tuple[int, int]]:
+    """The extents in ``text`` that match 13 tokens of ``item``, or all of a shorter one."""
+    token = r"[一-鿿ぁ-ゖ]|[^\W_一-鿿ぁ-ゖ]+"
+    mine, theirs = (re.findall(token, (each or "").lower()) for each in (text, item))
+    size = min(13, len(theirs))
+    allowed = 2 if size == 13 else 1 if size >= 10 else 0
+    return [
+        (start, start + size)
+        for start, here in enumerate(windows_of(mine, size) if size else [])
+        if any(
+            sum(a != b for a, b in zip(here, there, strict=True)) <= allowed
+            for there in windows_of(theirs, size)
+        )
+    ]
+
+
+def overlaps(text: str | None, item: str | None) -> bool:
+    return bool(matching_windows(text, item))
+
+
+def contamination(text: str | None, items: dict) -> tuple[bool, list[int], int]:
+    found = {item_id: matching_windows(text, item) for item_id, item in items.items()}
+    covered = {at for extents in found.values() for extent in extents for at in range(*extent)}
+    stretches = Counter(at - rank for rank, at in enumerate(sorted(covered)))
+    return bool(covered), sorted(filter(found.get, found)), max(stretches.values(), default=0)
 
 
 def periodic_runs(words: list[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple]:

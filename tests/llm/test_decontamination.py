@@ -5,8 +5,15 @@ from itertools import combinations
 import pytest
 
 from chronocite.llm import decontamination
-from chronocite.llm.decontamination import SpacedSeeds, find_overlaps, flag_contaminated
+from chronocite.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_matches,
+    find_overlaps,
+    flag_contaminated,
+)
 from chronocite.plans.rows import small_table
+from tests.builders import watching
 from tests.compare import assert_rows, rows_of
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -53,17 +60,35 @@ def test_case_punctuation_and_spacing_do_not_hide_a_passage(spark):
     assert flags(spark, texts, [item]) == [True, False]
 
 
-def test_a_short_item_must_match_whole_and_a_tiny_one_is_no_evidence(spark):
+def test_a_short_item_must_match_whole_however_short(spark):
     ten, seven, six = prose(1, 10), prose(2, 7), prose(3, 6)
     texts = [changed(ten, [4]), changed(ten, [0, 9]), f"a {seven} b", changed(seven, [6]), six]
-    assert flags(spark, texts, [ten, seven, six]) == [True, False, True, False, False]
+    texts += [changed(six, [2]), "On Zugzwang.", "zugzwangs"]
+    expected = [True, False, True, False, True, False, True, False]
+    assert flags(spark, texts, [ten, seven, six, "zugzwang"]) == expected
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    item = "长江是中国最长的河流。它的源头在哪一个省份？"
+    texts = [f"请问{item}答案如下", f"我想{item.replace('最长', '很短')}", "长江是一条河流。"]
+    assert flags(spark, texts, [item]) == [True, True, False]
+
+
+@pytest.mark.parametrize("most_windows", [0, 1, 1000])
+def test_all_findings_equal_brute_force_whichever_seeds_are_refined(spark, monkeypatch, most_windows):
+    monkeypatch.setattr(decontamination, "MOST_WINDOWS", most_windows)
+    docs = [(n, prose(n, n, vocabulary=3)) for n in range(90)]
+    items = {n: prose(-n, n, vocabulary=3) for n in range(5, 28)}
+    result = flag_contaminated(documents(spark, docs), benchmark(spark, items.items()))
+    expected = [(doc_id, *plain.contamination(text, items)) for doc_id, text in docs]
+    assert_rows(result.select("doc_id", "contaminated", "item_ids", "longest_overlap"), expected)
 
 
 def test_an_overlap_is_placed_in_both_texts(spark):
     item = prose("item", 40)
     docs = documents(spark, [(5, f"a b c {item} d"), (6, " ".join(item.split()[10:30]))])
     overlaps = find_overlaps(docs, benchmark(spark, [(8, item), (9, item)])).drop("text_hash")
-    assert rows_of(overlaps) == [(5, 8, 3, 43, 0), (6, 8, 0, 20, 10)]
+    assert_rows(overlaps, [row for n in (8, 9) for row in ((5, n, 3, 43, 0), (6, n, 0, 20, 10))])
 
 
 def test_a_rewritten_middle_parts_two_overlaps(spark):
@@ -73,13 +98,25 @@ def test_a_rewritten_middle_parts_two_overlaps(spark):
     assert rows_of(overlaps) == [(5, 8, 0, 22, 0), (5, 8, 78, 100, 78)]
 
 
-def test_a_common_preamble_does_not_pair_every_document_with_every_item(spark, either_size):
-    preamble = prose("preamble", 15)
-    items = [(n, f"{preamble} {prose(-n, 20, 10**9)}") for n in range(1, 31)]
-    docs = [*((n, f"{preamble} {prose(n, 20, 10**9)}") for n in range(30)), (99, items[-1][1])]
-    result = flag_contaminated(documents(spark, docs), benchmark(spark, items))
-    named = dict(result.select("doc_id", "item_ids").collect())
-    assert named == dict.fromkeys(range(30), [1]) | {99: [1, 30]}
+def templated(spark, preamble, count):
+    texts = [(n, f"{preamble} {prose(n, 20, 10**9)}") for n in range(2 * count)]
+    return documents(spark, texts[:count]), benchmark(spark, texts[count:])
+
+
+def test_all_items_with_a_common_preamble_are_named(spark, either_size):
+    result = flag_contaminated(*templated(spark, prose("preamble", 15), 30))
+    assert rows_of(result.select("item_ids", "longest_overlap")) == [([*range(30, 60)], 17)] * 30
+
+
+@pytest.mark.parametrize("words", [9, 15])
+def test_a_common_preamble_does_not_pair_every_document_with_every_item(spark, words):
+    def joined_rows(count):
+        with watching(decontamination, "lookup") as joins:
+            find_matches(*templated(spark, prose("preamble", words), count))
+        spelled_out = (j.selectExpr("explode(others)") if "others" in j.columns else j for j in joins)
+        return sum(join.count() for join in spelled_out)
+
+    assert joined_rows(200) <= 5.1 * joined_rows(40)
 
 
 def test_a_widely_copied_passage_among_odd_rows(spark, either_size):
@@ -93,6 +130,9 @@ def test_a_widely_copied_passage_among_odd_rows(spark, either_size):
     expected = [(*doc, doc in leaked) for doc in leaked + clean]
     assert_rows(result.select("doc_id", "text", "contaminated"), expected)
     assert_own_columns_survive(result, ["contaminated", "item_ids"])
+    kept = drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), clean)
 
 
 def test_an_empty_benchmark_leaves_everything_clean(spark):
