@@ -1,23 +1,20 @@
 """Write web pages as WARC archives, and read archives sequentially with verification."""
 
 import gzip
-import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from typing import BinaryIO
-from urllib.parse import quote
+from itertools import groupby
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chronocite.llm.documents import utf8
-from chronocite.llm.warc_format import encode_record, labelled_digest, scan_records
+from chronocite.llm.warc_format import GZIP_MAGIC, encode_record, labelled_digest, scan_records
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import save, scratch_scope
 from chronocite.plans.rows import aggregate
@@ -27,8 +24,19 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
+# An archive is written as at most this many rows, each a bundle of whole members.
+_BUNDLES = 32
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BATCH_BYTES = 2**22
+# Have the text reader hand over the bytes of a gzip file as they are, cut ahead of each member.
+_RAW_MEMBERS = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The same setting, as Hadoop's shaded client names it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+    "lineSep": GZIP_MAGIC.decode("ISO-8859-1"),
+    "encoding": "ISO-8859-1",
+}
 _SCANNED = pa.schema(
     {
         "file": pa.string(),
@@ -46,13 +54,16 @@ def write_archives(
     revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     level: int = 4,
+    archive_bytes: int = 2**27,
 ) -> None:
     """Write one record per row of ``(page_id, url, html)`` to ``*.warc.gz`` in a new ``folder``.
 
     Of equal payloads of at least ``revisit_bytes``, the one with the largest ``page_id`` is stored
     in a response and the others are revisits of it. Repeats of that very row are responses too.
-    Null html is an empty payload, a null url becomes ``about:blank``, a null id is left out, and
-    spaces and control characters in urls are percent-encoded. Other columns are ignored.
+    Null html is an empty payload, a null url becomes ``about:blank``, a null id gives a record
+    without a ``Page-ID``, and spaces and control characters in urls are percent-encoded. Other
+    columns are ignored. An archive exceeds ``archive_bytes`` only by records that are each larger
+    than a 32nd of that.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -66,19 +77,18 @@ def write_archives(
     )
     with scratch_scope(spark):
         shared = save(groups.where("copies > 1").drop("copies"))
-        encode = partial(_encode_pages, date=date, level=level)
-        members = lookup(payloads, shared, ["content"], "left").mapInArrow(encode, "value binary")
+        encode = partial(_encode_pages, date=date, level=level, size=archive_bytes // _BUNDLES)
+        bundles = lookup(payloads, shared, ["content"], "left").mapInArrow(encode, "value binary")
         # The text writer copies bytes unchanged, commits each task exactly once and reaches any
-        # file system. It insists on a separator, which supplies each member's final zero byte.
-        members.selectExpr("string(value)").write.text(folder, compression="none", lineSep="\0")
+        # file system. It insists on a separator, which supplies each bundle's final zero byte.
+        writer = bundles.selectExpr("string(value)").write.option("maxRecordsPerFile", _BUNDLES)
+        writer.text(folder, compression="none", lineSep="\0")
     for name in files.children(spark, folder):
         if name.endswith(".txt"):
             files.publish(spark, f"{folder}/{name}", f"{folder}/{name[:-4]}.warc.gz")
 
 
-def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, stream_bytes: int = 2**28
-) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The records of the archives in a file, folder or glob; one task reads each file in order.
 
     Columns: ``file, offset, record_id, record_type, page_id, url, payload_digest,
@@ -86,14 +96,12 @@ def read_archives(
     and digests are verified: damage fails the job if ``strict``, and else gives a row with only
     ``file``, ``offset`` and ``error``.
 
-    Files up to ``stream_bytes`` are fetched by Spark. Larger ones are streamed through Arrow's
-    file systems (local, HDFS, S3, GCS), so a task never holds more than that of an archive.
+    Spark streams the compressed bytes, so an archive may be of any size and on any of its file
+    systems. Its name has to end in ``.gz``, by which Spark knows not to split it.
     """
-    listed = spark.read.format("binaryFile").load(path)
-    fetched = listed.where(F.col("length") <= stream_bytes).select("path", "content")
-    streamed = listed.where(F.col("length") > stream_bytes).selectExpr("path", "binary(NULL)")
-    scan = partial(_scan_archives, strict=strict)
-    records = fetched.union(streamed).mapInArrow(scan, from_arrow_schema(_SCANNED))
+    pieces = spark.read.options(**_RAW_MEMBERS).text(path)
+    located = pieces.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)")
+    records = located.mapInArrow(partial(_scan_archives, strict=strict), from_arrow_schema(_SCANNED))
     return records.selectExpr(
         "file",
         "offset",
@@ -127,14 +135,24 @@ def follow_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -
 
 
 def _encode_pages(
-    batches: Iterable[pa.RecordBatch], date: str, level: int
+    batches: Iterable[pa.RecordBatch], date: str, level: int, size: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = (_encode_page(date, level, **page) for page in batch.to_pylist())
-        # A member ends in the top byte of its size, which is zero below 16 MiB. A larger one is
-        # followed by an empty member, which readers of gzip pass over.
-        ending_in_zero = (member + _EMPTY_MEMBER if member[-1] else member for member in members)
-        yield pa.record_batch({"value": pa.array([m[:-1] for m in ending_in_zero], pa.binary())})
+    bundle = bytearray()
+    for page in (page for batch in batches for page in batch.to_pylist()):
+        member = _encode_page(date, level, **page)
+        if bundle and len(bundle) + len(member) > size:
+            yield _as_row(bundle)
+            bundle = bytearray()
+        bundle += member
+    if bundle:
+        yield _as_row(bundle)
+
+
+def _as_row(members: bytearray) -> pa.RecordBatch:
+    # A member ends in the top byte of its size, which is zero below 16 MiB. A larger one is
+    # followed by an empty member, which readers of gzip pass over.
+    ending_in_zero = members + _EMPTY_MEMBER if members[-1] else members
+    return pa.record_batch({"value": pa.array([ending_in_zero[:-1]], pa.binary())})
 
 
 def _encode_page(
@@ -168,23 +186,23 @@ def _encode_page(
 
 def _scan_archives(batches: Iterable[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for archive in (row for batch in batches for row in batch.to_pylist()):
-        with _open(**archive) as stream:
-            for record in scan_records(stream):
-                if strict and record.error:
-                    raise ValueError(f"{archive['path']} at byte {record.offset}: {record.error}")
-                rows.append({"file": archive["path"], **record._asdict()})
-                held += 1024 + len(record.payload or b"")
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _SCANNED)
-                    rows, held = [], 0
+    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for (path, size), of_file in groupby(pieces, lambda row: row[:2]):
+        if not path.endswith(".gz"):
+            raise ValueError(f"{path} is not named like a gzip file")
+        for record in scan_records(_rejoin((row[2] for row in of_file), size)):
+            if strict and record.error:
+                raise ValueError(f"{path} at byte {record.offset}: {record.error}")
+            rows.append({"file": path, **record._asdict()})
+            held += 1024 + len(record.payload or b"")
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _SCANNED)
+                rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, _SCANNED)
 
 
-def _open(path: str, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    scheme, place = path.split(":", 1)
-    scheme = "s3" if scheme == "s3a" else scheme
-    system, name = FileSystem.from_uri(f"{scheme}:{quote(place, '/:@')}")
-    return system.open_input_file(name)
+def _rejoin(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The ``size`` bytes of a file, with the separators put back that the reader took out."""
+    for piece in pieces:
+        yield (restored := (piece + GZIP_MAGIC)[:size])
+        size -= len(restored)

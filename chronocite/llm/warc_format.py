@@ -4,11 +4,12 @@ import base64
 import hashlib
 import io
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP = 16 + zlib.MAX_WBITS
-_GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _CHUNK_BYTES = 2**15
 _MOST_HEADER_BYTES = 2**24
@@ -40,14 +41,14 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> by
     return zlib.compress(_BLANK_LINE.join([head, block, b""]), level, _GZIP)
 
 
-def scan_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an archive in order, with one record in memory at a time.
+def scan_records(pieces: Iterable[bytes]) -> Iterator[Record]:
+    """The records of an archive that comes in ``pieces``, with one record in memory at a time.
 
     After damage the scan goes on at the next gzip member that begins like a record.
     """
-    source, searching = _Source(stream), False
+    source, searching = _Source(pieces), False
     while source.fill():
-        offset = source.offset()
+        offset = source.begin_member()
         member = io.BufferedReader(_Member(source))
         try:
             if version := member.readline(16):
@@ -59,32 +60,50 @@ def scan_records(stream: BinaryIO) -> Iterator[Record]:
             if not searching:
                 yield Record(offset, error=str(error))
             searching = True
-            source.find_member(offset + 1)
+            source.find_member()
 
 
 class _Source:
     """A compressed stream, and the bytes read from it that no member has used yet."""
 
-    def __init__(self, stream: BinaryIO) -> None:
-        self._stream = stream
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._chunks = (
+            piece[start : start + _CHUNK_BYTES]
+            for piece in pieces
+            for start in range(0, len(piece), _CHUNK_BYTES)
+        )
+        self._again: deque[bytes] = deque()
+        # The chunks of the current member are kept, since a damaged one may have run into the next.
+        self._taken: list[bytes] = []
+        self._read = 0
         self.pending = b""
 
     def fill(self) -> bool:
-        self.pending = self.pending or self._stream.read(_CHUNK_BYTES)
+        self.pending = self.pending or self._take()
         return bool(self.pending)
 
-    def offset(self) -> int:
-        return self._stream.tell() - len(self.pending)
+    def begin_member(self) -> int:
+        self._taken = [self.pending]
+        return self._read - len(self.pending)
 
-    def find_member(self, offset: int) -> None:
-        self._stream.seek(offset)
+    def find_member(self) -> None:
+        after_first_byte = list(filter(None, [self._taken[0][1:], *self._taken[1:]]))
+        self._again.extendleft(reversed(after_first_byte))
+        self._read -= sum(map(len, after_first_byte))
         self.pending = seen = b""
-        while chunk := self._stream.read(_CHUNK_BYTES):
-            seen = seen[-len(_GZIP_MAGIC) :] + chunk
-            if (start := seen.find(_GZIP_MAGIC)) >= 0:
+        while chunk := self._take():
+            self._taken.clear()
+            seen = seen[-len(GZIP_MAGIC) :] + chunk
+            if (start := seen.find(GZIP_MAGIC)) >= 0:
                 self.pending = seen[start:]
                 return
 
+    def _take(self) -> bytes:
+        chunk = self._again.popleft() if self._again else next(self._chunks, b"")
+        self._taken.append(chunk)
+        self._read += len(chunk)
+        return chunk
+
 
 class _Member(io.RawIOBase):
     """The next gzip member of a source, inflated only as far as it is read."""

@@ -1,5 +1,6 @@
 """Archives hold exactly their pages, and the reader notices damage."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -35,12 +36,13 @@ def tampered(old: bytes, new: bytes) -> bytes:
     return gzip.compress(gzip.decompress(record(b"the middle")).replace(old, new))
 
 
-@pytest.mark.parametrize("stream_bytes", [0, 2**28])
-def test_pages_come_back_whether_files_are_streamed_or_fetched(spark, tmp_path, stream_bytes):
+@pytest.mark.parametrize("archive_bytes", [0, 2**27])
+def test_pages_come_back_from_archives_of_any_size(spark, tmp_path, archive_bytes):
     pages = [*PAGES, PAGES[-1], (None, "about:blank", "<p>same</p>"), (None, None, "nameless")]
     folder = str(tmp_path / "web archives")
-    write_archives(with_clashing_columns(pages_table(spark, pages)), folder)
-    records = follow_revisits(read_archives(spark, folder, stream_bytes=stream_bytes))
+    table = with_clashing_columns(pages_table(spark, pages))
+    write_archives(table, folder, archive_bytes=archive_bytes)
+    records = follow_revisits(read_archives(spark, folder))
     expected = [(page_id, html or "") for page_id, _, html in pages]
     assert_rows(records.selectExpr("page_id", "string(payload)"), expected)
     assert records.where("page_id = 71").first().url == (
@@ -54,6 +56,32 @@ def test_the_largest_id_of_many_copies_holds_the_payload(spark, tmp_path, either
     tables = write_corpus(tmp_path, pages=PAGES)
     result = queries.archive_round_trip(spark, tables)
     assert_matches_sql(result, tables, queries_sql.ARCHIVE_ROUND_TRIP)
+    payloads = {page_id: (html or "").encode() for page_id, _, html in PAGES}
+    holders = {payload: page_id for page_id, payload in sorted(payloads.items())}
+    expected = []
+    for page_id, payload in payloads.items():
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = ("response", None) if holders[payload] == page_id else ("revisit", holders[payload])
+        expected.append((page_id, len(payload), digest, *kind))
+    assert_rows(result, expected)
+
+
+def test_archives_roll_over_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    pages = spark.range(0, 2000, 1, 1).selectExpr("id AS page_id", "'' AS url", "string(id) AS html")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./data", tmp_path.as_uri())
+    write_archives(pages, "viewfs://crawl/data/out", archive_bytes=100_000)
+    records = rows_of(read_archives(spark, "viewfs://crawl/data/out").select("page_id"))
+    sizes = [file.stat().st_size for file in tmp_path.glob("out/*.warc.gz")]
+    assert records == list(zip(range(2000))) and len(sizes) > 5 and max(sizes) <= 100_000
+
+
+def test_the_bytes_that_open_a_member_may_stand_inside_one(spark, tmp_path):
+    payloads = [b"\x1f\x1f\x8b\x1f\x8b\x08" * count for count in (1, 0, 40_000, 2)]
+    members = [encode_record({}, payload, level=0) for payload in payloads]
+    (tmp_path / "stored.warc.gz").write_bytes(b"".join(members))
+    offsets = [sum(map(len, members[:number])) for number in range(len(members))]
+    found = read_archives(spark, str(tmp_path)).select("offset", "payload")
+    assert_rows(found, zip(offsets, payloads, strict=True))
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
