@@ -1,24 +1,26 @@
 """Find credentials: by their known forms, and as strings that test as random.
 
-Every long token is given the smallest encoding that explains it and put through three tests against
+Every token is given the smallest encoding that explains it and put through three tests against
 uniform draws from that alphabet: chi-squared on its symbol counts, runs of character classes, and
 serial correlation. Their scores add up to a distance from randomness. For words and names that
-distance grows with the length, and for a key it does not, so the p-value of "this is ordinary
-text" comes from how far a token falls short of the distance expected at its length.
+distance grows with the length, and for a key it does not, so the evidence for a key is how far
+a token falls short of the distance that is usual at its length.
 
-Short tokens give weak evidence and are mostly words, so the Benjamini-Hochberg rule is applied
-over the whole corpus to each encoding and class of lengths apart. Only built-in functions are used.
+Short tokens give weak evidence and are mostly words, so false discoveries are controlled over the
+whole corpus for each encoding and class of lengths apart, against what that stratum's own text looks
+like. Only built-in functions are used.
 """
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Mapping
 from itertools import chain
-from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronocite.llm.false_discoveries import Bin, least_evidence
 from chronocite.llm.spans import bind, locate, total
 
 # The known forms: a pattern, the group of it that is the secret, and its least length.
@@ -32,7 +34,8 @@ KNOWN_FORMS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 RANDOM = "random"
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# A run of the symbols of any encoding, of any length, unless it is spelled like a plain word.
+TOKEN = r"(?<![\w+/-])(?![A-Z]?+[a-z]*+(?![\w+/-]))[\w+/-]++"
 
 _DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
 # The character classes of each encoding, smallest alphabet first. A token must show the first two,
@@ -50,27 +53,28 @@ ENCODINGS = {
 _CLASS_RUN = "[A-Z]+|[a-z]+|[0-9]+|[^A-Za-z0-9]+"
 
 # The usual distance of a name from randomness, by its length, as fitted to the 5,754 long class
-# names in Apache Spark. Names scatter about it with a deviation near 1.
+# names in Apache Spark. It only sets the scale of the evidence; each corpus is measured anew.
 _NAME_DISTANCE, _NAME_DISTANCE_PER_SYMBOL, _LONGEST_NAME = 1.1, 0.147, 50
 # Evidence is a normal score counted in steps, so that the corpus is summed up by a small histogram.
 _STEPS_PER_UNIT, _MOST_STEPS = 16, 128
-_P_VALUES = [NormalDist().cdf(-step / _STEPS_PER_UNIT) for step in range(1, _MOST_STEPS + 1)]
+_DISTANCE_STEP, _FARTHEST = 0.25, 8
 
 
 def calibrate(docs: DataFrame, false_discovery_rate: float = 0.01) -> dict[str, int]:
     """The least evidence that counts as a discovery in each stratum of the tokens of ``docs``.
 
-    A stratum is an encoding and a doubling of length, so there are a few hundred at most.
+    A stratum is an encoding and a doubling of length, so there are a few hundred at most, each with
+    a histogram of bounded size. A token counts once, however often it occurs.
     """
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), 0)).alias("token"))
-    tested = tokens.select(F.inline(F.array(randomness(F.col("token")))))
-    histogram = tested.where("stratum IS NOT NULL").groupBy("stratum", "evidence").count()
-    stratum = Window.partitionBy("stratum")
-    rank = F.sum("count").over(stratum.orderBy(F.desc("evidence")))
-    p_value = F.lit([1.0, *_P_VALUES])[F.col("evidence")]
-    passes = p_value <= false_discovery_rate * rank / F.sum("count").over(stratum)
-    passing = histogram.withColumn("passes", passes).where("passes")
-    return dict(passing.groupBy("stratum").min("evidence").collect())
+    tested = tokens.distinct().select(F.inline(F.array(randomness(F.col("token")))))
+    step = F.floor(F.least("distance", F.lit(_FARTHEST)) / _DISTANCE_STEP)
+    histogram = tested.where("stratum IS NOT NULL").groupBy("stratum", "evidence", step).count()
+    strata = defaultdict(list)
+    for stratum, evidence, step, count in sorted(histogram.collect()):
+        strata[stratum].append(Bin(evidence / _STEPS_PER_UNIT, (step + 0.5) * _DISTANCE_STEP, count))
+    cutoffs = {name: least_evidence(bins, false_discovery_rate) for name, bins in strata.items()}
+    return {name: round(least * _STEPS_PER_UNIT) for name, least in cutoffs.items() if least}
 
 
 def find_secrets(docs: DataFrame, cutoffs: Mapping[str, int] | None = None) -> DataFrame:
@@ -108,9 +112,9 @@ def find_secrets(docs: DataFrame, cutoffs: Mapping[str, int] | None = None) -> D
 
 
 def randomness(token: Column) -> Column:
-    """``(stratum, uniformity, runs, serial, evidence)`` of a token; null if no encoding fits.
+    """``(stratum, uniformity, runs, serial, distance, evidence)`` of a token.
 
-    The three tests are standard normal scores for a random token.
+    The three tests are standard normal scores for a random token. Null if no encoding fits.
     """
     encoding = F.coalesce(*(_encoding_if_fitting(token, *item) for item in ENCODINGS.items()))
     return bind(encoding, lambda found: F.when(found.isNotNull(), _battery(token, found)))
@@ -141,10 +145,12 @@ def _battery(token: Column, encoding: Column) -> Column:
         # Too even a use of the alphabet is no sign of text, so that test has only one tail.
         distance = F.sqrt(F.greatest(z.uniformity, F.lit(0.0)) ** 2 + z.runs**2 + z.serial**2)
         shortfall = _distance_of_text(length) - distance
-        steps = F.least(F.greatest(shortfall * _STEPS_PER_UNIT, F.lit(0.0)), F.lit(_MOST_STEPS))
+        steps = F.floor(shortfall * _STEPS_PER_UNIT)
+        steps = F.least(F.greatest(steps, F.lit(-_MOST_STEPS)), F.lit(_MOST_STEPS))
         return F.struct(
             F.concat_ws("/", encoding.label, F.floor(F.log2(length))).alias("stratum"),
             *(z[name].alias(name) for name in ("uniformity", "runs", "serial")),
+            distance.alias("distance"),
             steps.cast("int").alias("evidence"),
         )
 

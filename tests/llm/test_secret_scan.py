@@ -3,10 +3,13 @@
 import math
 import random
 import statistics
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from chronocite.llm.false_discoveries import Bin, fit_text, least_evidence
 from chronocite.llm.secret_scan import ENCODINGS, calibrate, find_secrets, randomness
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -62,6 +65,52 @@ def test_the_scores_of_random_keys_are_standard_normal(spark, encoding):
         assert abs(statistics.mean(scores)) < 0.15 and 0.85 < statistics.stdev(scores) < 1.15
 
 
+@pytest.mark.parametrize("encoding", ["hex", "base64url"])
+def test_the_three_scores_equal_their_definitions(spark, encoding):
+    classes, (token,) = ENCODINGS[encoding], random_keys(encoding, 150, 1)
+    alphabet, length = "".join(classes), len(token)
+    size, counts = len(alphabet), Counter(token)
+    chi_squared = sum((counts[symbol] - length / size) ** 2 / (length / size) for symbol in alphabet)
+    spread = 2 / (9 * (size - 1))
+    two, three = (sum((len(each) / size) ** power for each in classes) for power in (2, 3))
+    changes = sum(not any(a in each and b in each for each in classes) for a, b in pairwise(token))
+    variance = (length - 1) * two * (1 - two) + 2 * (length - 2) * (three - two**2)
+    places = statistics.NormalDist((size - 1) / 2, statistics.pstdev(range(size)))
+    scores = [places.zscore(alphabet.index(symbol)) for symbol in token]
+    expected = (
+        (math.cbrt(chi_squared / (size - 1)) - 1 + spread) / math.sqrt(spread),
+        (changes - (length - 1) * (1 - two)) / math.sqrt(variance),
+        sum(a * b for a, b in pairwise(scores)) / math.sqrt(length - 1),
+    )
+    found = documents(spark, [(0, token)]).select(randomness(F.col("text"))).first()[0]
+    assert (found.uniformity, found.runs, found.serial) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("center", [-2, 1])
+def test_the_cutoff_follows_the_text_of_the_stratum(center):
+    text = statistics.NormalDist(center, 1.2).samples(20_000, seed=0)
+    keys = [7 - math.hypot(*statistics.NormalDist().samples(2 + n % 2, seed=n)) for n in range(300)]
+    counts = Counter(round(8 * evidence) / 8 for evidence in text + keys)
+    bins = [Bin(evidence, 7 - evidence, tokens) for evidence, tokens in counts.items()]
+    amount, null = fit_text(bins)
+    assert (amount, null.mean, null.stdev) == pytest.approx((20_000, center, 1.2), rel=0.03)
+    passing = (
+        cutoff
+        for cutoff in counts
+        if amount * (1 - null.cdf(cutoff)) <= 0.05 * sum(counts[e] for e in counts if e >= cutoff)
+    )
+    least = least_evidence(bins, 0.05)
+    assert least == min(passing) and sum(evidence >= least for evidence in text) < 0.07 * 300
+
+
+def test_keys_of_any_length_are_tested(spark):
+    keys = [key for length in (12, 16, 20) for key in random_keys("base62", length, 200)]
+    flagged = [bool(spans) for spans in scan(spark, [*keys, "A short Sentence of plain words"])]
+    # Twelve symbols give weak evidence, so only the clearest of those keys can be told from names.
+    assert sum(flagged[:200]) > 200 / 3 and min(sum(flagged[200:400]), sum(flagged[400:600])) > 180
+    assert not flagged[-1]
+
+
 def test_keys_are_discovered_among_names_and_patterns(spark):
     keys = [key for name in ENCODINGS for size in (28, 40) for key in random_keys(name, size, 15)]
     patterns = ["0123456789abcdef" * 2, "a1" * 20, "0" * 39 + "a", "ABCDEFGHIJKLMnopqrstuvwxyz"]
