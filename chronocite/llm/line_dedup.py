@@ -6,6 +6,7 @@ shuffled or joined. A line of a single document needs no slot, since failing the
 as much, and that keeps most of a corpus out of the index.
 """
 
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress, pairwise
@@ -28,7 +29,7 @@ from chronocite.plans.rows import aggregate
 BROADCAST_BYTES = 2**26
 _FEWEST_SHARDS = 8
 _SLICE_BYTES = 2**22
-_KEY = np.dtype([("hash", "<i8"), ("fingerprint", "<i4"), ("unused", "<i4")])
+_KEY = np.dtype([("hash", "<i8"), ("fingerprint", "<i8")])
 _CLEANED = {"text": "binary", "n_lines": "bigint", "dropped_lines": "array<bigint>"}
 
 
@@ -36,7 +37,7 @@ _CLEANED = {"text": "binary", "n_lines": "bigint", "dropped_lines": "array<bigin
 class LineIndex:
     """In how many documents each line occurs, for the lines of at least ``least_docs``."""
 
-    shards: Saved  # (shard, *SHARD_COLUMNS), at about 8.5 bytes a line
+    shards: Saved  # (shard, *SHARD_COLUMNS), at about 12.5 bytes a line
     shard_count: int
     least_docs: int
 
@@ -44,7 +45,7 @@ class LineIndex:
     def build(cls, docs: DataFrame, least_docs: int = 2) -> "LineIndex":
         """Count the lines of ``docs``. Every row is a document, a repeated one too."""
         key = ["hash", "fingerprint"]
-        seen = rows_per_text(docs, _distinct_keys, "hash bigint, fingerprint int", ["doc_id"])
+        seen = rows_per_text(docs, _distinct_keys, "hash bigint, fingerprint bigint", ["doc_id"])
         counted = save(aggregate(seen, key, docs="count(1)").where(F.col("docs") >= least_docs))
         shard_count = max(_FEWEST_SHARDS, counted.rows // limits.task_rows(docs.sparkSession) + 1)
         sharded = counted.table.withColumn("shard", F.pmod("hash", F.lit(shard_count)))
@@ -81,7 +82,8 @@ def remove_common_lines(
         probe = _LocalProbe(shards, index.shard_count, min_docs)
         clean, arguments = partial(_probe_and_drop, probe=probe, min_chars=min_chars), []
     else:
-        docs = attach(docs, save_outcome(spark, lambda: _probe_in_place(docs, index, min_docs)))
+        probe = partial(_probe_in_place, docs, index, min_docs, min_chars)
+        docs = attach(docs, save_outcome(spark, probe))
         clean, arguments = partial(_drop_numbered, min_chars=min_chars), ["dropped_lines"]
     returns = ", ".join(map(" ".join, _CLEANED.items()))
     cleaned = per_text(clean, returns, *arguments, slice_bytes=_SLICE_BYTES)
@@ -106,7 +108,7 @@ class _Lines:
     def without(self, common: np.ndarray, min_chars: int) -> pa.StructArray:
         keep = np.ones(len(self.lines), bool)
         for place in common.tolist():
-            keep[place] = len(self.lines[place].strip().decode(errors="replace")) < min_chars
+            keep[place] = _chars(self.lines[place]) < min_chars
         flags, extents = keep.tolist(), pairwise(self.bounds.tolist())
         texts = [b"\n".join(compress(self.lines[a:b], flags[a:b])) for a, b in extents]
         dropped = np.bincount(self.owners[~keep], minlength=len(texts))
@@ -127,13 +129,24 @@ class _LocalProbe:
     def __call__(self, hashes: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
         if not self._opened:
             self._opened = {key: CountShard(**row) for key, row in self._shards.value.items()}
-        homes, counts = hashes % self._shard_count, np.zeros(len(hashes), np.int64)
-        for home, shard in self._opened.items():
-            here = homes == home
-            counts[here] = shard.counts(hashes[here], fingerprints[here])
+        counts = _counts(self._opened, hashes % self._shard_count, hashes, fingerprints)
         return np.flatnonzero(counts >= self._min_docs)
 
 
+def _counts(
+    shards: Mapping[int, CountShard], homes: np.ndarray, hashes: np.ndarray, fingerprints: np.ndarray
+) -> np.ndarray:
+    counts = np.zeros(len(hashes), np.int64)
+    for home, shard in shards.items():
+        here = homes == home
+        counts[here] = shard.counts(hashes[here], fingerprints[here])
+    return counts
+
+
+def _chars(line: bytes) -> int:
+    return len(line.strip().decode(errors="replace"))
+
+
 def _distinct_keys(texts: list[bytes]) -> tuple[np.ndarray, dict]:
     lines = _Lines(texts)
     seen = pa.table({"owner": lines.owners, **lines.keys()})
@@ -158,25 +171,35 @@ def _drop_numbered(texts: list[bytes], numbers: pa.ListArray, min_chars: int) ->
     return lines.without(firsts + numbers.flatten().to_numpy(), min_chars)
 
 
-def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFrame:
+def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int, min_chars: int) -> DataFrame:
     """``(*DOC_KEY, dropped_lines)``. The probes of a busy shard are shared among copies of it."""
 
     def probes_of(texts: list[bytes]) -> tuple[np.ndarray, dict]:
         lines = _Lines(texts)
-        return lines.owners, {"line": lines.numbers, **lines.keys()}
+        long_enough = np.flatnonzero([_chars(line) >= min_chars for line in lines.lines])
+        columns = {"line": lines.numbers, **lines.keys()}
+        return lines.owners[long_enough], {name: each[long_enough] for name, each in columns.items()}
 
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        counts = np.zeros(len(asked), np.int64)
-        for row in stored.select(["level_bits", "bits", "fingerprints", "counts"]).to_pylist():
-            keys = (asked[name].to_numpy() for name in ("hash", "fingerprint"))
-            counts = CountShard(**row).counts(*keys)
-        return asked.select([*DOC_KEY, "line"]).filter(counts >= min_docs)
-
-    returns = "line bigint, hash bigint, fingerprint int"
+    returns = "line bigint, hash bigint, fingerprint bigint"
     probes = rows_per_text(with_key(docs), probes_of, returns, DOC_KEY)
     routed = save(probes.withColumn("shard", F.pmod("hash", F.lit(index.shard_count)))).table
     cell_rows = limits.task_rows(docs.sparkSession)
     routed, shards, cell = grid_cells(routed, index.shards.table, ["shard"], cell_rows)
-    cells = routed.groupBy(cell).cogroup(shards.groupBy(cell))
-    hits = cells.applyInArrow(answer, routed.select(*DOC_KEY, "line").schema)
+    together = routed.unionByName(shards, allowMissingColumns=True).repartition(*cell)
+    hits = together.sortWithinPartitions("shard", "line").mapInArrow(
+        partial(_answer, min_docs=min_docs), routed.select(*DOC_KEY, "line").schema
+    )
     return aggregate(hits, DOC_KEY, dropped_lines="collect_set(line)")
+
+
+def _answer(batches: Iterable[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
+    """The probes of common lines, batch by batch. Each shard comes just ahead of its probes."""
+    opened: dict[int, CountShard] = {}
+    for batch in filter(len, batches):
+        opened = {home: opened[home] for home in opened.keys() & {batch["shard"][0].as_py()}}
+        for row in batch.filter(batch["line"].is_null()).to_pylist():
+            arrays = (row[name] for name in ("level_bits", "bits", "fingerprints", "counts"))
+            opened[row["shard"]] = CountShard(*arrays)
+        asked = batch.filter(batch["line"].is_valid())
+        keys = (asked[name].to_numpy() for name in ("shard", "hash", "fingerprint"))
+        yield asked.select([*DOC_KEY, "line"]).filter(_counts(opened, *keys) >= min_docs)

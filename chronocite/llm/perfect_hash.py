@@ -7,7 +7,7 @@ takes about 3.3 bits per key and does not store the keys, so a fingerprint tells
 
 import numpy as np
 
-from chronocite.llm.arrays import bounds_of, mix
+from chronocite.llm.arrays import GOLDEN, bounds_of, mix
 
 SHARD_COLUMNS = "level_bits array<bigint>, bits binary, fingerprints binary, counts binary"
 MOST_COUNT = 2**32 - 1
@@ -15,7 +15,7 @@ _BITS_PER_KEY = 2
 
 
 class CountShard:
-    """Maps keys of a 64-bit hash and a 32-bit fingerprint to counts."""
+    """Maps keys of a 64-bit hash and a 64-bit fingerprint to counts."""
 
     def __init__(
         self, level_bits: list[int], bits: bytes, fingerprints: bytes = b"", counts: bytes = b""
@@ -23,7 +23,7 @@ class CountShard:
         self._level_bits = level_bits
         self._words = np.frombuffer(bits, "<u8")
         self._ranks = bounds_of(np.bitwise_count(self._words))
-        self._fingerprints = np.frombuffer(fingerprints, "<i4")
+        self._fingerprints = np.frombuffer(fingerprints, "<i8")
         self._counts = np.frombuffer(counts, "<u4")
 
     def slots(self, hashes: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -60,11 +60,11 @@ def build_shard(hashes: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray
     }
     by_slot = np.argsort(CountShard(**function).slots(hashes, fingerprints))
     return function | {
-        "fingerprints": fingerprints[by_slot].astype("<i4").tobytes(),
+        "fingerprints": fingerprints[by_slot].astype("<i8").tobytes(),
         "counts": np.minimum(counts[by_slot], MOST_COUNT).astype("<u4").tobytes(),
     }
 
 
 def _places(hashes: np.ndarray, fingerprints: np.ndarray, level: int, size: int) -> np.ndarray:
-    salts = mix(fingerprints.view(np.uint32) + np.uint64(level << 32))
+    salts = mix(fingerprints.view(np.uint64) + np.uint64(level * GOLDEN % 2**64))
     return (mix(hashes.view(np.uint64) ^ salts) % size).view(np.int64)
