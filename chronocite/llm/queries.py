@@ -90,10 +90,11 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The addresses, phone numbers, cards and accounts in each document."""
+    """The addresses, phone numbers, cards and accounts in each document, and the score of each."""
     found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
     kinds = [each.kind for each in personal_data.RECOGNIZERS if each.always_report]
-    return found.select("doc_id", *_span_report("personal_data", kinds))
+    scores = F.array_join(F.col("personal_data.score").cast("array<string>"), ",")
+    return found.select("doc_id", *_span_report("personal_data", kinds), scores.alias("scores"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_query_matches_its_statement(spark, sample, name):
     ],
 )
 def test_span_reports(spark, tables, texts, query, find, kinds):
-    rows = rows_of(query(spark, tables))
+    rows = rows_of(query(spark, tables).drop("scores"))
     assert [row[0] for row in rows] == sorted(texts)
     for doc_id, *counts, digest, spans in rows:
         base = [":".join(map(str, span)) for span in find(texts[doc_id])]
@@ -63,6 +63,14 @@ def test_span_reports(spark, tables, texts, query, find, kinds):
         assert set(base) <= set(spans.split(",")) and bool(spans) == bool(base)
 
 
+def test_context_shows_in_the_scores_of_personal_data(spark, tmp_path):
+    # The address is made up for the test.
+    docs = [(1, "10.0.0.7"), (2, "the server 10.0.0.7"), (3, None)]
+    found = queries.personal_data_spans(spark, write_corpus(tmp_path, documents=docs))
+    alone, in_context, none = (scores for _, scores in rows_of(found.select("doc_id", "scores")))
+    assert float(alone) == 0.6 < float(in_context) and none == ""
+
+
 def test_simhash_components(spark, sample):
     docs = read_rows(sample, "documents", "doc_id", "text")
     prints = {doc_id: plain.simhash(text) for doc_id, text in docs}
