@@ -109,11 +109,10 @@ def source_targets(
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
     given = aggregate(usable, [_ORIGIN], weight="double(sum(weight))")
     weighted = sizes.selectExpr(_ORIGIN, "source_size").join(given, "origin", "left")
-    sources = save(weighted, words="coalesce(sum(source_size), 0)")
+    sources = save(weighted.selectExpr("*", "0 AS mix"), words="coalesce(sum(source_size), 0)")
     total = float(sources.metrics["words"] if total_words is None else total_words)
-    vessels = sources.table.selectExpr(
-        "*", "0 AS mix", f"{total}D AS amount", f"{max_copies}D * source_size AS room"
-    )
+    room = f"{max_copies}D * source_size AS room"
+    vessels = sources.table.selectExpr("*", f"{total}D AS amount", room)
     level = _fill(vessels.where("weight IS NOT NULL"), "mix")
     return lookup(vessels, level, ["mix"], "left").selectExpr(
         "origin.source",
