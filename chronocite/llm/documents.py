@@ -26,6 +26,11 @@ def with_key(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, findings: Saved) -> DataFrame:
     """``docs`` with the other columns of ``findings``, in which no ``DOC_KEY`` occurs twice."""
     side = F.broadcast(findings.table) if fits_broadcast(findings) else findings.table
+    return join_findings(docs, side)
+
+
+def join_findings(docs: DataFrame, side: DataFrame) -> DataFrame:
+    """Like :func:`attach`, by whichever kind of join ``side`` is hinted for."""
     added = [name for name in side.columns if name not in DOC_KEY]
     docs = docs.drop(*added)
     same_id = docs["doc_id"].eqNullSafe(side["doc_id"])

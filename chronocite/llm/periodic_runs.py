@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from chronocite.llm.arrays import binary_array, bounds_of, ranges, struct_array
 from chronocite.llm.documents import (
     DOC_KEY,
-    attach,
     batches_per_text,
+    join_findings,
     per_text,
     rows_per_text,
     with_key,
@@ -93,7 +93,8 @@ def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     listed = "array_sort(collect_list(struct(start, period, length)))"
     found = save(aggregate(find_runs(docs, rule), DOC_KEY, runs=listed))
     cut = per_text(_collapse, "text binary, n_words bigint, n_dropped bigint", "runs")
-    return attach(docs, found).withColumns(
+    # Runs grow with the corpus, so they are never broadcast; the texts are shuffled but not sorted.
+    return join_findings(docs, found.table.hint("shuffle_hash")).withColumns(
         {
             "text": cut["text"].cast("string"),
             "runs": F.coalesce("runs", F.array()),
