@@ -9,8 +9,8 @@ A Bloom filter of bounded size drops nearly all seeds of the training text befor
 shuffle follows the contamination and not the corpus. It never drops a hit. Only distinct windows
 are joined, so a passage in many documents and many items is compared once.
 
-A template can give one seed to many different windows. Such a *crowded* seed is refined by all masks
-that ignore just as many tokens as may differ. Windows that agree under one of these match for
+A template can give one seed to many different windows. Such a *crowded* seed is refined by all
+masks that ignore just as many tokens as may differ. Windows that agree under one of these match for
 certain and count as one passage, so no window ever meets more than a fixed number of others.
 """
 
@@ -122,7 +122,7 @@ def find_matches(
     sparse = lookup(entries, crowded, ["seed"], "anti")
     index = save(aggregate(sparse, ["seed"], others="collect_list(tokens)"))
     found = _verify(lookup(wordings, index, ["seed"]), seeds)
-    members = items.table.selectExpr("xxhash64(tokens) AS passage", "item_id", "start AS item_start")
+    members = items.table.selectExpr("xxhash64(tokens) AS passage", "item_id", "start")
     if crowded.rows:
 
         def refine(rows: DataFrame) -> DataFrame:
@@ -138,6 +138,7 @@ def find_matches(
     matched = save(aggregate(found, ["wording"], passages="collect_set(passage)"))
     extents = "start", "start + size(tokens) AS end", "xxhash64(tokens) AS wording"
     hits = lookup(windows.selectExpr(*DOC_KEY, *extents), matched, ["wording"])
+    members = members.withColumnRenamed("start", "item_start")
     return Matches(save(hits.drop("wording")).table, members)
 
 
@@ -175,7 +176,8 @@ def flag_contaminated(
     def findings() -> DataFrame:
         hits, members = find_matches(docs, benchmark, seeds)
         named = save(aggregate(members, ["passage"], item_ids="sort_array(collect_set(item_id))"))
-        links = lookup(hits.selectExpr(*DOC_KEY, "explode(passages) AS passage"), named, ["passage"])
+        passages = hits.selectExpr(*DOC_KEY, "explode(passages) AS passage")
+        links = lookup(passages, named, ["passage"])
         covered = merge_touching(hits.drop("passages").distinct(), DOC_KEY)
         return aggregate(
             links.unionByName(covered, allowMissingColumns=True),
@@ -210,7 +212,8 @@ def _candidate_windows(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, lengths: Sequence[int]
 ) -> Saved:
     """``(*DOC_KEY, start, tokens)`` of each window with a seed that the benchmark may have."""
-    listed = batches_per_text(benchmark, partial(_item_seeds, seeds=seeds), "seed long", ["item_id"])
+    hashed = partial(_item_seeds, seeds=seeds)
+    listed = batches_per_text(benchmark, hashed, "seed bigint", ["item_id"])
     bloom = docs.sparkSession.sparkContext.broadcast(_build_filter(save(listed.select("seed"))))
     screen = partial(_screen, seeds=seeds, lengths=lengths, bloom=bloom)
     candidates = save(batches_per_text(with_key(docs), screen, _WINDOW, DOC_KEY))

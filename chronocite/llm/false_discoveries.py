@@ -34,7 +34,7 @@ def fit_text(bins: Sequence[Bin]) -> tuple[float, NormalDist]:
     total = sum(each.tokens for each in bins)
     share, null = 0.99, PRIOR
     for _ in range(_FITTING_STEPS):
-        weighted = [(each.evidence, each.tokens * _chance_of_text(each, share, null)) for each in bins]
+        weighted = [(each.evidence, _text_among(each, share, null)) for each in bins]
         text = sum(tokens for _, tokens in weighted)
         weighted.append((PRIOR.mean, PRIOR_TOKENS))
         mean = sum(value * tokens for value, tokens in weighted) / (text + PRIOR_TOKENS)
@@ -58,9 +58,10 @@ def least_evidence(bins: Sequence[Bin], false_discovery_rate: float) -> float |
     return least
 
 
-def _chance_of_text(tokens: Bin, share: float, null: NormalDist) -> float:
+def _text_among(alike: Bin, share: float, null: NormalDist) -> float:
     # One of the three tests has a single tail, so a key's distance has 2 or 3 degrees of freedom.
-    distance = tokens.distance
+    distance = alike.distance
     as_key = (1 + math.sqrt(2 / math.pi) * distance) * distance * math.exp(-(distance**2) / 2) / 2
-    as_text = share * null.pdf(max(tokens.evidence, null.mean - 3 * null.stdev))
-    return as_text / (as_text + (1 - share) * as_key)
+    # However far a token lies beyond the text, it does not become any likelier to be a key.
+    as_text = share * null.pdf(max(alike.evidence, null.mean - 3 * null.stdev))
+    return alike.tokens * as_text / (as_text + (1 - share) * as_key)

@@ -133,13 +133,11 @@ class _LocalProbe:
         return np.flatnonzero(counts >= self._min_docs)
 
 
-def _counts(
-    shards: Mapping[int, CountShard], homes: np.ndarray, hashes: np.ndarray, fingerprints: np.ndarray
-) -> np.ndarray:
-    counts = np.zeros(len(hashes), np.int64)
+def _counts(shards: Mapping[int, CountShard], homes: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    counts = np.zeros(len(homes), np.int64)
     for home, shard in shards.items():
         here = homes == home
-        counts[here] = shard.counts(hashes[here], fingerprints[here])
+        counts[here] = shard.counts(*(column[here] for column in keys))
     return counts
 
 
@@ -176,9 +174,9 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int, min_chars:
 
     def probes_of(texts: list[bytes]) -> tuple[np.ndarray, dict]:
         lines = _Lines(texts)
-        long_enough = np.flatnonzero([_chars(line) >= min_chars for line in lines.lines])
+        asked = np.flatnonzero([_chars(line) >= min_chars for line in lines.lines])
         columns = {"line": lines.numbers, **lines.keys()}
-        return lines.owners[long_enough], {name: each[long_enough] for name, each in columns.items()}
+        return lines.owners[asked], {name: each[asked] for name, each in columns.items()}
 
     returns = "line bigint, hash bigint, fingerprint bigint"
     probes = rows_per_text(with_key(docs), probes_of, returns, DOC_KEY)

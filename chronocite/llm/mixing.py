@@ -48,8 +48,8 @@ def plan_mix(
 
     ``preference`` tells how the chances of the last copy compare within a source, by default not
     at all. It is held to ``PREFERENCE_RANGE``, where null and NaN are lowest. A null or empty text
-    has size 0 and gets the certain copies alone. Null is a source and an id like any other. Repeated
-    rows count and are returned separately, and stand side by side in the ranking.
+    has size 0 and gets the certain copies alone. Null is a source and an id like any other.
+    Repeated rows count and are returned separately, and stand side by side in the ranking.
     """
     lowest, highest = map(F.lit, PREFERENCE_RANGE)
     wish = F.lit(1.0) if preference is None else F.nanvl(preference.cast("double"), lowest)
@@ -130,7 +130,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def word_variety() -> Column:
-    """The share of distinct words in ``text``: a preference against texts that repeat themselves."""
+    """The share of distinct words in ``text``: a preference against repetitive texts."""
 
     def shares(texts: list[bytes]) -> pa.Array:
         split = map(bytes.split, texts)

@@ -71,7 +71,9 @@ def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0)
     """``(sequence_id, length, boundaries, ids)`` from packed pieces that still have their ``ids``.
 
     ``boundaries`` are the offsets at which pieces start. A sequence is padded to ``capacity``
-    unless its ``length`` is a power of two, which a trainer can batch as it is.
+    unless its ``length`` is a power of two, which a trainer can batch as it is. A sequence with a
+    piece of null ``ids`` has null ``ids``. Pieces are not checked for repeats: one that is given
+    twice at its offset is there twice, which :func:`pack_pieces` never does.
     """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     length = F.sum("length")

@@ -7,8 +7,8 @@ distance grows with the length, and for a key it does not, so the evidence for a
 a token falls short of the distance that is usual at its length.
 
 Short tokens give weak evidence and are mostly words, so false discoveries are controlled over the
-whole corpus for each encoding and class of lengths apart, against what that stratum's own text looks
-like. Only built-in functions are used.
+whole corpus for each encoding and class of lengths apart, against that stratum's own text.
+Only built-in functions are used.
 """
 
 import re
@@ -72,7 +72,8 @@ def calibrate(docs: DataFrame, false_discovery_rate: float = 0.01) -> dict[str,
     histogram = tested.where("stratum IS NOT NULL").groupBy("stratum", "evidence", step).count()
     strata = defaultdict(list)
     for stratum, evidence, step, count in sorted(histogram.collect()):
-        strata[stratum].append(Bin(evidence / _STEPS_PER_UNIT, (step + 0.5) * _DISTANCE_STEP, count))
+        distance = (step + 0.5) * _DISTANCE_STEP
+        strata[stratum].append(Bin(evidence / _STEPS_PER_UNIT, distance, count))
     cutoffs = {name: least_evidence(bins, false_discovery_rate) for name, bins in strata.items()}
     return {name: round(least * _STEPS_PER_UNIT) for name, least in cutoffs.items() if least}
 

@@ -100,7 +100,7 @@ def reassign(
     indexes: np.ndarray,
     distances: np.ndarray,
 ) -> None:
-    """Update the ``indexes`` and ``distances`` of one part in place, after some entries ``moved``."""
+    """Update the ``indexes`` and ``distances`` of one part in place, as entries ``moved``."""
     active = np.flatnonzero(moved)
     if not len(active):
         return

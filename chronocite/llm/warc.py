@@ -101,7 +101,8 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     """
     pieces = spark.read.options(**_RAW_MEMBERS).text(path)
     located = pieces.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)")
-    records = located.mapInArrow(partial(_scan_archives, strict=strict), from_arrow_schema(_SCANNED))
+    scan = partial(_scan_archives, strict=strict)
+    records = located.mapInArrow(scan, from_arrow_schema(_SCANNED))
     return records.selectExpr(
         "file",
         "offset",

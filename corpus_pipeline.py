@@ -5,7 +5,7 @@
 ``TABLES`` is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each
 stage reads what the one before wrote to shared storage, so a lost executor repeats only its part of
 one stage. All but the last return the columns of ``documents`` and drop any others. Null texts
-count as empty, every text is read whole however long, and an empty table passes through every stage.
+count as empty, the longest text is read whole, and an empty table passes through every stage.
 
 A repeated row is a document of its own: its copies get the same verdicts, each counts towards a
 common line, the near-copy stage keeps one of them, and packing places as many as reach it.

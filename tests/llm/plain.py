@@ -202,3 +202,21 @@ def product_codes(vectors: list[list], parts: int, entries: int, rounds: int) ->
 
 def squared_distance(first: list, second: list) -> float:
     return sum((a - b) ** 2 for a, b in zip(first, second, strict=True))
+
+
+def quality_signals(text: str | None) -> dict[str, float]:
+    words, chars, symbols, repeated_lines, repeated_words = text_counts(text)
+    lines = sum(bool(words_of(line)) for line in (text or "").split("\n"))
+    capitals, digits, stops = (len(re.findall(c, text or "")) for c in ("[A-Z]", "[0-9]", "[.!?]"))
+    ratios = {
+        "words": (words, 1),
+        "mean_word_length": (chars, words),
+        "words_per_line": (words, lines),
+        "symbol_share": (symbols, chars),
+        "capital_share": (capitals, chars),
+        "digit_share": (digits, chars),
+        "stops_per_word": (stops, words),
+        "dup_line_share": (repeated_lines, lines),
+        "repeat_word_share": (repeated_words, words),
+    }
+    return {name: part / max(whole, 1) for name, (part, whole) in ratios.items()}

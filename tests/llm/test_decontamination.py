@@ -75,7 +75,7 @@ def test_scripts_without_spaces_are_compared_by_character(spark):
 
 
 @pytest.mark.parametrize("most_windows", [0, 1, 1000])
-def test_all_findings_equal_brute_force_whichever_seeds_are_refined(spark, monkeypatch, most_windows):
+def test_findings_equal_brute_force_whichever_seeds_are_refined(spark, monkeypatch, most_windows):
     monkeypatch.setattr(decontamination, "MOST_WINDOWS", most_windows)
     docs = [(n, prose(n, n, vocabulary=3)) for n in range(90)]
     items = {n: prose(-n, n, vocabulary=3) for n in range(5, 28)}
@@ -113,8 +113,8 @@ def test_a_common_preamble_does_not_pair_every_document_with_every_item(spark, w
     def joined_rows(count):
         with watching(decontamination, "lookup") as joins:
             find_matches(*templated(spark, prose("preamble", words), count))
-        spelled_out = (j.selectExpr("explode(others)") if "others" in j.columns else j for j in joins)
-        return sum(join.count() for join in spelled_out)
+        pairs = (j.selectExpr("explode(others)") if "others" in j.columns else j for j in joins)
+        return sum(join.count() for join in pairs)
 
     assert joined_rows(200) <= 5.1 * joined_rows(40)
 

@@ -57,6 +57,20 @@ def test_the_tree_picks_the_bin_that_a_scan_would(lengths):
     assert list(zip(*first_fit(lengths, 20), strict=True)) == expected
 
 
+def test_a_text_of_very_many_words_is_packed_whole(spark):
+    text = prose("long", 120_000)
+    packed = pack_pieces(cut_documents(documents(spark, [(1, text)]), tokenizer_path()))
+    ids = numbers(b"".join(piece.ids for piece in packed.orderBy("start").collect()))
+    assert ids == [*Tokenizer.from_file(tokenizer_path()).encode(text).ids, 0]
+
+
+def test_null_ids_and_repeated_pieces_in_a_sequence(spark):
+    pieces = [(0, 0, 1, None), *[(1, 0, 1, b"\7\0\0\0")] * 2]
+    packed = small_table(spark, pieces, "sequence_id long, offset long, length long, ids binary")
+    expected = [(0, 1, [0], None), (1, 2, [0, 0], b"\7\0\0\0" * 2)]
+    assert rows_of(assemble_sequences(packed)) == expected
+
+
 def test_documents_can_be_read_back_from_the_sequences(spark):
     docs = list(enumerate([*(prose(n, 3 * n) for n in range(60)), *ODD_TEXTS]))
     table = with_clashing_columns(documents(spark, docs))

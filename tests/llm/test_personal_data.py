@@ -1,8 +1,11 @@
 """Patterns propose, validators confirm, and context decides the doubtful cases."""
 
 import random
+import re
 
-from chronocite.llm.personal_data import RECOGNIZERS, find_personal_data
+import regex
+
+from chronocite.llm.personal_data import IMPERSONAL_WORDS, RECOGNIZERS, find_personal_data
 from tests.llm import plain
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -77,3 +80,40 @@ def test_every_row_is_scanned_in_the_jvm(spark):
     assert [len(row.personal_data) for row in found.collect()] == [1, 1, 1]
     assert_own_columns_survive(found, ["personal_data"])
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def is_valid(kind, value):
+    symbols = re.sub(r"[^0-9A-Z]", "", value)
+    numbers = [int(symbol, 36) for symbol in symbols]
+    if kind == "iban":
+        return len(value) >= 15 and int("".join(map(str, numbers[4:] + numbers[:4]))) % 97 == 1
+    if kind == "short_card":
+        terms = (sum(divmod(n * (1 + place % 2), 10)) for place, n in enumerate(numbers[::-1]))
+        return numbers[0] in (3, 4) and len(numbers) <= 15 and sum(terms) % 10 == 0
+    if kind == "routing_number":
+        return sum(n * weight for n, weight in zip(numbers, [3, 7, 1] * 3, strict=True)) % 10 == 0
+    if kind == "ssn":
+        area, group, serial = map(int, value.split("-"))
+        return area != 666 and area < 900 and 0 not in (area, group, serial)
+    return numbers[0] >= 2 and value.count("(") == value.count(")")
+
+
+def test_the_doubtful_kinds_equal_a_plain_scan(spark):
+    pieces = [*(piece for text in JUDGED for piece in re.split("(?<=[a-z:]) ", text)), *"  \n,é"]
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices(pieces, k=25)) for _ in range(300)]
+    doubtful, expected = [each for each in RECOGNIZERS if not each.always_report], []
+    for doc_id, text in enumerate(texts):
+        for each in doubtful:
+            for match in regex.finditer(each.pattern, text, regex.ASCII):
+                near = f"{text[: match.start()][-40:]} {text[match.end() :][:40]}"
+                pro, contra = (
+                    bool(re.search(rf"(?i)\b({words})s?\b", near))
+                    for words in (each.context_words, IMPERSONAL_WORDS)
+                )
+                score = round(min(each.score + 0.35 * (pro - contra), 1), 2)
+                if is_valid(each.kind, match[0]) and score >= 0.5:
+                    expected.append((doc_id, each.kind, *match.span(), score))
+    found = find_personal_data(documents(spark, enumerate(texts)), doubtful)
+    assert {row[1] for row in expected} == {each.kind for each in doubtful}
+    assert sorted(found.selectExpr("doc_id", "inline(personal_data)").collect()) == sorted(expected)

@@ -1,10 +1,15 @@
 """Every stage takes effect on what the one before it kept."""
 
+import os
+from collections import Counter
+
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from chronocite.llm.queries import read_table
+from chronocite.llm.queries import TOKENIZER_FILE, read_table
 from chronocite.plans.lineage import save
+from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns, write_corpus
 
 FOOTER = "all rights reserved"
@@ -46,11 +51,23 @@ def test_the_run_packs_the_clean_documents(spark, tables):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_further_columns(spark, tmp_path, name, stage):
-    rows = [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (None, "no id")]
+    long = prose("long", 60_000).replace(" wa", "\n")
+    rows = [*enumerate([*ODD_TEXTS, long]), (4, ODD_TEXTS[4]), (None, "no id")]
     tables = write_corpus(tmp_path, documents=rows, labels=[(1, None)], benchmark=[(None, None)])
     result = stage(spark, with_clashing_columns(read_table(spark, tables, "documents")), tables)
-    kept = (result.where("start = 0") if name == "packing" else result).collect()
-    assert len(kept) == len(rows) - (4 if name == "simhash_near_dedup" else 0)
+    if name == "packing":
+        tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        expected = Counter()
+        for doc_id, text in rows:
+            expected[doc_id] += len(tokenizer.encode(text or "").ids) + 1
+        assert_rows(result.groupBy("doc_id").sum("length"), expected.items())
+        return
+    if name == "simhash_near_dedup":
+        # The texts without words are copies of the first, and the repeated row is one of itself.
+        rows = [rows[0], *rows[4:-2], rows[-1]]
+    assert result.columns == list(corpus_pipeline.COLUMNS)
+    texts = result.selectExpr("doc_id", "coalesce(text, '')")
+    assert_rows(texts, [(doc_id, text or "") for doc_id, text in rows])
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

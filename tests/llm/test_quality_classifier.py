@@ -1,15 +1,18 @@
 """The factorization machine equals its definition and learns from all three kinds of features."""
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from chronocite.llm import factorization
-from chronocite.llm.quality_classifier import fit_classifier
+from chronocite.llm.quality_classifier import METADATA_BUCKETS, WORD_BITS, fit_classifier
 from chronocite.llm.training import is_held_out, labelled_sample
+from chronocite.llm.words import Words
 from chronocite.plans.rows import small_table
 from tests.compare import rows_of
+from tests.llm import plain
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_own_columns_survive,
@@ -45,6 +48,28 @@ def test_the_gradient_is_the_slope_of_the_loss():
     assert gradient.ravel() == pytest.approx(slopes, abs=1e-6)
 
 
+def score_by_pairs(model, text):
+    signals = np.log1p(np.sqrt([*plain.quality_signals(text).values()]))
+    deviations = ((signals - model.centers) / model.spreads).clip(-4, 4)
+    features = dict(enumerate([*deviations / len(signals) ** 0.5, 1]))
+    words, buckets = Counter(plain.words_of(text)), Counter()
+    for word, uses in words.items():
+        buckets[int(Words.of([word.encode()]).hashes[0]) >> (64 - WORD_BITS)] += uses
+    first_word = len(features) + METADATA_BUCKETS
+    features |= {first_word + at: (uses / words.total()) ** 0.5 for at, uses in buckets.items()}
+    terms = [model.parameters[:, index].astype(float) * x for index, x in features.items()]
+    logit = sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_the_score_of_a_text_is_the_sum_over_all_pairs_of_its_features(spark):
+    texts = [*(prose(n, 3 * n, 60) for n in range(30)), *ODD_TEXTS, prose("long", 120_000, 100)]
+    docs = documents(spark, enumerate(texts))
+    model = fit_classifier(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS label"), rounds=1)
+    scores = [score for _, score in rows_of(model.score(docs).select("doc_id", "score"))]
+    assert scores == pytest.approx([score_by_pairs(model, text) for text in texts], abs=1e-5)
+
+
 def test_a_word_that_is_good_in_one_section_and_bad_in_another(spark):
     rows = [
         (n, f"{prose(n, 6, 30)} {('sale', 'poem')[n % 2]}", "AB"[n // 2 % 2], (n + n // 2) % 2)

@@ -1,7 +1,11 @@
 """Statistics are exact, and sequential covering recovers planted rules through noise."""
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
+import pytest
 
 from chronocite.llm.decision_lists import Condition, DecisionList, Rule, learn_decision_list
 from chronocite.llm.quality_rules import apply_rules, learn_rules
@@ -42,6 +46,85 @@ def test_a_planted_conjunction_is_recovered_from_noisy_labels(spark):
     assert table.selectExpr(f"avg(int({learned.verdict_sql()} = truth))").first()[0] > 0.99
 
 
+def holds(conditions, row):
+    return all((row[name] > threshold) == above for name, above, threshold in conditions)
+
+
+def share_of(rows, verdict):
+    return sum(row["label"] == verdict for row in rows) / len(rows)
+
+
+def grown(rows, verdict, names):
+    """The conditions of greatest gain, one after another, by trying every threshold."""
+    gains = {}
+    for name in names:
+        for above in (False, True):
+            for low, _ in pairwise(sorted({row[name] for row in rows})):
+                met = [row for row in rows if holds([(name, above, low)], row)]
+                if share := share_of(met, verdict):
+                    gain = share * len(met) * math.log2(share / share_of(rows, verdict))
+                    gains[name, above, low] = round(gain, 8)
+    if max(gains.values(), default=0) <= 0:
+        return []
+    best = max(gains, key=gains.get)
+    return [best, *grown([row for row in rows if holds([best], row)], verdict, "abcd")]
+
+
+def covering(rows):
+    def bits(part):
+        shares = [share_of(part, verdict) for verdict in (False, True) if part]
+        return -len(part) * sum(share * math.log2(share) for share in shares if share)
+
+    verdict = share_of(rows, True) < 0.5
+    unseen = sorted(rows, key=lambda row: row["label"] == verdict)[2::3]
+    returns = {}
+    for name in "abcd":
+        whole = tuple(grown([row for row in rows if row not in unseen], verdict, name))
+        worth = {
+            rule: sum(1 if row["label"] == verdict else -1 for row in unseen if holds(rule, row))
+            for rule in (whole[: end + 1] for end in range(len(whole)))
+        }
+        if max(worth.values(), default=-1) >= 0:
+            rule = max(worth, key=worth.get)
+            met, rest = ([row for row in rows if holds(rule, row) == side] for side in (1, 0))
+            saved = bits(rows) - bits(met) - bits(rest)
+            if share_of(met, verdict) > 0.5:
+                returns[rule] = saved / len(rule) / math.log2(8 * len(rows))
+    if max(returns.values(), default=0) <= 1:
+        return []
+    rule = max(returns, key=returns.get)
+    return [(rule, verdict), *covering([row for row in rows if not holds(rule, row)])]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_list_is_the_one_that_trying_every_threshold_gives(seed):
+    signals, labels = planted(600, seed)
+    signals = {name: np.floor(20 * values) for name, values in signals.items()}
+    labels ^= np.random.default_rng(seed + 9).random(600) < 0.04
+    rows = pd.DataFrame({**signals, "label": labels}).reset_index().to_dict("records")
+    learned = [
+        (tuple((c.signal, c.above, math.floor(c.threshold)) for c in rule.conditions), rule.verdict)
+        for rule in learn_decision_list(signals, labels).rules
+    ]
+    assert learned == covering(rows) != []
+
+
+def test_verdicts_equal_the_learned_rules_applied_by_hand(spark):
+    texts = [prose(n, 5 + n % 60).replace("wa", "W$" * (n % 4)) for n in range(400)]
+    texts += [*ODD_TEXTS, prose("long", 120_000).replace(" wa", ".\n")]
+    signals = list(map(plain.quality_signals, texts))
+    labels = [int(each["symbol_share"] == 0 and each["words"] > 20) for each in signals]
+    rows = zip(range(len(texts)), texts, labels, strict=True)
+    docs = small_table(spark, rows, "doc_id bigint, text string, label int")
+    learned, expected = learn_rules(docs, docs.select("doc_id", "label")), []
+    for doc_id, own in enumerate(signals):
+        verdict = next((r.verdict for r in learned.rules if r.holds(own)), learned.default)
+        fails = own["words"] < 10 or own["repeat_word_share"] > 0.2
+        expected.append((doc_id, verdict and not fails))
+    assert learned.rules
+    assert_rows(apply_rules(docs, learned).select("doc_id", "kept"), expected)
+
+
 def test_pure_noise_and_tied_values_give_no_rule():
     labels = np.random.default_rng(5).random(3000) < 0.7
     assert learn_decision_list(planted(3000, seed=0)[0], labels) == DecisionList((), True)

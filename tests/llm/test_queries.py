@@ -134,7 +134,8 @@ def test_source_mix(spark, tables, texts):
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         source = sources[row.doc_id]
-        assert (row.size, row.source_size) == (len(plain.words_of(texts[row.doc_id])), sizes[source])
+        assert row.size == len(plain.words_of(texts[row.doc_id]))
+        assert row.source_size == sizes[source]
         assert row.target == pytest.approx(targets[source]) and row.taken <= 3 * row.size
         taken[source] += row.taken
     assert dict(taken) == pytest.approx(targets, rel=0.05)

@@ -70,7 +70,7 @@ def test_the_three_scores_equal_their_definitions(spark, encoding):
     classes, (token,) = ENCODINGS[encoding], random_keys(encoding, 150, 1)
     alphabet, length = "".join(classes), len(token)
     size, counts = len(alphabet), Counter(token)
-    chi_squared = sum((counts[symbol] - length / size) ** 2 / (length / size) for symbol in alphabet)
+    chi_squared = sum((counts[each] - length / size) ** 2 / (length / size) for each in alphabet)
     spread = 2 / (9 * (size - 1))
     two, three = (sum((len(each) / size) ** power for each in classes) for power in (2, 3))
     changes = sum(not any(a in each and b in each for each in classes) for a, b in pairwise(token))

@@ -67,7 +67,7 @@ def test_the_largest_id_of_many_copies_holds_the_payload(spark, tmp_path, either
 
 
 def test_archives_roll_over_on_a_file_system_that_only_spark_knows(spark, tmp_path):
-    pages = spark.range(0, 2000, 1, 1).selectExpr("id AS page_id", "'' AS url", "string(id) AS html")
+    pages = spark.range(0, 2000, 1, 1).selectExpr("id AS page_id", "'' AS url", "hex(id) AS html")
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./data", tmp_path.as_uri())
     write_archives(pages, "viewfs://crawl/data/out", archive_bytes=100_000)
     records = rows_of(read_archives(spark, "viewfs://crawl/data/out").select("page_id"))
