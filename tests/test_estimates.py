@@ -130,7 +130,8 @@ def test_one_pass_gives_each_snapshot_the_coupons_of_a_search_of_its_own(spark,
     draw = random.Random(snapshots)
     years = {paper: 1990 + draw.randrange(snapshots) for paper in range(300)} | {0: 1990}
     links = sorted({*random_links(range(300), 900), *star(0, range(1, 300, 2))})
-    coupons = sketches.Coupons.for_papers(len(brute_force.neighbors(links)), sketches.STANDARD_ERROR)
+    linked = len(brute_force.neighbors(links))
+    coupons = sketches.Coupons.for_papers(linked, sketches.STANDARD_ERROR)
     coupon_of = dict(spark.range(300).selectExpr("id", coupons.drawn_by("id")).collect())
     expected, papers_behind = [], coupons.papers_behind()
     for year in range(1990, 1990 + snapshots):
@@ -145,16 +146,27 @@ def test_a_hop_shuffles_nothing_but_mail_and_a_hub_has_one_route_per_cell(spark)
     links = links_table(spark, star(0, range(1, 3001))).selectExpr("1 AS span", "*")
     flood = sketches.start_flood(links, snapshots=1, per_paper=False)
     flood.advance()
-    following = flood.following()
+    following = flood.after_hop(flood.cells())
     assert shuffled_columns(following) == [["cell", "origin", "block", "channels", "registers"]]
     routes = [len(cell.route_papers) // 4 for cell in following.collect()]
     assert sum(routes) == 3000 + len(routes) and max(routes) < 1.2 * 3000 / len(routes)
     assert spark.catalog.listTables() == []
 
 
+def test_along_a_chain_only_the_cells_with_mail_are_written(spark):
+    links = [*chain(range(7)), *((paper, paper + 1) for paper in range(100, 900, 2))]
+    with settings(spark, {limits.TASK_ROWS: 12}):
+        flood = sketches.start_flood(links_table(spark, links).selectExpr("1 span", "*"), 1, False)
+    written = [flood.advance() for _ in range(4)]
+    assert min(written[:2]) > 100 and max(written[2:]) <= 7
+    assert len(shuffled_columns(flood.after_hop(flood.cells()))) == 1
+    found = dict(flood.run().groupBy("hops").sum("pairs").collect())
+    assert found == pytest.approx(brute_force.histogram(brute_force.neighbors(links)), rel=0.02)
+
+
 def test_monthly_diameters(spark, tmp_path):
     days = [date(1992, 2, 29), date(1992, 3, 1), date(1999, 12, 31), date(2003, 12, 31)]
-    tables = write_collection(tmp_path, citations=chain(range(4)), paper_dates=list(enumerate(days)))
+    tables = write_collection(tmp_path, citations=chain(range(4)), paper_dates=[*enumerate(days)])
     found = rows_of(estimates.approx_effective_diameter_by_month(spark, tables))
     assert [row[0] for row in found] == [date(y, m, 1) for y in ALL_YEARS for m in range(1, 13)]
     expected = [None] * 2 + [0.9] * 93 + [1.7] * 48 + [2.4]
