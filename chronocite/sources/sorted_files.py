@@ -1,8 +1,8 @@
 """Parquet files that are sorted by key, so that a lookup reads little more than it finds.
 
-Three of Parquet's own features do the pruning, all on the first column of the key: the range of a
-row group, its Bloom filter, which turns away keys that are in range but new, and the ranges of its
-pages. The ranges of whole files are handed back on writing, so that a file need not even be opened.
+Three of Parquet's own features do the pruning: the range of a row group, its Bloom filter on the
+key's first column, which turns away keys that are in range but new, and the ranges of its pages.
+The ranges of whole files are handed back on writing, so that a file need not even be opened.
 """
 
 import math
@@ -37,29 +37,21 @@ class FileRange(NamedTuple):
 
 
 @dataclass(frozen=True)
-class WantedKeys:
-    """Ascending ranges that hold all keys of a lookup. As a rule, each is a single key."""
+class Wanted:
+    """Ascending ranges that hold all wanted values of a column. As a rule, each is one value."""
 
+    column: str
     lows: np.ndarray
     highs: np.ndarray
 
-    @classmethod
-    def of(cls, keys: Saved, column: str) -> "WantedKeys":
-        """The values of an integer ``column``."""
-        values = keys.table.select(column).dropna()
-        if keys.rows > MOST_KEYS:
-            low, high = values.selectExpr(f"min({column})", f"max({column})").first()
-            return cls(np.array([low or 0]), np.array([high or 0]))
-        points = np.unique(values.toArrow()[column].to_numpy()).astype(np.int64)
-        return cls(points, points)
-
-    def reach_into(self, file: FileRange) -> bool:
-        """Whether a wanted key lies in the range of ``file``."""
+    def reaches_into(self, file: FileRange) -> bool:
+        """Whether a wanted value lies in the range of ``file``."""
         first = np.searchsorted(self.highs, file.low)
         return first < len(self.lows) and self.lows[first] <= file.high
 
-    def condition(self, column: str) -> str:
-        """SQL that all wanted keys meet, in a form that Spark pushes down to Parquet whole."""
+    def condition(self) -> str:
+        """SQL that all wanted values meet, in a form that Spark pushes down to Parquet whole."""
+        column = self.column
         if len(self.lows) <= MOST_POINTS and np.array_equal(self.lows, self.highs):
             points = [f"{point}L" for point in self.lows.tolist()]
             lists = (points[at : at + _LIST_LENGTH] for at in range(0, len(points), _LIST_LENGTH))
@@ -69,7 +61,23 @@ class WantedKeys:
             cuts = np.sort(np.argsort(-gaps)[: MOST_RANGES - 1])
             ranges = zip(self.lows[[0, *cuts + 1]], self.highs[[*cuts, -1]], strict=True)
             tests = [(f"{a}L", f"{column} >= {a}L AND {column} <= {b}L") for a, b in ranges]
-        return _search_tree(column, tests) if tests else "false"
+        return f"({_search_tree(column, tests) if tests else 'false'})"
+
+
+def wanted_values(keys: Saved, order: Sequence[str]) -> list[Wanted]:
+    """What ``keys`` ask of the first of the integer columns ``order``, and of more if it is little.
+
+    A further column finds the pages within the many rows that a hub has in the first.
+    """
+    if keys.rows > MOST_KEYS:
+        low, high = aggregate(keys.table, [], **key_range(order[0])).first()
+        return [Wanted(order[0], np.array([low or 0]), np.array([high or 0]))]
+    fetched, wanted = keys.table.dropna().toArrow(), []
+    for column in order[: fetched.num_columns]:
+        points = np.unique(fetched[column].to_numpy()).astype(np.int64)
+        if not wanted or len(points) + sum(len(each.lows) for each in wanted) <= MOST_POINTS:
+            wanted.append(Wanted(column, points, points))
+    return wanted
 
 
 def write_sorted(rows: Saved, folder: str, key: Sequence[str]) -> list[FileRange]:

@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronocite.plans import limits
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import small_table, top_rows, union_all
 from chronocite.sources.commits import Commit, CommitLog
-from chronocite.sources.sorted_files import FileRange, WantedKeys, key_range, write_sorted
+from chronocite.sources.sorted_files import FileRange, key_range, wanted_values, write_sorted
 
 # How many commits of a table a reader may have to merge before they are folded into one.
 MAX_PARTS = 16
@@ -127,7 +128,7 @@ class KeyedStore:
         if not key or len(scans) < 2:
             return wanted(union_all(scans or [self._scan(name, [])]))
         oldest, *later = scans
-        versions = union_all(scan.selectExpr("*", f"{n} AS _version") for n, scan in enumerate(later))
+        versions = union_all(scan.withColumn("_version", F.lit(n)) for n, scan in enumerate(later))
         latest = top_rows(wanted(versions), key, "_version DESC", 1).select(*oldest.columns)
         return latest.unionByName(wanted(oldest).join(versions, key, "anti"))
 
@@ -138,10 +139,10 @@ class KeyedStore:
             if keys is None or not part.files or part.rows < PRUNED_ROWS_PER_KEY * keys.rows:
                 scans.append(self._scan(name, [part.folder]))
                 continue
-            column = self._tables[name].order[0]
-            wanted = wanted or WantedKeys.of(keys, column)
-            paths = [f"{part.folder}/{file.name}" for file in part.files if wanted.reach_into(file)]
-            scans.append(self._scan(name, paths).where(wanted.condition(column)))
+            wanted = wanted or wanted_values(keys, self._tables[name].order)
+            files = filter(wanted[0].reaches_into, part.files)
+            scan = self._scan(name, [f"{part.folder}/{file.name}" for file in files])
+            scans.append(scan.where(" AND ".join(column.condition() for column in wanted)))
         return scans
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:

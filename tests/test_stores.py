@@ -5,6 +5,7 @@ from datetime import datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql.types import StructType
 
 from chronocite import DatedGraph, Years
 from chronocite.operators import snapshots
@@ -68,38 +69,56 @@ def test_small_commits_are_folded_without_rewriting_the_large_one(spark, tmp_pat
 def deliver_to_papers(spark, root, loaded):
     store = PaperStore(spark, root)
     store.load(loaded.selectExpr("src AS paper_id", "DATE '1992-01-01' AS pub_date"))
-    change = (1, 3, None, True, *[datetime(2003, 11, 1)] * 2)
-    return lambda: store.apply(small_table(spark, [change], SCHEMAS["paper_date_feed"]))
+
+    def withdraw(links):
+        changes = [(src, src, None, True, *[datetime(2003, 11, 1)] * 2) for src, _ in links]
+        store.apply(small_table(spark, changes, SCHEMAS["paper_date_feed"]))
+
+    return withdraw
 
 
 def deliver_to_components(spark, root, loaded):
     store = ComponentStore(spark, root)
     store.load(loaded)
-    return lambda: store.add_citations(links_table(spark, [(3, 6)]))
+    return lambda links: store.add_citations(links_table(spark, links))
 
 
 def deliver_to_paths(spark, root, loaded):
     store = PathStore(spark, root)
     store.add_links(loaded.selectExpr("1992 AS year", "*"))
-    return lambda: store.add_links(links_table(spark, [(3, 6)]).selectExpr("1993 AS year", "*"))
+    return lambda links: store.add_links(links_table(spark, links).selectExpr("1993 AS year", "*"))
+
+
+each_store = pytest.mark.parametrize(
+    "prepare", [deliver_to_papers, deliver_to_components, deliver_to_paths]
+)
 
 
-@pytest.mark.parametrize("prepare", [deliver_to_papers, deliver_to_components, deliver_to_paths])
+@each_store
 def test_a_small_delivery_reads_a_small_part_of_the_store(spark, tmp_path, prepare):
     loaded = spark.range(0, 9000, 3).selectExpr("id AS src", "id + 1 AS dst")
     with settings(spark, {limits.TASK_ROWS: 200}):
         deliver = prepare(spark, str(tmp_path), loaded)
         stored = set(tmp_path.rglob("*.parquet"))
         with watching(keyed.KeyedStore, "_scan") as scans:
-            deliver()
+            deliver([(3, 6)])
     read = {name for scan in scans for name in scan.inputFiles()}
     assert 0 < len(read) < len(stored) / 5 and stored < set(tmp_path.rglob("*.parquet"))
 
 
+@each_store
+def test_so_do_hundreds_of_new_papers_from_all_over_the_range_of_ids(spark, tmp_path, prepare):
+    loaded = spark.range(0, 90_000, 3).selectExpr("id AS src", "id + 1 AS dst")
+    deliver = prepare(spark, str(tmp_path), loaded)
+    with watching(keyed.KeyedStore, "_scans") as reads:
+        deliver([(paper, paper + 3) for paper in range(2, 90_000, 300)])
+    assert sum(rows_scanned(scan) for scans in reads for scan in scans) < 30_000 / 5
+
+
 def test_hundreds_of_new_reports_read_a_small_part_of_the_store(spark, tmp_path):
     def reports(numbers):
         columns = "id AS report_id", "id AS src", "xxhash64(id) AS dst"
-        return numbers.selectExpr(*columns).to(small_table(spark, [], SCHEMAS["citation_feed"]).schema)
+        return numbers.selectExpr(*columns).to(StructType.fromDDL(SCHEMAS["citation_feed"]))
 
     store = CitationStore(spark, str(tmp_path))
     with settings(spark, {limits.TASK_ROWS: 2000}):
@@ -124,7 +143,7 @@ def million_rows(spark, tmp_path_factory):
     [
         pytest.param(range(-(10**6), 10**6, 4000), 2**20, id="500 stored keys"),
         pytest.param(range(-(10**6) + 1, 10**6, 1954), 2**20, id="1024 new keys"),
-        pytest.param([n + 10**5 * k for k in range(-9, 12) for n in range(300)], 2**20, id="clusters"),
+        pytest.param([n + n // 300 * 10**5 for n in range(-2700, 3600)], 2**20, id="clusters"),
         pytest.param(range(-3000, 3000), 100, id="too many to fetch"),
         pytest.param([None], 2**20, id="null"),
     ],
@@ -137,6 +156,16 @@ def test_a_lookup_reads_under_a_fifth(spark, million_rows, monkeypatch, keys, mo
     assert_rows(found, [(key, -key or 7) for key in stored])
 
 
+def test_a_hubs_rows_are_found_by_the_second_column_of_their_key(spark, tmp_path):
+    table = keyed.Table("src bigint, dst bigint", key=("src", "dst"))
+    store = keyed.KeyedStore(spark, str(tmp_path), {"rows": table})
+    store.upsert("load", rows=spark.range(300_000).selectExpr("id % 2 * id AS src", "id AS dst"))
+    asked = [(7, 7), *((0, dst) for dst in range(0, 300_000, 6000))]
+    found = store.read("rows", save(links_table(spark, [*asked, (7, 0), (0, None)])))
+    assert rows_scanned(found) < 300_000 / 20
+    assert_rows(found, asked)
+
+
 def sources_searched(change, *arguments):
     searched, search = set(), distances.DistanceSearch
 
@@ -168,7 +197,8 @@ def rebuilt(links, without):
 
 @pytest.mark.parametrize("seed", [0, pytest.param(1, marks=pytest.mark.exhaustive)])
 def test_after_each_change_the_distances_equal_a_rebuild(spark, tmp_path, seed):
-    draw, links = random.Random(seed), with_trees(random_links(range(300), 380, seed), range(300, 400))
+    draw = random.Random(seed)
+    links = with_trees(random_links(range(300), 380, seed), range(300, 400))
     late, gone = (set(draw.sample(range(400), size)) for size in (12, 25))
     graph = dated_graph(spark, links, {paper: 1992 + (paper in late) for paper in range(400)})
     store = DistanceStore(spark, str(tmp_path))
@@ -266,7 +296,7 @@ def test_years_are_rewritten_without_touching_the_others(spark, tmp_path):
 
 
 def test_rewriting_a_year_joins_only_the_citations_that_touch_it(spark, tmp_path):
-    citations = spark.range(20_000).selectExpr("id % 4000 AS src", "pmod(xxhash64(id), 4000) AS dst")
+    citations = spark.range(20_000).selectExpr("id % 4000 AS src", "pmod(hash(id), 4000) AS dst")
     dates = spark.range(4100).selectExpr("id % 4000 AS paper_id", "int(1990 + id % 20) AS pub_year")
     graph = DatedGraph(citations, dates, Years(1990, 2009))
     store = IncrementStore(spark, str(tmp_path))
