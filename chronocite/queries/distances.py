@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronocite.functions.coverage import StopRule
 from chronocite.operators import centrality, hop_plots, landmarks
 from chronocite.operators.components import find_components, snapshot_components
 from chronocite.operators.distances import DistanceSearch
@@ -16,6 +17,13 @@ def hop_plot_complete(spark: SparkSession, tables: str) -> DataFrame:
     return hop_plots.hop_plot(components).drop("total_pairs")
 
 
+def giant_hop_plot(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact distances up to 90% of all pairs in 1998, the first year with a giant component."""
+    links = whole_graph(spark, tables, EARLY_YEARS.through(EARLY_YEARS.last + 1)).links()
+    plot = DistanceSearch(find_components(links), fold=True).plot(StopRule(max_hops=None))
+    return plot.select("hops", "pairs", "cum_pairs", "coverage")
+
+
 def effective_diameter_series(spark: SparkSession, tables: str) -> DataFrame:
     """The interpolated distance that covers 90% of connected pairs, for 1992 to 1997."""
     links = early_graph(spark, tables).snapshot_links()

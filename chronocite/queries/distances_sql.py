@@ -19,6 +19,15 @@ HOP_PLOT_COMPLETE = statement(
     "SELECT t AS snapshot_year, hops, pairs, cum_pairs, cum_pairs / total AS coverage FROM plot",
 )
 
+GIANT_HOP_PLOT = statement(
+    snapshots(1998, 1998),
+    DISTANCES,
+    PLOT,
+    """
+    SELECT hops, pairs, cum_pairs, cum_pairs / total AS coverage FROM plot
+    WHERE cum_pairs - pairs < 0.9 * total""",
+)
+
 EFFECTIVE_DIAMETER_SERIES = statement(
     snapshots(1992, 1997),
     DISTANCES,

@@ -35,8 +35,7 @@ WHOLE_GRAPH_NEIGHBOR_BLOCKS = statement(
 
 TWO_HOP_WEDGES = statement(snapshots(1997, 1997), WEDGES, "SELECT src, via, dst FROM wedges")
 
-RELATED_PAPERS = statement(
-    snapshots(1997, 1997),
+_FIVE_CLOSEST = (
     """
     candidates AS (
         SELECT x.a, z.b, count(*) AS common FROM arcs x JOIN arcs z ON z.a = x.b
@@ -48,6 +47,10 @@ RELATED_PAPERS = statement(
     FROM candidates ANTI JOIN arcs USING (a, b) QUALIFY place <= 5""",
 )
 
+RELATED_PAPERS = statement(snapshots(1997, 1997), *_FIVE_CLOSEST)
+
+RELATED_PAPERS_FINAL = statement(snapshots(2003, 2003), *_FIVE_CLOSEST)
+
 WEDGE_CLOSURE_BY_YEAR = statement(
     snapshots(1992, 2003),
     DEGREES,
