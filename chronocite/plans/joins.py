@@ -36,7 +36,9 @@ class HotKeys:
         spark = rows.sparkSession
         part_rows = part_rows or limits.hot_key_rows(spark)
         sampled_rows = min(part_rows, _SAMPLED_ROWS_PER_PART)
-        most_parts = 4 * limits.shuffle_partitions(spark)
+        # More parts than tasks balance nothing, but a part must never outgrow what a task may hold.
+        fitting = f"ceil(count * {part_rows / sampled_rows / limits.task_rows(spark)}D)"
+        most_parts = f"greatest({4 * limits.shuffle_partitions(spark)}, {fitting})"
         parts = (
             rows.select(*on)
             .sample(sampled_rows / part_rows, seed=0)
