@@ -193,7 +193,7 @@ def count_folded_pairs(tiles: Tiles, max_hops: int | None = None) -> Iterator[pa
 
 
 def list_pairs(tiles: Tiles, with_paths: bool, upward: bool = True) -> Iterator[pa.RecordBatch]:
-    """The distance, and a shortest path if wanted, from each source to each higher id, or to all."""
+    """The distance, and a shortest path if wanted, from each source to higher ids or to all."""
     for sources, levels in tiles.searches():
         paths = tiles.ids[sources, np.newaxis]
         for hops, level in enumerate(levels, start=1):

@@ -32,8 +32,8 @@ def find_cut_papers(links: DataFrame) -> DataFrame:
 
     # A circle that leaves the subtree of a paper's parent runs through the links above both.
     onward = papers.where("highest < hops - 1").selectExpr("paper_id AS src", "parent AS dst")
-    members = find_components(closing.select("src", "dst").union(onward)).members
-    labelled = papers.join(members.table.selectExpr("paper_id", "label AS block"), "paper_id", "left")
+    members = find_components(closing.select("src", "dst").union(onward)).members.table
+    labelled = papers.join(members.selectExpr("paper_id", "label AS block"), "paper_id", "left")
     papers = save(labelled.selectExpr("* EXCEPT (block)", "coalesce(block, paper_id) AS block"))
 
     below = aggregate(papers.table, ["parent AS paper_id", "block"], piece="sum(size)")
@@ -66,7 +66,7 @@ def _spanning_trees(components: Components) -> DataFrame:
 
 
 def _ancestors(tree: Saved) -> list[Saved]:
-    """``(paper_id, above)`` for the papers 1, 2, 4 and so on levels above, wherever there is one."""
+    """``(paper_id, above)`` for the papers 1, 2, 4 and so on levels above, where there are any."""
     ladders = [save(tree.table.where("hops > 0").selectExpr("paper_id", "parent AS above"))]
     while ladders[-1].rows:
         halfway = ladders[-1].reread().toDF("paper_id", "middle")
@@ -76,7 +76,7 @@ def _ancestors(tree: Saved) -> list[Saved]:
 
 
 def _closing_links(links: DataFrame, tree: Saved, ladders: list[Saved]) -> DataFrame:
-    """``(src, dst, highest)``: the links outside the trees, and the level where their circle turns."""
+    """``(src, dst, highest)``: the links outside the trees, and how high their circles go."""
     ends = lookup_ends(links, tree.select("paper_id", "parent", "hops"))
     # The ends of a link are at most a level apart. From one level, both climb while they differ.
     level = ends.where("NOT (src_parent <=> dst OR dst_parent <=> src)").selectExpr(
@@ -99,7 +99,7 @@ def _closing_links(links: DataFrame, tree: Saved, ladders: list[Saved]) -> DataF
 
 
 def _subtrees(tree: Saved, closing: DataFrame, ladders: list[Saved]) -> DataFrame:
-    """``(paper_id, size, highest)``: each subtree's papers, and how high a circle through it goes."""
+    """``(paper_id, size, highest)``: each subtree's papers, and how high its circles go."""
     measures = {"size": "sum(size)", "highest": "min(highest)"}
     own = tree.table.selectExpr("paper_id", "1L AS size", "hops AS highest")
     circles = closing.selectExpr("explode(array(src, dst))", "0L", "highest")

@@ -309,7 +309,8 @@ class _FoldedSearch(DistanceSearch):
 
     def tiles(self) -> DataFrame:
         guests = self._folded.weights.withColumn("papers", F.expr("papers - int(depth = 0)"))
-        in_every_slice = lookup(guests.where("papers > 0"), self._small, self._component).selectExpr(
+        sliced = lookup(guests.where("papers > 0"), self._small, self._component)
+        in_every_slice = sliced.selectExpr(
             "* EXCEPT (paper_id, slices)",
             "explode(sequence(0, slices - 1)) AS slice",
             "paper_id AS src",

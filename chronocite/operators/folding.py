@@ -57,7 +57,8 @@ class Folded:
                 masked, [*paper, "hops + depth AS hops"], sources=f"sum(papers * ({arrived}))"
             )
             both = sources.where("sources > 0").join(self.weights, paper)
-            return both.selectExpr(*by, "label", "hops + depth AS hops", "sources * papers AS pairs")
+            pairs = "hops + depth AS hops", "sources * papers AS pairs"
+            return both.selectExpr(*by, "label", *pairs)
 
         return weigh
 
@@ -130,7 +131,7 @@ def _pairs_between_parts(hosts: DataFrame, parts: DataFrame, component: Sequence
     signed = hosts.selectExpr("*", "1 AS sign").unionByName(parts.selectExpr("*", "-1 AS sign"))
     levels = "collect_list(struct(depth, papers))"
     profiles = aggregate(signed, [*component, "paper_id", "gap", "sign"], levels=levels)
-    paired = profiles.selectExpr("*", "explode(levels) AS a").selectExpr("*", "explode(levels) AS b")
+    paired = profiles.selectExpr("*", "explode(levels) AS a", "explode(levels) AS b")
     hops = "gap + a.depth + b.depth AS hops"
     counts = aggregate(paired, [*component, hops], pairs="sum(sign * a.papers * b.papers)")
     return counts.where("pairs > 0")

@@ -131,7 +131,7 @@ def count_levels(
     """``(*by, hops, pairs)``, extending each graph only until ``rule`` stops it.
 
     All ``waves`` take each hop, one after the other, before any takes the next. So the cluster
-    shuffles one wave at a time, and yet none goes past the hop at which they cover a graph together.
+    shuffles one wave at a time, and yet none passes the hop at which they together cover a graph.
 
     ``totals`` holds ``(*by, total_pairs)``. ``seeds`` arrive at the hop in their column ``hops``,
     whose greatest value is their metric ``last_hop``. ``counted`` is a histogram of further pairs
@@ -193,7 +193,8 @@ def unroll_paths(levels: Sequence[Saved], by: Sequence[str] = ()) -> list[Saved]
     for level in levels[1:]:
         parents = unrolled[-1].select(*by, "source", "paper_id AS parent", "path")
         found = lookup(level.table, parents, [*by, "source", "parent"])
-        unrolled.append(save(found.selectExpr(*key, "hops", "array_append(path, paper_id) AS path")))
+        longer = found.selectExpr(*key, "hops", "array_append(path, paper_id) AS path")
+        unrolled.append(save(longer))
         level.discard()
     return unrolled
 

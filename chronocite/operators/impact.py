@@ -14,10 +14,10 @@ HUBS = 63
 
 
 def dated_references(citations: DataFrame, paper_dates: DataFrame, years: Years) -> DataFrame:
-    """``(src, dst, src_date, dst_date)`` without repeats, by each paper's earliest date in ``years``."""
+    """``(src, dst, src_date, dst_date)`` without repeats, by the earliest dates in ``years``."""
     dates = aggregate(paper_dates.where(published_in(years)), ["paper_id"], date="min(pub_date)")
-    distinct = citations.select("src", "dst").where("src <> dst")
-    return lookup_ends(distinct, save(dates)).select("src", "dst", "src_date", "dst_date").distinct()
+    dated = lookup_ends(citations.select("src", "dst").where("src <> dst"), save(dates))
+    return dated.select("src", "dst", "src_date", "dst_date").distinct()
 
 
 def half_lives(references: DataFrame, years: Years) -> DataFrame:
@@ -39,15 +39,16 @@ def half_lives(references: DataFrame, years: Years) -> DataFrame:
         references_made="sum(citations) FILTER (WHERE NOT received)",
         reference_half_life_days="min(age) FILTER (WHERE NOT received AND past_half)",
     )
-    series = every_year(references.sparkSession, years, "pub_year").join(medians, "pub_year", "left")
+    listed = every_year(references.sparkSession, years, "pub_year")
+    series = listed.join(medians, "pub_year", "left")
     return series.fillna(0, ["citations_received", "references_made"])
 
 
 def disruption(references: DataFrame) -> DataFrame:
     """How later papers treat each paper that has references (Funk and Owen-Smith, 2017).
 
-    Gives ``(paper_id, cites_paper_only, cites_both, cites_references_only, disruption)``, all exact.
-    Papers that share a hub are counted in bulk, and only the others are paired up.
+    Gives ``(paper_id, cites_paper_only, cites_both, cites_references_only, disruption)``. The
+    counts are exact. Papers that share a hub are counted in bulk, and only the others paired up.
     """
     references = save(references).table
     citers = aggregate(references, ["dst"], citers="count(1)")
@@ -88,7 +89,8 @@ def disruption(references: DataFrame) -> DataFrame:
     )
     everyone = "cites_paper_only + cites_both + cites_references_only"
     complete = papers.table.select("paper_id").join(counts, "paper_id", "left").fillna(0)
-    return complete.selectExpr("*", f"try_divide(cites_paper_only - cites_both, {everyone}) disruption")
+    index = f"try_divide(cites_paper_only - cites_both, {everyone})"
+    return complete.selectExpr("*", f"{index} AS disruption")
 
 
 def _sharing_a_hub(papers: DataFrame) -> DataFrame:

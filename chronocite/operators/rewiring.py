@@ -50,7 +50,7 @@ def _with_pools(rows: Saved) -> Saved:
 
 
 def _offers(deal: DataFrame, salt: str, apart: bool) -> DataFrame:
-    """Pair the citations off at random. Each is ``offered`` its partner's paper in one ``trade``."""
+    """Pair the citations off at random. Each is ``offered`` its partner's paper in a trade."""
     size, kind = ("held.pool", "held.crowded") if apart else ("group", "false")
     drawn = deal.selectExpr("*", f"xxhash64({salt}, src, dst) AS draw")
     lot = f"struct({', '.join(_YEARS)}, {kind} AS kind, pmod(draw, ceil({size} / {LOT_ROWS})) AS n)"

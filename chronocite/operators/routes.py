@@ -60,7 +60,7 @@ class RouteIndex:
         """
         asked = save(requests.select(*_PAIR).dropna().distinct()).table
         ends = save(to_arcs(asked).select("paper_id").distinct())
-        known = save(lookup(self.papers.selectExpr("*", "true AS known"), ends, ["paper_id"], "semi"))
+        known = save(lookup(self.papers, ends, ["paper_id"], "semi"))
         pairs = lookup_ends(asked.selectExpr(*ORDERED_ENDS).distinct(), known)
         joined = "concat(reverse(a), slice(b, 2, size(b)))"
         routes = f"zip_with(src_approaches, dst_approaches, (a, b) -> {joined})"
@@ -93,7 +93,8 @@ class RouteIndex:
         Each step widens the side of a pair that has fewer links to follow. A side remembers only
         its last two levels, since no step can lead farther back.
         """
-        sides = "stack(2, true, src, src_degree, false, dst, dst_degree) AS (ahead, paper_id, degree)"
+        ends = "true, src, src_degree, false, dst, dst_degree"
+        sides = f"stack(2, {ends}) AS (ahead, paper_id, degree)"
         start = pairs.selectExpr(*_PAIR, "array_size(path) AS to_beat", sides)
         state = save(start.selectExpr("*", "array(paper_id) AS path", "0 AS age", "false AS met"))
         found = []

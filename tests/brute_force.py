@@ -114,5 +114,6 @@ def cut_papers(around: Neighbors) -> list[tuple]:
                 placed |= piece
                 sizes.append(len(piece))
         if len(sizes) > 1:
-            rows.append((paper, len(sizes), max(sizes), sum(sizes) ** 2 - sum(n * n for n in sizes)))
+            lost = sum(a * b for a, b in itertools.permutations(sizes, 2))
+            rows.append((paper, len(sizes), max(sizes), lost))
     return rows

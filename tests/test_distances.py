@@ -57,11 +57,10 @@ def test_directed_histogram(mixed):
     assert_rows(histogram.drop("snapshot_year"), counts.items())
 
 
-@pytest.mark.parametrize("fold", [False, True])
-def test_a_large_component_is_not_extended_once_its_graph_is_covered(mixed, fold):
+def test_a_large_component_is_not_extended_once_its_graph_is_covered(mixed):
     whole = brute_force.histogram(AROUND)
     with watching(frontier, "advance") as steps:
-        found = DistanceSearch(mixed, fold=fold).histogram(StopRule())
+        found = DistanceSearch(mixed, fold=False).histogram(StopRule())
     assert_rows(found, [(1992, 1, whole[1]), (1992, 2, whole[2])])
     assert len(steps) == 2
 

@@ -108,7 +108,7 @@ def test_exact_counts_split_a_hot_key(spark, uncoalesced):
 @pytest.mark.parametrize(("most_words", "most_rows"), [(1, 5000), (2**21, 205)])
 def test_a_bloom_filter_of_any_size_loses_no_row(spark, monkeypatch, most_words, most_rows):
     monkeypatch.setattr(bloom, "MOST_WORDS", most_words)
-    rows = spark.range(5000).selectExpr("int(nullif(id, 4999)) AS a", "nullif(4999 - id, 4999) AS b")
+    rows = spark.range(5000).selectExpr("int(nullif(id, 4999)) AS a", "4999 - nullif(id, 0) AS b")
     kept = bloom.touching(rows, ["a", "b"], save(spark.range(100)))
     assert kept.where("a < 100 OR b < 100").count() == 200 <= kept.count() <= most_rows
 

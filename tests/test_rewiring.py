@@ -35,7 +35,8 @@ def test_the_deal_depends_on_the_seed_alone(spark, either_size):
     years = {paper: 1992 + paper % 2 for paper in range(25)}
 
     def deal(rows, seed):
-        return rows_of(rewiring.rewire(dated_graph(spark, rows, years).references(), seed, rounds=2))
+        references = dated_graph(spark, rows, years).references()
+        return rows_of(rewiring.rewire(references, seed, rounds=2))
 
     first = deal(citations, seed=1)
     assert_valid(first)
@@ -53,7 +54,7 @@ def test_the_control_record_of_a_collection(spark, sample):
 
 def test_other_jobs_read_the_written_record_and_find_the_same_growth(spark, tmp_path):
     cites = write_lines(tmp_path / "cites", [f"{a} {b}" for a, b in TOY_CITATIONS])
-    dates = write_lines(tmp_path / "dates", [f"{paper} {year}" for paper, year in TOY_YEARS.items()])
+    dates = write_lines(tmp_path / "dates", [f"{p} {year}" for p, year in TOY_YEARS.items()])
     command = ["control-record", cites, dates, f"{tmp_path}/control", "--seed", "5"]
     assert [main(command, spark), main(command, spark)] == [0, 1]
     for name, record in {"true": cites, "random": f"{tmp_path}/control/citations"}.items():

@@ -16,7 +16,7 @@ from tests.compare import run_sql
 def assert_shortest(answers, requests, papers, links):
     around = {paper: set() for paper in papers} | brute_force.neighbors(links)
     rows = answers.collect()
-    assert sorted(row[:2] for row in rows) == sorted({pair for pair in requests if None not in pair})
+    assert sorted(row[:2] for row in rows) == sorted({ids for ids in requests if None not in ids})
     for src, dst, outcome, hops, path in rows:
         if src not in around or dst not in around:
             assert (outcome, hops, path) == ("unknown", None, None)
@@ -24,7 +24,8 @@ def assert_shortest(answers, requests, papers, links):
             assert (outcome, hops, path) == ("unconnected", None, None)
         else:
             assert (outcome, hops, path[0], path[-1]) == ("found", apart[dst], src, dst)
-            assert len(path) == hops + 1 and all(b in around[a] for a, b in itertools.pairwise(path))
+            assert len(path) == hops + 1
+            assert all(b in around[a] for a, b in itertools.pairwise(path))
 
 
 def snapshot_of(tables):
