@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from chronocite.plans import limits
 from chronocite.plans.lineage import Saved
@@ -85,7 +86,10 @@ def write_sorted(rows: Saved, folder: str, key: Sequence[str]) -> list[FileRange
     spark, first = rows.table.sparkSession, key[0]
     count = min(math.ceil(rows.rows / limits.task_rows(spark)), MOST_FILES)
     count = max(1, count, min(limits.cores(spark), rows.rows // (4 * ROW_GROUP_ROWS)))
-    dealt = rows.table.repartitionByRange(count, *key) if count > 1 else rows.table.coalesce(1)
+    dealt = rows.table.coalesce(1)
+    if count > 1:
+        # The hash lets the rows of one frequent key go to several files.
+        dealt = rows.table.repartitionByRange(count, *key, F.xxhash64(*rows.table.columns))
     options = {
         "parquet.block.row.count.limit": ROW_GROUP_ROWS,
         "parquet.page.row.count.limit": PAGE_ROWS,

@@ -166,6 +166,16 @@ def test_a_hubs_rows_are_found_by_the_second_column_of_their_key(spark, tmp_path
     assert_rows(found, asked)
 
 
+def test_the_rows_of_one_frequent_key_are_written_by_several_tasks(spark, tmp_path):
+    table = keyed.Table("label bigint, id bigint", found_by=("label",))
+    store = keyed.KeyedStore(spark, str(tmp_path), {"rows": table})
+    with settings(spark, {limits.TASK_ROWS: 500}):
+        store.upsert("load", rows=spark.range(4000).selectExpr("int(id >= 3000) AS label", "id"))
+    found = store.read("rows", save(spark.range(1).toDF("label")))
+    sizes = store.read("rows").groupBy("_metadata.file_name").count()
+    assert found.count() == 3000 and max(size for _, size in sizes.collect()) < 750
+
+
 def sources_searched(change, *arguments):
     searched, search = set(), distances.DistanceSearch
 
