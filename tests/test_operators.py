@@ -171,3 +171,16 @@ def test_communities_recover_planted_fields_despite_a_hub(spark, either_size):
         assert {community[paper] for paper in field} == {field.start}
     assert brute_force.modularity(links, community) > 0.7
     assert (500, 500, 1) in found
+
+
+def test_a_local_sweep_follows_few_links_and_decides_like_a_full_one(spark, either_size):
+    links = [link for first in range(0, 200, 10) for link in clique(range(first, first + 10))]
+    arcs = edges.to_arcs(links_table(spark, links), ["1L AS weight", "9L AS neighbor_strength"])
+    astray = "if(id = 5, 10, id - id % 10) AS community"
+    start = save(spark.range(200).selectExpr("id AS paper_id", "9L AS strength", astray))
+    with Adjacency(arcs) as adjacency:
+        papers = save(communities._sweep(communities._all_ties(start, adjacency), 1800, 1))
+        full = communities._all_ties(papers, adjacency)
+        local = communities._ties_near_moves(papers, adjacency)
+        assert [ties.where("NOT is_home").count() for ties in (full, local)] == [1800, 90]
+        assert_rows(communities._sweep(local, 1800, 2), rows_of(communities._sweep(full, 1800, 2)))
