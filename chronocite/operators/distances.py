@@ -34,8 +34,8 @@ SOURCES_PER_TILE = 512
 STATE_LOADS = 32
 # Tiles repay some passes of preparation from so many links times sources per core, and per row.
 COSTLY_WORK_PER_CORE, COSTLY_WORK_PER_ROW = 2**33, 2**12
-# One source in this many is enough to foresee the hop that covers a graph.
-FORECAST_SHARE = 64
+# One source in this many is enough to foresee the hop that covers a graph, with this much to spare.
+FORECAST_SHARE, FORECAST_MARGIN = 64, 0.02
 
 
 class DistanceSearch:
@@ -114,7 +114,8 @@ class DistanceSearch:
             if self._directed:
                 raise ValueError("a directed hop plot needs given totals to stop early")
             totals = self._components.pair_totals()
-        if self._has_costly_tiles and (last := self._forecast(rule, totals)) != rule.max_hops:
+        only_tiles = self._has_costly_tiles and not self._sizes.large
+        if only_tiles and (last := self._forecast(rule, totals)) != rule.max_hops:
             plot = self.reduced._plot(replace(rule, max_hops=last), totals)
             plot = save(plot, unfinished=f"count_if(hops = {last} AND NOT reached)")
             if not plot.metrics["unfinished"]:
@@ -294,8 +295,8 @@ class DistanceSearch:
     def _forecast(self, rule: StopRule, totals: DataFrame) -> int:
         """The last hop that ``rule`` lets a search from a sample of the sources take."""
         chosen = f"paper_id = label OR pmod(xxhash64(paper_id), {FORECAST_SHARE}) = 0"
-        sample = self._sources.where(chosen)
-        plot = DistanceSearch(self._components, sample, self._directed).plot(rule, totals)
+        sample = DistanceSearch(self._components, self._sources.where(chosen), self._directed)
+        plot = sample.plot(replace(rule, share=min(rule.share + FORECAST_MARGIN, 1)), totals)
         last = max(plot.selectExpr("max(hops)").first()[0] or 1, rule.min_hops)
         return min(last, rule.max_hops or last)
 

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronocite.plans import limits
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import small_table, top_rows, union_all
