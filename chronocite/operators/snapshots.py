@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronocite.operators.edges import symmetrize, to_arcs, to_links
+from chronocite.operators.edges import symmetrize, to_links
 from chronocite.plans.bloom import touching
 from chronocite.plans.joins import fits_broadcast, lookup_ends
 from chronocite.plans.lineage import Saved, save, save_to, scratch_folder
@@ -122,7 +122,7 @@ class DatedGraph:
         if not chosen.issuperset(self.years) and not fits_broadcast(papers):
             newcomers = save(papers.table.where(F.col("year").isin(chosen)).select("paper_id"))
             citations = save(touching(citations, ["src", "dst"], newcomers)).table
-            cited = save(to_arcs(citations).select("paper_id").distinct())
+            cited = save(citations.selectExpr("explode(array(src, dst)) AS paper_id").distinct())
             papers = save(touching(papers.table, ["paper_id"], cited))
         weighted = lookup_ends(citations, papers).selectExpr(
             f"{edge_year} AS edge_year", "src", "dst", f"{weight} AS weight"
