@@ -86,9 +86,9 @@ def test_structure_tells_when_no_word_is_seen_twice(spark):
 
 def test_odd_rows_have_scores_that_depend_on_their_content_alone(spark):
     rows = [*enumerate(ODD_TEXTS), (4, "One"), (None, "One")]
-    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "double(NULL) AS weight")
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "double(NULL) AS rating")
     labels = small_table(spark, [(0, 0), (4, 1), (5, None), (None, 1), (7, 0), (7, 1)], LABELS)
-    scored = fit_classifier(docs, labels, ["weight", "score"], rounds=1).score(docs)
+    scored = fit_classifier(docs, labels, ["rating", "score"], rounds=1).score(docs)
     scores = rows_of(scored.selectExpr("coalesce(text, '')", "score"))
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
     assert len(set(scores)) == len(dict(scores))
