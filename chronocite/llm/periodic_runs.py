@@ -45,6 +45,7 @@ _TILE = {
     "first_boundary": "bigint",  # counted from ``start``
     "boundaries": "bigint",
 }
+_FRAGMENT = "period bigint, start bigint, end bigint"
 _WORD = np.dtype("<i4")
 _NO_WORD = -1
 
@@ -74,13 +75,10 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     like any other, and the runs of a repeated row are listed once.
     """
     texts, size = with_key(docs), F.octet_length("text")
-    short, long = (
-        cut_tiles(texts.where(chosen), rule)
-        for chosen in (size <= LONG_TEXT_BYTES, size > LONG_TEXT_BYTES)
-    )
+    short, long = texts.where(size <= LONG_TEXT_BYTES), texts.where(size > LONG_TEXT_BYTES)
     tasks = limits.shuffle_partitions(docs.sparkSession)
-    tiles = short.union(long.repartition(tasks, *DOC_KEY, "octave", "start"))
-    return stitch(solve_tiles(tiles), rule)
+    dealt = cut_tiles(long, rule).repartition(tasks, *DOC_KEY, "octave", "start")
+    return stitch(solve_in_place(short, rule).union(solve_tiles(dealt)), rule)
 
 
 def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
@@ -112,9 +110,14 @@ def cut_tiles(texts: DataFrame, rule: RunRule) -> DataFrame:
 
 def solve_tiles(tiles: DataFrame) -> DataFrame:
     """``(*DOC_KEY, period, start, end)``: fragments whose words all recur one period later."""
-    returns = "period bigint, start bigint, end bigint"
     as_texts = tiles.withColumnRenamed("words", "text")
-    return rows_per_text(as_texts, _fragments, returns, DOC_KEY, list(_TILE))
+    return rows_per_text(as_texts, _fragments, _FRAGMENT, DOC_KEY, list(_TILE))
+
+
+def solve_in_place(texts: DataFrame, rule: RunRule) -> DataFrame:
+    """Cut and solve tiles that need not travel, in one Python worker and without a copy in Java."""
+    solve = partial(_own_fragments, rule=rule, tile_words=TILE_WORDS)
+    return batches_per_text(texts, solve, _FRAGMENT, DOC_KEY)
 
 
 def stitch(fragments: DataFrame, rule: RunRule) -> DataFrame:
@@ -170,8 +173,17 @@ def _tiles(texts: list[bytes], rule: RunRule, tile_words: int) -> Iterator[tuple
         octave *= 2
 
 
-def _fragments(tiles: list[bytes], *columns: pa.Array) -> tuple[np.ndarray, dict]:
-    octaves, strides, starts, firsts, counts = (column.to_numpy() for column in columns)
+def _own_fragments(
+    texts: list[bytes], rule: RunRule, tile_words: int
+) -> Iterator[tuple[np.ndarray, dict]]:
+    for owners, tiles in _tiles(texts, rule, tile_words):
+        solved, fragments = _fragments(tiles["words"].to_pylist(), *map(tiles.get, _TILE))
+        if len(solved):
+            yield owners[solved], fragments
+
+
+def _fragments(tiles: list[bytes], *columns: pa.Array | np.ndarray) -> tuple[np.ndarray, dict]:
+    octaves, strides, starts, firsts, counts = map(np.asarray, columns)
     words = np.frombuffer(b"".join(tiles), _WORD)
     edges = bounds_of([len(tile) // _WORD.itemsize for tile in tiles])
     owners = np.repeat(np.arange(len(tiles)), counts)
