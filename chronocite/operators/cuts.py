@@ -1,8 +1,9 @@
-"""The papers that alone hold parts of the graph together (after Tarjan and Vishkin, 1985).
+"""The papers and links that alone hold parts of the graph together (after Tarjan and Vishkin 1985).
 
 Each component gets a breadth-first tree, in which a link is named by the paper below it. Two such
 links belong to one *block* if a circle runs through both, which makes the blocks the components of
 a second graph. Without a paper, each block that hangs from it falls away with all below it.
+A link that no circle runs through is a *bridge*, and without it all below it falls away.
 
 Sums over subtrees and common ancestors are found by doubling, in passes that grow only with the
 logarithm of the tree's height.
@@ -25,10 +26,7 @@ def find_cut_papers(links: DataFrame) -> DataFrame:
     ``lost_pairs`` counts the ordered pairs of other papers that end up in different pieces.
     """
     components = find_components(links)
-    tree = save_outcome(links.sparkSession, lambda: _spanning_trees(components))
-    ladders = _ancestors(tree)
-    closing = _closing_links(components.links, tree, ladders)
-    papers = tree.table.join(_subtrees(tree, closing, ladders), "paper_id")
+    papers, closing = _trees_and_circles(components)
 
     # A circle that leaves the subtree of a paper's parent runs through the links above both.
     onward = papers.where("highest < hops - 1").selectExpr("paper_id AS src", "parent AS dst")
@@ -56,6 +54,31 @@ def find_cut_papers(links: DataFrame) -> DataFrame:
     return cuts.where("pieces > 1")
 
 
+def find_bridges(links: DataFrame) -> DataFrame:
+    """``(src, dst, smaller_side, lost_pairs)`` of each link whose loss parts its two papers.
+
+    ``src`` is the lower id. ``smaller_side`` counts the papers of the lesser piece, and
+    ``lost_pairs`` the ordered pairs with one paper in either piece.
+    """
+    components = find_components(links)
+    papers, _ = _trees_and_circles(components)
+    below = save(papers.where("hops > 0 AND highest = hops")).table
+    return lookup(below, components.summary.select("label", "papers"), ["label"]).selectExpr(
+        "least(paper_id, parent) AS src",
+        "greatest(paper_id, parent) AS dst",
+        "least(size, papers - size) AS smaller_side",
+        "2 * size * (papers - size) AS lost_pairs",
+    )
+
+
+def _trees_and_circles(components: Components) -> tuple[DataFrame, DataFrame]:
+    """The papers with their places in the trees and their subtrees' sums, and the other links."""
+    tree = save_outcome(components.links.sparkSession, lambda: _spanning_trees(components))
+    ladders = _ancestors(tree)
+    closing = _closing_links(components.links, tree, ladders)
+    return tree.table.join(_subtrees(tree, closing, ladders), "paper_id"), closing
+
+
 def _spanning_trees(components: Components) -> DataFrame:
     """``(label, paper_id, parent, hops)``. The best linked paper is the root, for a low tree."""
     roots = aggregate(components.members.table, ["label"], paper_id="max_by(paper_id, degree)")

@@ -117,3 +117,14 @@ def cut_papers(around: Neighbors) -> list[tuple]:
             lost = sum(a * b for a, b in itertools.permutations(sizes, 2))
             rows.append((paper, len(sizes), max(sizes), lost))
     return rows
+
+
+def bridges(around: Neighbors) -> list[tuple]:
+    """By taking out in turn each link that is in no triangle."""
+    rows = []
+    for a, b in ((a, b) for a in around for b in around[a] if a < b and not around[a] & around[b]):
+        without = {**around, a: around[a] - {b}, b: around[b] - {a}}
+        if b not in (near := distances_from(without, a)):
+            sides = 1 + len(near), 1 + len(distances_from(without, b))
+            rows.append((a, b, min(sides), 2 * sides[0] * sides[1]))
+    return rows

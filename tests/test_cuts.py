@@ -1,8 +1,8 @@
-"""Cut papers are those that taking out each paper in turn reveals."""
+"""Cut papers and bridges are those that taking out each paper or link in turn reveals."""
 
 import pytest
 
-from chronocite.operators.cuts import find_cut_papers
+from chronocite.operators.cuts import find_bridges, find_cut_papers
 from chronocite.queries import structure
 from chronocite.queries.shared_sql import snapshots, statement
 from tests import brute_force
@@ -36,3 +36,19 @@ def test_a_whole_collection(spark, request, name):
     found = structure.cut_papers(spark, tables)
     assert {kind for _, kind in found.dtypes} == {"bigint"}
     assert_rows(found, brute_force.cut_papers(brute_force.neighbors(links)))
+
+
+def test_bridges_between_rings_and_beside_a_hub(spark, either_size):
+    rings = [*chain([1, 20, 21, 22, 1]), (21, 30), *clique([30, 31, 32])]
+    links = [*star(0, range(1, 20)), *chain(range(2, 9)), *rings, (50, 51)]
+    expected = brute_force.bridges(brute_force.neighbors(links))
+    assert {(0, 1, 7, 266), (21, 30, 3, 138), (50, 51, 1, 2)} <= set(expected)
+    assert_rows(find_bridges(links_table(spark, links)), expected)
+
+
+@pytest.mark.parametrize("name", ["sample", "empty"])
+def test_the_bridges_of_a_whole_collection(spark, request, name):
+    tables = request.getfixturevalue(name)
+    links = run_sql(tables, statement(snapshots(2003, 2003), "SELECT a, b FROM links"))
+    expected = brute_force.bridges(brute_force.neighbors(links))
+    assert_rows(structure.bridge_links(spark, tables), expected)
