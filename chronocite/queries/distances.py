@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.functions.coverage import StopRule
-from chronocite.operators import centrality, hop_plots, landmarks
+from chronocite.operators import centrality, hop_plots, landmarks, periphery
 from chronocite.operators.components import find_components, snapshot_components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.snapshots import BY_SNAPSHOT, in_snapshots
@@ -35,6 +35,11 @@ def longest_distance_series(spark: SparkSession, tables: str) -> DataFrame:
     return hop_plots.longest_distances(snapshot_components(early_graph(spark, tables)))
 
 
+def longest_distance_all_years(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact diameter of all twelve snapshots, and the pairs that attain it."""
+    return periphery.bounded_diameters(snapshot_components(whole_graph(spark, tables)))
+
+
 def effective_diameter_without_past(spark: SparkSession, tables: str) -> DataFrame:
     """The effective diameter of 1997 if the record had begun in 1992, 1993, 1994 or 1995."""
     starts = EARLY_YEARS.through(1995)
