@@ -68,7 +68,8 @@ def _growth_report(spark: SparkSession, args: Namespace) -> None:
 
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Write each year's nodes, edges and effective diameter as CSV."""
-    growth.write_study(spark, *_text_job(args), args.diameters_through, **_modes(args))
+    diameters = args.diameters_through, args.estimate_later
+    growth.write_study(spark, *_text_job(args), *diameters, **_modes(args))
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -182,6 +183,8 @@ def _build_parser() -> ArgumentParser:
 
     command = _add_years(add(_study, *from_text), ALL_YEARS)
     command.add_argument("--diameters-through", type=int, default=EARLY_YEARS.last, metavar="YEAR")
+    meaning = "estimate the diameters of the years after --diameters-through"
+    command.add_argument("--estimate-later", action="store_true", help=meaning)
 
     _add_year(add(_stage_year, "citations", "dates", "neighbors", "paths"))
 

@@ -1,10 +1,12 @@
 """The growth report, and the study that sets growth beside the effective diameter."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronocite.jobs.loading import read_graph
 from chronocite.operators.growth import densification, report_lines
 from chronocite.operators.hop_plots import effective_diameters
+from chronocite.operators.sketches import estimate_effective_diameters
 from chronocite.plans.lineage import releasing_scratch
 from chronocite.sources.outputs import OutputFolder, in_one_file
 from chronocite.years import ALL_YEARS, EARLY_YEARS, RECORD_START, Years
@@ -43,6 +45,7 @@ def write_study(
     output: str,
     years: Years = ALL_YEARS,
     diameters_through: int = EARLY_YEARS.last,
+    estimate_later: bool = False,
     *,
     record_start: int = RECORD_START,
     strict: bool = False,
@@ -51,7 +54,8 @@ def write_study(
     """Write ``(snapshot_year, nodes, edges, effective_diameter)`` as CSV to ``<output>/series``.
 
     Exact diameters take work in proportion to the connected pairs, so they are computed only up
-    to ``diameters_through`` and are null after it. Every snapshot starts in ``record_start``.
+    to ``diameters_through`` and are null after it. With ``estimate_later`` one sketch pass fills in
+    the later years, which the column ``estimated`` marks. Snapshots start in ``record_start``.
     """
     folder = OutputFolder(spark, output, overwrite)
     graph = read_graph(spark, citations, dates, years.record_from(record_start), folder, strict)
@@ -63,4 +67,11 @@ def write_study(
         series = series.join(diameters.drop("total_pairs", "stop_hop"), "snapshot_year", "left")
     else:
         series = series.selectExpr("*", "double(NULL) AS effective_diameter")
+    if estimate_later:
+        series = series.selectExpr("*", f"snapshot_year > {diameters_through} AS estimated")
+    if estimate_later and years.last > diameters_through:
+        estimates = estimate_effective_diameters(graph).toDF("snapshot_year", "estimate")
+        chosen = F.expr("if(estimated, estimate, effective_diameter)")
+        joined = series.join(estimates, "snapshot_year")
+        series = joined.withColumn("effective_diameter", chosen).drop("estimate")
     return folder.write_csv("series", in_one_file(series, "snapshot_year"))

@@ -200,3 +200,27 @@ def test_summaries_of_overlapping_deliveries_merge_to_the_summary_of_the_whole(s
     whole = rows_of(growth.estimated_growth(growth.growth_summaries(graph), years))
     assert rows_of(growth.estimated_growth(first.union(second), years)) == whole
     assert whole[0][1:] == pytest.approx((80_000, 80_001), rel=0.05)
+
+
+def test_the_distances_of_each_cohort_in_each_later_snapshot(spark, sample, graphs):
+    cohorts = {paper: year for year in reversed(list(ALL_YEARS)) for paper in graphs[year]}
+    true = {}
+    for year, around in graphs.items():
+        for paper, profile in brute_force.profiles(around).items():
+            true.setdefault((cohorts[paper], year), Counter()).update(profile)
+    found = rows_of(estimates.approx_cohort_distances(spark, sample))
+    assert [row[:2] for row in found] == sorted(true)
+    for cohort, year, pairs, mean, diameter in found:
+        counts = true[cohort, year]
+        assert pairs == pytest.approx(counts.total(), rel=0.1)
+        assert mean == pytest.approx(statistics.fmean(counts, counts.values()), rel=0.05)
+        assert diameter == pytest.approx(brute_force.effective_diameter(counts, 0.9), rel=0.1)
+
+
+def test_cohorts_add_up_to_their_snapshots_across_many_cells(spark):
+    links = [*star(0, range(1, 60)), *random_links(range(1, 60), 40)]
+    graph = dated_graph(spark, links, {paper: 1992 + paper % 3 for paper in range(60)})
+    whole = sketches.estimate_histograms(graph).groupBy("snapshot_year").sum("pairs")
+    with settings(spark, {limits.TASK_ROWS: 200}):
+        parts = sketches.estimate_cohort_distances(graph).groupBy("snapshot_year").sum("pairs")
+        assert dict(rows_of(parts)) == pytest.approx(dict(rows_of(whole)), abs=3)

@@ -87,6 +87,18 @@ def test_staged_lines_load_and_are_rejected_year_by_year(spark, run, tmp_path, o
     assert read_lines(out / "rejected" / "neighbors" / "snapshot_year=1993") == ["(4,Li"]
 
 
+def test_the_study_estimates_the_years_that_it_does_not_count(spark, run, inputs, out):
+    exact = rows_of(write_study(spark, *inputs, str(out / "exact"), Years(1992, 1994)))
+    options = "--years", "1992-1994", "--diameters-through", 1992, "--estimate-later"
+    assert run("study", *inputs, out / "mixed", *options) == 0
+    header, *rows = (line.split(",") for line in read_lines(out / "mixed" / "series"))
+    assert header == ["snapshot_year", "nodes", "edges", "effective_diameter", "estimated"]
+    assert [row[4] for row in rows] == ["false", "true", "true"]
+    assert [tuple(map(int, row[:3])) for row in rows] == [row[:3] for row in exact]
+    assert float(rows[0][3]) == exact[0][3]
+    assert [float(row[3]) for row in rows] == pytest.approx([row[3] for row in exact], rel=0.05)
+
+
 def test_the_study_writes_a_table_for_charting(run, inputs, out):
     assert run("study", *inputs, out, "--years", "1992-1994", "--diameters-through", 1993) == 0
     header = "snapshot_year,nodes,edges,effective_diameter"
