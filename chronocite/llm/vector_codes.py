@@ -11,7 +11,9 @@ the moved entries alone. Vectors are never shuffled; only the sums per entry are
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +90,12 @@ def compress(
 
 def nearest(pieces: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each piece, the first of the nearest entries and its squared distance."""
-    apart = (entries**2).sum(axis=1) - 2 * pieces @ entries.T
+    largest = int(max(np.abs(each).max(initial=0) for each in (pieces, entries)))
+    kind = _exact_kind(3 * entries.shape[1] * largest**2)
+    apart = pieces.astype(kind) @ (-2 * entries.T).astype(kind)
+    apart += (entries**2).sum(axis=1).astype(kind)
     best = apart.argmin(axis=1)
-    return best, apart[np.arange(len(best)), best] + (pieces**2).sum(axis=1)
+    return best, apart[np.arange(len(best)), best].astype(np.int64) + (pieces**2).sum(axis=1)
 
 
 def reassign(
@@ -112,6 +117,11 @@ def reassign(
     indexes[resting[wins]], distances[resting[wins]] = rivals[wins], offered[wins]
 
 
+def _exact_kind(most: int) -> type:
+    """The fastest type for matrix products that holds every whole number up to ``most``."""
+    return np.float32 if most <= 2**24 else np.float64 if most <= 2**53 else np.int64
+
+
 def _points(vectors: DataFrame, size: int, scale: int) -> DataFrame:
     """``(row, point)``: the other columns, and the vector as ``size`` integers."""
     reach = math.isqrt((2**63 - 1) // size) // 2
@@ -160,21 +170,31 @@ def _indexes(codes: pa.Array, parts: int) -> np.ndarray:
 
 def _means(state: DataFrame, books: np.ndarray) -> np.ndarray:
     """The codebooks after one step. A row per component of an entry comes back."""
-    parts, _, width = books.shape
-    pieces = state.selectExpr("point", "code", f"explode(sequence(0, {parts - 1})) AS part")
-    components = pieces.selectExpr(
-        "part",
-        "int(conv(hex(substr(code, part + 1, 1)), 16, 10)) AS entry",
-        f"slice(point, {width} * part + 1, {width}) AS piece",
-    ).selectExpr("part", "entry", "posexplode(piece) AS (place, value)")
-    mean = "(sum(value) - pmod(sum(value), count(1))) DIV count(1)"
-    found = aggregate(components, ["part", "entry", "place"], mean=mean).toArrow()
-    *where, means = (column.to_numpy() for column in found.columns)
+    sums = state.select("point", "code").mapInArrow(
+        partial(_sum_pieces, books.shape), "place bigint, total bigint, pieces bigint"
+    )
+    mean = "(sum(total) - pmod(sum(total), sum(pieces))) DIV sum(pieces)"
+    found = aggregate(sums, ["place"], mean=mean).toArrow()
     books = books.copy()
-    books[tuple(where)] = means
+    books.flat[found["place"].to_numpy()] = found["mean"].to_numpy()
     return books
 
 
+def _sum_pieces(
+    shape: tuple[int, int, int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's sums for each used place of the flattened codebooks, however many rows it has."""
+    parts, entries, width = shape
+    totals, pieces = np.zeros((2, math.prod(shape)), np.int64)
+    for batch in batches:
+        chosen = entries * np.arange(parts) + _indexes(batch["code"], parts)
+        places = (width * chosen[:, :, np.newaxis] + np.arange(width)).ravel()
+        np.add.at(totals, places, batch["point"].flatten().to_numpy())
+        pieces += np.bincount(places, minlength=len(pieces))
+    used = np.flatnonzero(pieces)
+    yield pa.record_batch({"place": used, "total": totals[used], "pieces": pieces[used]})
+
+
 def _coded(state: DataFrame) -> DataFrame:
     error = F.expr("aggregate(distances, 0L, (total, distance) -> total + distance)")
     row = F.col("row").withField("code", F.col("code")).withField("error", error)

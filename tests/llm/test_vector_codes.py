@@ -35,6 +35,18 @@ def test_codes_equal_those_of_full_scans_even_with_many_ties(spark, values, roun
     assert_rows(coded, [(vec_id, *row) for vec_id, row in enumerate(expected)])
 
 
+@pytest.mark.parametrize("largest", [5, 1182, 5000, 27_000_000, 700_000_000])
+def test_near_ties_are_told_apart_at_every_magnitude(largest):
+    pieces, entries = largest - np.random.default_rng(0).integers(0, 4, (2, 50, 4))
+    pieces[::2] *= -1
+    expected = [
+        min((plain.squared_distance(piece, entry), at) for at, entry in enumerate(entries.tolist()))
+        for piece in pieces.tolist()
+    ]
+    indexes, distances = vector_codes.nearest(pieces, entries)
+    assert list(zip(distances.tolist(), indexes.tolist(), strict=True)) == expected
+
+
 def test_a_resting_part_meets_only_the_moved_entries(monkeypatch):
     compared, nearest = [], vector_codes.nearest
 
