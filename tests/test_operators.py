@@ -173,6 +173,14 @@ def test_communities_recover_planted_fields_despite_a_hub(spark, either_size):
     assert (500, 500, 1) in found
 
 
+def test_a_level_ends_after_a_round_of_little_gain():
+    creeping = [0, 500, 800, 801, 802, 803, 804]
+    stalled = [communities._has_stalled(creeping[:count], 10) for count in range(1, 8)]
+    assert stalled == [False] * 6 + [True]
+    assert not communities._has_stalled(creeping, 0)
+    assert communities._has_stalled([*creeping, 804, 790, 804, 803], 0)
+
+
 def test_a_local_sweep_follows_few_links_and_decides_like_a_full_one(spark, either_size):
     links = [link for first in range(0, 200, 10) for link in clique(range(first, first + 10))]
     arcs = edges.to_arcs(links_table(spark, links), ["1L AS weight", "9L AS neighbor_strength"])
