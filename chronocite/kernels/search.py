@@ -8,6 +8,7 @@ In the tiles of a folded graph, such a row with a ``depth`` is no source, but sa
 stands for that many further ``papers`` at that depth.
 """
 
+import copy
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from chronocite.kernels.components import lowest_connected
 from chronocite.kernels.numbering import number_groups, number_papers, whole_groups, with_keys
 
 _WORD_BITS = 64
@@ -69,13 +71,19 @@ class Tiles:
         sources = src[is_source]
         is_host = self.guests[sources].any(axis=1)
         self._sources = sources[np.lexsort([sources, is_host, self.tile_of[sources]])]
-        src, dst = src[is_link], dst[is_link]
-        # An arc from each paper to itself reaches nothing new, but leaves no list empty.
-        own = np.arange(len(self.ids))
-        tails = np.concatenate([own, src] if directed else [own, src, dst])
-        heads = np.concatenate([own, dst] if directed else [own, dst, src])
-        self._forward = Arcs(tails, heads)
-        self._backward = Arcs(heads, tails) if directed else self._forward
+        self._is_link, self._directed = is_link, directed
+        self._lay_out(src[is_link], dst[is_link])
+
+    def through(self, year: int) -> "Tiles":
+        """The same papers and sources with only the links up to a ``year``, which links name."""
+        held = self._links["year"].filter(self._is_link).to_numpy() <= year
+        snapshot = copy.copy(self)
+        snapshot._lay_out(*(end[held] for end in self._ends))
+        return snapshot
+
+    def components(self) -> np.ndarray:
+        """For each paper, the first that it is connected to."""
+        return lowest_connected(len(self.ids), *self._ends)
 
     def output(self, at: np.ndarray, **columns: object) -> pa.RecordBatch:
         """Result rows that belong to the tiles of the papers ``at``."""
@@ -128,6 +136,14 @@ class Tiles:
         for sources, lanes, size in self.sweeps(width):
             yield sources, self._levels(sources * width + lanes, size, width)
 
+    def _lay_out(self, src: np.ndarray, dst: np.ndarray) -> None:
+        # An arc from each paper to itself reaches nothing new, but leaves no list empty.
+        own = np.arange(len(self.ids))
+        tails = np.concatenate([own, src] if self._directed else [own, src, dst])
+        heads = np.concatenate([own, dst] if self._directed else [own, dst, src])
+        self._ends, self._forward = (src, dst), Arcs(tails, heads)
+        self._backward = Arcs(heads, tails) if self._directed else self._forward
+
     def _levels(self, cells: np.ndarray, size: int, width: int) -> Iterator[Level]:
         seen = np.zeros(size * width, bool)
         while True:
@@ -192,6 +208,35 @@ def count_folded_pairs(tiles: Tiles, max_hops: int | None = None) -> Iterator[pa
             yield tiles.output(at[first[rows]], hops=np.int32(hops + farther), pairs=sums[found])
 
 
+def count_closer_pairs(tiles: Tiles, years: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """The pairs connected in the first of ``years``, by year, distance and whether that fell.
+
+    The counts of all tiles are added up and reported under one of them.
+    """
+    first = tiles.through(years[0])
+    origins, everyone = first.components(), len(tiles.ids)
+    for year in years:
+        snapshot = tiles.through(year)
+        for sources, lanes, size in tiles.sweeps(_WORD_BITS):
+            of_origin, at_first = np.zeros((2, everyone), np.uint64)
+            np.bitwise_or.at(of_origin, origins[sources], _bits(lanes))
+            searches = (each.bit_levels(sources, lanes, size, None) for each in (first, snapshot))
+            for (hops, then, then_bits), (_, now, bits) in zip(*searches, strict=False):
+                # Bits of earlier hops may stay, as the later search has had those pairs too.
+                at_first[then] = then_bits
+                found = np.bitwise_count(bits & of_origin[origins[now]]).sum(dtype=np.int64)
+                same = np.bitwise_count(bits & at_first[now]).sum(dtype=np.int64)
+                pairs = np.array([same, found - same])
+                kinds = np.flatnonzero(pairs)
+                yield tiles.output(
+                    np.zeros_like(kinds),
+                    snapshot_year=_filled(kinds, year),
+                    closer=kinds > 0,
+                    hops=_filled(kinds, hops),
+                    pairs=pairs[kinds],
+                )
+
+
 def list_pairs(tiles: Tiles, with_paths: bool, upward: bool = True) -> Iterator[pa.RecordBatch]:
     """The distance, and a shortest path if wanted, from each source to higher ids or to all."""
     for sources, levels in tiles.searches():

@@ -158,12 +158,16 @@ class DistanceSearch:
         return shares
 
     def tiles(self) -> DataFrame:
-        """``(*by, label, slice, src, dst)``: the links and sources that are shuffled to tasks."""
+        """``(*by, label, slice, src, dst)``: the links and sources that are shuffled to tasks.
+
+        Further columns of the links follow, and are null for sources.
+        """
         sources = self._sources.selectExpr(*self._component, "paper_id AS src", "paper_id AS dst")
-        rows = self._components.labelled_links().unionByName(sources)
+        rows = self._components.labelled_links().unionByName(sources, allowMissingColumns=True)
+        further = [name for name in rows.columns if name not in sources.columns]
         slices = "if(src = dst, array(pmod(hash(src), slices)), sequence(0, slices - 1))"
         return lookup(rows, self._small, self._component).selectExpr(
-            *self._component, f"explode({slices}) AS slice", "src", "dst"
+            *self._component, f"explode({slices}) AS slice", "src", "dst", *further
         )
 
     def _count_sources(self, sources: DataFrame | None) -> tuple[DataFrame, Saved]:
@@ -246,8 +250,11 @@ class DistanceSearch:
             with self._adjacency() as adjacency:
                 yield from ((wave, adjacency) for wave in waves)
 
+    def _large_links(self) -> DataFrame:
+        return lookup(self._components.labelled_links(), self._large, self._component, "semi")
+
     def _adjacency(self) -> Adjacency:
-        links = lookup(self._components.labelled_links(), self._large, self._component, "semi")
+        links = self._large_links()
         if not self._directed:
             return Adjacency(to_arcs(links, self._by), self._by)
         # A source's bit travels against the links, to the papers from which it can be reached.

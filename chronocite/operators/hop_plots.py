@@ -8,10 +8,9 @@ from chronocite.functions.coverage import StopRule
 from chronocite.operators.components import Components, find_components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.histograms import accumulate, interpolate
-from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, every_year
-from chronocite.plans.joins import lookup
+from chronocite.operators.snapshots import every_year
 from chronocite.plans.lineage import save
-from chronocite.plans.rows import aggregate, over, top_rows
+from chronocite.plans.rows import aggregate, top_rows
 from chronocite.years import Years
 
 
@@ -65,26 +64,3 @@ def largest_component_diameters(components: Components) -> DataFrame:
     """:func:`component_diameters` of each graph's largest component, searching no other."""
     largest = top_rows(components.summary.table, components.by, "papers DESC, component_id", 1)
     return component_diameters(replace(components, summary=save(largest.drop("place"))))
-
-
-def cohort_distances(graph: DatedGraph, cohort_year: int) -> DataFrame:
-    """``(snapshot_year, pairs, closer_pairs, mean_distance)`` of the pairs connected in a year.
-
-    Only papers that were linked in ``cohort_year`` are searched from in the later snapshots.
-    """
-    links = graph.snapshot_links(Years(cohort_year, graph.years.last))
-    components = find_components(links, BY_SNAPSHOT)
-    cohort = components.members.where(f"snapshot_year = {cohort_year}").select("paper_id")
-    sources = lookup(components.members.table, cohort, ["paper_id"], "semi")
-    reached = DistanceSearch(components, sources).pairs()
-    # No paper is hot here: each is the end of as many pairs as the rest of its component.
-    pairs = reached.join(cohort.table.toDF("dst"), "dst", "semi")
-    first = f"max(if(snapshot_year = {cohort_year}, hops, NULL)) {over(['src', 'dst'])}"
-    followed = pairs.selectExpr("*", f"{first} AS first_hops").where("first_hops IS NOT NULL")
-    return aggregate(
-        followed,
-        BY_SNAPSHOT,
-        pairs="count(1)",
-        closer_pairs="count_if(hops < first_hops)",
-        mean_distance="avg(hops)",
-    )

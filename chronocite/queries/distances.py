@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.functions.coverage import StopRule
-from chronocite.operators import centrality, hop_plots, landmarks, periphery
+from chronocite.operators import centrality, hop_plots, landmarks, periphery, shrinkage
 from chronocite.operators.components import find_components, snapshot_components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.snapshots import BY_SNAPSHOT, in_snapshots
@@ -56,7 +56,13 @@ def directed_hop_plot(spark: SparkSession, tables: str) -> DataFrame:
 
 def distance_shrinkage(spark: SparkSession, tables: str) -> DataFrame:
     """How the pairs that were connected in 1993 draw together until 1997."""
-    return hop_plots.cohort_distances(early_graph(spark, tables), cohort_year=1993)
+    return shrinkage.followed_distances(early_graph(spark, tables), first_year=1993)
+
+
+def shrinkage_by_distance(spark: SparkSession, tables: str) -> DataFrame:
+    """The distances of the pairs connected in 1995, then and until the giant component forms."""
+    graph = whole_graph(spark, tables, EARLY_YEARS.through(EARLY_YEARS.last + 1))
+    return shrinkage.followed_hop_plots(graph, first_year=1995)
 
 
 def component_diameters(spark: SparkSession, tables: str) -> DataFrame:

@@ -85,6 +85,16 @@ DISTANCE_SHRINKAGE = statement(
     WHERE cohort.t = 1993 AND src < dst GROUP BY 1""",
 )
 
+SHRINKAGE_BY_DISTANCE = statement(
+    snapshots(1995, 1998),
+    DISTANCES,
+    """
+    SELECT later.t AS snapshot_year, later.hops, count(*) AS pairs,
+           count(*) FILTER (later.hops < cohort.hops) AS closer_pairs
+    FROM distances cohort JOIN distances later USING (src, dst)
+    WHERE cohort.t = 1995 AND src < dst GROUP BY 1, 2""",
+)
+
 _MEASURED = """
 plots AS (
     SELECT d.t, component, hops, count(*) AS pairs,
