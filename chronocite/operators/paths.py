@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronocite.operators.edges import ORDERED_ENDS
+from chronocite.operators.edges import ORDERED_ENDS, degrees, to_arcs
 from chronocite.operators.neighbors import wedges
-from chronocite.plans.joins import grid_join
+from chronocite.plans.joins import grid_join, lookup, lookup_ends
 from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import aggregate, number_rows
 
@@ -22,14 +22,24 @@ def two_hop_paths(dated_links: Saved, others: DataFrame | None = None) -> DataFr
     indirect = wedges(dated_links, others).selectExpr(
         *ORDERED_ENDS, "2 AS hops", "greatest(src_year, dst_year) AS year", "via"
     )
-    best = aggregate(direct.union(indirect), ["src", "dst"], best="min(struct(hops, year, via))")
-    return best.selectExpr(
-        "src",
-        "dst",
-        "best.hops",
-        "best.year AS first_year",
-        "if(best.hops = 1, array(src, dst), array(src, best.via, dst)) AS path",
-    )
+    return _earliest_shortest(direct.union(indirect))
+
+
+def paths_via_neighbor(pairs: DataFrame, dated_links: Saved) -> DataFrame:
+    """The earliest path of two links for each of some ``(src, dst)`` that has one.
+
+    Only the neighbors of a pair's less linked end are tried, so a pair with a hub costs little.
+    """
+    ranked = lookup_ends(pairs, save(degrees(dated_links.table)))
+    near, far = (f"if(src_degree <= dst_degree, {ends})" for ends in ("src, dst", "dst, src"))
+    asking = save(ranked.selectExpr("src", "dst", f"{near} AS paper_id", f"{far} AS far")).table
+    steps = grid_join(asking, to_arcs(dated_links.table, ["year"]), ["paper_id"])
+    needed = "least(neighbor, far) AS low", "greatest(neighbor, far) AS high"
+    probes = save(steps.selectExpr("src", "dst", "year", "neighbor AS via", *needed)).table
+    second = dated_links.select("src AS low", "dst AS high", "year AS second_year")
+    found = lookup(probes, second, ["low", "high"])
+    year = "greatest(year, second_year) AS year"
+    return _earliest_shortest(found.selectExpr("src", "dst", "2 AS hops", year, "via"))
 
 
 def lower_end_first(paths: DataFrame) -> DataFrame:
@@ -86,3 +96,14 @@ def length_histogram(paths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, hops, pairs)``: ordered pairs by their shortest path, each path serving both ways."""
     shortest = aggregate(paths.where("src <> dst"), [*by, *ORDERED_ENDS], hops="min(hops)")
     return aggregate(shortest, [*by, "hops"], pairs="2 * count(1)")
+
+
+def _earliest_shortest(candidates: DataFrame) -> DataFrame:
+    best = aggregate(candidates, ["src", "dst"], best="min(struct(hops, year, via))")
+    return best.selectExpr(
+        "src",
+        "dst",
+        "best.hops",
+        "best.year AS first_year",
+        "if(best.hops = 1, array(src, dst), array(src, best.via, dst)) AS path",
+    )

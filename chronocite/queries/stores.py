@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronocite.operators.changes import winning_changes
+from chronocite.operators.changes import apply_changes, earliest_dates, winning_changes
 from chronocite.operators.edges import subtract
+from chronocite.operators.snapshots import DatedGraph
+from chronocite.plans.bloom import touching
 from chronocite.plans.lineage import save, scratch_folder
 from chronocite.queries.inputs import early_graph, whole_graph
 from chronocite.sources.tables import read_table
@@ -12,6 +14,7 @@ from chronocite.stores.distances import DistanceStore
 from chronocite.stores.increments import IncrementStore
 from chronocite.stores.papers import PaperStore
 from chronocite.stores.paths import PathStore
+from chronocite.years import EARLY_YEARS
 
 
 def edge_increment_store(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,6 +58,20 @@ def path_store_yearly_merge(spark: SparkSession, tables: str) -> DataFrame:
     return store.paths()
 
 
+def path_store_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored paths of 1997 after the feed's withdrawals and corrected dates are worked in."""
+    names = "citations", "paper_dates", "paper_date_feed"
+    citations, paper_dates, feed = (read_table(spark, tables, name) for name in names)
+    dates = save(earliest_dates(paper_dates)).table
+    store = PathStore(spark, scratch_folder(spark, "store"))
+    store.add_links(DatedGraph.from_dates(citations, dates, EARLY_YEARS).dated_links())
+    changed = save(feed.select("paper_id").distinct())
+    around = save(touching(citations, ["src", "dst"], changed)).table
+    corrected = DatedGraph.from_dates(around, apply_changes(dates, feed), EARLY_YEARS)
+    store.revise(changed.table, corrected.dated_links())
+    return store.paths()
+
+
 def distance_store_yearly_update(spark: SparkSession, tables: str) -> DataFrame:
     """The distances that are new or shorter when the store moves on from 1996 to 1997."""
     graph = early_graph(spark, tables)

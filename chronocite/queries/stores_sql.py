@@ -32,6 +32,14 @@ PATH_STORE_YEARLY_MERGE = statement(
     snapshots(1992, 1997), WEDGES, NEAR_PAIRS, "SELECT * FROM near_pairs"
 )
 
+_CORRECTED = f"""{DATE_CHANGES},
+cites AS (SELECT src, dst FROM citations),
+dates AS (SELECT paper_id AS id, year(pub_date)::INT AS y FROM dates_after WHERE y >= 1992)"""
+
+PATH_STORE_CORRECTIONS = statement(
+    snapshots(1992, 1997, _CORRECTED), WEDGES, NEAR_PAIRS, "SELECT * FROM near_pairs"
+)
+
 DISTANCE_STORE_YEARLY_UPDATE = statement(
     snapshots(1996, 1997),
     DISTANCES,

@@ -1,15 +1,20 @@
-"""Stored shortest paths of up to two hops, kept current as links are added."""
+"""Stored shortest paths of up to two hops, kept current as links come, go and change their year."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronocite.operators.edges import to_arcs, to_links
-from chronocite.operators.paths import two_hop_paths
-from chronocite.plans.lineage import save, scratch_scope
+from chronocite.operators.edges import ORDERED_ENDS, to_arcs, to_links
+from chronocite.operators.paths import paths_via_neighbor, two_hop_paths
+from chronocite.plans.joins import lookup_ends
+from chronocite.plans.lineage import Saved, save, scratch_scope
+from chronocite.plans.rows import aggregate
 from chronocite.stores.keyed import KeyedStore, Table
 
 _PAIR = ["src", "dst"]
+# Arcs are only appended: one that is ``removed`` cancels an earlier one. A lost pair has no path.
 _TABLES = {
-    "arcs": Table("year int, paper_id bigint, neighbor bigint", found_by=("paper_id",)),
+    "arcs": Table(
+        "year int, paper_id bigint, neighbor bigint, removed boolean", found_by=("paper_id",)
+    ),
     "paths": Table(
         "src bigint, dst bigint, hops int, first_year int, path array<bigint>", key=("src", "dst")
     ),
@@ -30,9 +35,7 @@ class PathStore:
         """
         with scratch_scope(self.store.spark):
             delivered = save(dated_links).table
-            around = self.store.read("arcs", save(to_arcs(delivered).select("paper_id").distinct()))
-            ends = around.selectExpr("year", "paper_id AS src", "neighbor AS dst")
-            known = save(to_links(ends, ["year"])).table
+            known = save(self._links_of(_ends(delivered))).table
             new = save(delivered.join(known, _PAIR, "anti"))
             if not new.rows:
                 return
@@ -41,11 +44,59 @@ class PathStore:
                 *_PAIR, "struct(hops, first_year, path) AS stored"
             )
             better = offers.table.join(stored, _PAIR, "left").where(
-                "stored IS NULL OR struct(hops, first_year, path) < stored"
+                "stored.hops IS NULL OR struct(hops, first_year, path) < stored"
             )
-            arcs = to_arcs(new.table, ["year"])
-            self.store.upsert(f"links-{self.store.version()}", arcs=arcs, paths=better)
+            self._commit(to_arcs(new.table, ["year"]), better)
+
+    def remove_links(self, links: DataFrame) -> None:
+        """Take out links ``(src, dst)``, either end first. Unknown links change nothing.
+
+        Only pairs whose stored path uses one of them are written: with the best path that is left,
+        or as lost. Another path is not even looked for where a paper has lost all its links.
+        """
+        with scratch_scope(self.store.spark):
+            named = save(to_links(links)).table
+            known = save(self._links_of(_ends(named))).table
+            lost = save(known.join(named, _PAIR, "semi"))
+            if not lost.rows:
+                return
+            # A pair's best path uses a lost link only if it is the best of those that do.
+            cut = save(two_hop_paths(lost, known))
+            stored = self.store.read("paths", cut.select(*_PAIR))
+            broken = save(stored.join(cut.table, [*_PAIR, "path"], "semi").select(*_PAIR)).table
+            unlinked = save(_ends(lost.table).subtract(_ends(known.join(named, _PAIR, "anti"))))
+            mendable = save(lookup_ends(broken, unlinked, how="anti")).table
+            left = save(self._links_of(_ends(mendable)).join(named, _PAIR, "anti"))
+            mended = broken.join(paths_via_neighbor(mendable, left), _PAIR, "left")
+            self._commit(to_arcs(lost.table, ["year", "true AS removed"]), mended)
+
+    def revise(self, papers: DataFrame, dated_links: DataFrame) -> None:
+        """Make ``dated_links`` the only links of the papers ``(paper_id)``.
+
+        That withdraws a paper without any, and moves those of a corrected paper to their new year.
+        Links of other papers may be among them, and are added. Removal and addition are a commit
+        each; after a crash between the two, the same call finishes the work.
+        """
+        with scratch_scope(self.store.spark):
+            current = save(dated_links).table
+            stored = self._links_of(papers.select("paper_id").distinct())
+            self.remove_links(stored.join(current, ["year", *_PAIR], "anti"))
+            self.add_links(current)
 
     def paths(self) -> DataFrame:
         """``(src, dst, hops, first_year, path)`` with ``src < dst``."""
-        return self.store.read("paths")
+        return self.store.read("paths").where("hops IS NOT NULL")
+
+    def _links_of(self, papers: DataFrame) -> DataFrame:
+        """``(year, src, dst)``: the stored links of some distinct papers."""
+        arcs = self.store.read("arcs", save(papers))
+        ends = arcs.withColumnsRenamed({"paper_id": "src", "neighbor": "dst"})
+        links = aggregate(ends, ["year", *ORDERED_ENDS], balance="sum(if(removed, -1, 1))")
+        return links.where("balance > 0").drop("balance")
+
+    def _commit(self, arcs: DataFrame, paths: DataFrame) -> None:
+        self.store.upsert(f"links-{self.store.version()}", arcs=arcs, paths=paths)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return to_arcs(pairs).select("paper_id").distinct()
