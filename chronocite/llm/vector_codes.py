@@ -17,17 +17,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronocite.llm.arrays import binary_array, list_array, struct_array
 from chronocite.plans.lineage import save
-from chronocite.plans.rows import aggregate
+from chronocite.plans.rows import aggregate, small_table
 
 MOST_ENTRIES = 256
 
 _IS_USABLE = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
 _ASSIGNMENT = "code binary, distances array<bigint>"
+_ENTRY = "part int, entry int, piece array<bigint>, scale bigint"
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,41 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        """Read the rows of :meth:`to_table` in any order. Missing or repeated rows are refused."""
+        rows = table.select("part", "entry", "piece", "scale").orderBy("part", "entry").collect()
+        parts, entries = (len({row[name] for row in rows}) for name in ("part", "entry"))
+        is_whole = [row[:2] for row in rows] == list(np.ndindex(parts, entries))
+        if not is_whole or len({row.scale for row in rows}) != 1:
+            raise ValueError("the table does not hold one whole set of codebooks")
+        pieces = np.array([row.piece for row in rows], np.int64)
+        return cls(pieces.reshape(parts, entries, -1), rows[0].scale)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """``(part, entry, piece, scale)``, to be stored beside the codes that it decodes."""
+        places = np.ndindex(self.entries.shape[:2])
+        rows = ((*place, self.entries[place].tolist(), self.scale) for place in places)
+        return small_table(spark, rows, _ENTRY)
+
     def encode(self, vectors: DataFrame) -> DataFrame:
         """Like :func:`compress`, for further vectors. Components past the trained ones are cut."""
+        return self.refine(vectors, rounds=0)[0]
+
+    def refine(self, vectors: DataFrame, rounds: int) -> tuple[DataFrame, "Codebooks"]:
+        """Like :func:`compress`, starting from these entries: training goes on where it ended."""
         parts, _, width = self.entries.shape
-        return _coded(_assign(_points(vectors, parts * width, self.scale), self.entries))
+        state, books = _points(vectors, parts * width, self.scale), self.entries
+        saved = moved = None
+        for _ in range(rounds):
+            spent, saved = saved, save(_assign(state, books, moved))
+            if spent:
+                spent.discard()
+            state, earlier, books = saved.table, books, _means(saved.table, books)
+            moved = (books != earlier).any(axis=2)
+            if not moved.any():
+                break
+        return _coded(_assign(state, books, moved)), Codebooks(books, self.scale)
 
     def decode(self, code: Column | str) -> Column:
         """The vector that a code stands for, at the middle of its grid cell; null for null."""
@@ -74,18 +106,8 @@ def compress(
         raise ValueError(f"a code needs parts, a scale and 1 to {MOST_ENTRIES} entries")
     longest = vectors.where(_IS_USABLE).selectExpr("max(size(embedding))").first()[0]
     width = math.ceil((longest or 1) / parts)
-    state = save(_points(vectors, parts * width, scale))
-    first = state.table.orderBy(F.asc_nulls_last("row.vec_id"), "point").limit(entries)
-    seeds = np.array([row.point for row in first.select("point").collect()], np.int64)
-    books, moved = seeds.reshape(-1, parts, width).swapaxes(0, 1), None
-    for _ in range(rounds):
-        spent, state = state, save(_assign(state.table, books, moved))
-        spent.discard()
-        earlier, books = books, _means(state.table, books)
-        moved = (books != earlier).any(axis=2)
-        if not moved.any():
-            break
-    return _coded(_assign(state.table, books, moved)), Codebooks(books, scale)
+    seeds = _first_points(vectors, entries, parts * width, scale).reshape(-1, parts, width)
+    return Codebooks(seeds.swapaxes(0, 1), scale).refine(vectors, rounds)
 
 
 def nearest(pieces: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +155,16 @@ def _points(vectors: DataFrame, size: int, scale: int) -> DataFrame:
     )
 
 
+def _first_points(vectors: DataFrame, count: int, size: int, scale: int) -> np.ndarray:
+    """The points with the smallest ids. Finding the ids first spares all others the grid."""
+    usable = vectors.select("vec_id", "embedding").where(_IS_USABLE)
+    ids = usable.select("vec_id").dropna().orderBy("vec_id").limit(count).collect()
+    if len(ids) == count:
+        usable = usable.where(F.col("vec_id") <= ids[-1].vec_id)
+    first = _points(usable, size, scale).orderBy(F.asc_nulls_last("row.vec_id"), "point")
+    return np.array([row.point for row in first.limit(count).collect()], np.int64)
+
+
 def _assign(state: DataFrame, books: np.ndarray, moved: np.ndarray | None = None) -> DataFrame:
     """``(row, point, code, distances)``. Without ``moved``, nothing was assigned before."""
 

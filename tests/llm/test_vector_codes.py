@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronocite.llm import queries, queries_sql, vector_codes
-from chronocite.llm.vector_codes import compress
+from chronocite.llm.vector_codes import Codebooks, compress
 from chronocite.plans.rows import small_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm import plain
@@ -73,6 +73,26 @@ def test_codebooks_encode_further_vectors_and_decode_their_codes(spark):
     assert coded.where(books.decode(sometimes).isNotNull()).count() == 5
 
 
+def test_training_goes_on_from_stored_codebooks(spark, tmp_path):
+    vectors, folder = random_vectors(300, 8, 300), str(tmp_path / "codebooks")
+    _, books = compress(table(spark, enumerate(vectors)), parts=4, entries=12, rounds=1)
+    books.to_table(spark).repartition(3).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    coded, books = Codebooks.from_table(stored).refine(table(spark, enumerate(vectors)), rounds=2)
+    expected, entries = plain.product_codes(vectors, parts=4, entries=12, rounds=3)
+    assert books.entries.tolist() == entries
+    assert_rows(coded, [(vec_id, *row) for vec_id, row in enumerate(expected)])
+    for damaged in (stored.limit(0), stored.limit(47), stored.union(stored)):
+        with pytest.raises(ValueError, match="whole set"):
+            Codebooks.from_table(damaged)
+
+
+def test_equal_ids_at_the_last_seed_are_taken_in_order_of_their_vectors(spark):
+    rows = [(None, [0.0]), (0, None), (1, [4.0]), (2, [3.0]), (2, [1.0]), (2, [2.0]), (3, [0.5])]
+    _, books = compress(table(spark, rows), parts=1, entries=3, rounds=0, scale=1)
+    assert books.entries.ravel().tolist() == [4, 1, 2]
+
+
 def test_odd_rows(spark):
     rows = [(None, [1.0, 1.0, 1.0]), (7, [-0.001]), (7, []), (7, []), (3, [0.5, 0.25, 1e300])]
     vectors = with_clashing_columns(table(spark, [*rows, *enumerate(UNUSABLE)]))
