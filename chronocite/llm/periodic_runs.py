@@ -9,6 +9,7 @@ Their fragments are then brought together by document and period, and stitched i
 The work is the number of words times the number of octaves, whatever the text repeats.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -48,6 +49,7 @@ _TILE = {
 _FRAGMENT = "period bigint, start bigint, end bigint"
 _WORD = np.dtype("<i4")
 _NO_WORD = -1
+_SPACED_WORD = re.compile(rb"\s*\S+")
 
 
 @dataclass(frozen=True)
@@ -81,16 +83,22 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return stitch(solve_in_place(short, rule).union(solve_tiles(dealt)), rule)
 
 
-def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+def collapse_runs(
+    docs: DataFrame, rule: RunRule = RunRule(), single_spaced: bool = True
+) -> DataFrame:
     """``docs`` with each run cut down to its first period, and the words joined by single spaces.
 
     A word goes if any run holds it past that run's first period. Every row is returned, a repeated
     one as often as it came, with ``runs``, its ``(start, period, length)`` in that order,
     ``n_words`` before the cut and ``n_dropped``. A null text becomes empty.
+
+    Unless ``single_spaced``, a word goes with the white space before it and all other white space
+    stays, so lines and indentation survive and a text without runs is unchanged.
     """
     listed = "array_sort(collect_list(struct(start, period, length)))"
     found = save(aggregate(find_runs(docs, rule), DOC_KEY, runs=listed))
-    cut = per_text(_collapse, "text binary, n_words bigint, n_dropped bigint", "runs")
+    collapse = partial(_collapse, single_spaced=single_spaced)
+    cut = per_text(collapse, "text binary, n_words bigint, n_dropped bigint", "runs")
     # Runs grow with the corpus, so they are never broadcast; the texts are shuffled but not sorted.
     return join_findings(docs, found.table.hint("shuffle_hash")).withColumns(
         {
@@ -242,16 +250,17 @@ def _periods_across(
             yield period, behind, ahead
 
 
-def _collapse(texts: list[bytes], runs: pa.ListArray) -> pa.Array:
+def _collapse(texts: list[bytes], runs: pa.ListArray, single_spaced: bool) -> pa.Array:
     collapsed, n_words, n_dropped = [], [], []
     for text, own_runs in zip(texts, runs.to_pylist(), strict=True):
-        kept = words = text.split()
+        body = text.rstrip()
+        kept = words = body.split() if single_spaced else _SPACED_WORD.findall(body)
         if own_runs:
             stays = np.ones(len(words), bool)
             for run in own_runs:
                 stays[run["start"] + run["period"] : run["start"] + run["length"]] = False
             kept = list(compress(words, stays.tolist()))
-        collapsed.append(b" ".join(kept))
+        collapsed.append(b" ".join(kept) if single_spaced else b"".join(kept) + text[len(body) :])
         n_words.append(len(words))
         n_dropped.append(len(words) - len(kept))
     return struct_array(text=pa.array(collapsed, pa.binary()), n_words=n_words, n_dropped=n_dropped)

@@ -107,3 +107,18 @@ def test_an_empty_table_has_no_runs(spark):
 def test_a_single_repeat_is_refused():
     with pytest.raises(ValueError, match="at least 2"):
         RunRule(min_repeats=1)
+
+
+def test_lines_and_indentation_can_be_kept(spark):
+    untouched = ["", " \n", "if x:\r\n\tgo  on\u00a0é\n", "end" + " " * 200_000]
+    cases = [
+        *((text, text, 0) for text in untouched),
+        (None, "", 0),
+        ("  Title\n\nha ha\tha  ha ha ha\nbye \n", "  Title\n\nha\nbye \n", 5),
+        ("\tbuy now\n" * 5, "\tbuy now\n", 8),
+    ]
+    rows = [(doc_id, case[0]) for doc_id, case in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    cut = periodic_runs.collapse_runs(docs, single_spaced=False)
+    expected = [(doc_id, *case[1:]) for doc_id, case in enumerate(cases)]
+    assert_rows(cut.select("doc_id", "text", "n_dropped"), expected)
