@@ -95,6 +95,25 @@ def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return taken.selectExpr("doc.*", "explode(sequence(1L, copies)) AS copy")
 
 
+def summarize_mix(plan: DataFrame) -> DataFrame:
+    """What a plan does with each source, to be looked over before any text is copied.
+
+    Gives ``(source, docs, source_size, target, taken, unique_words, most_copies, miss)``. Of the
+    words ``taken``, ``unique_words`` counts first copies alone. ``miss`` is the share by which
+    they exceed the target, negative if they fall short and null without a target.
+    """
+    return aggregate(
+        plan,
+        ["source"],
+        docs="count(1)",
+        source_size="max(source_size)",
+        target="max(target)",
+        taken="sum(copies * size)",
+        unique_words="sum(if(copies > 0, size, 0))",
+        most_copies="max(copies)",
+    ).selectExpr("*", "try_divide(taken, target) - 1 AS miss")
+
+
 def source_targets(
     sizes: DataFrame, weights: DataFrame, total_words: float | None = None, max_copies: int = 3
 ) -> DataFrame:

@@ -130,6 +130,19 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
     )
 
 
+def test_the_summary_tells_repeats_from_unique_words_and_how_far_a_target_is_missed(spark):
+    rows = [(n, "a b", "web" if n < 10 else "code", None) for n in range(14)]
+    rows += [(20, "w " * 10, "book", None), (21, None, None, None)]
+    plan = plan_mix(corpus(spark, rows), weights(spark, web=5, code=10, book=4), total_words=38)
+    expected = [
+        ("web", 10, 20, 10, 10, 10, 1, 0),
+        ("code", 4, 8, 20, 20, 8, 3, 0),
+        ("book", 1, 10, 8, 10, 10, 1, 0.25),
+        (None, 1, 0, 0, 0, 0, 0, None),
+    ]
+    assert_rows(mixing.summarize_mix(plan), expected)
+
+
 def test_word_variety(spark):
     docs = corpus(spark, [(0, "a b a a", "", None), (1, None, "", None)])
     assert rows_of(docs.select("doc_id", mixing.word_variety())) == [(0, 0.5), (1, 0.0)]
