@@ -258,9 +258,7 @@ def sum_dependencies(tiles: Tiles) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(len(tiles.ids))
     for sources, search in tiles.searches():
         levels = list(search)
-        routes = [np.ones(len(sources))]
-        for level in levels:
-            routes.append(np.bincount(level.children, routes[-1][level.parents]))
+        routes = _count_routes(sources, levels)
         dependency = np.zeros(len(routes[-1]))
         for level in reversed(levels):
             np.add.at(totals, level.papers, dependency)
@@ -269,6 +267,30 @@ def sum_dependencies(tiles: Tiles) -> Iterator[pa.RecordBatch]:
     yield tiles.output(np.arange(len(totals)), paper_id=tiles.ids, dependency=totals)
 
 
+def sum_far_dependencies(tiles: Tiles) -> Iterator[pa.RecordBatch]:
+    """The same, where a path counts twice past its middle, once there and not at all before."""
+    totals = np.zeros(len(tiles.ids))
+    for sources, search in tiles.searches():
+        levels = list(search)
+        routes, by_length = _count_routes(sources, levels), {}
+        for hops, level in reversed(list(enumerate(levels, start=1))):
+            for length, dependency in by_length.items():
+                np.add.at(totals, level.papers, (2 if length < 2 * hops else 1) * dependency)
+            own, owed, by_length = routes.pop(), by_length | {hops: 1}, {}
+            for length in range(hops, min(len(levels), 2 * (hops - 1)) + 1):
+                credit = (owed[length] / own)[level.children]
+                by_length[length] = routes[-1] * np.bincount(level.parents, credit, len(routes[-1]))
+    yield tiles.output(np.arange(len(totals)), paper_id=tiles.ids, dependency=totals)
+
+
+def _count_routes(sources: np.ndarray, levels: Sequence[Level]) -> list[np.ndarray]:
+    """For the sources and each level, the number of shortest routes to each entry."""
+    routes = [np.ones(len(sources))]
+    for level in levels:
+        routes.append(np.bincount(level.children, routes[-1][level.parents]))
+    return routes
+
+
 def _guests(weights: pa.RecordBatch, hosts: np.ndarray, papers: int) -> np.ndarray:
     """By paper and depth, how many further papers it stands for."""
     if not len(hosts):

@@ -44,15 +44,19 @@ class DistanceSearch:
     ``sources`` is a subset of their members, by default all. With ``directed``, a link is followed
     only between ``src`` and ``dst`` in that order, which the histograms support. ``fold`` says
     whether undirected histograms of all sources are counted on the folded graph; by default they
-    are if the search is costly.
+    are if the search is costly. A search that spends more than a bit on each source repays tiles of
+    fewer ``sources_per_tile``.
     """
 
+    _sum_dependencies = staticmethod(kernel.sum_dependencies)
+
     def __init__(
         self,
         components: Components,
         sources: DataFrame | None = None,
         directed: bool = False,
         fold: bool | None = None,
+        sources_per_tile: int = SOURCES_PER_TILE,
     ) -> None:
         self._components = components
         self._directed = directed
@@ -78,7 +82,7 @@ class DistanceSearch:
         # A component is sliced by its share of the work, so there are no more copies than tasks.
         self._tasks = limits.task_count(self._spark, self._sizes.rows)
         share = f"{self._tasks} * ({work} / {self._sizes.work}D)"
-        slices = f"int(ceil(least(sources / {SOURCES_PER_TILE}, {share})))"
+        slices = f"int(ceil(least(sources / {sources_per_tile}, {share})))"
         self._small = sizes.where(fits).select(*self._component, f"{slices} AS slices")
         self._large = sizes.where(f"NOT {fits}").select(*self._component)
 
@@ -150,7 +154,7 @@ class DistanceSearch:
     def dependencies(self) -> DataFrame:
         """``(*by, paper_id, dependency)``: each paper's share of the sources' shortest paths."""
         paper = [*self._by, "paper_id"]
-        shares = self._in_tiles(kernel.sum_dependencies, "paper_id bigint, dependency double")
+        shares = self._in_tiles(self._sum_dependencies, "paper_id bigint, dependency double")
         shares = aggregate(shares, paper, dependency="sum(dependency)")
         for sources, adjacency in self._with_arcs(self._waves(sources_per_row=1)):
             both = shares.unionByName(self._joined_dependencies(sources, adjacency))
