@@ -6,9 +6,11 @@ import statistics
 from collections import Counter
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from chronocite import DatedGraph
+from chronocite.kernels import registers
 from chronocite.operators import growth, sketches
 from chronocite.plans import limits
 from chronocite.queries import degrees, estimates
@@ -224,3 +226,23 @@ def test_cohorts_add_up_to_their_snapshots_across_many_cells(spark):
     with settings(spark, {limits.TASK_ROWS: 200}):
         parts = sketches.estimate_cohort_distances(graph).groupBy("snapshot_year").sum("pairs")
         assert dict(rows_of(parts)) == pytest.approx(dict(rows_of(whole)), abs=3)
+
+
+def test_cells_are_stored_compressed_and_write_one_compressed_letter_to_each_other(spark):
+    links = [*star(0, range(1, 1000)), *random_links(range(1, 1000), 3000)]
+    flood = sketches.start_flood(links_table(spark, links).selectExpr("12 AS span", "*"), 12)
+    flood.advance()
+    flood.advance()
+    cells = flood.cells().toArrow()
+    coupons = sketches.Coupons.for_papers(1000, sketches.STANDARD_ERROR)
+    layout = registers.Registers(coupons.count, 12)
+    mail = pa.Table.from_batches(registers.send(layout, cells.to_batches()))
+    assert len(mail) == len(cells) ** 2
+    assert mail.nbytes < 2 * len(links) * layout.blocks * registers.BLOCK_BYTES / 50
+    assert cells["tally"].nbytes + cells["reach"].nbytes < 1000 * 12
+
+
+def test_sketches_keep_the_most_extreme_ids(spark):
+    papers = [-(2**63), *range(20), 2**63 - 1]
+    found = sketches.estimate_profiles(links_table(spark, chain(papers)), max_hops=1)
+    assert [row[0] for row in rows_of(found)] == papers
