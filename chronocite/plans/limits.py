@@ -50,6 +50,11 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(2, cores(spark), min(most, math.ceil(rows / task_rows(spark))))
 
 
+def share_count(spark: SparkSession, rows: int) -> int:
+    """One task per ``task_rows`` however many that makes, for steps that hold all their rows."""
+    return max(2, cores(spark), math.ceil(rows / task_rows(spark)))
+
+
 def bucket_count(spark: SparkSession, wanted: int) -> int:
     """``wanted`` buckets, but one for every core and no more than a table may have."""
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))

@@ -11,6 +11,7 @@ from chronocite.operators.components import Components, find_components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.edges import ORDERED_ENDS, symmetrize, to_arcs
 from chronocite.operators.snapshots import DatedGraph
+from chronocite.plans import limits
 from chronocite.plans.joins import grid_join, lookup, lookup_ends
 from chronocite.plans.lineage import Saved, save, save_outcome, scratch_scope
 from chronocite.plans.rows import aggregate
@@ -75,7 +76,13 @@ class DistanceStore:
         sources = lookup(graph.members.table, papers, ["paper_id"], "semi")
         found = DistanceSearch(graph, sources).pairs(upward=upward)
         stored = self.distances_from(papers).withColumnRenamed("hops", "old_hops")
-        return found.join(stored, _PAIR, "left").where("NOT hops <=> old_hops")
+        sizes = lookup(sources, graph.summary, ["label"])
+        pairs = sizes.selectExpr("coalesce(sum(papers), 0)").first()[0]
+        # Pairs compress so well that tasks sized by shuffled bytes would get far too many.
+        both = found.unionByName(stored, allowMissingColumns=True)
+        dealt = both.repartition(limits.share_count(self.store.spark, 2 * pairs), "src")
+        compared = aggregate(dealt, _PAIR, hops="max(hops)", old_hops="max(old_hops)")
+        return compared.where("hops IS NOT NULL AND NOT hops <=> old_hops")
 
     def _gains(self, links: DataFrame) -> DataFrame:
         """``(src, dst, hops, old_hops)`` of the pairs that ``links`` join or bring closer.
@@ -133,15 +140,27 @@ class DistanceStore:
         cut = lost.where("hops = 1").selectExpr("src", "dst AS paper_id")
         passing = grid_join(cut, lost, ["src"]).selectExpr("paper_id src", "dst", "hops + 1 hops")
         stored = self.distances_from(save(cut.select("paper_id").distinct()))
-        at_risk = save(stored.join(passing, [*_PAIR, "hops"], "semi")).table
-        at_risk = save(lookup_ends(at_risk, pieces).where("src_piece = dst_piece")).table
+        at_risk = save(_sift(save(stored), passing, "semi")).table
+        at_risk = save(lookup_ends(at_risk, pieces).where("src_piece = dst_piece"))
 
         arcs = to_arcs(links).withColumnRenamed("paper_id", "src")
-        ways_in = save(grid_join(at_risk.select(*_PAIR, "hops"), arcs, ["src"])).table
-        before = self.distances_from(save(ways_in.selectExpr("neighbor AS paper_id").distinct()))
+        ways_in = save(grid_join(at_risk.table.select(*_PAIR, "hops"), arcs, ["src"]))
+        neighbors = save(ways_in.table.selectExpr("neighbor AS paper_id").distinct())
+        before = self.distances_from(neighbors)
         as_short = before.selectExpr("src AS neighbor", "dst", "hops + 1 AS hops")
-        spared = ways_in.join(as_short, as_short.columns, "semi")
-        return at_risk.join(spared, _PAIR, "anti").selectExpr("dst AS paper_id").distinct()
+        spared = _sift(ways_in, as_short, "semi").select(*_PAIR)
+        return _sift(at_risk, spared, "anti").selectExpr("dst AS paper_id").distinct()
+
+
+def _sift(pairs: Saved, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``others``, in tasks sized by rows and not by bytes.
+
+    It never broadcasts: pairs that are small in a file can make a very large hash table.
+    """
+    saved, on = save(others), others.columns
+    tasks = limits.share_count(others.sparkSession, pairs.rows + saved.rows)
+    left, right = (side.table.repartition(tasks, *on) for side in (pairs, saved))
+    return left.join(right.hint("merge"), on, how)
 
 
 def _papers_of(links: DataFrame) -> DataFrame:
