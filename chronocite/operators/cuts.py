@@ -108,17 +108,23 @@ def _closing_links(links: DataFrame, tree: Saved, ladders: list[Saved]) -> DataF
         "if(dst_hops > src_hops, dst_parent, dst) AS dst",
         "least(src_hops, dst_hops) AS hops",
     )
-    climbing = save(level)
+    starts = save(level).table
+    # A leap to the root or past it moves nothing, so a link joins in at its first shorter one.
+    climbing = None
     for power, ladder in reversed(list(enumerate(ladders))):
-        climbed = lookup_ends(climbing.table, ladder, how="left").selectExpr(
+        deep = starts.where(f"hops > {2**power} AND hops <= {2 ** (power + 1)}")
+        deep = deep.union(climbing.table) if climbing else deep
+        climbed = lookup_ends(deep, ladder, how="left").selectExpr(
             "link",
             "if(src_above <> dst_above, src_above, src) AS src",
             "if(src_above <> dst_above, dst_above, dst) AS dst",
             f"if(src_above <> dst_above, hops - {2**power}, hops) AS hops",
         )
         spent, climbing = climbing, save(climbed)
-        spent.discard()
-    return climbing.table.selectExpr("link.*", "hops - 1 AS highest")
+        if spent:
+            spent.discard()
+    ended = starts.where("hops <= 1").union(climbing.table) if climbing else starts
+    return ended.selectExpr("link.*", "hops - 1 AS highest")
 
 
 def _subtrees(tree: Saved, closing: DataFrame, ladders: list[Saved]) -> DataFrame:

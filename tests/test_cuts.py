@@ -2,11 +2,12 @@
 
 import pytest
 
+from chronocite.operators import cuts
 from chronocite.operators.cuts import find_bridges, find_cut_papers
 from chronocite.queries import structure
 from chronocite.queries.shared_sql import snapshots, statement
 from tests import brute_force
-from tests.builders import chain, clique, links_table, random_links, star, with_trees
+from tests.builders import chain, clique, links_table, random_links, star, watching, with_trees
 from tests.compare import assert_rows, run_sql
 
 
@@ -52,3 +53,10 @@ def test_the_bridges_of_a_whole_collection(spark, request, name):
     links = run_sql(tables, statement(snapshots(2003, 2003), "SELECT a, b FROM links"))
     expected = brute_force.bridges(brute_force.neighbors(links))
     assert_rows(structure.bridge_links(spark, tables), expected)
+
+
+def test_links_near_the_root_do_not_climb_the_whole_height_of_the_tree(spark):
+    links = [*clique(range(20)), *chain([0, *range(100, 119), 0]), (109, 200)]
+    with watching(cuts, "save") as saved:
+        assert_rows(find_bridges(links_table(spark, links)), [(109, 200, 1, 78)])
+    assert sum(each.rows for each in saved if "link" in each.table.columns) < len(links)
