@@ -1,36 +1,50 @@
 """Merge the papers that the links of one task join."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from chronocite.kernels.numbering import loads, number_groups, number_papers, with_keys
 
+_OUTPUT_ROWS = 2**15
+
 
 def nominate_leaders(
     batches: Iterable[pa.RecordBatch], by: Sequence[str], rows: int
 ) -> Iterator[pa.RecordBatch]:
     """For each load of ``rows`` links: every paper, with the lowest draw that it is joined to."""
-    return (_leaders(links, by) for links in loads(batches, rows))
+    return chain.from_iterable(map(partial(_leaders, by=by), loads(batches, rows)))
 
 
-def _leaders(links: pa.RecordBatch, by: Sequence[str]) -> pa.RecordBatch:
+def _leaders(links: pa.RecordBatch, by: Sequence[str]) -> Iterator[pa.RecordBatch]:
     ids, rows, src, dst = number_papers(links, number_groups(links, by))
-    draws = np.empty(len(ids), np.int64)
-    draws[src], draws[dst] = links["src_draw"].to_numpy(), links["dst_draw"].to_numpy()
-    by_draw = np.argsort(draws)
-    place = np.argsort(by_draw)
+    by_draw = _in_order_of_draws(links, len(ids), src, dst)
+    place = np.empty_like(by_draw)
+    place[by_draw] = np.arange(len(ids), dtype=place.dtype)
     leaders = by_draw[lowest_connected(len(ids), place[src], place[dst])[place]]
-    degree = np.bincount(np.concatenate([src, dst]))
-    return with_keys(
-        links, by, rows, paper_id=ids, label=ids[leaders], draw=draws[leaders], degree=degree
-    )
+    degree = np.bincount(src, minlength=len(ids))
+    degree += np.bincount(dst, minlength=len(ids))
+    for first in range(0, len(ids), _OUTPUT_ROWS):
+        part = slice(first, first + _OUTPUT_ROWS)
+        columns = {"paper_id": ids[part], "label": ids[leaders[part]], "degree": degree[part]}
+        # As copies, the rows on their way out do not keep the whole load alive.
+        yield with_keys(links, by, rows[part], **{name: x.copy() for name, x in columns.items()})
+
+
+def _in_order_of_draws(
+    links: pa.RecordBatch, size: int, src: np.ndarray, dst: np.ndarray
+) -> np.ndarray:
+    draws = np.empty(size, np.int64)
+    draws[src], draws[dst] = links["src_draw"].to_numpy(), links["dst_draw"].to_numpy()
+    return np.argsort(draws).astype(np.int32)
 
 
 def lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Union-find on all links at once: hook each root under a lower one, then flatten."""
-    root = np.arange(size)
+    root = np.arange(size, dtype=src.dtype)
     while src.size:
         np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
         while not np.array_equal(root, higher := root[root]):

@@ -22,10 +22,9 @@ def loads(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBat
     for batch in filter(len, batches):
         held.append(batch)
         if sum(map(len, held)) >= rows:
-            yield pa.concat_batches(held)
-            held = []
+            yield _drain(held)
     if held:
-        yield pa.concat_batches(held)
+        yield _drain(held)
 
 
 def whole_groups(
@@ -57,9 +56,10 @@ def number_groups(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 def number_papers(links: pa.RecordBatch, groups: np.ndarray) -> Numbering:
     """Number the ends of ``links``. The same id in two groups is two papers."""
     ends = np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()])
-    ids, codes = np.unique(ends, return_inverse=True)
-    papers = np.tile(groups, 2) * len(ids) + codes
-    _, first, numbers = np.unique(papers, return_index=True, return_inverse=True)
+    first, numbers = _rank(ends)
+    if groups.any():
+        numbers += np.tile(groups * len(first), 2)
+        first, numbers = _rank(numbers)
     return Numbering(ends[first], first % links.num_rows, *np.split(numbers, 2))
 
 
@@ -68,3 +68,24 @@ def with_keys(
 ) -> pa.RecordBatch:
     """An output batch: the ``keys`` of the given ``rows`` of ``source``, then ``columns``."""
     return pa.record_batch({**{key: source[key].take(rows) for key in keys}, **columns})
+
+
+def _drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that no row is held twice."""
+    joined = pa.concat_batches(held)
+    held.clear()
+    return joined
+
+
+def _rank(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct value in ascending order, and each value's place among them.
+
+    ``np.unique`` gives the same, but holds several more copies of the values while it does.
+    """
+    order = np.argsort(values)
+    opens = np.ones(len(values), bool)
+    opens[1:] = np.diff(values[order])
+    numbers = np.empty(len(values), np.int64)
+    numbers[order] = np.cumsum(opens, dtype=np.int32)
+    numbers -= 1
+    return order[opens], numbers

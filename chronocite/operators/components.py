@@ -202,12 +202,11 @@ def _merge_groups(
 
 
 def _choose_leaders(links: DataFrame, by: tuple[str, ...], seed: int) -> DataFrame:
-    drawn = links.selectExpr(
-        "*", f"xxhash64({seed}, src) AS src_draw", f"xxhash64({seed}, dst) AS dst_draw"
-    )
-    schema = schema_of(links, by, "paper_id bigint, label bigint, draw bigint, degree bigint")
+    draws = (f"xxhash64({seed}, bigint({end})) AS {end}_draw" for end in ("src", "dst"))
+    drawn = links.selectExpr("*", *draws)
+    schema = schema_of(links, by, "paper_id bigint, label bigint, degree bigint")
     nominate = partial(nominate_leaders, by=by, rows=limits.task_rows(links.sparkSession))
-    nominated = drawn.mapInArrow(nominate, schema)
-    return aggregate(
-        nominated, [*by, "paper_id"], label="min_by(label, draw)", degree="sum(degree)"
-    )
+    # A load names each paper once, so grouping ahead of the shuffle would only widen the rows.
+    nominated = drawn.mapInArrow(nominate, schema).repartition(*by, "paper_id")
+    label = f"min_by(label, xxhash64({seed}, label))"
+    return aggregate(nominated, [*by, "paper_id"], label=label, degree="sum(degree)")

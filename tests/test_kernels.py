@@ -2,9 +2,11 @@
 
 import subprocess
 import sys
+import tracemalloc
 from collections import Counter
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -121,3 +123,18 @@ def test_executors_need_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps([search.run, search.count_pairs, nominate_leaders, settle_bounds])
     load = "import pickle, sys; sys.modules['chronocite'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
+@pytest.mark.parametrize("loads", [1, 4])
+def test_choosing_leaders_takes_few_bytes_per_link_of_one_load(loads):
+    rows = 200_000
+    src, dst = np.arange(2 * rows).reshape(2, -1)
+    load = pa.record_batch({"src": src, "dst": dst, "src_draw": src, "dst_draw": dst})
+    list(nominate_leaders([load[:1]], (), rows))
+    tracemalloc.start()
+    try:
+        assert sum(map(len, nominate_leaders([load] * loads, (), rows))) == 2 * rows * loads
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 120 * rows
