@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from chronocite.operators.edges import symmetrize
 from chronocite.operators.fits import fit_lines
 from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, every_year, in_snapshots
-from chronocite.plans.joins import lookup_ends
+from chronocite.plans import limits
+from chronocite.plans.joins import HotKeys, lookup, lookup_ends
 from chronocite.plans.lineage import save
 from chronocite.plans.rows import aggregate, over, top_rows
 from chronocite.years import Years
@@ -106,7 +107,23 @@ def _link_ends(dated_links: DataFrame) -> DataFrame:
 def _histories(events: DataFrame, years: Years) -> DataFrame:
     """Per paper, the ``totals`` of ``amount`` before the first year and at the end of each."""
     sums = ", ".join(f"sum(if(year <= {year}, amount, 0))" for year in years)
-    return aggregate(events, ["paper_id"], since="min(year)", totals=f"array(0L, {sums})")
+    dealt = _by_paper(events)
+    return aggregate(dealt, ["paper_id"], since="min(year)", totals=f"array(0L, {sums})")
+
+
+def _by_paper(events: DataFrame) -> DataFrame:
+    """``events`` in as many tasks as keep each one's share in bounds, a paper's all in the same.
+
+    Summing ahead of the shuffle would have each task hold a total per year for most papers that it
+    meets. Only the events of hubs are summed there, which keeps the shares even.
+    """
+    saved = save(events)
+    rows, hubs = saved.table, HotKeys.find(saved.table, ["paper_id"]).parts.select("paper_id")
+    if hubs.rows:
+        of_hubs = lookup(rows, hubs, ["paper_id"], "semi")
+        summed = aggregate(of_hubs, ["paper_id", "year"], amount="sum(amount)")
+        rows = lookup(rows, hubs, ["paper_id"], "anti").unionByName(summed)
+    return rows.repartition(limits.share_count(rows.sparkSession, saved.rows), "paper_id")
 
 
 def _yearly_counts(events: DataFrame, years: Years, name: str) -> DataFrame:
