@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chronocite import DatedGraph, Years
 from chronocite.operators import communities, cores, descent, edges, growth, neighbors, paths
-from chronocite.plans import limits
+from chronocite.plans import limits, lineage
 from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.lineage import save
 from chronocite.plans.rows import small_table
@@ -192,3 +192,21 @@ def test_a_local_sweep_follows_few_links_and_decides_like_a_full_one(spark, eith
         local = communities._ties_near_moves(papers, adjacency)
         assert [ties.where("NOT is_home").count() for ties in (full, local)] == [1800, 90]
         assert_rows(communities._sweep(local, 1800, 2), rows_of(communities._sweep(full, 1800, 2)))
+
+
+def test_a_paper_of_the_largest_circle_is_written_once_each_way(spark):
+    steps = [(paper, (3 * paper + n) % 200) for paper in range(200) for n in range(3)]
+    steps = [(src, dst) for src, dst in steps if src != dst]
+    with watching(lineage, "save_to") as saved:
+        found = descent.find_cycles(links_table(spark, steps))
+    assert_rows(found, [(paper, 0, 200) for paper in range(200)])
+    assert sum(each.rows for each in saved if "lowest" in each.table.columns) < 2 * 200
+
+
+def test_late_offers_meet_only_the_draws_of_their_own_papers(spark):
+    known = save(spark.range(1000).selectExpr("true AS down", "id AS paper_id", "5L AS lowest"))
+    latest = save(known.table.where("paper_id = 0").withColumn("lowest", F.expr("2L")))
+    offers = spark.range(3).selectExpr("true AS down", "id AS paper_id", "3 + id AS lowest")
+    with settings(spark, {limits.TASK_ROWS: 100}), watching(descent, "touching") as sifted:
+        assert_rows(descent._new_draws(offers, [known, latest]), [(True, 1, 4)])
+    assert sifted[0].count() < 20
