@@ -1,11 +1,32 @@
 """Lower the core bounds of one task's papers as far as their own links allow."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 from chronocite.kernels.numbering import whole_groups
+from chronocite.kernels.relay import History, Papers, Rule, Turn
+
+BOUNDS = "degree bigint, bound bigint"
+
+
+def falling(ceiling: int) -> Rule:
+    """The rule by which bounds fall from a ``ceiling`` that no core number passes.
+
+    For each *h* up to its bound, a paper keeps its *support*: the number of neighbors whose bounds
+    are at least *h*. So it needs to hear only of falls, each as the bounds before and after.
+    """
+    return Rule(partial(_first_falls, ceiling), _count_falls, _next_falls)
+
+
+def last_bounds(papers: Papers, history: History) -> dict[str, np.ndarray]:
+    """The ``BOUNDS`` of each paper after all of its falls."""
+    bound = papers.leaving.copy()
+    for _, senders, falls in history:
+        bound[senders] = falls[:, 1]
+    return {"degree": papers.leaving, "bound": bound}
 
 
 def settle_cells(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -37,6 +58,37 @@ def settle_bounds(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"paper_id": ids, "degree": degree, "bound": bound, "before": before})
 
 
+def _first_falls(ceiling: int, papers: Papers) -> Turn:
+    bound = np.minimum(papers.leaving, ceiling).astype(np.int32)
+    support = np.repeat(papers.leaving.astype(np.min_scalar_type(papers.leaving.max())), bound)
+    falls = np.column_stack([np.full_like(bound, ceiling), bound])
+    return Turn(np.arange(len(bound)), falls, [bound, support])
+
+
+def _next_falls(kept: Sequence[np.ndarray], targets: np.ndarray, falls: np.ndarray) -> Turn:
+    before, support = kept
+    starts, slots = np.cumsum(before) - before, len(support) + 1
+    ending, beginning = (
+        np.bincount(starts[targets] + np.minimum(at, before[targets]), falls[:, 2], slots)
+        for at in falls[:, :2].T
+    )
+    support -= np.cumsum((beginning - ending)[:-1].astype(np.int64)).astype(support.dtype)
+    holds = support > np.arange(len(support)) - np.repeat(starts, before)
+    fallen, by = np.unique_counts(np.searchsorted(starts, np.flatnonzero(~holds), "right") - 1)
+    bound = before.copy()
+    bound[fallen] -= by
+    return Turn(fallen, np.column_stack([before[fallen], bound[fallen]]), [bound, support[holds]])
+
+
+def _count_falls(targets: np.ndarray, falls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each target's distinct falls, with the number of neighbors that took each."""
+    numbers = np.cumsum(np.diff(targets, prepend=targets[0]) > 0)
+    width = int(falls.max()) + 1
+    codes = np.ravel_multi_index((numbers, *falls.T), (numbers[-1] + 1, width, width))
+    _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
+    return targets[firsts], np.column_stack([falls[firsts], counts.astype(np.int32)])
+
+
 def _h_indexes(paper: np.ndarray, offer: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """For each paper in ascending order, the greatest h with h offers of at least h."""
     order = np.lexsort((-offer, paper))

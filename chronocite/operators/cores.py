@@ -7,38 +7,60 @@ the links of the papers that were *shaken* in that way.
 
 One fall sets off others mainly among papers with the same bound. Those are therefore sent to the
 same task, which follows the cascade to its end without a shuffle per step.
+
+In a large graph they fill many tasks, and a cascade takes many passes. There each paper keeps count
+of its neighbors' bounds, and a pass sends only the falls, by :mod:`chronocite.plans.relay`.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chronocite.kernels.cores import settle_cells
+from chronocite.kernels.cores import BOUNDS, falling, last_bounds, settle_cells
 from chronocite.operators.edges import to_arcs
 from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans import limits
 from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.joins import lookup, summarize
 from chronocite.plans.lineage import Saved, save, save_outcome
+from chronocite.plans.relay import Relay, repays_relay
 from chronocite.plans.rows import aggregate
 
+# A cascade that outlasts so many passes, as along a chain, is left to the tasks that can follow it.
+RELAYED_PASSES = 1000
+
 
 def core_numbers(graph: DatedGraph) -> DataFrame:
     """``(paper_id, degree, core_number)`` in the last snapshot, unlinked papers too."""
     spark = graph.citations.sparkSession
-    with Adjacency(to_arcs(graph.links())) as adjacency:
-        degrees = aggregate(adjacency.arcs, ["paper_id"], degree="count(1)")
-        start = degrees.selectExpr("*", "degree AS bound", "true AS shaken")
-        bounds = save(start, shaken="count(1)")
-        while bounds.metrics["shaken"]:
-            lower = partial(_lower, bounds, adjacency)
-            spent, bounds = bounds, save_outcome(spark, lower, shaken="count_if(shaken)")
-            spent.discard()
+    links = save(graph.links())
+    bounds = save_outcome(spark, partial(_first_bounds, links), shaken="count_if(shaken)")
+    if bounds.metrics["shaken"]:
+        with Adjacency(to_arcs(links.table)) as adjacency:
+            while bounds.metrics["shaken"]:
+                lower = partial(_lower, bounds, adjacency)
+                spent, bounds = bounds, save_outcome(spark, lower, shaken="count_if(shaken)")
+                spent.discard()
+    links.discard()
     return graph.papers.table.join(bounds.table, "paper_id", "left").selectExpr(
         "paper_id", "coalesce(degree, 0) AS degree", "int(coalesce(bound, 0)) AS core_number"
     )
 
 
+def _first_bounds(links: Saved) -> DataFrame:
+    """``(paper_id, degree, bound, shaken)``: degrees, or in a large graph what they fall to."""
+    arcs, rows = to_arcs(links.table), 2 * links.rows
+    if not repays_relay(links):
+        degrees = aggregate(arcs, ["paper_id"], degree="count(1)")
+        return degrees.selectExpr("*", "degree AS bound", "true AS shaken")
+    relay = Relay(arcs, rows)
+    # A core of number k has more than k papers, with at least k arcs each.
+    falls = relay.run(falling(math.isqrt(rows)), RELAYED_PASSES)
+    bounds = relay.report(falls, last_bounds, BOUNDS)
+    return bounds.selectExpr("* EXCEPT (layer)", f"{not falls.is_finished} AS shaken")
+
+
 def _lower(bounds: Saved, adjacency: Adjacency) -> DataFrame:
     """One pass: settle the shaken papers, and shake the neighbors that their bounds fell past."""
     fallen = save(_settle(_place(bounds), adjacency).where("bound < before")).table
