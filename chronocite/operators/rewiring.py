@@ -3,13 +3,22 @@
 Citations between the same two years trade their cited papers. A trade is made only if it leaves no
 self-citation and no repeat, so the record is a valid one after every round, even where a hub leaves
 few trades possible.
+
+A large record makes the same trades in the arrays of :mod:`chronocite.kernels.trades`. Its
+citations then stay in place, and a round shuffles only compressed bids and offers.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from chronocite.kernels import trades as kernel
+from chronocite.plans import limits
 from chronocite.plans.joins import lookup, summarize
-from chronocite.plans.lineage import Saved, save
-from chronocite.plans.rows import aggregate, over
+from chronocite.plans.lineage import Saved, prompt_shuffle_cleanup, save, save_bucketed
+from chronocite.plans.rows import aggregate, over, small_table
 
 ROUNDS = 8
 # Citations find their partners within random lots of about this many, each sorted in one task.
@@ -19,6 +28,8 @@ LOT_ROWS = 2**14
 CROWDED_SHARE = 0.02
 
 _YEARS = ["citing_year", "cited_year"]
+# A citation that is traded in arrays takes the memory of this many links.
+_LINKS_PER_CITATION = 4
 
 
 def rewire(references: DataFrame, seed: int = 0, rounds: int = ROUNDS) -> DataFrame:
@@ -26,8 +37,14 @@ def rewire(references: DataFrame, seed: int = 0, rounds: int = ROUNDS) -> DataFr
 
     The result depends on the ``seed`` and on nothing else but the set of references.
     """
-    dated = "src_year AS citing_year", "dst_year AS cited_year", "dst AS new_dst"
-    deal = _with_pools(save(references.selectExpr("src", "dst", *dated)))
+    dated = "src_year AS citing_year", "dst_year AS cited_year"
+    rows = save(references.selectExpr("src", "dst", *dated))
+    marked, pools = _with_pools(rows)
+    if _suits_arrays(rows):
+        return _Cells(marked, pools, rows.rows).deal(seed, rounds)
+    held = "struct(dst AS new_dst, crowded, pool) AS held"
+    sized = lookup(marked, pools, [*_YEARS, "crowded"])
+    deal = save(sized.selectExpr("src", "dst", *_YEARS, "group", held))
     for number in range(rounds):
         offers = save(_offers(deal.table, f"{seed}L, {number}", apart=number % 2 == 1))
         deal.discard()
@@ -36,17 +53,88 @@ def rewire(references: DataFrame, seed: int = 0, rounds: int = ROUNDS) -> DataFr
     return deal.table.select("src", "dst", *_YEARS, "held.new_dst")
 
 
-def _with_pools(rows: Saved) -> Saved:
-    """Each citation with the size of its ``group``, and the cited paper that it ``held`` so far."""
+def _with_pools(rows: Saved) -> tuple[DataFrame, Saved]:
+    """The citations, marked if ``crowded``, and the size of each ``pool`` and its ``group``."""
     cited = summarize(rows, [*_YEARS, "dst"], citers="count(1)").table
     groups = summarize(rows, _YEARS, group="count(1)")
     crowded = f"citers > {CROWDED_SHARE} * group AS crowded"
-    cited = save(lookup(cited, groups, _YEARS).selectExpr("*", crowded))
-    pools = summarize(cited, [*_YEARS, "crowded"], pool="sum(citers)")
-    cited = save(lookup(cited.table, pools, [*_YEARS, "crowded"]))
-    held = "struct(new_dst, crowded, pool) AS held"
-    sized = lookup(rows.table, cited, [*_YEARS, "dst"])
-    return save(sized.selectExpr("src", "dst", *_YEARS, "group", held))
+    cited = save(lookup(cited, groups, _YEARS).selectExpr("*", crowded)).table
+    pools = save(aggregate(cited, [*_YEARS, "crowded", "group"], pool="sum(citers)"))
+    few = save(cited.where("crowded").select(*_YEARS, "dst", "crowded"))
+    return lookup(rows.table, few, [*_YEARS, "dst"], "left").fillna(False, "crowded"), pools
+
+
+def _suits_arrays(rows: Saved) -> bool:
+    """Whether there are too many citations for a task, with long ids, and each paper's fit one."""
+    most = limits.task_rows(rows.table.sparkSession)
+    if rows.rows <= most or {kind for _, kind in rows.table.dtypes[:2]} != {"bigint"}:
+        return False
+    return aggregate(rows.table, ["src"], cites="count(1)").where(f"cites > {most}").isEmpty()
+
+
+class _Cells:
+    """Citations in bucketed cells by their citing paper. There are two pools per pair of years."""
+
+    def __init__(self, marked: DataFrame, pools: Saved, rows: int) -> None:
+        self._spark = spark = marked.sparkSession
+        self._count = limits.share_count(spark, _LINKS_PER_CITATION * rows)
+        self._buckets = limits.bucket_count(spark, limits.share_count(spark, rows))
+        number = f"2 * (dense_rank() {over([], ', '.join(_YEARS))} - 1) + int(crowded) AS pool"
+        self._pools = save(pools.table.withColumnRenamed("pool", "size").selectExpr("*", number))
+        pooled = marked.join(F.broadcast(self._pools.table), [*_YEARS, "crowded"])
+        cell = f"int(pmod(xxhash64(src), {self._count})) AS cell"
+        dealt = pooled.selectExpr(cell, "src", "dst", "pool").repartition(self._buckets, "cell")
+        cells = dealt.withColumn("new_dst", F.col("dst")).groupBy("cell")
+        self._first = self._latest = self._save(cells.applyInArrow(kernel.gather, kernel.CELL))
+        self._returns = small_table(spark, [], kernel.LETTER)
+
+    def deal(self, seed: int, rounds: int) -> DataFrame:
+        """What :func:`rewire` gives."""
+        with prompt_shuffle_cleanup(self._spark):
+            for number in range(rounds):
+                self._trade(self._round(f"{seed}L, {number}", apart=number % 2 == 1))
+        deal = self._with_mail(self._returns).applyInArrow(kernel.spread, kernel.DEAL)
+        dated = deal.join(F.broadcast(self._pools.table), "pool")
+        return dated.select("src", "dst", *_YEARS, "new_dst")
+
+    def _round(self, salt: str, apart: bool) -> kernel.Round:
+        """Unless they keep ``apart``, the two pools of a group share their lots."""
+        pools = self._pools.table.selectExpr("pool", "size", "group", f"xxhash64({salt})").collect()
+        numbers, sizes, groups, salts = np.array(pools).T
+        owners = numbers if apart else numbers & ~1
+        lots, first_lots = np.zeros((2, numbers.max() + 1), np.int64)
+        lots[owners] = -(-(sizes if apart else groups) // LOT_ROWS)
+        first_lots[numbers], lots[numbers] = (np.cumsum(lots) - lots)[owners], lots[owners]
+        return kernel.Round(int(salts[0]), first_lots, lots, self._count)
+
+    def _trade(self, now: kernel.Round) -> None:
+        bids = self._with_mail(self._returns).applyInArrow(
+            lambda cell, letters: kernel.bid(now, cell, letters), kernel.LETTER
+        )
+        offers = self._by(bids, "market").applyInArrow(
+            lambda letters: kernel.match(now, letters), kernel.LETTER
+        )
+        judged = self._with_mail(offers.union(self._returns)).applyInArrow(
+            lambda cell, letters: kernel.judge(now, cell, letters), from_arrow_schema(kernel.JUDGED)
+        )
+        spent, self._latest = self._latest, self._save(judged)
+        if spent is not self._first:
+            spent.discard()
+        returns = self._latest.reread().selectExpr("inline(arrays_zip(partners, returns))")
+        self._returns = returns.selectExpr("partners cell", "int(NULL) AS market", "returns rows")
+
+    def _with_mail(self, letters: DataFrame) -> PandasCogroupedOps:
+        cells = self._latest.table
+        if self._latest is not self._first:
+            ends = self._first.table.select("cell", "ends")
+            cells = ends.join(cells.select("cell", "held").hint("merge"), "cell")
+        return cells.groupBy("cell").cogroup(self._by(letters, "cell"))
+
+    def _by(self, letters: DataFrame, key: str) -> GroupedData:
+        return letters.repartition(self._buckets, key).groupBy(key)
+
+    def _save(self, cells: DataFrame) -> Saved:
+        return save_bucketed(cells, ["cell"], self._buckets)
 
 
 def _offers(deal: DataFrame, salt: str, apart: bool) -> DataFrame:
