@@ -7,20 +7,23 @@ filter ``year <= t`` and a yearly increment the filter ``year = t``.
 
 import copy
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronocite.operators.edges import symmetrize, to_links
+from chronocite.operators.edges import ORDERED_ENDS, symmetrize
 from chronocite.plans.bloom import touching
-from chronocite.plans.joins import fits_broadcast, lookup_ends
+from chronocite.plans.joins import fits_broadcast, lookup_ends, lookup_in_shares
 from chronocite.plans.lineage import Saved, save, save_to, scratch_folder
 from chronocite.plans.rows import aggregate, repeat_rows
 from chronocite.years import Years
 
 BY_SNAPSHOT = ("snapshot_year",)
 
+_ENDS = ("src", "dst")
+_YEAR = "greatest(src_year, dst_year) AS year"
+
 
 def published_in(years: Years) -> str:
     """SQL: ``pub_date`` lies in ``years``. As a range of dates, it reaches the Parquet scan."""
@@ -77,21 +80,19 @@ class DatedGraph:
     def dated_citations(self) -> DataFrame:
         """Every citation row between two papers, with ``src_year``, ``dst_year`` and ``year``."""
         dated = lookup_ends(self.citations, self.papers)
-        return dated.selectExpr(
-            "src", "dst", "src_year", "dst_year", "greatest(src_year, dst_year) AS year"
-        )
+        return dated.selectExpr(*_ENDS, "src_year", "dst_year", _YEAR)
 
     def references(self) -> DataFrame:
         """Dated citations without repeats and self-citations."""
-        return self._citations_of_others().distinct()
+        return self._distinct(_ENDS, *_ENDS, "src_year", "dst_year", _YEAR)
 
     def links(self) -> DataFrame:
         """The links ``(src, dst)`` of the last snapshot."""
-        return to_links(self._citations_of_others())
+        return self._distinct(ORDERED_ENDS, *_ENDS)
 
     def dated_links(self) -> DataFrame:
         """``(year, src, dst)``: each link with the first snapshot that holds it."""
-        return to_links(self._citations_of_others(), ["year"])
+        return self._distinct(ORDERED_ENDS, _YEAR, *_ENDS)
 
     def snapshot_links(self, snapshots: Iterable[int] | None = None) -> DataFrame:
         """``(snapshot_year, src, dst)``: the links of the given snapshots, by default of all."""
@@ -99,7 +100,7 @@ class DatedGraph:
 
     def links_by_start(self, starts: Years) -> DataFrame:
         """``(start_year, src, dst)``: the last snapshot without the papers before each start."""
-        links = to_links(self._citations_of_others(), ["least(src_year, dst_year) AS oldest"])
+        links = self._distinct(ORDERED_ENDS, "least(src_year, dst_year) AS oldest", *_ENDS)
         held = f"sequence({starts.first}, least(oldest, {starts.last}))"
         recent = links.where(f"oldest >= {starts.first}")
         return recent.selectExpr(f"explode({held}) AS start_year", "src", "dst")
@@ -136,8 +137,10 @@ class DatedGraph:
         edges = symmetrize(dated, ["src_dates * dst_dates AS copies"])
         return repeat_rows(edges, "copies", most=(papers.metrics["most"] or 1) ** 2)
 
-    def _citations_of_others(self) -> DataFrame:
-        return self.with_citations(self.citations.where("src <> dst")).dated_citations()
+    def _distinct(self, ends: Sequence[str], *columns: str) -> DataFrame:
+        """The ``columns`` of the distinct ``ends`` of the citations between two papers."""
+        pairs = self.citations.where("src <> dst").selectExpr(*ends)
+        return lookup_in_shares(pairs, self.papers, columns, distinct=True)
 
     def _paper_table(self, **measures: str) -> Saved:
         """Each paper's year and further aggregates of its date rows, saved on first use."""

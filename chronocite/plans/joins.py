@@ -59,14 +59,17 @@ class HotKeys:
         columns = [f"{old} AS {new}" for old, new in zip(self.on, on, strict=True)]
         return HotKeys(self.parts.select(*columns, "_parts"), tuple(on))
 
-    def scatter(self, rows: DataFrame, part: str) -> DataFrame:
+    def scatter(self, rows: DataFrame, part: str, keep_copies: bool = False) -> DataFrame:
         """Assign each row to one part of its key, in the new column ``part``.
 
-        The input partition is hashed in so that exact copies spread out too. Nothing depends on
-        chance or on row order, so a task that is run again makes the same choices.
+        The input partition is hashed in so that exact copies spread out too, unless it is to
+        ``keep_copies`` together. Nothing depends on chance or on row order, so a task that is run
+        again makes the same choices.
         """
         content = ", ".join(f"`{column}`" for column in rows.columns)
-        choice = f"if(_parts IS NULL, 0, pmod(hash({content}, spark_partition_id()), _parts))"
+        if not keep_copies:
+            content += ", spark_partition_id()"
+        choice = f"if(_parts IS NULL, 0, pmod(hash({content}), _parts))"
         return self._with_part(rows, f"{choice} AS {part}")
 
     def replicate(self, rows: DataFrame, part: str) -> DataFrame:
@@ -135,6 +138,34 @@ def lookup_ends(
     return edges
 
 
+def lookup_in_shares(
+    edges: DataFrame, papers: Saved, columns: Sequence[str] = ("*",), distinct: bool = False
+) -> DataFrame:
+    """The ``columns`` of :func:`lookup_ends`, in tasks of about ``taskRows`` rows each.
+
+    Pairs of ids compress so well that tasks sized by shuffled bytes would get far too many. If the
+    ``(src, dst)`` are to be ``distinct``, the second join's tasks see to it without a shuffle; both
+    must then be among the ``columns``.
+    """
+    spark, edges = edges.sparkSession, _with_keys(edges.select("src", "dst"), ["src", "dst"])
+    rows = 0 if fits_broadcast(papers) else edges.count()
+    if rows <= limits.task_rows(spark):
+        found = lookup_ends(edges, papers).selectExpr(*columns)
+        return found.distinct() if distinct else found
+    tasks = limits.share_count(spark, rows + papers.rows)
+    hot = HotKeys.find(edges.selectExpr("explode(array(src, dst)) AS paper_id"), ["paper_id"])
+    values = [column for column in papers.table.columns if column != "paper_id"]
+    for end in ("src", "dst"):
+        renamed = (f"{value} AS {end}_{value}" for value in values)
+        side, on = papers.table.selectExpr(f"paper_id AS {end}", *renamed), [end]
+        if hot:
+            keys, on = hot.renamed(on), [end, "_part"]
+            edges = keys.scatter(edges.drop("_part"), "_part", distinct and end == "dst")
+            side = keys.replicate(side, "_part")
+        edges = edges.repartition(tasks, *on).join(side.repartition(tasks, *on).hint("merge"), on)
+    return (edges.distinct() if distinct else edges).drop("_part").selectExpr(*columns)
+
+
 def save_counted(table: DataFrame) -> Saved:
     """Save a table for :func:`counted_join`."""
     return save(table, uses="coalesce(sum(uses), 0)")
