@@ -1,9 +1,12 @@
 """Citations are dated and freed of repeats in tasks of bounded size."""
 
+import math
+
 from pyspark.sql import functions as F
 
+from chronocite.operators import degrees
 from chronocite.plans import limits
-from tests.builders import chain, dated_graph, settings, shuffled_columns, star
+from tests.builders import chain, dated_graph, settings, shuffled_columns, star, watching
 from tests.compare import assert_rows
 
 
@@ -18,3 +21,20 @@ def test_no_task_dates_more_links_than_its_limit(spark):
         shares = found.groupBy(F.spark_partition_id()).count()
         assert max(rows for _, rows in shares.collect()) <= 200
         assert sum({"src", "dst"} <= set(columns) for columns in shuffled_columns(found)) == 2
+
+
+def fit_in_small_tasks(spark, fit):
+    graph = dated_graph(spark, star(0, range(1, 301)), {p: 1992 + p % 2 for p in range(301)})
+    sizes = {limits.TASK_ROWS: 100, limits.HOT_KEY_ROWS: 20}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **sizes}):
+        with watching(degrees, "save") as ends:
+            fitted = fit(graph)
+        shares = ends[0].table.groupBy("_metadata.file_name").count()
+    assert max(rows for _, rows in shares.collect()) < 300
+    return fitted
+
+
+def test_tails_are_fitted_from_links_dated_in_small_tasks(spark):
+    found = fit_in_small_tasks(spark, lambda graph: degrees.tail_exponents(graph, 10))
+    expected = [(year, 1, 1 + 1 / math.log(hub / 9.5)) for year, hub in ((1992, 150), (1993, 300))]
+    assert_rows(found.drop("std_error"), expected)
