@@ -38,3 +38,7 @@ def test_tails_are_fitted_from_links_dated_in_small_tasks(spark):
     found = fit_in_small_tasks(spark, lambda graph: degrees.tail_exponents(graph, 10))
     expected = [(year, 1, 1 + 1 / math.log(hub / 9.5)) for year, hub in ((1992, 150), (1993, 300))]
     assert_rows(found.drop("std_error"), expected)
+
+
+def test_attachment_is_fitted_from_links_dated_in_small_tasks(spark):
+    assert_rows(fit_in_small_tasks(spark, degrees.attachment_exponents), [(1993, 1, None, None)])
