@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from chronocite.kernels.components import nominate_leaders
 from chronocite.operators.edges import to_arcs, to_links
+from chronocite.operators.families import find_families
 from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph, in_snapshots
 from chronocite.plans import limits
 from chronocite.plans.joins import lookup, lookup_ends
@@ -75,14 +76,7 @@ def snapshot_components(graph: DatedGraph) -> Components:
     which takes the fewest steps. Beyond that each year builds on the one before, so that a link is
     handled once instead of once per snapshot.
     """
-    spark, years = graph.citations.sparkSession, graph.years
-    dated = save(graph.dated_links(), copies=f"coalesce(sum({years.last + 1} - year), 0)")
-    links, copies = in_snapshots(dated.table, years), dated.metrics["copies"]
-    if copies <= limits.wave_rows(spark):
-        members = _label(links, copies, BY_SNAPSHOT)
-    else:
-        members = _grow_year_by_year(dated, years)
-    return from_members(links, members, BY_SNAPSHOT)
+    return from_members(*_label_snapshots(graph.dated_links(), graph.years), BY_SNAPSHOT)
 
 
 def paper_components(graph: DatedGraph) -> DataFrame:
@@ -115,19 +109,19 @@ def merges_by_year(graph: DatedGraph) -> DataFrame:
 
     Components only grow, so one member is enough to tell where an earlier component went.
     """
-    found = snapshot_components(graph)
-    earlier = found.summary.table.selectExpr(
-        "snapshot_year + 1 AS snapshot_year", "component_id AS paper_id", "papers AS size"
+    components, founders = _yearly_sizes(graph)
+    earlier = components.selectExpr(
+        "snapshot_year + 1 AS snapshot_year", "label AS paper_id", "papers AS size"
     )
     merges = aggregate(
-        earlier.join(found.members.table, ["snapshot_year", "paper_id"]),
+        earlier.join(founders, ["snapshot_year", "paper_id"]),
         ["snapshot_year", "label"],
         merged="count(1)",
         largest_before="max(size)",
     )
     return (
         merges.where("merged > 1")
-        .join(found.summary.table, ["snapshot_year", "label"])
+        .join(components, ["snapshot_year", "label"])
         .select("snapshot_year", "component_id", "papers", "merged", "largest_before")
     )
 
@@ -145,6 +139,33 @@ def from_members(links: DataFrame, members: Saved, by: tuple[str, ...]) -> Compo
     return Components(by, links, members, saved, saved.metrics["typical_size"])
 
 
+def _yearly_sizes(graph: DatedGraph) -> tuple[DataFrame, DataFrame]:
+    """``(snapshot_year, label, component_id, papers)``, and the labels of the linked founders.
+
+    Only the links between families are searched, and no other paper is listed by snapshot.
+    """
+    families = find_families(graph)
+    _, linked = _label_snapshots(families.links, graph.years)
+    founders = linked.table.select(*BY_SNAPSHOT, "paper_id", "label")
+    grown = in_snapshots(families.arrivals, graph.years)
+    sizes = aggregate(
+        grown.join(founders, [*BY_SNAPSHOT, "paper_id"], "left"),
+        [*BY_SNAPSHOT, "coalesce(label, paper_id) AS label"],
+        component_id="min(lowest_id)",
+        papers="sum(papers)",
+    )
+    return save(sizes.where("papers > 1")).table, founders
+
+
+def _label_snapshots(dated_links: DataFrame, years: Years) -> tuple[DataFrame, Saved]:
+    """The links and the members of all snapshots."""
+    dated = save(dated_links, copies=f"coalesce(sum({years.last + 1} - year), 0)")
+    links, copies = in_snapshots(dated.table, years), dated.metrics["copies"]
+    if copies <= limits.wave_rows(links.sparkSession):
+        return links, _label(links, copies, BY_SNAPSHOT)
+    return links, _grow_year_by_year(dated, years)
+
+
 def _grow_year_by_year(dated_links: Saved, years: Years) -> Saved:
     """The members of all snapshots. Last year's labels serve as each year's first pass."""
     snapshots: dict[int, Saved] = {}
