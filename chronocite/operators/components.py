@@ -93,7 +93,7 @@ def connectivity_by_year(graph: DatedGraph) -> DataFrame:
     """``(snapshot_year, components, largest_component, isolated_papers, total_pairs)``."""
     entered = graph.papers.table.selectExpr("year AS snapshot_year", "1L AS all_papers")
     sizes = running_totals(entered, "snapshot_year", graph.years.first, graph.years.last)
-    components = snapshot_components(graph).summary.table
+    components, _ = _yearly_sizes(graph)
     return aggregate(
         components.unionByName(sizes, allowMissingColumns=True),
         BY_SNAPSHOT,

@@ -35,7 +35,7 @@ def test_totals_and_merges_of_every_year(spark, either_size):
     assert_rows(components.merges_by_year(graph), merges)
 
 
-@pytest.mark.parametrize("series", [components.merges_by_year])
+@pytest.mark.parametrize("series", [components.connectivity_by_year, components.merges_by_year])
 def test_papers_are_not_written_once_per_snapshot(spark, series):
     graph = dated_graph(spark, star(0, range(1, 120)), {p: 1992 + p % 12 for p in range(120)})
     with watching(lineage, "save_to") as saved:
