@@ -1,23 +1,30 @@
 """How long papers are cited, and whether they replace or reinforce what they build on."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronocite.kernels import couplings as kernel
 from chronocite.operators.snapshots import every_year, published_in
-from chronocite.plans.joins import grid_join, lookup, lookup_ends
-from chronocite.plans.lineage import save
+from chronocite.plans import limits
+from chronocite.plans.joins import HotKeys, grid_join, lookup, lookup_in_shares
+from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import aggregate, over
 from chronocite.years import Years
 
 # So many of the most cited papers are told by a bit each, and their citers never paired up.
 HUBS = 63
+# A task holds this many ties in place of one link.
+_TIES_PER_ROW = 2
 
 
 def dated_references(citations: DataFrame, paper_dates: DataFrame, years: Years) -> DataFrame:
     """``(src, dst, src_date, dst_date)`` without repeats, by the earliest dates in ``years``."""
     dates = aggregate(paper_dates.where(published_in(years)), ["paper_id"], date="min(pub_date)")
-    dated = lookup_ends(citations.select("src", "dst").where("src <> dst"), save(dates))
-    return dated.select("src", "dst", "src_date", "dst_date").distinct()
+    columns = "src", "dst", "src_date", "dst_date"
+    return lookup_in_shares(citations.where("src <> dst"), save(dates), columns, distinct=True)
 
 
 def half_lives(references: DataFrame, years: Years) -> DataFrame:
@@ -50,8 +57,9 @@ def disruption(references: DataFrame) -> DataFrame:
     Gives ``(paper_id, cites_paper_only, cites_both, cites_references_only, disruption)``. The
     counts are exact. Papers that share a hub are counted in bulk, and only the others paired up.
     """
-    references = save(references).table
-    citers = aggregate(references, ["dst"], citers="count(1)")
+    saved = save(references.selectExpr("src", "dst", "src_date", "src_date > dst_date AS is_later"))
+    references = saved.table
+    citers = save(aggregate(references, ["dst"], citers="count(1)")).table
     top = citers.orderBy(F.desc("citers"), "dst").limit(HUBS)
     in_order = top.selectExpr("sort_array(collect_list(struct(-citers, dst))).dst AS ids")
     hubs = save(in_order.selectExpr("posexplode(ids) AS (bit, dst)")).table
@@ -59,27 +67,13 @@ def disruption(references: DataFrame) -> DataFrame:
     cited = "coalesce(bit_or(shiftleft(1L, bit)), 0)"
     papers = save(aggregate(marked, ["src AS paper_id"], day="min(src_date)", hubs=cited))
 
-    both_ends = lookup_ends(references.where("src_date > dst_date"), papers)
-    direct = both_ends.selectExpr(
-        "dst AS paper_id", "src AS later", "true AS cites", "src_hubs & dst_hubs <> 0 AS by_hub"
-    )
-    minor = marked.where("bit IS NULL").selectExpr("src AS paper_id", "dst")
-    minor = save(lookup(minor, papers, ["paper_id"]).select("dst", "paper_id", "day", "hubs"))
-    coupled = grid_join(minor.table, minor.reread().toDF("dst", "later", "then", "theirs"), ["dst"])
-    coupled = coupled.where("then > day AND hubs & theirs = 0")
-    pairs = aggregate(
-        direct.union(coupled.selectExpr("paper_id", "later", "false", "false")),
-        ["paper_id", "later"],
-        by_other="NOT bool_and(cites)",
-        by_hub="bool_or(by_hub)",
-        cites="bool_or(cites)",
-    )
-    counted = pairs.selectExpr(
-        "paper_id",
-        "bigint(cites) AS citing",
-        "bigint(cites AND (by_hub OR by_other)) AS both",
-        "bigint(by_other) AS sharing",
-    )
+    citing = marked.selectExpr("src AS paper_id", "dst", "is_later", "bit IS NULL AS is_minor")
+    citing = save(lookup(citing, papers, ["paper_id"]))
+    minor = citers.join(F.broadcast(hubs), "dst", "anti")
+    rows = saved.rows + minor.selectExpr("coalesce(sum(pow(citers, 2)) / 2, 0)").first()[0]
+    ends = references.selectExpr("explode(array(src, dst)) AS paper_id")
+    ties = _direct_ties(citing.table, papers).union(_coupled_ties(citing.where("is_minor")))
+    counted = _count_ties(ties, rows, HotKeys.find(ends, ["paper_id"]))
     counts = aggregate(
         counted.union(_sharing_a_hub(papers.table).selectExpr("paper_id", "0L", "0L", "sharing")),
         ["paper_id"],
@@ -93,6 +87,51 @@ def disruption(references: DataFrame) -> DataFrame:
     return complete.selectExpr("*", f"{index} AS disruption")
 
 
+def _direct_ties(citing: DataFrame, papers: Saved) -> DataFrame:
+    """``(paper_id, later, tie)`` for the later papers that cite a paper."""
+    direct = citing.where("is_later AND dst IS NOT NULL")
+    direct = direct.selectExpr("dst AS paper_id", "paper_id AS later", "hubs AS theirs")
+    with_hubs = papers.where("hubs <> 0").select("paper_id", "hubs")
+    compared = lookup(direct.where("theirs <> 0"), with_hubs, ["paper_id"], "left")
+    tie = f"{kernel.CITES} + if(hubs & theirs <> 0, {kernel.BY_HUB}, 0) AS tie"
+    plain = direct.where("theirs = 0").selectExpr("paper_id", "later", str(kernel.CITES))
+    return compared.selectExpr("paper_id", "later", tie).union(plain)
+
+
+def _coupled_ties(minor: Saved) -> DataFrame:
+    """The same for each reference that a paper shares with a later one, if they share no hub."""
+    spark = minor.table.sparkSession
+    citers, renamed = ("dst", "paper_id", "day", "hubs"), ("dst", "later", "then", "theirs")
+    rows = minor.table.select(*citers)
+    hot = HotKeys.find(rows, ["dst"], math.isqrt(limits.task_rows(spark)))
+    crowded = F.broadcast(hot.parts.table.select("dst"))
+    # Where no list needs a grid, both sides of the join read the same shuffle.
+    short = rows.join(crowded, "dst", "anti").dropna()
+    short = short.repartition(limits.share_count(spark, minor.rows), "dst")
+    coupled = short.join(short.toDF(*renamed).hint("merge"), "dst")
+    if hot:
+        long = save(rows.join(crowded, "dst", "semi"))
+        coupled = coupled.unionByName(grid_join(long.table, long.reread().toDF(*renamed), ["dst"]))
+    coupled = coupled.where("then > day AND hubs & theirs = 0")
+    return coupled.selectExpr("paper_id", "later", f"{kernel.BY_OTHER} AS tie")
+
+
+def _count_ties(ties: DataFrame, rows: float, hot: HotKeys) -> DataFrame:
+    """``(paper_id, citing, both, sharing)`` in partial sums, from at most ``rows`` ties.
+
+    They outnumber the references many times, so they are shuffled as compressed lists. All ties of
+    a paper go to one cell, unless it is ``hot``.
+    """
+    spark = ties.sparkSession
+    cells = limits.share_count(spark, math.ceil(rows / _TIES_PER_ROW))
+    cell = f"int(pmod(xxhash64(paper_id, coalesce(pmod(hash(later), _parts), 0)), {cells})) AS cell"
+    placed = ties.join(F.broadcast(hot.parts.table), "paper_id", "left")
+    placed = placed.selectExpr(cell, "bigint(paper_id)", "bigint(later)", "tinyint(tie)")
+    bundle = partial(kernel.bundle, rows=_TIES_PER_ROW * limits.task_rows(spark))
+    letters = placed.mapInArrow(bundle, kernel.LETTER).repartition(cells, "cell")
+    return letters.groupBy("cell").applyInArrow(kernel.count, kernel.COUNTS)
+
+
 def _sharing_a_hub(papers: DataFrame) -> DataFrame:
     """``(paper_id, sharing)`` in partial sums: the later papers that cite one of the same hubs.
 
