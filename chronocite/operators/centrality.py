@@ -1,13 +1,17 @@
 """How central each paper is: by its distances, by the paths through it, and by its citers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from chronocite.kernels.walks import scores, walking
 from chronocite.operators.components import Components
 from chronocite.operators.distances import DistanceSearch
 from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.joins import lookup, summarize
-from chronocite.plans.lineage import read_together, save
+from chronocite.plans.lineage import Saved, read_together, save, save_outcome
+from chronocite.plans.relay import Relay, repays_relay
 from chronocite.plans.rows import aggregate
 
 
@@ -38,6 +42,9 @@ def influence(graph: DatedGraph, iterations: int = 20, damping: float = 0.85) ->
     fewer papers with each step, as citation chains run out.
     """
     references = save(graph.references().selectExpr("src AS paper_id", "dst AS neighbor"))
+    if repays_relay(references):
+        relayed = partial(_relayed_influence, graph.papers, references, iterations, damping)
+        return save_outcome(references.table.sparkSession, relayed).table
     shares = summarize(references, ["paper_id"], share=f"{damping}D / count(1)")
     units = graph.papers.table.selectExpr("paper_id", "1D AS mass", "0 AS steps")
     walks = [save(units, mass="sum(mass)")]
@@ -56,6 +63,18 @@ def influence(graph: DatedGraph, iterations: int = 20, damping: float = 0.85) ->
     return aggregate(read_together(walks), ["paper_id"], score=score)
 
 
+def _relayed_influence(
+    papers: Saved, references: Saved, iterations: int, damping: float
+) -> DataFrame:
+    """The same walks over many references, whose mass travels in arrays and without ids."""
+    relay = Relay(references.table, references.rows)
+    walks = relay.run(walking(damping), iterations)
+    weights = _base_amounts([papers.rows, *walks.totals[1:]], iterations)[::-1]
+    linked = relay.report(walks, partial(scores, weights), "score double")
+    everyone = papers.table.join(linked, "paper_id", "left")
+    return everyone.selectExpr("paper_id", f"coalesce(score, {weights[0]!r}D) AS score")
+
+
 def _base_amounts(walk_masses: list[float], iterations: int) -> list[float]:
     """The base amount of each step: whatever makes the scores add up to 1 again."""
     papers, *moved = walk_masses
