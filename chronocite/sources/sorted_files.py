@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronocite.plans import limits
@@ -19,7 +20,7 @@ from chronocite.plans.rows import aggregate
 
 MOST_FILES = 2**16
 ROW_GROUP_ROWS = 2**15
-PAGE_ROWS = 2**8
+PAGE_ROWS, RANGED_PAGE_ROWS = 2**8, 2**10
 # Up to so many keys are read to choose files. Of more, only the least and the greatest are.
 MOST_KEYS = 2**20
 # A filter names up to so many keys one by one, or else covers them with so many ranges.
@@ -37,6 +38,13 @@ class FileRange(NamedTuple):
     high: int
 
 
+class Ranged(NamedTuple):
+    """Rows with long runs of a key's first column, which are in order within and across tasks."""
+
+    table: DataFrame
+    rows: int
+
+
 @dataclass(frozen=True)
 class Wanted:
     """Ascending ranges that hold all wanted values of a column. As a rule, each is one value."""
@@ -100,12 +108,25 @@ def write_sorted(rows: Saved, folder: str, key: Sequence[str]) -> list[FileRange
         f"parquet.bloom.filter.fpp#{first}": 0.01 / MOST_POINTS,
     }
     dealt.sortWithinPartitions(*key).write.options(**options).parquet(folder)
-    ranges = [("", rows.metrics["low"], rows.metrics["high"])]
     if count > 1:
-        written = spark.read.schema(rows.table.schema).parquet(folder)
-        named = written.select("_metadata.file_name", first)
-        ranges = aggregate(named, ["file_name"], **key_range(first)).collect()
-    return [FileRange(*each) for each in ranges if isinstance(each[1], int)]
+        return _file_ranges(rows.table, folder, first)
+    low, high = rows.metrics["low"], rows.metrics["high"]
+    return [FileRange("", low, high)] if isinstance(low, int) else []
+
+
+def write_ranged(rows: DataFrame, folder: str, key: Sequence[str]) -> list[FileRange]:
+    """Write the table of a :class:`Ranged` as it lies, with numbers stored as their steps.
+
+    It gets no Bloom filter: the ranges of the pages already leave an absent key at most one.
+    """
+    options = {
+        "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+        "parquet.page.row.count.limit": RANGED_PAGE_ROWS,
+        "parquet.enable.dictionary": False,
+        "parquet.writer.version": "v2",
+    }
+    rows.write.options(**options).parquet(folder)
+    return _file_ranges(rows, folder, key[0])
 
 
 def key_range(column: str) -> dict[str, str]:
@@ -113,6 +134,13 @@ def key_range(column: str) -> dict[str, str]:
     return {"low": f"min({column})", "high": f"max({column})"}
 
 
+def _file_ranges(rows: DataFrame, folder: str, first: str) -> list[FileRange]:
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    named = written.select("_metadata.file_name", first)
+    ranges = aggregate(named, ["file_name"], **key_range(first)).collect()
+    return [FileRange(*each) for each in ranges if isinstance(each[1], int)]
+
+
 def _search_tree(column: str, tests: list[tuple[str, str]]) -> str:
     """Any of the ``tests``, each given with its least key, arranged so that a row meets few."""
     if len(tests) <= _TESTS_PER_BRANCH:

@@ -5,6 +5,8 @@ The stored distances tell which sources a change can affect, and only those are
 lie together and those of other papers need not be read.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronocite.operators.components import Components, find_components
@@ -14,7 +16,9 @@ from chronocite.operators.snapshots import DatedGraph
 from chronocite.plans import limits
 from chronocite.plans.joins import grid_join, lookup, lookup_ends
 from chronocite.plans.lineage import Saved, save, save_outcome, scratch_scope
+from chronocite.plans.parcels import deal_pairs, even_borders
 from chronocite.plans.rows import aggregate
+from chronocite.sources.sorted_files import MOST_FILES, Ranged
 from chronocite.stores.keyed import KeyedStore, Table
 
 _PAIR = ["src", "dst"]
@@ -23,6 +27,14 @@ _TABLES = {
     "distances": Table("src bigint, dst bigint, hops int, old_hops int", key=("src", "dst")),
     "links": Table("src bigint, dst bigint, hops int", key=("src", "dst")),
 }
+# On its way, a pair has one word: its hops, its old hops, and two bits for the end that was reached
+# from a paper which the store knows.
+_HOPS_BITS = "shiftleft(bigint(coalesce(hops, 0)), 32)"
+_OLD_HOPS_BITS = "shiftleft(bigint(coalesce(old_hops, 0)), 2)"
+_FROM_BITS = (
+    "nullif(int(shiftright(bits, 32)), 0) AS hops",
+    f"nullif(int(shiftright(bits, 2) & {2**30 - 1}), 0) AS old_hops",
+)
 
 
 class DistanceStore:
@@ -39,7 +51,7 @@ class DistanceStore:
         label = f"snapshot-{graph.years.last}"
         if not self.store.has(label):
             with scratch_scope(self.store.spark):
-                self._commit(label, save(self._gains(graph.links())).table)
+                self._commit(label, self._gains(graph.links()))
         changes = self.store.written_by(label, "distances").where("src < dst")
         return changes.selectExpr(*_PAIR, "old_hops", "hops AS new_hops")
 
@@ -52,7 +64,7 @@ class DistanceStore:
         """
         changes = save_outcome(self.store.spark, lambda: self._losses(papers))
         if changes.rows:
-            self._commit(f"withdrawals-{self.store.version()}", changes.table)
+            self._commit(f"withdrawals-{self.store.version()}", changes)
         return changes.table.selectExpr(*_PAIR, "old_hops", "hops AS new_hops", "outcome")
 
     def distances(self) -> DataFrame:
@@ -67,24 +79,37 @@ class DistanceStore:
         keys = papers and papers.select("paper_id AS src")
         return self.store.read(table, keys).where("hops IS NOT NULL").select(*_PAIR, "hops")
 
-    def _commit(self, label: str, changes: DataFrame) -> None:
-        links = changes.where("hops = 1 OR old_hops = 1")
-        self.store.upsert(label, distances=symmetrize(changes, ["hops", "old_hops"]), links=links)
-
-    def _search_again(self, graph: Components, papers: Saved, upward: bool = True) -> DataFrame:
-        """``(src, dst, hops, old_hops)`` from ``papers``, wherever the stored distance differs."""
+    def _commit(self, label: str, changes: Saved) -> None:
+        links = changes.table.where("hops = 1 OR old_hops = 1")
+        distances, rows = symmetrize(changes.table, ["hops", "old_hops"]), 2 * changes.rows
+        if rows > limits.task_rows(self.store.spark):
+            tasks = min(limits.share_count(self.store.spark, rows), MOST_FILES)
+            packed = distances.selectExpr(*_PAIR, f"{_HOPS_BITS} | {_OLD_HOPS_BITS} AS bits")
+            dealt = deal_pairs(packed, tasks, even_borders(packed, rows, tasks))
+            distances = Ranged(dealt.selectExpr(*_PAIR, *_FROM_BITS), rows)
+        self.store.upsert(label, distances=distances, links=links)
+
+    def _search_again(self, graph: Components, papers: Saved) -> DataFrame:
+        """``(src, dst, hops, old_hops)`` from ``papers`` upward, where the stored hops differ."""
         sources = lookup(graph.members.table, papers, ["paper_id"], "semi")
-        found = DistanceSearch(graph, sources).pairs(upward=upward)
-        stored = self.distances_from(papers).withColumnRenamed("hops", "old_hops")
-        sizes = lookup(sources, graph.summary, ["label"])
-        pairs = sizes.selectExpr("coalesce(sum(papers), 0)").first()[0]
-        # Pairs compress so well that tasks sized by shuffled bytes would get far too many.
-        both = found.unionByName(stored, allowMissingColumns=True)
-        dealt = both.repartition(limits.share_count(self.store.spark, 2 * pairs), "src")
-        compared = aggregate(dealt, _PAIR, hops="max(hops)", old_hops="max(old_hops)")
-        return compared.where("hops IS NOT NULL AND NOT hops <=> old_hops")
-
-    def _gains(self, links: DataFrame) -> DataFrame:
+        found = DistanceSearch(graph, sources).pairs().selectExpr(*_PAIR, f"{_HOPS_BITS} AS bits")
+        stored = self.distances_from(papers).where("src < dst")
+        return _differences(graph, sources, found, stored).drop("reached")
+
+    def _search_ends(self, graph: Components, ends: Saved, old_papers: Saved) -> DataFrame:
+        """The same for all pairs of ``ends``, with the paper that an old one ``reached``."""
+        sources = save(lookup(graph.members.table, ends, ["paper_id"], "semi")).table
+        old, new = (save(lookup(sources, old_papers, ["paper_id"], x)) for x in ("semi", "anti"))
+        from_old, from_new = (
+            DistanceSearch(graph, part.table)
+            .pairs(upward=False)
+            .selectExpr(*ORDERED_ENDS, f"{_HOPS_BITS} | {reached} AS bits")
+            for part, reached in ((old, "if(dst < src, 1, 2)"), (new, "0"))
+        )
+        stored = self.distances_from(old.select("paper_id"))
+        return _differences(graph, sources, from_old.union(from_new), stored)
+
+    def _gains(self, links: DataFrame) -> Saved:
         """``(src, dst, hops, old_hops)`` of the pairs that ``links`` join or bring closer.
 
         A shorter path leaves its last new link at an old paper, and is shorter up to there already.
@@ -92,16 +117,20 @@ class DistanceStore:
         """
         if not self.store.version():
             found = DistanceSearch(find_components(links)).pairs()
-            return found.selectExpr("*", "int(NULL) AS old_hops")
+            return save(found.selectExpr("*", "int(NULL) AS old_hops"))
         known = save(self._read("links").select(*_PAIR)).table
         new = save(links.join(known, _PAIR, "anti")).table
         graph, ends = find_components(known.union(new)), save(_papers_of(new))
-        from_ends = save(self._search_again(graph, ends, upward=False)).table
-        old_papers = save(_papers_of(known)).select("paper_id AS src")
-        closer = lookup(from_ends, old_papers, ["src"], "semi").selectExpr("dst AS paper_id")
-        others = save(lookup(closer.distinct(), ends, ["paper_id"], "anti"))
-        found = from_ends.union(self._search_again(graph, others)) if others.rows else from_ends
-        return found.selectExpr(*ORDERED_ENDS, "hops", "old_hops").distinct()
+        from_ends = save(self._search_ends(graph, ends, save(_papers_of(known))))
+        closer = from_ends.where("reached > 0").select("if(reached = 1, src, dst) AS paper_id")
+        others = save(lookup(closer.table.distinct(), ends, ["paper_id"], "anti"))
+        from_ends = from_ends.select("* EXCEPT (reached)")
+        if not others.rows:
+            return from_ends
+        changed = save(self._search_again(graph, others)).table
+        rest = save(lookup(changed, ends.select("paper_id AS dst"), ["dst"], "anti"))
+        both = from_ends.table.unionByName(rest.table)
+        return replace(from_ends, table=both, rows=from_ends.rows + rest.rows)
 
     def _losses(self, papers: DataFrame) -> DataFrame:
         """``(src, dst, hops, old_hops, outcome)`` of the pairs that lose by the withdrawals."""
@@ -152,6 +181,18 @@ class DistanceStore:
         return _sift(at_risk, spared, "anti").selectExpr("dst AS paper_id").distinct()
 
 
+def _differences(
+    graph: Components, sources: DataFrame, found: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Each pair that was ``found`` from ``sources`` once, unless it is ``stored`` like that."""
+    sizes = lookup(sources, graph.summary, ["label"])
+    pairs = sizes.selectExpr("coalesce(sum(papers), 0)").first()[0]
+    old = stored.withColumnRenamed("hops", "old_hops").selectExpr(*ORDERED_ENDS, _OLD_HOPS_BITS)
+    dealt = deal_pairs(found.union(old), limits.share_count(found.sparkSession, 2 * pairs))
+    compared = dealt.selectExpr(*_PAIR, *_FROM_BITS, "int(bits & 3) AS reached")
+    return compared.where("hops IS NOT NULL AND NOT hops <=> old_hops")
+
+
 def _sift(pairs: Saved, others: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``others``, in tasks sized by rows and not by bytes.
 

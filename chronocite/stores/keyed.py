@@ -14,7 +14,14 @@ from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, save
 from chronocite.plans.rows import small_table, top_rows, union_all
 from chronocite.sources.commits import Commit, CommitLog
-from chronocite.sources.sorted_files import FileRange, key_range, wanted_values, write_sorted
+from chronocite.sources.sorted_files import (
+    FileRange,
+    Ranged,
+    key_range,
+    wanted_values,
+    write_ranged,
+    write_sorted,
+)
 
 # How many commits of a table a reader may have to merge before they are folded into one.
 MAX_PARTS = 16
@@ -73,7 +80,7 @@ class KeyedStore:
         """The rows that one commit wrote to a table."""
         return self._scan(name, [_part_of(self._log.find(label), name).folder])
 
-    def upsert(self, label: str, **changes: DataFrame) -> None:
+    def upsert(self, label: str, **changes: DataFrame | Ranged) -> None:
         """Commit new or changed rows, one per key, to the named tables. A label applies once."""
         if self.has(label):
             return
@@ -82,7 +89,9 @@ class KeyedStore:
             if len(self._parts(name)) > MAX_PARTS:
                 self._fold(name)
 
-    def _commit(self, label: str, changes: Mapping[str, DataFrame], replaces: int = 0) -> None:
+    def _commit(
+        self, label: str, changes: Mapping[str, DataFrame | Ranged], replaces: int = 0
+    ) -> None:
         folder = self._log.new_folder()
         parts = {name: self._write(name, rows, folder) for name, rows in changes.items()}
         sizes = {
@@ -91,9 +100,13 @@ class KeyedStore:
         }
         self._log.commit(label, folder, {**sizes, "replaces": replaces})
 
-    def _write(self, name: str, rows: DataFrame, commit_folder: str) -> _Part:
+    def _write(self, name: str, rows: DataFrame | Ranged, commit_folder: str) -> _Part:
         table, folder = self._tables[name], f"{commit_folder}/{name}"
-        rows, files = rows.to(self._scan(name, []).schema), []
+        schema = self._scan(name, []).schema
+        if isinstance(rows, Ranged):
+            files = write_ranged(rows.table.to(schema), folder, table.order)
+            return _Part(folder, rows.rows, files)
+        rows, files = rows.to(schema), []
         if table.order:
             measured = save(rows, **key_range(table.order[0]))
             files = write_sorted(measured, folder, table.order)
