@@ -208,12 +208,15 @@ def count_folded_pairs(tiles: Tiles, max_hops: int | None = None) -> Iterator[pa
             yield tiles.output(at[first[rows]], hops=np.int32(hops + farther), pairs=sums[found])
 
 
-def count_closer_pairs(tiles: Tiles, years: Sequence[int]) -> Iterator[pa.RecordBatch]:
+def count_closer_pairs(
+    tiles: Tiles, years: Sequence[int], since: int | None = None
+) -> Iterator[pa.RecordBatch]:
     """The pairs connected in the first of ``years``, by year, distance and whether that fell.
 
+    They may be those connected ``since`` an earlier year instead, which is then not reported.
     The counts of all tiles are added up and reported under one of them.
     """
-    first = tiles.through(years[0])
+    first = tiles.through(years[0] if since is None else since)
     origins, everyone = first.components(), len(tiles.ids)
     for year in years:
         snapshot = tiles.through(year)

@@ -4,6 +4,9 @@ Snapshots only grow, so a pair never moves apart. It has stayed as it was exactl
 later snapshot finds it in the same hop as a search of the first. The searches therefore advance in
 step, with each source in the same bit, and comparing their words compares up to 512 pairs at once.
 None goes farther than the first snapshot's, and links carry their year and are not copied.
+
+A later snapshot's giant component is not searched whole from every source. Each component of the
+first snapshot gets its own region of it, as :mod:`chronocite.operators.vicinities` cuts them out.
 """
 
 import itertools
@@ -15,10 +18,11 @@ from pyspark.sql import DataFrame
 from chronocite.functions.bitsets import Bitsets
 from chronocite.kernels import search as kernel
 from chronocite.operators import frontier
-from chronocite.operators.components import find_components
-from chronocite.operators.distances import DistanceSearch
-from chronocite.operators.edges import to_arcs
+from chronocite.operators.components import Components, find_components, from_members
+from chronocite.operators.distances import SOURCES_PER_TILE, DistanceSearch
+from chronocite.operators.edges import degrees, to_arcs
 from chronocite.operators.snapshots import BY_SNAPSHOT, DatedGraph
+from chronocite.operators.vicinities import TooWide, Vicinities
 from chronocite.plans.adjacency import Adjacency
 from chronocite.plans.joins import lookup
 from chronocite.plans.lineage import Saved, save, save_outcome
@@ -33,9 +37,9 @@ def followed_hop_plots(graph: DatedGraph, first_year: int) -> DataFrame:
 
     Pairs are unordered, and ``closer_pairs`` are those of them that then lay farther apart.
     """
-    search = _FollowingSearch(save(graph.dated_links()), Years(first_year, graph.years.last))
+    links, years = save(graph.dated_links()), Years(first_year, graph.years.last)
     return aggregate(
-        search.compare(),
+        _compare(links, _FirstSnapshot(links, first_year), years),
         [*BY_SNAPSHOT, "hops"],
         pairs="sum(pairs) DIV 2",
         closer_pairs="sum(if(closer, pairs, 0)) DIV 2",
@@ -60,56 +64,106 @@ class _DatedAdjacency(Adjacency):
         return super().send(values).where("year <= snapshot_year")
 
 
+class _FirstSnapshot:
+    """The snapshot whose connected pairs are followed."""
+
+    def __init__(self, dated_links: Saved, year: int) -> None:
+        self.year, self._links = year, dated_links.where(f"year <= {year}")
+        self.papers = save(to_arcs(self._links.table).select("paper_id").distinct())
+
+    @cached_property
+    def origins(self) -> Saved:
+        """``(paper_id, origin)``: its components."""
+        return find_components(self._links).members.select("paper_id", "label AS origin")
+
+
+def _compare(dated_links: Saved, first: _FirstSnapshot, years: Years) -> DataFrame:
+    """``_COUNTS`` of ordered pairs in each of ``years``, in partial sums."""
+    components = replace(find_components(dated_links), links=dated_links.table)
+    sources = lookup(components.members.table, first.papers, ["paper_id"], "semi")
+    search = _FollowingSearch(components, sources, first, years)
+    if len(years) == 1 or not search.repays_regions():
+        return search.compare()
+    try:
+        in_last = search.compare_last_in_regions()
+    except TooWide:
+        return search.compare()
+    earlier = dated_links.where(f"year < {years.last}")
+    return in_last.union(_compare(earlier, first, years.through(years.last - 1)))
+
+
 class _FollowingSearch(DistanceSearch):
     """A search of the last snapshot's components from the papers that are linked in the first."""
 
-    def __init__(self, dated_links: Saved, years: Years) -> None:
-        self._years, self._first_links = years, dated_links.where(f"year <= {years.first}")
-        components = replace(find_components(dated_links), links=dated_links.table)
-        linked = save(to_arcs(self._first_links.table).select("paper_id").distinct())
-        super().__init__(components, lookup(components.members.table, linked, ["paper_id"], "semi"))
+    def __init__(
+        self, components: Components, sources: DataFrame, first: _FirstSnapshot, years: Years
+    ) -> None:
+        self._first, self._years = first, years
+        super().__init__(components, sources)
+
+    def repays_regions(self) -> bool:
+        """Whether the large components have many sources, and mostly pairs that nobody follows."""
+        if (self._sizes.large_sources or 0) <= SOURCES_PER_TILE:
+            return False
+        sizes = aggregate(self._first.origins.table, ["origin"], papers="count(1)")
+        return 2 * sizes.selectExpr("sum(pow(papers, 2))").first()[0] < self._sizes.large_pairs
 
     def compare(self) -> DataFrame:
         """``_COUNTS`` of ordered pairs, in partial sums."""
-        in_tiles = partial(kernel.count_closer_pairs, years=list(self._years))
-        counts = [self._in_tiles(in_tiles, _COUNTS).drop("label")]
+        counts = [self._compare_in_tiles(list(self._years))]
         for wave, adjacency in self._with_arcs(self._waves_of_bits()):
             counts.append(save_outcome(self._spark, partial(self._joined, wave, adjacency)).table)
         return union_all(counts)
 
+    def compare_last_in_regions(self) -> DataFrame:
+        """The same for the last year alone, without a search of any large component as a whole."""
+        last, origins = self._years.last, self._first.origins
+        large = self._components.summary.table.join(self._large.table, "label", "semi")
+        around = Vicinities(self._components, large)
+        named = origins.select("paper_id", "origin AS region")
+        groups = save(lookup(around.papers.table, named, ["paper_id"])).table
+        links = around.regions(groups).table
+        members = save(degrees(links, ["region"]).selectExpr("*", "region AS label"))
+        regions = from_members(links, members, ("region",))
+        sources = groups.selectExpr("region", "region AS label", "paper_id")
+        search = _FollowingSearch(regions, sources, self._first, Years(last, last))
+        return search.compare().union(self._compare_in_tiles([last]))
+
+    def _compare_in_tiles(self, years: list[int]) -> DataFrame:
+        search = partial(kernel.count_closer_pairs, years=years, since=self._first.year)
+        return self._in_tiles(search, _COUNTS).drop(*self._component)
+
     def _joined(self, wave: frontier.Wave, adjacency: Adjacency) -> DataFrame:
-        first, last = self._years.first, self._years.last
-        state = wave.state.selectExpr(f"explode(sequence({first}, {last})) AS snapshot_year", "*")
+        first = self._first.year
+        years = ", ".join(map(str, sorted({first, *self._years})))
+        state = wave.state.selectExpr(f"explode(array({years})) AS snapshot_year", "*")
         levels = itertools.takewhile(
             lambda level: not level.table.where(f"snapshot_year = {first}").isEmpty(),
             frontier.bit_levels(state, adjacency),
         )
-        return frontier.count_fresh(levels, [*BY_SNAPSHOT, "closer"], wave.weigh)
-
-    @cached_property
-    def _origins(self) -> Saved:
-        """``(paper_id, origin)``: the components of the first snapshot."""
-        return find_components(self._first_links).members.select("paper_id", "label AS origin")
+        counts = frontier.count_fresh(levels, [*BY_SNAPSHOT, "closer"], wave.weigh)
+        return counts.where(f"snapshot_year >= {self._years.first}")
 
     def _adjacency(self) -> Adjacency:
-        return _DatedAdjacency(to_arcs(self._large_links(), ["year"]))
+        return _DatedAdjacency(to_arcs(self._large_links(), [*self._by, "year"]), self._by)
 
     def _weigher(self, lanes: DataFrame, bits: Bitsets) -> frontier.Weigh:
-        own_bit = bits.only("mask", "lane")
+        own_bit, origins = bits.only("mask", "lane"), self._first.origins
         of_one_origin = aggregate(
-            lookup(lanes, self._origins, ["paper_id"]),
+            lookup(lanes, origins, ["paper_id"]),
             ["origin", f"{bits.block_of('lane')} AS block"],
             **{word: f"bit_or({bit})" for word, bit in own_bit.items()},
         )
         masks, fresh = save(of_one_origin), bits.columns("fresh")
-        is_first, together = f"snapshot_year = {self._years.first}", ["block", "paper_id", "hops"]
+        is_first = f"snapshot_year = {self._first.year}"
+        together = [*self._by, "block", "paper_id", "hops"]
         at_first = [f"bit_or(if({is_first}, {word}, 0L)) {over(together)}" for word in fresh]
 
         def fresh_among(words: list[str]) -> str:
             return " + ".join(f"bit_count({a} & {b})" for a, b in zip(fresh, words, strict=True))
 
         def weigh(level: DataFrame) -> DataFrame:
-            masked = lookup(lookup(level, self._origins, ["paper_id"]), masks, ["origin", "block"])
+            masked = lookup(lookup(level, origins, ["paper_id"]), masks, ["origin", "block"])
             counts = f"{fresh_among(list(own_bit))} AS found", f"{fresh_among(at_first)} AS same"
             both = "stack(2, false, same, true, found - same) AS (closer, pairs)"
             counted = masked.selectExpr(*BY_SNAPSHOT, "hops", *counts)
