@@ -70,8 +70,9 @@ def write_study(
     if estimate_later:
         series = series.selectExpr("*", f"snapshot_year > {diameters_through} AS estimated")
     if estimate_later and years.last > diameters_through:
-        estimates = estimate_effective_diameters(graph).toDF("snapshot_year", "estimate")
+        since = max(years.first, diameters_through + 1)
+        estimates = estimate_effective_diameters(graph, since).toDF("snapshot_year", "estimate")
         chosen = F.expr("if(estimated, estimate, effective_diameter)")
-        joined = series.join(estimates, "snapshot_year")
+        joined = series.join(estimates, "snapshot_year", "left")
         series = joined.withColumn("effective_diameter", chosen).drop("estimate")
     return folder.write_csv("series", in_one_file(series, "snapshot_year"))
