@@ -1,56 +1,63 @@
 """Exact shortest paths for chosen pairs, in a graph whose pairs are too many to store.
 
-The best linked papers are *landmarks*, whose paths to all papers are stored (after Farhan and
+The best linked papers are *landmarks*, whose shortest-path trees are stored (after Farhan and
 others, 2019). They give each pair its best route through a landmark. Any shorter one avoids them
 all, so it is sought in the graph without them, from both ends, and only as far as it could win.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronocite.operators import frontier
+from chronocite.kernels import trees
 from chronocite.operators.components import find_components
-from chronocite.operators.edges import ORDERED_ENDS, to_arcs
+from chronocite.operators.edges import ORDERED_ENDS
+from chronocite.plans import limits
 from chronocite.plans.adjacency import Adjacency
-from chronocite.plans.joins import lookup, lookup_ends
-from chronocite.plans.lineage import read_together, save
+from chronocite.plans.bloom import touching
+from chronocite.plans.joins import fits_broadcast, lookup, lookup_ends
+from chronocite.plans.lineage import Saved, measure, read_together, save
+from chronocite.plans.mesh import Mesh
 from chronocite.plans.rows import aggregate, union_all
 
 LANDMARKS = 8
 
 _PAIR = ["src", "dst"]
+# SQL: a ``path``, and then backwards the ``rest``, which ends in the same paper.
+_WHOLE_PATH = "concat(path, slice(reverse(rest), 2, size(rest)))"
 
 
 @dataclass(frozen=True)
 class RouteIndex:
     """All that it takes to answer requests; it grows with the links and not with the pairs."""
 
-    # (paper_id, label, degree, approaches): its component, and a path from each landmark in it
+    # (paper_id, label, degree, depths, parents): its component, and its place in each tree
     papers: DataFrame
-    arcs: DataFrame  # (paper_id, neighbor, neighbor_degree) among the papers that are no landmarks
+    arcs: DataFrame  # (paper_id, neighbors, degrees): short lists that leave out the landmarks
 
     @classmethod
     def build(cls, papers: DataFrame, links: DataFrame, landmarks: int = LANDMARKS) -> "RouteIndex":
         """The index of the distinct ``paper_id`` of a snapshot and its ``links``."""
-        components = find_components(links)
-        members = components.members
-        best = members.table.orderBy(F.desc("degree"), "paper_id").limit(landmarks)
-        chosen = save(best.select("paper_id"))
-        start = chosen.table.selectExpr("paper_id", "paper_id AS source", "paper_id AS parent")
-        with Adjacency(to_arcs(components.links)) as adjacency:
-            levels = frontier.walk_levels(start, adjacency, parent="min(paper_id)")
-        paths = read_together(frontier.unroll_paths(levels))
-        # All papers of a component are reached by the same landmarks, and list them in one order.
-        approaches = aggregate(paths, ["paper_id"], approaches="sort_array(collect_list(path))")
-        linked = members.table.join(approaches, "paper_id", "left")
-        others = lookup_ends(components.links, chosen, how="anti")
-        arcs = lookup_ends(others, members.select("paper_id", "degree")).selectExpr(
-            "stack(2, src, dst, dst_degree, dst, src, src_degree)"
-            " AS (paper_id, neighbor, neighbor_degree)"
-        )
-        return cls(papers.select("paper_id").join(linked, "paper_id", "left"), arcs)
+        saved = save(links.select(*_PAIR))
+        mesh = Mesh(saved, with_neighbors=True)
+        saved.discard()
+        best = mesh.papers().orderBy(F.desc("strength"), "paper_id").take(landmarks)
+        chosen = np.array([paper.paper_id for paper in best], np.int64)
+        state, depth = mesh.settle(None, partial(trees.start, chosen)), 0
+        while state.metrics["active"]:
+            send, depth = partial(trees.send_lanes, depth), depth + 1
+            state = mesh.advance(state, send, partial(trees.receive_lanes, depth))
+        state = mesh.advance(state, trees.introduce, trees.choose_parents)
+
+        reached = mesh.report(state, partial(trees.list_reached, chosen), trees.REACHED)
+        remote = find_components(mesh.report(state, trees.list_unreached, trees.LINKS)).members
+        others = papers.select("paper_id").join(reached, "paper_id", "anti")
+        others = others.join(remote.table, "paper_id", "left")
+        arcs = mesh.report(state, partial(trees.list_neighbors, chosen), trees.LISTS)
+        return cls(reached.unionByName(others, allowMissingColumns=True), arcs)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """``(src, dst, outcome, hops, path)`` for each distinct request without a null id.
@@ -58,28 +65,25 @@ class RouteIndex:
         The outcome is ``unknown`` if a paper is not in the index, and else ``found`` or
         ``unconnected``. A paper is found at 0 hops from itself.
         """
-        asked = save(requests.select(*_PAIR).dropna().distinct()).table
-        ends = save(to_arcs(asked).select("paper_id").distinct())
-        known = save(lookup(self.papers, ends, ["paper_id"], "semi"))
-        pairs = lookup_ends(asked.selectExpr(*ORDERED_ENDS).distinct(), known)
-        joined = "concat(reverse(a), slice(b, 2, size(b)))"
-        routes = f"zip_with(src_approaches, dst_approaches, (a, b) -> {joined})"
-        shortest = f"array_min(transform({routes}, path -> struct(size(path), path))).path"
+        asked = save(requests.select(*_PAIR).dropna().distinct())
+        known = self._papers_among(asked.select("explode(array(src, dst)) AS paper_id"))
+        pairs = lookup_ends(asked.table.selectExpr(*ORDERED_ENDS).distinct(), known)
+        detours = "zip_with(src_depths, dst_depths, (a, b) -> a + b)"
         pairs = save(
             pairs.selectExpr(
                 *_PAIR,
-                "src_degree",
-                "dst_degree",
-                "src_label = dst_label AS connected",
-                f"if(src = dst, array(src), {shortest}) AS path",
+                *("src_degree", "dst_degree", "src_depths", "dst_depths"),
+                "src <> dst AND src_label = dst_label AS connected",
+                f"array_min({detours}) + 1 AS to_beat",
             )
         ).table
-        improvable = pairs.where("connected AND coalesce(array_size(path) > 2, true)")
-        shorter = self._search(improvable).withColumnRenamed("path", "shorter")
-        best = pairs.join(shorter, _PAIR, "left").selectExpr(
-            "src AS low", "dst AS high", "true AS known", "coalesce(shorter, path) AS path"
+        shorter = self._search(pairs.where("connected AND coalesce(to_beat > 2, true)"))
+        unbeaten = pairs.where("connected").join(shorter, _PAIR, "anti")
+        paths = shorter.union(self._through_landmarks(unbeaten))
+        best = pairs.join(paths, _PAIR, "left").selectExpr(
+            "src AS low", "dst AS high", "true AS known", "if(src = dst, array(src), path) AS path"
         )
-        keyed = asked.selectExpr("*", "least(src, dst) AS low", "greatest(src, dst) AS high")
+        keyed = asked.table.selectExpr("*", "least(src, dst) AS low", "greatest(src, dst) AS high")
         return keyed.join(best, ["low", "high"], "left").selectExpr(
             *_PAIR,
             "if(known, if(path IS NULL, 'unconnected', 'found'), 'unknown') AS outcome",
@@ -87,62 +91,127 @@ class RouteIndex:
             "if(src = low, path, reverse(path)) AS path",
         )
 
+    def _papers_among(self, wanted: Saved) -> Saved:
+        """The rows of the ``wanted`` papers and of few others, found without shuffling all."""
+        if fits_broadcast(wanted):
+            return save(lookup(self.papers, wanted, ["paper_id"], "semi"))
+        return save(touching(self.papers, ["paper_id"], wanted))
+
+    def _through_landmarks(self, pairs: DataFrame) -> DataFrame:
+        """``(src, dst, path)``: both ends climb each tree that gives their pair its best route."""
+        lanes = pairs.selectExpr("*", "posexplode(src_depths) AS (lane, depth)")
+        ends = "true, bigint(src), depth, false, bigint(dst), dst_depths[lane]"
+        start = lanes.where("depth + dst_depths[lane] + 1 = to_beat").selectExpr(
+            *_PAIR, "lane", f"stack(2, {ends}) AS (ahead, paper_id, depth)"
+        )
+        climbs = [save(start.selectExpr("*", "array(paper_id) AS path"), deepest="max(depth)")]
+        for _ in range(climbs[0].metrics["deepest"] or 0):
+            below = climbs[-1].where("depth > 0")
+            places = self._papers_among(below.select("paper_id"))
+            higher = lookup(below.table, places.select("paper_id", "parents"), ["paper_id"])
+            step = "parents[lane] AS paper_id", "depth - 1 AS depth"
+            longer = "array_append(path, parents[lane]) AS path"
+            climbs.append(save(higher.selectExpr(*_PAIR, "lane", "ahead", *step, longer)))
+            places.discard()
+        halves = aggregate(
+            read_together(climbs).where("depth = 0"),
+            [*_PAIR, "lane"],
+            path="min(path) FILTER (WHERE ahead)",
+            rest="min(path) FILTER (WHERE NOT ahead)",
+        )
+        return aggregate(halves, _PAIR, path=f"min({_WHOLE_PATH})")
+
     def _search(self, pairs: DataFrame) -> DataFrame:
         """``(src, dst, path)`` wherever a path without landmarks is shorter than the pair's own.
 
         Each step widens the side of a pair that has fewer links to follow. A side remembers only
         its last two levels, since no step can lead farther back.
         """
-        ends = "true, src, src_degree, false, dst, dst_degree"
+        ends = "true, bigint(src), src_degree, false, bigint(dst), dst_degree"
         sides = f"stack(2, {ends}) AS (ahead, paper_id, degree)"
-        start = pairs.selectExpr(*_PAIR, "array_size(path) AS to_beat", sides)
+        start = pairs.selectExpr(*_PAIR, "to_beat", sides)
         state = save(start.selectExpr("*", "array(paper_id) AS path", "0 AS age", "false AS met"))
-        found = []
-        with Adjacency(self.arcs) as adjacency:
+        spark, found = pairs.sparkSession, []
+        with Adjacency(measure(self.arcs)) as adjacency:
             while True:
-                status = save(_status(state.table), open="count(widens_ahead)")
+                going_on = "widens_ahead IS NOT NULL"
+                status = save(_status(state.table), links=f"sum(if({going_on}, links, 0))")
                 found.append(status.table.where("path IS NOT NULL").select(*_PAIR, "path"))
-                if not status.metrics["open"]:
+                if not status.metrics["links"]:
                     return union_all(found)
-                turns = status.where("widens_ahead IS NOT NULL").select(*_PAIR, "widens_ahead")
-                spent, state = state, save(_widen(lookup(state.table, turns, _PAIR), adjacency))
+                is_wide = f"links > {limits.task_rows(spark)} AS is_wide"
+                turns = status.where(going_on).select(*_PAIR, "widens_ahead", "is_last", is_wide)
+                tasks = limits.share_count(spark, status.metrics["links"] + state.rows)
+                wider = _widen(lookup(state.table, turns, _PAIR), adjacency, tasks)
+                spent, state = state, save(wider)
                 spent.discard()
 
 
 def _status(state: DataFrame) -> DataFrame:
-    """For each pair, the ``path`` on which its sides met, or else which side goes on, if any."""
+    """For each pair, the ``path`` on which its sides met, or else which side goes on, if any.
+
+    That side has so many ``links`` to follow, and the step ``is_last`` if no later one could win.
+    """
 
     def last_level(measure: str, side: str) -> str:
         return f"{measure} FILTER (WHERE age = 0 AND {side})"
 
     sides = "ahead", "NOT ahead"
     next_size = " + ".join(last_level("max(size(path))", side) for side in sides)
-    is_cheaper = " <= ".join(last_level("sum(degree)", side) for side in sides)
-    turn = f"if(bool_or(met) OR {next_size} >= max(to_beat), NULL, {is_cheaper})"
+    ahead, behind = (last_level("sum(degree)", side) for side in sides)
+    turn = f"if(bool_or(met) OR {next_size} >= max(to_beat), NULL, {ahead} <= {behind})"
+    turns = aggregate(
+        state,
+        _PAIR,
+        widens_ahead=turn,
+        links=f"least({ahead}, {behind})",
+        is_last=f"coalesce({next_size} + 1 >= max(to_beat), false)",
+    )
     paths = aggregate(state.where("met"), _PAIR, path="min(path)")
-    return aggregate(state, _PAIR, widens_ahead=turn).unionByName(paths, allowMissingColumns=True)
+    return turns.unionByName(paths, allowMissingColumns=True)
+
 
+def _widen(state: DataFrame, adjacency: Adjacency, tasks: int) -> DataFrame:
+    """The state after one more level on the side whose turn it is.
 
-def _widen(state: DataFrame, adjacency: Adjacency) -> DataFrame:
-    """The state after one more level on the side whose turn it is."""
+    Neighbors come to their pair in whole lists, unless it has too many for one task. A last step
+    keeps only the papers in which the sides meet.
+    """
     aged = state.withColumn("age", F.expr("age + int(ahead = widens_ahead)"))
     sent = adjacency.send(state.where("ahead = widens_ahead AND age = 0"))
+    pieces = sent.selectExpr("*", "explode(sequence(1, if(is_wide, size(neighbors), 1))) AS first")
+    length = "if(is_wide, 1, size(neighbors))"
+    lists = pieces.selectExpr(
+        *(*_PAIR, "to_beat", "ahead", "is_last", "path"),
+        "if(is_wide, neighbors[first - 1], 0) AS part",
+        f"slice(neighbors, first, {length}) AS neighbor",
+        f"slice(degrees, first, if(is_last, 0, {length})) AS degree",
+    )
+    held = state.selectExpr(
+        *_PAIR,
+        "if(is_wide, paper_id, 0) AS part",
+        "array(paper_id) AS neighbor",
+        "cast(array() AS array<int>) AS degree",
+        "ahead AS held_ahead",
+        "path AS rest",
+    )
+    dealt = lists.unionByName(held, allowMissingColumns=True).repartition(tasks, *_PAIR, "part")
+    steps = dealt.selectExpr("* EXCEPT (neighbor, degree)", "inline(arrays_zip(neighbor, degree))")
+    agreed = ("to_beat", "ahead", "is_last", "degree", "held_ahead", "rest")
     reached = aggregate(
-        sent,
-        [*_PAIR, "neighbor", "to_beat", "ahead", "neighbor_degree"],
-        path="array_append(min_by(path, paper_id), neighbor)",
+        steps,
+        [*_PAIR, "part", "neighbor"],
+        path="array_append(min_by(path, element_at(path, -1)), neighbor)",
+        **{column: f"max({column})" for column in agreed},
     )
-    held = state.selectExpr(*_PAIR, "paper_id AS neighbor", "ahead AS held_ahead", "path AS rest")
-    whole = "concat(path, slice(reverse(rest), 2, size(rest)))"
-    new = reached.join(held, [*_PAIR, "neighbor"], "left").where("NOT ahead <=> held_ahead")
-    new = new.selectExpr(
+    new = reached.where("ahead <> held_ahead OR (rest IS NULL AND NOT is_last)").selectExpr(
         *_PAIR,
         "to_beat",
         "ahead",
         "neighbor AS paper_id",
-        "neighbor_degree AS degree",
-        f"if(rest IS NULL, path, if(ahead, {whole}, reverse({whole}))) AS path",
+        "degree",
+        f"if(rest IS NULL, path, if(ahead, {_WHOLE_PATH}, reverse({_WHOLE_PATH}))) AS path",
         "0 AS age",
         "rest IS NOT NULL AS met",
     )
-    return new.unionByName(aged.where("age < 2").drop("widens_ahead"))
+    return new.union(aged.where("age < 2 AND NOT is_last").select(*new.columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronocite.plans import limits
 from chronocite.plans.joins import HotKeys, fits_broadcast
-from chronocite.plans.lineage import save
+from chronocite.plans.lineage import Saved, save
 
 
 class Adjacency:
@@ -18,11 +18,11 @@ class Adjacency:
     are spread over several partitions. Use it in a ``with`` block, which releases the arcs.
     """
 
-    def __init__(self, arcs: DataFrame, by: Sequence[str] = ()) -> None:
+    def __init__(self, arcs: DataFrame | Saved, by: Sequence[str] = ()) -> None:
         self.by = tuple(by)
         self._key = ["paper_id", *by]
         self._hubs = None
-        self._saved = saved = save(arcs)
+        self._saved = saved = arcs if isinstance(arcs, Saved) else save(arcs)
         self.arcs = arcs = saved.table
         if fits_broadcast(saved):
             self._laid_out = F.broadcast(arcs)

@@ -54,7 +54,8 @@ class Saved:
     def discard(self) -> None:
         """Remove the files of a scratch table that nothing will read again."""
         spark = self.table.sparkSession
-        _space(spark).release(spark, self.folder)
+        if self.folder:
+            _space(spark).release(spark, self.folder)
 
 
 def save(table: DataFrame, **metrics: str) -> Saved:
@@ -93,6 +94,12 @@ def save_bucketed(table: DataFrame, key: Sequence[str], buckets: int, **metrics:
     return _saved(written, folder, observation)
 
 
+def measure(table: DataFrame) -> Saved:
+    """A table that is stored already, with its size. It has no scratch files to discard."""
+    rows, size_bytes = table.selectExpr(*_size_measures(table).values()).first()
+    return Saved(table, "", rows, size_bytes, {})
+
+
 def read_together(parts: Sequence[Saved]) -> DataFrame:
     """Saved tables of one schema as a single scan, however many there are."""
     first = parts[0].table
@@ -155,13 +162,17 @@ def shared_folder(spark: SparkSession) -> str:
 def _measuring_writer(
     table: DataFrame, metrics: Mapping[str, str]
 ) -> tuple[DataFrameWriter, Observation]:
-    row_bytes = " + ".join(["8L", *(_value_bytes(f"`{f.name}`", f.dataType) for f in table.schema)])
-    measures = {"rows": "count(1)", "size_bytes": f"coalesce(sum({row_bytes}), 0)", **metrics}
+    measures = {**_size_measures(table), **metrics}
     observation = Observation()
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()]
     return table.observe(observation, *columns).write.options(**_WRITE_OPTIONS), observation
 
 
+def _size_measures(table: DataFrame) -> dict[str, str]:
+    row_bytes = " + ".join(["8L", *(_value_bytes(f"`{f.name}`", f.dataType) for f in table.schema)])
+    return {"rows": "count(1)", "size_bytes": f"coalesce(sum({row_bytes}), 0)"}
+
+
 def _saved(written: DataFrame, folder: str, observation: Observation) -> Saved:
     measured = dict(observation.get)
     return Saved(written, folder, measured.pop("rows"), measured.pop("size_bytes"), measured)
